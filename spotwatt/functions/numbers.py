@@ -30,6 +30,14 @@ def parse_number(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def four_decimals(name: str) -> Column:
+    """The named number as text with four decimals, as ``nan``, ``inf`` or ``-inf``, or empty if it is null."""
+    # Java takes 0.00005 for a tie, although the double lies just above one.
+    return F.expr(f"""case when {name} is null then '' when isnan({name}) then 'nan'
+        when {name} = double('inf') then 'inf' when {name} = double('-inf') then '-inf'
+        else format_number(if(abs({name}) = 0.00005d, 2 * {name}, {name}), '0.0000') end""")
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds down, exact over the whole range of a bigint."""
     step = F.lit(divisor)

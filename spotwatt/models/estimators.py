@@ -2,7 +2,6 @@
 
 import importlib
 import inspect
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from spotwatt.errors import EmptyDataError, SettingsError
-from spotwatt.runtime import cached
+from spotwatt.runtime import cached, task_count
 from spotwatt.settings import PRICE, ZONE, ModelSettings, require_known
 
 SEED = 42
@@ -41,8 +40,6 @@ PRESETS = {
     ),
 }
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 500_000
-
 
 @dataclass(frozen=True)
 class Regressor:
@@ -181,6 +178,5 @@ def _training_examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame
     n_rows = train.count()
     if not n_rows:
         raise EmptyDataError("no training row has the price and all selected features")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=10_000)
     return _examples(train.repartition(n_tasks, ZONE, "ts").sortWithinPartitions(ZONE, "ts"), assembler)

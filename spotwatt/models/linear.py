@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import utc_date
+from spotwatt.operators.frames import lookup
 
 
 def _array(items: Sequence[str]) -> str:
@@ -34,19 +35,26 @@ def fit_ridge(
 ) -> DataFrame:
     """Per group of complete rows: ``n_train``, and the ``intercept`` and ``weights`` of a ridge regression.
 
-    They minimise the sum of squared errors plus ``penalty`` times the sum of squared weights.
+    They minimise the sum of squared errors plus ``penalty`` times the sum of squared weights. The rows
+    are read twice, since products are summed around the means to keep their digits.
     """
     columns = [*features, target]
     last = len(features)
     pairs = [(i, j) for i, j in combinations_with_replacement(range(last + 1), 2) if i < last]
-    moments = rows.groupBy(*keys).agg(
-        F.expr("count(*) as n_train"),
-        F.expr(f"{_array([f'avg({name})' for name in columns])} as means"),
-        *(F.expr(f"covar_pop({columns[i]}, {columns[j]}) as cov_{i}_{j}") for i, j in pairs),
+    centres = rows.groupBy(*keys).agg(*(F.expr(f"avg({name}) as mean_{i}") for i, name in enumerate(columns)))
+    moments = (
+        lookup(rows, centres, keys)
+        .selectExpr(*centres.columns, *(f"{name} - mean_{i} as centred_{i}" for i, name in enumerate(columns)))
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) as n_train"),
+            F.expr(f"{_array([f'max(mean_{i})' for i in range(last + 1)])} as means"),
+            *(F.expr(f"sum(centred_{i} * centred_{j}) as sum_{i}_{j}") for i, j in pairs),
+        )
     )
 
     def coefficient(i: int, j: int) -> str:
-        return f"cov_{i}_{i} + {penalty}d / n_train" if i == j else f"cov_{min(i, j)}_{max(i, j)}"
+        return f"sum_{i}_{i} + {penalty}d" if i == j else f"sum_{min(i, j)}_{max(i, j)}"
 
     solved = moments.withColumn("weights", solve([[coefficient(i, j) for j in range(last + 1)] for i in range(last)]))
     explained = " + ".join(f"weights[{i}] * means[{i}]" for i in range(last))

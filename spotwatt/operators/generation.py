@@ -1,11 +1,11 @@
 """Generation by production type, downloaded in yearly chunks that overlap."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import finite, repeatable_sum
+from spotwatt.functions.numbers import finite, floor_div, repeatable_sum
 from spotwatt.operators.frames import lookup
 from spotwatt.operators.series import Series
 from spotwatt.settings import ZONE, require_known
@@ -21,6 +21,8 @@ SOURCE_WORDS = {
 }
 
 _SECONDS_PER_YEAR = 31_556_952
+# A bigint has a byte of source bits for each of this many units.
+_UNITS_PER_ROW = 8
 
 
 def clip_to_chunk_year(feed: DataFrame, zones: DataFrame) -> DataFrame:
@@ -64,35 +66,46 @@ def generation_mix(
 
 
 def _sums_of_latest_chunk(clipped: DataFrame, sources: Sequence[str]) -> DataFrame:
-    """Sum every chunk and then choose among the sums, which spares the largest table a join with itself.
+    """Sum every chunk and then choose among the sums, which spares the largest table a join with itself."""
+    bits = {source: 1 << position for position, source in enumerate(sources)}
+    per_chunk = (
+        _distinct_readings(clipped, bits)
+        .groupBy(ZONE, "ts", "chunk_seq")
+        .agg(
+            F.expr("bool_or(synthetic) as synthetic"),
+            *(repeatable_sum(f"if(sources & {bit} > 0, mw, null)").alias(f"{name}_mw") for name, bit in bits.items()),
+        )
+    )
+    latest = [F.expr(f"max_by({name}, chunk_seq) as {name}") for name in per_chunk.columns[3:]]
+    has_generation = "synthetic is not null"
+    return per_chunk.groupBy(ZONE, "ts").agg(*latest).where(has_generation)
+
 
-    Labels shrink to one bit per source before the shuffle that removes copies. Rows that don't
-    measure generation only prove that their chunk has the time, so they collapse before it.
+def _distinct_readings(clipped: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Each unit's generation once per time and chunk, with the bits of the ``sources`` that its label names.
+
+    A plain ``distinct`` would shuffle every row of the largest table. Here units with neighbouring ids
+    share a row, one slot each: a copy only fills its slot again, and several times fewer rows move.
+    A time at which a chunk has no generation keeps rows of nulls, since that chunk still wins it.
     """
-    bits = {f"{source}_mw": 1 << position for position, source in enumerate(sources)}
-    label_bits = " + ".join(
-        f"if({' or '.join(f'contains(label, {word!r})' for word in SOURCE_WORDS[source])}, {bit}, 0)"
-        for source, bit in zip(sources, bits.values())
-    )
-    readings = (
+    named = [" or ".join(f"contains(label, '{word}')" for word in SOURCE_WORDS[source]) for source in bits]
+    label_bits = " + ".join(f"if({test}, {bit}L, 0L)" for test, bit in zip(named, bits.values(), strict=True))
+    slots = ", ".join(f"max(if(slot = {slot}, mw, null))" for slot in range(_UNITS_PER_ROW))
+    return (
         clipped.withColumns(
-            {"label": F.lower("psr_type"), "mw": finite("mw"), "counts": F.expr("measure_kind = 'generation'")}
+            {
+                "label": F.lower("psr_type"),
+                "mw": F.coalesce(finite("mw"), F.lit(0.0)),
+                "slot": F.expr(f"if(measure_kind = 'generation', int(pmod(unit_id, {_UNITS_PER_ROW})), null)"),
+            }
         )
-        .selectExpr(
-            ZONE,
-            "ts",
-            "chunk_seq",
-            "if(counts, unit_id, null) as unit_id",
-            f"if(counts, {label_bits}, null) as sources",
-            "if(counts, coalesce(mw, 0), null) as mw",
-            "if(counts, data_source = 'synthetic', null) as synthetic",
+        .groupBy(ZONE, "ts", "chunk_seq", floor_div("unit_id", _UNITS_PER_ROW))
+        .agg(
+            F.expr("bool_or(if(slot is null, null, data_source = 'synthetic')) as synthetic"),
+            F.expr(f"bit_or(shiftleft({label_bits}, 8 * slot)) as source_bytes"),
+            F.expr(f"array({slots}) as readings"),
         )
-        .distinct()
-    )
-    per_chunk = readings.groupBy(ZONE, "ts", "chunk_seq").agg(
-        F.expr("bool_or(synthetic) as synthetic"),
-        *(repeatable_sum(f"if(sources & {bit} > 0, mw, null)").alias(name) for name, bit in bits.items()),
+        .selectExpr(ZONE, "ts", "chunk_seq", "synthetic", "source_bytes", "posexplode(readings) as (slot, mw)")
+        .where("mw is not null or synthetic is null")
+        .withColumn("sources", F.expr("shiftright(source_bytes, 8 * slot)"))
     )
-    latest = [F.expr(f"max_by({name}, chunk_seq) as {name}") for name in (*bits, "synthetic")]
-    has_generation = "synthetic is not null"
-    return per_chunk.groupBy(ZONE, "ts").agg(*latest).where(has_generation)

@@ -8,12 +8,12 @@ incomplete if any of its values is missing, and a gap is a run of consecutive in
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import floor_div
 from spotwatt.functions.times import DAY, PERIODS, WEEK, micros, period_number, shifted, utc_date
-from spotwatt.operators.series import BLOCK, Series, blocks_needing
+from spotwatt.operators.series import Series
 from spotwatt.settings import FILL_METHODS, require_at_least, require_known
 
 SLOTS_PER_BLOCK = 1_024
@@ -63,72 +63,70 @@ def fill_gaps(
     """
     require_known("fill method", [method], FILL_METHODS)
     require_at_least("max_gap", 0, max_gap)
-    reach = max(max_gap, 1)
-    window = Window.partitionBy(*series.keys, BLOCK).orderBy("_slot")
+    series = series.measured(rows)
+    # An off-grid first row stays until the end, because it lays out the slots before the first observation.
     observed = _place_on_grid(rows, series, columns, resolution).where("_on_grid or _is_first")
-    grid = _lay_out_blocks(observed, window, columns, reach, whole=not drop_unfilled)
-    filled = _fill(grid, window, columns, reach, max_gap, method)
-    result = filled.where(f"_slot >= 0 and {BLOCK} = _slot div {SLOTS_PER_BLOCK}").selectExpr(
-        *series.keys,
-        f"{_time_of('_slot', resolution)} as ts",
-        *columns,
-        f"_was_incomplete and {_complete(columns)} as is_imputed",
+    surrounded = series.over_rows(
+        observed,
+        lambda frame, window: frame.withColumns(_surroundings(window, columns, max_gap, method)),
+        before=max_gap,
+        after=max_gap + 1,
     )
-    return result.where(_complete(columns)) if drop_unfilled else result
-
-
-def _lay_out_blocks(
-    observed: DataFrame, window: WindowSpec, columns: Sequence[str], reach: int, whole: bool
-) -> DataFrame:
-    """Copy rows into the blocks that need them, and let each add the empty slots up to the next one.
-
-    For the ``whole`` grid a series' first row goes to every block, so that blocks without any
-    observation are laid out too. Otherwise a row adds only the slots that might be filled.
-    """
-    blocks = blocks_needing("_slot", reach, reach, SLOTS_PER_BLOCK)
-    limits = ["_next_slot - 1", "_last_slot", f"({BLOCK} + 1) * {SLOTS_PER_BLOCK} - 1"]
-    if whole:
-        every_block = F.expr(f"sequence(0, _last_slot div {SLOTS_PER_BLOCK})")
-        blocks = F.when(F.col("_is_first"), every_block).otherwise(blocks)
-    else:
-        limits.append(f"_slot + {reach}")
-    start, end = f"greatest(_slot + 1, {BLOCK} * {SLOTS_PER_BLOCK})", f"least({', '.join(limits)})"
-    slots = f"if({start} <= {end}, array_prepend(sequence({start}, {end}), _slot), array(_slot))"
-    return (
-        observed.withColumn(BLOCK, F.explode(blocks))
-        .withColumn("_next_slot", F.lead("_slot").over(window))
-        .withColumn("_laid", F.explode(F.expr(slots)))
-        .withColumns({name: F.expr(f"if(_laid = _slot, {name}, null)") for name in columns})
-        .withColumn("_slot", F.col("_laid"))
+    # Without a complete row in reach the gap is taken to run to the grid's end: too long, unless it does.
+    fillable = f"coalesce(_complete_after, _last_slot + 1) - coalesce(_complete_before, -1) - 1 <= {max_gap}"
+    until_next = "coalesce(_next_slot - 1, _last_slot)"
+    laid_out = _lay_out(surrounded, f"if({fillable}, {until_next}, _slot)" if drop_unfilled else until_next)
+    values = [
+        f"coalesce(if(_at = _slot, {name}, null), if({fillable}, {_estimate(name, method)}, null)) as {name}"
+        for name in columns
+    ]
+    filled = (
+        laid_out.where("_at >= 0")
+        .selectExpr(
+            *series.keys,
+            f"{_time_of('_at', resolution)} as ts",
+            *values,
+            f"_at = _slot and {_complete(columns)} as _was_complete",
+        )
+        .selectExpr("* except (_was_complete)", f"not _was_complete and {_complete(columns)} as is_imputed")
     )
+    return filled.where(_complete(columns)) if drop_unfilled else filled
 
 
-def _fill(
-    grid: DataFrame, window: WindowSpec, columns: Sequence[str], reach: int, max_gap: int, method: str
-) -> DataFrame:
-    behind, ahead = window.rangeBetween(-reach, -1), window.rangeBetween(1, reach)
+def _surroundings(window: WindowSpec, columns: Sequence[str], max_gap: int, method: str) -> dict[str, Column]:
+    """What a row, and each empty slot up to the next row, needs to know of its neighbours."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = window.rowsBetween(1, max_gap + 1)
     complete_slot = F.expr(f"if({_complete(columns)}, _slot, null)")
-    context = {
-        "_complete_before": F.max(complete_slot).over(behind),
+    known = {
+        "_complete_before": F.max(complete_slot).over(so_far),
         "_complete_after": F.min(complete_slot).over(ahead),
-        "_was_incomplete": F.expr(f"not {_complete(columns)}"),
+        "_next_slot": F.min("_slot").over(ahead),
     }
-    estimates = {}
     for name in columns:
-        value_before, value_after, slot_before, slot_after = (f"_{part}_{name}" for part in ("v0", "v1", "s0", "s1"))
-        context[value_before] = F.last(name, ignorenulls=True).over(behind)
-        estimates[name] = value_before
+        known[f"_earlier_{name}"] = F.last(name, ignorenulls=True).over(so_far)
         if method == "interpolate":
             observed_slot = F.expr(f"if({name} is null, null, _slot)")
-            context[value_after] = F.first(name, ignorenulls=True).over(ahead)
-            context[slot_before] = F.max(observed_slot).over(behind)
-            context[slot_after] = F.min(observed_slot).over(ahead)
-            share = f"(_slot - {slot_before}) / ({slot_after} - {slot_before})"
-            estimates[name] = f"coalesce({value_before} + ({value_after} - {value_before}) * {share}, {value_before})"
-    # Without a complete row in reach the gap is taken to run to the grid's end: too long, unless it does.
-    fillable = f"coalesce(_complete_after, _last_slot + 1) - coalesce(_complete_before, -1) - 1 <= {max_gap}"
-    return grid.withColumns(context).withColumns(
-        {name: F.expr(f"coalesce({name}, if({fillable}, {estimate}, null))") for name, estimate in estimates.items()}
+            known[f"_later_{name}"] = F.first(name, ignorenulls=True).over(ahead)
+            known[f"_earlier_slot_{name}"] = F.max(observed_slot).over(so_far)
+            known[f"_later_slot_{name}"] = F.min(observed_slot).over(ahead)
+    return known
+
+
+def _estimate(name: str, method: str) -> str:
+    earlier, later = f"_earlier_{name}", f"_later_{name}"
+    if method == "ffill":
+        return earlier
+    share = f"(_at - _earlier_slot_{name}) / (_later_slot_{name} - _earlier_slot_{name})"
+    return f"coalesce({earlier} + ({later} - {earlier}) * ({share}), {earlier})"
+
+
+def _lay_out(rows: DataFrame, until: str) -> DataFrame:
+    """Repeat each row ``_at`` every slot from its own up to another, in two steps so that no array gets long."""
+    return (
+        rows.selectExpr("*", f"{until} as _until")
+        .selectExpr("*", f"explode(sequence(_slot, _until, {SLOTS_PER_BLOCK}L)) as _from")
+        .selectExpr("*", f"explode(sequence(_from, least(_from + {SLOTS_PER_BLOCK - 1}, _until))) as _at")
     )
 
 
@@ -169,7 +167,7 @@ def missing_runs(
         for name, column in counts.items()
     ]
     return (
-        by_end.look_back(closers, 1, since_previous)
+        by_end.over_rows(closers, since_previous, before=1)
         .where("n_periods > 0")
         .selectExpr(
             *series.keys,

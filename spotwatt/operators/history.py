@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, period_number, period_offset
-from spotwatt.operators.series import NumberedSeries, Series, over_neighbours
+from spotwatt.operators.series import NumberedSeries, Series
 from spotwatt.settings import require_at_least
 
 # Spark aggregates a sliding frame afresh for every row, so wide windows are put together from tiles.
@@ -45,7 +45,7 @@ class History:
 
     def add_to(self, rows: DataFrame, series: Series | NumberedSeries) -> DataFrame:
         """The rows with the features. Where a series has no rows that far back, a feature is null."""
-        return series.look_back(rows, self.reach, self._compute) if self.outputs else rows
+        return series.over_rows(rows, self._compute, before=self.reach) if self.outputs else rows
 
     def _compute(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         frames = {
@@ -139,8 +139,5 @@ def values_at_offsets(
         )
 
     indexed = rows.withColumns({"_period": period_number("ts", period), "_phase": period_offset("ts", period)})
-    block_size = max(1_024, 8 * (before + after))
-    fetched = over_neighbours(
-        indexed, [*keys, "_phase"], "_period", fetch, before=before, after=after, block_size=block_size
-    )
-    return fetched.drop("_period", "_phase")
+    blocks = NumberedSeries((*keys, "_phase"), "_period", block_size=max(1_024, 8 * (before + after)))
+    return blocks.over_rows(indexed, fetch, before=before, after=after).drop("_period", "_phase")

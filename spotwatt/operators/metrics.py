@@ -120,7 +120,7 @@ def diebold_mariano(
     centred = totalled.withColumn("centred", F.expr("loss - reference_loss - total / n_pairs"))
     # Each row's products with itself and twice with its predecessors add up to n times the long-run variance.
     tests = (
-        series.look_back(centred, horizon - 1, add_recent)
+        series.over_rows(centred, add_recent, before=horizon - 1)
         .groupBy("run_id", ZONE, "reference_run_id", "n_pairs")
         .agg(
             F.expr("avg(loss - reference_loss) as mean_loss_diff"),

@@ -136,4 +136,4 @@ def residual_band(scored: DataFrame, series: Series) -> DataFrame:
     sized = series.aggregate(residuals, totals={"_size": ("sum", "1")}).withColumn(
         "window_rows", F.expr(f"int(least(greatest(_size div 10, 1), {WIDEST_BAND}))")
     )
-    return series.look_back(sized, WIDEST_BAND - 1, add_band).drop("_size", "_axis")
+    return series.over_rows(sized, add_band, before=WIDEST_BAND - 1).drop("_size", "_axis")

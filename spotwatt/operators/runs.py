@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import finite, is_finite, magnitude_cell
+from spotwatt.functions.numbers import finite, four_decimals, is_finite, magnitude_cell
 from spotwatt.operators.frames import lookup
 from spotwatt.operators.series import Series
 from spotwatt.settings import ZONE
@@ -153,12 +153,7 @@ def format_report(newest: DataFrame, metrics: Sequence[str], labels: Sequence[st
     """The report's cells as text: absent values are empty, and metrics have four decimals."""
     scores = {f"{split}_{name}": logged_value("run_metrics", name, split) for split in ("val", "test") for name in metrics}
     params = [F.coalesce(logged_value("params", name), F.lit("")).alias(name) for name in REPORT_PARAMS]
-    texts = [
-        F.expr(f"""case when {name} is null then '' when isnan({name}) then 'nan'
-            when {name} = double('inf') then 'inf' when {name} = double('-inf') then '-inf'
-            else format_number({name}, '0.0000') end as {name}""")
-        for name in scores
-    ]
+    texts = [four_decimals(name).alias(name) for name in scores]
     run_name = F.coalesce(logged_value("tags", "run_name"), "run_id").alias("run_name")
     return newest.withColumns(scores).select(*labels, "position", "run_id", run_name, *params, *texts)
 

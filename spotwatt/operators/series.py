@@ -5,8 +5,8 @@ So series are measured first. Those that fit a task take that plan, and longer o
 
 * running aggregates are computed within cells of the order, such as days, and joined to the
   aggregate of all earlier cells;
-* bounded look-backs number the rows that way, cut them into blocks of equal size and copy the last
-  rows of each block into the next.
+* windows of bounded reach number the rows that way, cut them into blocks of equal size and copy the
+  rows near each edge across it.
 
 Both ways give the same result, so the measurement affects speed only.
 """
@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import floor_div
 from spotwatt.functions.times import utc_date
-from spotwatt.runtime import materialise
+from spotwatt.runtime import materialise, rows_per_task
 
-ROWS_PER_TASK = 200_000
 # With more long series than this, every series is cut up instead of only the listed ones.
 LONG_SERIES_LISTED = 1_000
-BLOCK = "_block"
 
 # Adds columns to a frame, given a window over its rows in series order.
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -46,7 +44,6 @@ class Series:
     keys: tuple[str, ...]
     order: str = "ts"
     cell: Callable[[str], Column] = utc_date
-    rows_per_task: int = ROWS_PER_TASK
     long_series: tuple[int, ...] | None = None
 
     def measured(self, rows: DataFrame) -> "Series":
@@ -58,7 +55,7 @@ class Series:
         if self.long_series is not None:
             return self
         sizes = rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.order, 0.1).alias("_size"))
-        too_long = sizes.where(f"_size > {self.rows_per_task}").select(self._identity())
+        too_long = sizes.where(f"_size > {rows_per_task(rows.sparkSession)}").select(self._identity())
         return replace(self, long_series=tuple(row[0] for row in too_long.take(LONG_SERIES_LISTED + 1)))
 
     def subdivided(self, *keys: str, **changes) -> "Series":
@@ -66,13 +63,13 @@ class Series:
         known = () if self.long_series == () else None
         return replace(self, keys=(*self.keys, *keys), long_series=known, **changes)
 
-    def look_back(self, rows: DataFrame, reach: int, step: WindowStep) -> DataFrame:
-        """Apply a step whose windows reach at most ``reach`` rows back."""
+    def over_rows(self, rows: DataFrame, step: WindowStep, *, before: int, after: int = 0) -> DataFrame:
+        """Apply a step whose windows reach a bounded number of rows back and ahead."""
 
         def in_blocks(part: DataFrame) -> DataFrame:
             numbered = self._aggregate_by_cell(part, {"_row": ("sum", "1")}, {})
-            blocks = NumberedSeries(self.keys, "_row", self.rows_per_task)
-            return blocks.look_back(numbered, reach, step).drop("_row")
+            blocks = NumberedSeries(self.keys, "_row", rows_per_task(rows.sparkSession))
+            return blocks.over_rows(numbered, step, before=before, after=after).drop("_row")
 
         return self.route(rows, lambda part: step(part, self._window()), in_blocks)
 
@@ -133,42 +130,24 @@ class Series:
 
 @dataclass(frozen=True)
 class NumberedSeries:
-    """Series whose ``order`` numbers their rows without holes, so that blocks follow by arithmetic."""
+    """Series whose ``order`` is a unique integer, so that they fall into blocks of bounded size by arithmetic alone."""
 
     keys: tuple[str, ...]
     order: str
-    rows_per_task: int = 8_192
+    block_size: int = 8_192
 
-    def look_back(self, rows: DataFrame, reach: int, step: WindowStep) -> DataFrame:
-        """Apply a step whose windows reach at most ``reach`` rows back."""
-        return over_neighbours(rows, self.keys, self.order, step, before=reach, block_size=self.rows_per_task)
+    def over_rows(self, rows: DataFrame, step: WindowStep, *, before: int, after: int = 0) -> DataFrame:
+        """Apply a step whose windows reach a bounded distance along the order. Rows near an edge are copied across it."""
+        first, last = (floor_div(F.col(self.order) + offset, self.block_size) for offset in (-after, before))
+        copies = rows.withColumn("_block", F.explode(F.sequence(first, last)))
+        computed = step(copies, Window.partitionBy(*self.keys, "_block").orderBy(self.order))
+        return computed.where(F.col("_block") == floor_div(self.order, self.block_size)).drop("_block")
 
 
 def _over(aggregates: Aggregates, window: WindowSpec) -> dict[str, Column]:
     return {name: F.expr(f"{kind}({value})").over(window) for name, (kind, value) in aggregates.items()}
 
 
-def blocks_needing(index: str, before: int, after: int, block_size: int) -> Column:
-    """The blocks with a row that has this one at most ``before`` behind it or ``after`` ahead of it."""
-    return F.sequence(floor_div(F.col(index) - after, block_size), floor_div(F.col(index) + before, block_size))
-
-
-def over_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    index: str,
-    step: WindowStep,
-    *,
-    before: int = 0,
-    after: int = 0,
-    block_size: int,
-) -> DataFrame:
-    """Apply a step whose windows reach a bounded distance along an integer index, block by block."""
-    copies = rows.withColumn(BLOCK, F.explode(blocks_needing(index, before, after, block_size)))
-    computed = step(copies, Window.partitionBy(*keys, BLOCK).orderBy(index))
-    return computed.where(F.col(BLOCK) == floor_div(index, block_size)).drop(BLOCK)
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Number all rows from 0 in a total order, with a range sort and one count per partition."""
     in_order = rows.orderBy(*order).withColumns(

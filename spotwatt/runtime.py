@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: a few settings, scratch space and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,13 +17,15 @@ from pyspark.sql.types import StructType
 from spotwatt.errors import SettingsError
 from spotwatt.storage.files import Files
 
+ROWS_PER_TASK = "spark.spotwatt.rowsPerTask"
 SESSION_DEFAULTS = {
     # The legacy INT96 timestamps carry no statistics, so time filters couldn't skip stored row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a shuffle join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Series compress to a few bytes a row: the default 1 MB would put seconds of window work on one core.
+    # Series compress to a few bytes a row, so Spark's smallest tasks of 1 and 4 MB would leave most cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
     # A repeated key is valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -36,6 +39,17 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one series a task is given at most, before the series is cut up."""
+    return int(spark.conf.get(ROWS_PER_TASK, "200000"))
+
+
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int) -> int:
+    """Into how many tasks to deal rows that are passed over often: none oversized, and none not worth scheduling."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+    return max(busy_cores, math.ceil(n_rows / rows_per_task(spark)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -88,9 +102,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose few rows are costly to parse; large scans stay as they are."""
+    """Give every core a share of a small scan whose rows are costly to parse; large scans stay as they are.
+
+    A small scan has about one split per core, but its few row groups leave most of those empty.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

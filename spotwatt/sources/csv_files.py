@@ -23,4 +23,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     Times with an offset keep their instant, and times without one are UTC.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    # Empty fields are null whatever the marker. With one that never occurs, a quoted empty text stays a text.
+    return spark.read.schema(schema).options(**_DIALECT, **strict, nullValue="\0").csv(path)

@@ -34,7 +34,7 @@ def replay(tables: Tables, table: str, batches: int = REPLAY_BATCHES) -> DataFra
     n_files = len(rows.inputFiles())
     if n_files < batches:
         folder = f"{scratch_folder(tables.spark, 'replay')}/{table}"
-        n_files = max(batches, rows.rdd.getNumPartitions())
+        n_files = batches * max(rows.rdd.getNumPartitions(), 1)
         rows.repartition(n_files, rows.columns[0]).write.parquet(folder)
     return read_stream(tables.spark, table, folder, math.ceil(n_files / batches))
 

@@ -1,6 +1,8 @@
 """Helpers that the tests share."""
 
+import json
 import math
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spotwatt.runtime import local_frame
+from spotwatt.settings import WEATHER_VARIABLES
 from spotwatt.sources.tables import SCHEMAS, Tables
 
 NAN, INF = math.nan, math.inf
@@ -27,6 +31,55 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
 
+def frame_of(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows as a frame with the declared schema of a table; columns left out are null."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return local_frame(spark, schema, [[row.get(name) for name in schema.names] for row in rows])
+
+
+def series_of(spark: SparkSession, name: str = "price_eur_mwh", **zones: list) -> DataFrame:
+    """Hourly series from the start of 2024, one per keyword."""
+    rows = [(zone, hour(n), value) for zone, values in zones.items() for n, value in enumerate(values)]
+    return local_frame(spark, f"bidding_zone string, ts timestamp, {name} double", rows)
+
+
+def delivery(record_id: int, ts: datetime, zone: str = "A", landed_at: datetime | None = None, **values) -> dict:
+    """One row of a feed."""
+    known = {"record_id": record_id, "bidding_zone": zone, "ts": ts, "landed_at": landed_at or ts}
+    return {**known, "data_source": "exchange", **values}
+
+
+def listed_zone(code: str = "A", **values) -> dict:
+    """One row of the table of zones."""
+    return {"bidding_zone": code, "country": "AA", "time_zone": "Europe/Vienna", **values}
+
+
+def reading(ts: datetime, label: str | None, mw: float | None, unit: int = 1, zone: str = "A", **values) -> dict:
+    """One row of the generation feed."""
+    known = {"bidding_zone": zone, "unit_id": unit, "ts": ts, "psr_type": label, "mw": mw, "chunk_year": ts.year}
+    return {**known, "measure_kind": "generation", "chunk_seq": 1, "data_source": "exchange", **values}
+
+
+def payload(payload_id: int, hours: Sequence[int], site: str = "north", **arrays) -> dict:
+    """A made-up weather response for some hours of 2024. Its values are its id, except in the arrays given."""
+    usual = dict.fromkeys(WEATHER_VARIABLES, [payload_id] * len(hours))
+    body = json.dumps({"hourly": {"time": [f"{hour(n):%Y-%m-%dT%H:%M}" for n in hours], **usual, **arrays}})
+    return {"payload_id": payload_id, "site": site, "data_source": "archive", "fetched_at": NEW_YEAR, "body": body}
+
+
+def model_run(run_id: str, started: int = 0, zone: str = "A", weights: dict | None = None, **values) -> dict:
+    """A promoted training run, with a linear model if weights are given."""
+    known = {"run_id": run_id, "bidding_zone": zone, "start_time": hour(started), "promoted": True, "intercept": 1.0}
+    listed = None if weights is None else [{"feature": name, "weight": weight} for name, weight in weights.items()]
+    return {**known, "weights": listed, **values}
+
+
+def request(request_id: int, *objects, zone: str | None = "A") -> dict:
+    """A made-up request for predictions."""
+    body = json.dumps({"features": objects})
+    return {"request_id": request_id, "bidding_zone": zone, "received_at": NEW_YEAR, "body": body}
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries, with times in UTC, sorted by the given columns."""
     rows = frame.toArrow().to_pylist()
