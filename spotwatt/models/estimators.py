@@ -4,6 +4,7 @@ import importlib
 import inspect
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +18,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from spotwatt.errors import EmptyDataError, SettingsError
-from spotwatt.runtime import cached, task_count
+from spotwatt.runtime import checkpointed, concurrently, task_count
 from spotwatt.settings import PRICE, ZONE, ModelSettings, require_known
 
 SEED = 42
@@ -117,8 +118,7 @@ def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSetti
     if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() > settings.patience:
         return boost_with_early_stopping(rows, features, settings)[0]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    with cached(_training_examples(rows, assembler)) as train:
-        return Regressor(PipelineModel([assembler, estimator.fit(train)]))
+    return Regressor(PipelineModel([assembler, estimator.fit(_training_examples(rows, assembler))]))
 
 
 def boost_with_early_stopping(
@@ -131,26 +131,31 @@ def boost_with_early_stopping(
     """
     estimator = make_estimator(settings)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    validation = _examples(rows.where("split = 'val'"), assembler)
+    train, validation = _training_examples(rows, assembler), _examples(rows.where("split = 'val'"), assembler)
+    if validation.isEmpty():
+        raise EmptyDataError("early stopping needs validation rows")
+
     limit = estimator.getMaxIter()
-    with cached(_training_examples(rows, assembler)) as train:
-        if validation.isEmpty():
-            raise EmptyDataError("early stopping needs validation rows")
-
-        def boost(n_trees: int) -> GBTRegressionModel:
-            return estimator.fit(train, {estimator.maxIter: n_trees})
-
-        length = min(limit, 2 * settings.patience)
-        while True:
-            model = boost(length)
-            val_mae = list(model.evaluateEachIteration(validation, "absolute"))
-            best = best_tree_count(val_mae, settings.patience)
-            if length == limit or best + settings.patience <= length:
-                break
-            length = min(limit, 4 * length)
-        shown = min(length, best + settings.patience)
-        curve = LearningCurve(list(model.evaluateEachIteration(train, "absolute"))[:shown], val_mae[:shown], best)
-        return Regressor(PipelineModel([assembler, model if best == length else boost(best)])), curve
+    length = min(limit, 2 * settings.patience)
+    while True:
+        model = estimator.fit(train, {estimator.maxIter: length})
+        train_mae, val_mae = concurrently(
+            rows.sparkSession, *(partial(model.evaluateEachIteration, part, "absolute") for part in (train, validation))
+        )
+        best = best_tree_count(val_mae, settings.patience)
+        if length == limit or best + settings.patience <= length:
+            break
+        length = min(limit, 4 * length)
+    shown = slice(best + settings.patience)
+    curve = LearningCurve(list(train_mae[shown]), list(val_mae[shown]), best)
+    return Regressor(PipelineModel([assembler, _first_trees(model, best)])), curve
+
+
+def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model as it was after its first trees. Only Spark's Java API can assemble one from its parts."""
+    fitted = model._java_obj
+    parts = model.uid, fitted.trees()[:count], fitted.treeWeights()[:count], model.numFeatures
+    return GBTRegressionModel(model._new_java_obj(fitted.getClass().getName(), *parts))
 
 
 def best_tree_count(errors: Sequence[float], patience: int) -> int:
@@ -171,12 +176,12 @@ def _examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame:
 def _training_examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame:
     """The train rows in a layout that depends on nothing but themselves.
 
-    Row sampling is seeded per partition. A fixed layout makes a fit repeatable, whatever files the
-    rows came from and whichever partitions are recomputed after an executor is lost.
+    Row sampling is seeded per partition, so a fixed layout makes a fit repeatable whatever files the
+    rows came from. The checkpoint keeps that layout when an executor is lost.
     """
     train = rows.where("split = 'train'").select(ZONE, "ts", PRICE, *assembler.getInputCols())
     n_rows = train.count()
     if not n_rows:
         raise EmptyDataError("no training row has the price and all selected features")
-    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=10_000)
-    return _examples(train.repartition(n_tasks, ZONE, "ts").sortWithinPartitions(ZONE, "ts"), assembler)
+    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=16_000)
+    return checkpointed(_examples(train.repartition(n_tasks, ZONE, "ts").sortWithinPartitions(ZONE, "ts"), assembler))

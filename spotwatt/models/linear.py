@@ -1,6 +1,6 @@
 """Linear regressions for many groups at once.
 
-A fit needs only each group's means and covariances. Those are ordinary aggregates, so a group of any
+A fit needs only each group's sums and sums of products. Those are ordinary aggregates, so a group of any
 size is reduced where its rows lie, and the small system that remains is solved within its one row.
 """
 
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import utc_date
-from spotwatt.operators.frames import lookup
 
 
 def _array(items: Sequence[str]) -> str:
@@ -31,34 +30,36 @@ def solve(equations: Sequence[Sequence[str]]) -> Column:
 
 
 def fit_ridge(
-    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, penalty: float = 1.0
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str, penalty: float = 1.0, around: str = "0"
 ) -> DataFrame:
-    """Per group of complete rows: ``n_train``, and the ``intercept`` and ``weights`` of a ridge regression.
+    """Per group of complete rows, in one pass: ``n_train``, and a ridge regression's ``intercept`` and ``weights``.
 
-    They minimise the sum of squared errors plus ``penalty`` times the sum of squared weights. The rows
-    are read twice, since products are summed around the means to keep their digits.
+    They minimise the sum of squared errors plus ``penalty`` times the sum of squared weights. To keep
+    their digits, sums are taken ``around`` a SQL expression that is constant within each group and of
+    the size of its values.
     """
     columns = [*features, target]
     last = len(features)
     pairs = [(i, j) for i, j in combinations_with_replacement(range(last + 1), 2) if i < last]
-    centres = rows.groupBy(*keys).agg(*(F.expr(f"avg({name}) as mean_{i}") for i, name in enumerate(columns)))
-    moments = (
-        lookup(rows, centres, keys)
-        .selectExpr(*centres.columns, *(f"{name} - mean_{i} as centred_{i}" for i, name in enumerate(columns)))
+    sums = (
+        rows.selectExpr(*keys, f"{around} as centre", *(f"{name} - {around} as x{i}" for i, name in enumerate(columns)))
         .groupBy(*keys)
         .agg(
             F.expr("count(*) as n_train"),
-            F.expr(f"{_array([f'max(mean_{i})' for i in range(last + 1)])} as means"),
-            *(F.expr(f"sum(centred_{i} * centred_{j}) as sum_{i}_{j}") for i, j in pairs),
+            F.expr("max(centre) as centre"),
+            *(F.expr(f"sum(x{i}) as sum_{i}") for i in range(last + 1)),
+            *(F.expr(f"sum(x{i} * x{j}) as sum_{i}_{j}") for i, j in pairs),
         )
+        .where("n_train > 0")
     )
 
     def coefficient(i: int, j: int) -> str:
-        return f"sum_{i}_{i} + {penalty}d" if i == j else f"sum_{min(i, j)}_{max(i, j)}"
+        return f"sum_{min(i, j)}_{max(i, j)} - sum_{i} / n_train * sum_{j} + {penalty if i == j else 0}d"
 
-    solved = moments.withColumn("weights", solve([[coefficient(i, j) for j in range(last + 1)] for i in range(last)]))
-    explained = " + ".join(f"weights[{i}] * means[{i}]" for i in range(last))
-    return solved.selectExpr(*keys, "n_train", f"means[{last}] - ({explained}) as intercept", "weights")
+    solved = sums.withColumn("weights", solve([[coefficient(i, j) for j in range(last + 1)] for i in range(last)]))
+    means = [f"(centre + sum_{i} / n_train)" for i in range(last + 1)]
+    intercept = " - ".join([means[last], *(f"weights[{i}] * {means[i]}" for i in range(last))])
+    return solved.selectExpr(*keys, "n_train", f"{intercept} as intercept", "weights")
 
 
 def linear_prediction(features: Sequence[str]) -> Column:

@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,8 @@ from spotwatt.settings import PRICE, ZONE, Splits, require_at_least
 DAY_ROWS, WEEK_ROWS = 24, 168
 
 _AT_ORIGIN = [PRICE, "lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
-_INPUTS = [*_AT_ORIGIN, "same_hour_of_day", "same_hour_of_week", "on_weekend", "day_before_on_weekend"]
+# What says how the target's hour usually is; a weekend's turn is 1 on Saturday and -1 on Monday.
+_USUAL = ["rolling_mean_24h", "rolling_mean_168h", "same_hour_of_day", "same_hour_of_week", "weekend_turn"]
 # Hours after which the news in the origin's price has faded to 1/e, for the shared model.
 _FADING_HOURS = 6
 
@@ -70,22 +69,17 @@ def _examples(prices: DataFrame, series: Series, horizon: int, splits: Splits) -
         .where("lag_168h is not null")
         .selectExpr(*described.columns, f"array({', '.join(f'target_{step}' for step in steps)}) as targets")
     )
+    on_weekend, day_before_on_weekend = (is_weekend(utc_date("label_ts") - n).cast("double") for n in (0, 1))
     examples = (
         materialise(origins, "origins")
         .selectExpr("*", "posexplode(targets) as (index, actual)")
         .where("actual is not null")
         .withColumns({"horizon_step": F.expr("index + 1"), **{name: F.expr(f"{name}[index]") for name in seasons}})
         .withColumn("label_ts", shifted("ts", HOUR, F.col("horizon_step")))
-        .withColumns(
-            {
-                "on_weekend": is_weekend(utc_date("label_ts")).cast("double"),
-                "day_before_on_weekend": is_weekend(utc_date("label_ts") - 1).cast("double"),
-            }
-        )
-    )
-    return examples.where(in_split("train", splits)).where(F.col("label_ts") < midnight(splits.train_end)), examples.where(
-        in_split("test", splits)
+        .withColumn("weekend_turn", on_weekend - day_before_on_weekend)
     )
+    train = examples.where(in_split("train", splits) & (F.col("label_ts") < midnight(splits.train_end)))
+    return train, examples.where(in_split("test", splits))
 
 
 def _forecasts(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,8 +92,9 @@ def _forecasts(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
 def direct_forecast(prices: DataFrame, series: Series, horizon: int, splits: Splits) -> DataFrame:
     """Forecast from every test origin with one ridge regression per step, all fitted in a single pass."""
     train, test = _examples(prices, series, horizon, splits)
-    one_row_per_step = F.broadcast(fit_ridge(train, ["horizon_step"], _INPUTS, "actual"))
-    predicted = test.join(one_row_per_step, "horizon_step", "left").withColumn("prediction", linear_prediction(_INPUTS))
+    inputs = [PRICE, "lag_24h", "lag_168h", *_USUAL]
+    one_row_per_step = F.broadcast(fit_ridge(train, ["horizon_step"], inputs, "actual"))
+    predicted = test.join(one_row_per_step, "horizon_step", "left").withColumn("prediction", linear_prediction(inputs))
     return _forecasts(predicted, series.keys)
 
 
@@ -110,14 +105,15 @@ def shared_forecast(prices: DataFrame, series: Series, horizon: int, splits: Spl
     """
     fading = {
         f"fading_{usual}": F.expr(f"exp(-horizon_step / {_FADING_HOURS}) * ({PRICE} - {usual})")
-        for usual in ("lag_24h", "lag_168h", "rolling_mean_24h", "same_hour_of_day", "same_hour_of_week")
+        for usual in ("lag_24h", "lag_168h", "rolling_mean_24h", "same_hour_of_day")
     }
-    assembler = VectorAssembler(inputCols=["horizon_step", *_INPUTS, *fading], outputCol="features")
-    train, test = (assembler.transform(part.withColumns(fading)) for part in _examples(prices, series, horizon, splits))
-    if train.isEmpty():
+    inputs = ["horizon_step", *_USUAL, *fading]
+    train, test = (part.withColumns(fading) for part in _examples(prices, series, horizon, splits))
+    model = fit_ridge(train, [], inputs, "actual").first()
+    if model is None:
         return _forecasts(test.withColumn("prediction", F.lit(None)), series.keys)
-    model = LinearRegression(labelCol="actual", regParam=0.01, solver="normal").fit(train)
-    return _forecasts(model.transform(test), series.keys)
+    weighted = test.withColumns({"intercept": F.lit(model.intercept), "weights": F.lit(model.weights)})
+    return _forecasts(weighted.withColumn("prediction", linear_prediction(inputs)), series.keys)
 
 
 def lag_models(runs: DataFrame, periods: Sequence[int]) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import finite, floor_div, repeatable_sum
-from spotwatt.operators.frames import lookup
 from spotwatt.operators.series import Series
+from spotwatt.runtime import materialise
 from spotwatt.settings import ZONE, require_known
 
 # The words by which a production type's label names each source.
@@ -38,13 +38,17 @@ def clip_to_chunk_year(feed: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def merge_chunks(feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """One history per unit. At each time a zone's latest chunk wins whole, even if it lacks some units."""
+    """One history per unit. At each time a zone's latest chunk wins whole, even if it lacks some units.
+
+    Chunks overlap at few times. Those are stored first, so that Spark knows how few, and can drop the
+    superseded rows where they are read.
+    """
     clipped = clip_to_chunk_year(feed, zones)
-    latest = clipped.groupBy(ZONE, "ts").agg(F.max("chunk_seq").alias("chunk_seq"))
-    winning = lookup(clipped, latest, [ZONE, "ts", "chunk_seq"], "left_semi")
-    return winning.select(
-        ZONE, "unit_id", "ts", "measure_kind", "psr_type", finite("mw").alias("mw"), "chunk_seq"
-    ).distinct()
+    chunks = clipped.groupBy(ZONE, "ts").agg(F.min("chunk_seq").alias("oldest"), F.max("chunk_seq").alias("latest"))
+    overlaps = materialise(chunks.where("oldest < latest").drop("oldest"), "overlaps")
+    winning = clipped.join(overlaps, [ZONE, "ts"], "left").where("latest is null or chunk_seq = latest")
+    columns = [ZONE, "unit_id", "ts", "measure_kind", "psr_type", finite("mw").alias("mw"), "chunk_seq"]
+    return winning.select(*columns).distinct()
 
 
 def generation_mix(

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.times import HOUR, period_number, period_offset
@@ -15,56 +15,70 @@ from spotwatt.settings import require_at_least
 TILE_ROWS = 24
 
 
+@dataclass(frozen=True)
+class Trailing:
+    """Statistics of a column over a number of consecutive rows that end at the current row or the one before."""
+
+    column: str
+    statistics: tuple[str, ...]
+    n_rows: int
+    include_current: bool
+
+    @property
+    def reach(self) -> int:
+        """How many rows back the oldest one lies."""
+        return self.n_rows - 1 if self.include_current else self.n_rows
+
+    @property
+    def name(self) -> str:
+        """The name of the struct that holds the statistics while features are computed."""
+        return f"_{'_'.join(self.statistics)}_{self.column}_{self.n_rows}_{self.reach}"
+
+    def over(self, window: WindowSpec) -> Column:
+        """That struct."""
+        frame = window.rowsBetween(-self.reach, 0 if self.include_current else -1)
+        return F.struct(*(F.expr(f"{name}({self.column})").over(frame).alias(name) for name in self.statistics))
+
+
 @dataclass(frozen=True)
 class History:
-    """Features that count rows back along a series. Several combine with ``|`` and then share their window passes.
+    """Features that count rows back along a series. Several combine with ``|`` and then share two window passes.
 
-    ``frames`` are aggregates, each with the distance of its frame's oldest and newest row. ``shifts``
-    take an input column or one of those aggregates from some rows earlier. ``helpers`` and
-    ``outputs`` are SQL expressions over all of these.
+    The first pass computes the ``trailing`` statistics. In the second, ``shifts`` take an input column
+    or such statistics from some rows earlier. ``outputs`` are SQL expressions over both.
     """
 
-    frames: Mapping[str, tuple[str, int, int]] = field(default_factory=dict)
-    shifts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
-    helpers: Mapping[str, str] = field(default_factory=dict)
     outputs: Mapping[str, str] = field(default_factory=dict)
+    shifts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
+    trailing: tuple[Trailing, ...] = ()
 
     def __or__(self, other: "History") -> "History":
-        return History(
-            {**self.frames, **other.frames},
-            {**self.shifts, **other.shifts},
-            {**self.helpers, **other.helpers},
-            {**self.outputs, **other.outputs},
-        )
+        outputs, shifts = {**self.outputs, **other.outputs}, {**self.shifts, **other.shifts}
+        return History(outputs, shifts, self.trailing + other.trailing)
 
     @property
     def reach(self) -> int:
         """How many rows back the features look."""
-        oldest = {name: distance for name, (_, distance, _) in self.frames.items()}
-        return max([0, *oldest.values(), *(oldest.get(source, 0) + rows for source, rows in self.shifts.values())])
+        own = {statistics.name: statistics.reach for statistics in self.trailing}
+        return max([0, *own.values(), *(own.get(source, 0) + rows for source, rows in self.shifts.values())])
 
     def add_to(self, rows: DataFrame, series: Series | NumberedSeries) -> DataFrame:
         """The rows with the features. Where a series has no rows that far back, a feature is null."""
         return series.over_rows(rows, self._compute, before=self.reach) if self.outputs else rows
 
     def _compute(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frames = {
-            name: F.expr(aggregate).over(window.rowsBetween(-oldest, -newest))
-            for name, (aggregate, oldest, newest) in self.frames.items()
-        }
-        shifts = {name: F.lag(source, count).over(window) for name, (source, count) in self.shifts.items()}
+        outputs = [f"{value} as {name}" for name, value in self.outputs.items()]
         return (
-            rows.withColumns(frames)
-            .withColumns(shifts)
-            .selectExpr("*", *(f"{value} as {name}" for name, value in self.helpers.items()))
-            .selectExpr(*(f"`{name}`" for name in rows.columns), *(f"{v} as {n}" for n, v in self.outputs.items()))
+            rows.withColumns({statistics.name: statistics.over(window) for statistics in dict.fromkeys(self.trailing)})
+            .withColumns({name: F.lag(source, count).over(window) for name, (source, count) in self.shifts.items()})
+            .selectExpr(*(f"`{name}`" for name in rows.columns), *outputs)
         )
 
 
 def earlier_values(shifts: Mapping[str, tuple[str, int]]) -> History:
     """Under each name, the value that a column had a number of rows earlier."""
     require_at_least("a lag", 1, *(count for _, count in shifts.values()))
-    return History(shifts=shifts, outputs={name: name for name in shifts})
+    return History({name: name for name in shifts}, shifts)
 
 
 def lags(column: str, periods: Iterable[int]) -> History:
@@ -73,54 +87,51 @@ def lags(column: str, periods: Iterable[int]) -> History:
 
 
 def rolling(column: str, windows: Iterable[int], include_current: bool = True) -> History:
-    """``rolling_mean_<W>h`` and ``rolling_std_<W>h``: mean and sample deviation of the last W rows, or fewer.
-
-    Tiles are merged by their counts, means and variances (Chan, Golub and LeVeque, 1979), which unlike
-    running sums of squares leaves no trace of a spike once it has passed.
-    """
+    """``rolling_mean_<W>h`` and ``rolling_std_<W>h``: mean and sample deviation of the last W rows, or fewer."""
     windows = sorted(set(windows))
     require_at_least("a rolling window", 1, *windows)
-    newest = 0 if include_current else 1
-    frames, shifts, helpers, outputs = {}, {}, {}, {}
-
-    def tile(size: int, distance: int) -> list[str]:
-        names = []
-        for statistic in ("count", "avg", "var_pop"):
-            name = f"_{statistic}_{column}_{size}_{newest}"
-            frames[name] = (f"{statistic}({column})", newest + size - 1, newest)
-            if distance:
-                shifts[f"{name}_at_{distance}"] = (name, distance)
-            names.append(f"{name}_at_{distance}" if distance else name)
-        return names
-
+    features = History()
     for width in windows:
-        tiles = [tile(min(TILE_ROWS, width - distance), distance) for distance in range(0, width, TILE_ROWS)]
-        mean = f"_mean_{column}_{width}_{newest}"
-        count = _total(n for n, _, _ in tiles)
-        helpers[mean] = f"try_divide({_total(f'{n} * {m}' for n, m, _ in tiles)}, {count})"
-        squares = _total(f"{n} * ({v} + ({m} - {mean}) * ({m} - {mean}))" for n, m, v in tiles)
-        outputs[f"rolling_mean_{width}h"] = mean
-        outputs[f"rolling_std_{width}h"] = f"if({count} > 1, sqrt({squares} / ({count} - 1)), null)"
-    return History(frames, shifts, helpers, outputs)
+        tiles = {
+            back: Trailing(column, ("count", "avg", "var_pop"), min(TILE_ROWS, width - back), include_current)
+            for back in range(0, width, TILE_ROWS)
+        }
+        older = {f"{tile.name}_back_{back}": (tile.name, back) for back, tile in tiles.items() if back}
+        mean, deviation = _merged_moments([tiles[0].name, *older])
+        outputs = {f"rolling_mean_{width}h": mean, f"rolling_std_{width}h": deviation}
+        features |= History(outputs, older, tuple(tiles.values()))
+    return features
+
+
+def _merged_moments(tiles: Sequence[str]) -> tuple[str, str]:
+    """The mean and sample deviation over several tiles, from their counts, means and variances.
+
+    Sums are taken around the first tile's mean. Unlike running sums of squares, that keeps their
+    digits, and leaves no trace of a spike once it has passed.
+    """
 
+    def total(term: str) -> str:
+        terms = (term.format(tile=tile, offset=f"({tile}.avg - {tiles[0]}.avg)") for tile in tiles)
+        return "(" + " + ".join(f"coalesce({term}, 0)" for term in terms) + ")"
 
-def _total(terms: Iterable[str]) -> str:
-    return "(" + " + ".join(f"coalesce({term}, 0)" for term in terms) + ")"
+    count, excess = total("{tile}.count"), total("{tile}.count * {offset}")
+    squares = total("{tile}.count * ({tile}.var_pop + {offset} * {offset})")
+    variance = f"try_divide({squares} - try_divide(pow({excess}, 2), {count}), {count} - 1)"
+    return f"{tiles[0]}.avg + try_divide({excess}, {count})", f"sqrt({variance})"
 
 
 def derivatives(column: str, orders: Iterable[int], windows: Iterable[int], include_current: bool = True) -> History:
     """``<column>_diff_<N>_w<W>``: the mean of the last W rows minus the same mean N rows earlier."""
     orders, windows = sorted(set(orders)), sorted(set(windows))
     require_at_least("a derivative's order and window", 1, *orders, *windows)
-    newest = 0 if include_current else 1
-    frames, shifts, outputs = {}, {}, {}
+    features = History()
     for width in windows:
-        smoothed = f"_avg_{column}_{width}_{newest}"
-        frames[smoothed] = (f"avg({column})", newest + width - 1, newest)
+        smoothed = Trailing(column, ("avg",), width, include_current)
         for order in orders:
-            shifts[f"{smoothed}_at_{order}"] = (smoothed, order)
-            outputs[f"{column}_diff_{order}_w{width}"] = f"{smoothed} - {smoothed}_at_{order}"
-    return History(frames, shifts, outputs=outputs)
+            earlier = f"{smoothed.name}_back_{order}"
+            outputs = {f"{column}_diff_{order}_w{width}": f"{smoothed.name}.avg - {earlier}.avg"}
+            features |= History(outputs, {earlier: (smoothed.name, order)}, (smoothed,))
+    return features
 
 
 def values_at_offsets(

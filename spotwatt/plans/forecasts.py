@@ -25,10 +25,14 @@ def _with_split(rows: DataFrame) -> DataFrame:
 
 
 def _lagged_prices(tables: Tables, periods: Sequence[int]) -> tuple[DataFrame, list[str], Series]:
-    """The stored training and validation rows that have all these lags, the lags' names, and their series."""
+    """The stored training and validation rows that have all these lags, the lags' names, and their series.
+
+    ``level`` is one price of the row's zone.
+    """
     prices, series = inputs.prices(tables)
     lags = history.lags(PRICE, periods)
-    rows = _with_split(lags.add_to(prices.where(~in_split("test", _SPLITS)), series).dropna())
+    levelled = series.aggregate(prices.where(~in_split("test", _SPLITS)), totals={"level": ("min", f"abs({PRICE})")})
+    rows = _with_split(lags.add_to(levelled, series).dropna())
     return materialise(rows.withColumnRenamed(PRICE, "actual"), "lags"), list(lags.outputs), series
 
 
@@ -64,7 +68,7 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's own ridge regression on its price lags, with its coefficients and validation error."""
     rows, features, _ = _lagged_prices(Tables(spark, data_dir), DEFAULTS.features.lag_periods)
-    models = linear.fit_ridge(rows.where("split = 'train'"), [ZONE], features, "actual").drop("n_train")
+    models = linear.fit_ridge(rows.where("split = 'train'"), [ZONE], features, "actual", around="level")
     scored = lookup(rows, models, [ZONE]).withColumn("prediction", linear.linear_prediction(features))
     judged = scored.groupBy(ZONE, "intercept", *linear.named_weights(features)).agg(
         *metrics.split_sizes(), metrics.metric_in_split("mae", "val")
@@ -101,8 +105,9 @@ def coarse_resolution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     at_most_one_row_a_day = Window.partitionBy(*keys).orderBy("period_start")
     split = f"""case when period_start + if(resolution = 'weekly', 7, 1) <= date'{_SPLITS.train_end}' then 'train'
         when period_start < date'{_SPLITS.val_end}' then 'val' else 'test' end"""
-    rows = periods.withColumns({"x": F.lag("mean_price").over(at_most_one_row_a_day), "split": F.expr(split)}).dropna()
-    models = linear.fit_ridge(rows.where("split = 'train'"), keys, ["x"], "mean_price")
+    previous, first = (value("mean_price").over(at_most_one_row_a_day) for value in (F.lag, F.first))
+    rows = periods.withColumns({"x": previous, "level": first, "split": F.expr(split)}).dropna()
+    models = linear.fit_ridge(rows.where("split = 'train'"), keys, ["x"], "mean_price", around="level")
     return lookup(rows.where("split <> 'train'"), models, keys).select(
         *keys, "period_start", "split", F.col("mean_price").alias("actual"), linear.linear_prediction(["x"]).alias("prediction")
     )

@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     # Series compress to a few bytes a row, so Spark's smallest tasks of 1 and 4 MB would leave most cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "256k",
+    # Above this many rows, every series in a window sets up a spillable buffer of its own.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     # A repeated key is valid JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -91,6 +93,14 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Fix rows in their present partitions in the shared folder, for an algorithm that passes over them often."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' memory and disks for the length of a block; lost parts are recomputed."""

@@ -16,6 +16,8 @@ HEADER = "timestamp,price,currency"
 FAULT_COUNTS = ("n_invalid", "n_null_price", "n_duplicate_ts", "n_out_of_order")
 
 _N_FIELDS = len(HEADER.split(","))
+# Nothing in an extract is quoted, so the quote mark is one that Unicode guarantees not to be a character.
+_NO_QUOTE = "\uffff"
 _LANDED_SCHEMA = "file_id bigint, line_number int, n_fields int, timestamp string, price string, currency string"
 
 
@@ -75,7 +77,7 @@ def land_and_scan(files: DataFrame, zones: DataFrame, landing: str) -> Scan:
     landed = F.concat_ws(",", "file_id", "line_number", F.size(F.split("line", ",")), "line")
     _numbered_lines(spread(files), "file_id").select(landed).write.text(landing)
 
-    reader = files.sparkSession.read.schema(_LANDED_SCHEMA).options(quote="", lineSep="\n")
+    reader = files.sparkSession.read.schema(_LANDED_SCHEMA).options(quote=_NO_QUOTE, lineSep="\n")
     fields = [F.col(name) for name in ("n_fields", *HEADER.split(","))]
     verdicts = _with_lines(_with_zone(files, zones))
     accepted = verdicts.where("known_zone").select("file_id", ZONE)

@@ -16,7 +16,7 @@ from spotwatt.settings import WEATHER_VARIABLES
 def parse_payloads(
     payloads: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES, allow_synthetic: bool = False
 ) -> DataFrame:
-    """Add each payload's ``times``, its ``hourly`` arrays of value texts, and a ``status``.
+    """Give each payload a ``status``. An accepted one trades its body for ``hours``: times with their value texts.
 
     The status is ``ok`` or the first reason to refuse the payload: ``synthetic``, ``malformed`` (no JSON
     object), ``missing_data`` (an array is absent), ``bad_time`` or ``duplicate_time``.
@@ -25,23 +25,20 @@ def parse_payloads(
     layout = ", ".join(f"{name}: array<string>" for name in arrays)
     document = F.try_variant_get(parse_strict_json("body"), "$", f"struct<hourly: struct<{layout}>>")
     parsed = evaluated_once(spread(payloads), document=document)
-    timed = evaluated_once(parsed, times=F.transform("document.hourly.time", lambda text: parse_utc_minute(text)))
+    timed = evaluated_once(parsed, ts=F.transform("document.hourly.time", lambda text: parse_utc_minute(text)))
     status = f"""case
         when data_source = 'synthetic' and not {allow_synthetic} then 'synthetic'
         when document is null then 'malformed'
         when {" or ".join(f"document.hourly.{name} is null" for name in arrays)} then 'missing_data'
-        when exists(times, ts -> ts is null) then 'bad_time'
-        when size(array_distinct(times)) < size(times) then 'duplicate_time'
+        when exists(ts, instant -> instant is null) then 'bad_time'
+        when size(array_distinct(ts)) < size(ts) then 'duplicate_time'
         else 'ok' end"""
-    return timed.selectExpr(*payloads.columns, "times", "document.hourly as hourly", f"{status} as status")
-
-
-def _hours(parsed: DataFrame, variables: Sequence[str], *carried: str) -> DataFrame:
-    """One row per time of each accepted payload, and one without a time for every other payload."""
-    arrays = ", ".join(f"hourly.{name}" for name in variables)
-    zipped = f"if(status = 'ok', slice(arrays_zip(times, {arrays}), 1, size(times)), null)"
-    texts = parsed.selectExpr(*carried, f"inline_outer({zipped}) as (ts, {', '.join(variables)})")
-    return texts.withColumns({name: parse_number(name) for name in variables})
+    return timed.selectExpr("*", "document.hourly.*", f"{status} as status").selectExpr(
+        *(name for name in payloads.columns if name != "body"),
+        "status",
+        "if(status = 'ok', null, body) as body",
+        f"if(status = 'ok', slice(arrays_zip(ts, {', '.join(variables)}), 1, size(ts)), null) as hours",
+    )
 
 
 def hourly_weather(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
@@ -49,25 +46,24 @@ def hourly_weather(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABL
 
     ``synthetic`` tells whether that payload was made up rather than measured.
     """
-    hours = _hours(parsed, variables, "site", "payload_id", "data_source = 'synthetic' as synthetic")
+    texts = parsed.selectExpr("site", "payload_id", "data_source = 'synthetic' as synthetic", "inline_outer(hours)")
+    hours = texts.where("ts is not null").withColumns({name: parse_number(name) for name in variables})
     newest = [F.expr(f"max_by({name}, payload_id) as {name}") for name in (*variables, "synthetic")]
-    return hours.where("ts is not null").groupBy("site", "ts").agg(*newest)
+    return hours.groupBy("site", "ts").agg(*newest)
 
 
 def audit_payloads(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
     """One row per payload: its status and, if accepted, the hours it covers and how many values it lacks."""
-    n_hours = F.size("times").cast("bigint")
-    texts = F.concat(*(F.slice(f"hourly.{name}", 1, F.size("times")) for name in variables))
-    n_values = F.size(F.filter(texts, lambda text: parse_number(text).isNotNull()))
-    facts = {
-        "n_hours": n_hours,
-        "first_ts": F.array_min("times"),
-        "last_ts": F.array_max("times"),
-        "n_missing_values": n_hours * len(variables) - n_values,
-    }
-    accepted = F.col("status") == "ok"
-    shown = [F.when(accepted, value).alias(name) for name, value in facts.items()]
-    return parsed.select("payload_id", "site", "status", *shown).distinct()
+    texts = F.concat(*(f"hours.{name}" for name in variables))
+    return parsed.select(
+        "payload_id",
+        "site",
+        "status",
+        F.array_size("hours").cast("bigint").alias("n_hours"),
+        F.array_min("hours.ts").alias("first_ts"),
+        F.array_max("hours.ts").alias("last_ts"),
+        F.array_size(F.filter(texts, lambda text: parse_number(text).isNull())).cast("bigint").alias("n_missing_values"),
+    ).distinct()
 
 
 def refused_payloads(parsed: DataFrame) -> DataFrame:
