@@ -15,10 +15,17 @@ from spotwatt.settings import Settings
 from spotwatt.sources.tables import Tables
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import read_stream
-from spotwatt.streaming.serving import Scoring
+from spotwatt.streaming.feeds import AlignedFeeds, PriceStore
+from spotwatt.streaming.load_monitors import GapAlerts, PublicationLag
+from spotwatt.streaming.online_features import OnlineFeatures
+from spotwatt.streaming.serving import Scoring, ServedAccuracy
 
 log = logging.getLogger("spotwatt")
 
+STREAM_JOBS = {
+    job.name: job for job in (PriceStore, AlignedFeeds, GapAlerts, PublicationLag, OnlineFeatures, ServedAccuracy)
+}
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -80,22 +87,30 @@ def _score(call: Invocation) -> None:
     """Store the champions' predictions for the whole feature table."""
     champions = Champions(call.workspace.registry.runs(), call.options.run_id)
     table = call.workspace.features(call.settings).open()
-    log.info("stored %d predictions", evaluate.score(table, champions, call.tables["market_zones"], call.workspace).count())
+    predictions = evaluate.score(table, champions, call.tables["market_zones"], call.workspace)
+    log.info("stored %d predictions", predictions.count())
 
 
 def _report(call: Invocation) -> None:
     """Compare the newest registered runs."""
     filters = {"series": call.options.series, "exp_id": call.options.exp_id}
     tags = {key: value for key, value in filters.items() if value is not None}
-    runs = call.workspace.registry.runs_with_metrics()
+    runs = call.tables["model_runs"] if call.options.landed else call.workspace.registry.runs_with_metrics()
     _show(run_report(runs, call.settings.evaluation.metrics, run_id=call.options.run_id, tags=tags))
 
 
 def _serve(call: Invocation) -> None:
-    """Score the request files that land in a folder."""
-    service = Scoring(call.workspace, Champions(call.workspace.registry.runs()), call.settings.serving)
+    """Score the request files that land in a folder with the registered champions."""
     requests = read_stream(call.workspace.spark, "scoring_requests", call.options.requests)
-    service.start(requests, call.options.interval).awaitTermination()
+    Scoring(call.workspace, call.settings).start([requests], call.options.interval).awaitTermination()
+
+
+def _stream(call: Invocation) -> None:
+    """Keep a table current from the files that land in the folders of the feeds."""
+    job = STREAM_JOBS[call.options.job](call.workspace, call.settings)
+    streams = [read_stream(call.workspace.spark, table, call.tables.path(table)) for table in job.sources]
+    job.start(streams, call.options.interval).awaitTermination()
+    _show(job.read())
 
 
 def _run(call: Invocation) -> None:
@@ -131,9 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--run-id", help="show only this run, whatever the tag filters")
     report.add_argument("--series", help="show only runs with this series tag")
     report.add_argument("--exp-id", help="show only runs with this exp_id tag")
+    report.add_argument("--landed", action="store_true", help="read the landed table of runs, not the registry")
     serve = command("serve", _serve)
     serve.add_argument("--requests", required=True, help="folder in which Parquet files of requests land")
-    serve.add_argument("--interval", help='keep polling at this interval, such as "10 seconds", instead of stopping')
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    for streaming in (serve, stream):
+        streaming.add_argument("--interval", help='keep polling at this interval, such as "10 seconds"')
     command("run", _run)
     return parser
 

@@ -116,7 +116,8 @@ class MarketFeeds:
     def skipped_zones(self, manifest: DataFrame, verdicts: DataFrame) -> DataFrame:
         """The zones without clean rows, and why: ``unlisted``, ``mixed_sources`` or ``no_rows``."""
         delivered = stack(feed.select(ZONE) for feed in self._feeds.values()).distinct()
-        reason = "case when verdict is null then 'unlisted' when verdict = 'mixed' then 'mixed_sources' else 'no_rows' end"
+        reason = """case when verdict is null then 'unlisted' when verdict = 'mixed' then 'mixed_sources'
+            else 'no_rows' end"""
         known = verdicts.join(delivered, ZONE, "full")
         return known.join(manifest.where("row_count > 0"), ZONE, "left_anti").selectExpr(ZONE, f"{reason} as reason")
 

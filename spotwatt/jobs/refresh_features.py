@@ -50,9 +50,10 @@ class LagTable:
             return rows.select(ZONE, "ts", F.struct(*self._values).alias(name))
 
         rebuilt = self._lags.add_to(price_series(feed.join(touched, ZONE, "left_semi")), series)
-        compared = packed(affected(rebuilt), "new").join(packed(self._table.read(affected), "old"), [ZONE, "ts"], "full")
+        new, old = packed(affected(rebuilt), "new"), packed(self._table.read(affected), "old")
+        differing = new.join(old, [ZONE, "ts"], "full").where("new is distinct from old")
         change = "case when old is null then 'inserted' when new is null then 'deleted' else 'updated' end as change"
-        changes = materialise(compared.where("new is distinct from old").selectExpr(ZONE, "ts", change, "new.*"), "changes")
+        changes = materialise(differing.selectExpr(ZONE, "ts", change, "new.*"), "changes")
         self.apply(changes)
         return changes
 

@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.calendar import is_weekend
 from spotwatt.functions.numbers import finite
-from spotwatt.functions.times import DAY, HOUR, micros, midnight, period_number, period_offset, shifted, utc_date, utc_hour
+from spotwatt.functions.times import (
+    DAY,
+    HOUR,
+    micros,
+    midnight,
+    period_number,
+    period_offset,
+    shifted,
+    utc_date,
+    utc_hour,
+)
 from spotwatt.models.linear import fit_ridge, linear_prediction
 from spotwatt.operators import history
 from spotwatt.operators.feeds import since

@@ -82,7 +82,7 @@ def long_weekends(rows: DataFrame, zones: DataFrame, rules: DataFrame) -> DataFr
     """Per zone and date of its rows: the length of the run of days off around it, and whether that is 3 or more.
 
     Only runs with a holiday differ from a plain weekend, so they are found among the holidays and
-    the weekend days next to them.
+    the weekend days next to them: at most one row per zone and day of the calendar.
     """
     nearby = holiday_calendar(rows, zones, rules).selectExpr(
         ZONE, "holiday", "explode(sequence(holiday - 2, holiday + 2)) as calendar_date"

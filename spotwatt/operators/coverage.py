@@ -46,7 +46,7 @@ def weather_within(ranges: DataFrame, weather: DataFrame, start: Column, end: Co
     """For each zone and site in ``ranges``, the site's weather from ``start`` to ``end``, both included.
 
     Joining by site and week bounds the rows that one range meets in a task, and spreads a site that
-    many zones share.
+    many zones share. The weeks are never broadcast, since Spark's estimate of their size is that of the ranges.
     """
     weeks = F.sequence(period_number("_start", WEEK), period_number("_end", WEEK))
     wanted = (
@@ -54,7 +54,7 @@ def weather_within(ranges: DataFrame, weather: DataFrame, start: Column, end: Co
         .where("_start <= _end")
         .withColumn("_week", F.explode(weeks))
     )
-    matched = weather.withColumn("_week", period_number("ts", WEEK)).join(wanted, ["site", "_week"])
+    matched = weather.withColumn("_week", period_number("ts", WEEK)).join(wanted.hint("merge"), ["site", "_week"])
     return matched.where("ts between _start and _end").select(ZONE, *weather.columns)
 
 

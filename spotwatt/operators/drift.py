@@ -42,4 +42,5 @@ def population_stability(snapshot: DataFrame, current: DataFrame, series: Series
         .where("n_current > 0")
     )
     old, new = f"greatest(n_old / n_reference, {LEAST_SHARE})", f"greatest(n_new / n_current, {LEAST_SHARE})"
-    return bins.groupBy(*keys, "n_reference", "n_current").agg(F.expr(f"sum(({new} - {old}) * ln({new} / {old})) as psi"))
+    psi = F.expr(f"sum(({new} - {old}) * ln({new} / {old})) as psi")
+    return bins.groupBy(*keys, "n_reference", "n_current").agg(psi)

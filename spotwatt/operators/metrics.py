@@ -1,6 +1,6 @@
 """Accuracy of forecasts. The rows hold an ``actual`` and a ``prediction``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ from spotwatt.runtime import materialise
 from spotwatt.settings import METRICS, PRICE, ZONE, require_known
 
 ERROR = "(actual - prediction)"
-_MSE = f"avg({ERROR} * {ERROR})"
+_MAE, _MSE = f"avg(abs({ERROR}))", f"avg({ERROR} * {ERROR})"
 # There is no MAPE, because prices are zero or negative at times.
 FORMULAS = {
-    "mae": f"avg(abs({ERROR}))",
-    "rmse": f"sqrt({_MSE})",
+    "mae": _MAE,
+    # With equal errors, the last digit of the root could otherwise fall below the MAE.
+    "rmse": f"greatest(sqrt({_MSE}), {_MAE})",
     "smape": f"100 * avg(2 * abs({ERROR}) / (abs(actual) + abs(prediction) + 1e-12))",
     "r2": f"if(min(actual) = max(actual), double(max(abs({ERROR})) = 0), 1 - try_divide({_MSE}, var_pop(actual)))",
 }
@@ -37,7 +38,9 @@ def usable_predictions(logged: DataFrame) -> DataFrame:
 
 def naive_scale(prices: DataFrame, series: Series, period: int) -> DataFrame:
     """Per series, ``mase_scale``: the mean absolute difference between prices ``period`` rows apart."""
-    lagged = earlier_values({"_naive": (PRICE, period)}).add_to(prices, series)
+    lagged = earlier_values({"_naive": (PRICE, period)}).add_to(
+        prices.select(*series.keys, series.order, PRICE), series
+    )
     return lagged.groupBy(*series.keys).agg(F.expr(f"avg(abs({PRICE} - _naive)) as mase_scale"))
 
 
@@ -47,14 +50,15 @@ def accuracy(
     metrics: Sequence[str],
     *,
     naive_period: int = 168,
-    train_scale: DataFrame | None = None,
+    train_scale: Callable[[], DataFrame] | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Per series: ``n_rows`` and the named metrics, from one aggregation.
 
     ``rmae`` divides the MAE by that of a naive forecast from ``naive_period`` rows earlier within the
-    same rows, and ``mase`` by the given ``train_scale``. Each comes with a status: ``ok``, or why it
-    is null (``too_short`` or ``zero_scale``). If ``strict``, an undefined ratio is an error.
+    same rows, and ``mase`` by what ``train_scale`` returns, which is called only then. Each comes with
+    a status: ``ok``, or why it is null (``too_short`` or ``zero_scale``). If ``strict``, an undefined
+    ratio is an error.
     """
     require_known("metric", metrics, METRICS)
     plain = dict.fromkeys(["mae", *(name for name in metrics if name in FORMULAS)])
@@ -66,7 +70,8 @@ def accuracy(
     if "mase" in metrics:
         if train_scale is None:
             raise SettingsError("mase needs the scale of the training prices")
-        result = lookup(result, train_scale, [name for name in train_scale.columns if name != "mase_scale"], "left")
+        scales = train_scale()
+        result = lookup(result, scales, [name for name in scales.columns if name != "mase_scale"], "left")
 
     scaled = [name for name in SCALED_METRICS if name in metrics]
     values = [f"try_divide(mae, {name}_scale) as {name}" if name in scaled else name for name in metrics]

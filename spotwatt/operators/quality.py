@@ -52,7 +52,9 @@ def source_consistency(
     ``real``, ``synthetic``, ``empty`` or ``mixed``; if ``strict``, the last is an error.
     """
     kind = "data_source = 'synthetic' as synthetic"
-    datasets = [feed.selectExpr(ZONE, kind).distinct().withColumn("dataset", F.lit(name)) for name, feed in feeds.items()]
+    datasets = [
+        feed.selectExpr(ZONE, kind).distinct().withColumn("dataset", F.lit(name)) for name, feed in feeds.items()
+    ]
     if payloads is not None:
         sites = zones.selectExpr(ZONE, "explode(sites) as site")
         weather = lookup(sites, payloads.selectExpr("site", kind).distinct(), ["site"])
@@ -104,7 +106,7 @@ def snapshot_fingerprints(price_feed: DataFrame, earlier_than: date) -> DataFram
 
 
 def generation_profile(feed: DataFrame) -> DataFrame:
-    """Per zone of the raw generation feed, in one pass: exact counts and range, and sketched cardinalities and output."""
+    """Per zone of the raw generation feed, in one pass: exact counts and range; sketched units, times and output."""
     readings = feed.select(ZONE, "unit_id", "ts", finite("mw").alias("mw"))
     profile = readings.groupBy(ZONE).agg(
         F.expr("count(*) as n_rows"),

@@ -32,7 +32,7 @@ def sample_week(scored: DataFrame, start: date) -> DataFrame:
 def by_category(scored: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The mean absolute residual per ``grouping``, which is a column's name, and ``category``, its value as text."""
     pairs = ", ".join(f"'{name}', string(`{name}`)" for name in columns)
-    labelled = scored.selectExpr(*keys, "actual", "prediction", f"stack({len(columns)}, {pairs}) as (grouping, category)")
+    labelled = scored.selectExpr("*", f"stack({len(columns)}, {pairs}) as (grouping, category)")
     return _mean_error(labelled, *keys, "grouping", "category")
 
 

@@ -151,7 +151,9 @@ def newest_runs(runs: DataFrame, *, run_id: str | None = None, tags: Mapping[str
 
 def format_report(newest: DataFrame, metrics: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
     """The report's cells as text: absent values are empty, and metrics have four decimals."""
-    scores = {f"{split}_{name}": logged_value("run_metrics", name, split) for split in ("val", "test") for name in metrics}
+    scores = {
+        f"{split}_{name}": logged_value("run_metrics", name, split) for split in ("val", "test") for name in metrics
+    }
     params = [F.coalesce(logged_value("params", name), F.lit("")).alias(name) for name in REPORT_PARAMS]
     texts = [four_decimals(name).alias(name) for name in scores]
     run_name = F.coalesce(logged_value("tags", "run_name"), "run_id").alias("run_name")

@@ -137,7 +137,7 @@ class NumberedSeries:
     block_size: int = 8_192
 
     def over_rows(self, rows: DataFrame, step: WindowStep, *, before: int, after: int = 0) -> DataFrame:
-        """Apply a step whose windows reach a bounded distance along the order. Rows near an edge are copied across it."""
+        """Apply a step whose windows reach a bounded distance along the order."""
         first, last = (floor_div(F.col(self.order) + offset, self.block_size) for offset in (-after, before))
         copies = rows.withColumn("_block", F.explode(F.sequence(first, last)))
         computed = step(copies, Window.partitionBy(*self.keys, "_block").orderBy(self.order))

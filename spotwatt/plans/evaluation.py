@@ -17,8 +17,11 @@ from spotwatt.storage.workspace import Workspace
 _EVALUATION = DEFAULTS.evaluation
 
 
-def _table_and_champions(tables: Tables) -> list:
-    return concurrently(tables.spark, lambda: inputs.feature_table(tables), lambda: Champions(tables["model_runs"]))
+def _table_and_champions(tables: Tables) -> tuple[DataFrame, Champions]:
+    table, champions = concurrently(
+        tables.spark, lambda: inputs.feature_table(tables), lambda: Champions(tables["model_runs"])
+    )
+    return table, champions
 
 
 def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +59,14 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """rMAE and MASE of every logged run and split: its error over that of a weekly naive forecast."""
     tables, period = Tables(spark, data_dir), _EVALUATION.naive_period
-    (prices, zones), runs = concurrently(spark, lambda: inputs.prices(tables), lambda: inputs.logged_series(tables, ZONE))
-    scale = metrics.naive_scale(prices.where(in_split("train", DEFAULTS.splits)), zones, period)
-    scored = inputs.logged_predictions(tables, ZONE)
-    return metrics.accuracy(scored, runs, ["mae", "rmae", "mase"], naive_period=period, train_scale=scale).drop("n_rows")
+
+    def train_scale() -> DataFrame:
+        prices, series = inputs.prices(tables)
+        return metrics.naive_scale(prices.where(in_split("train", DEFAULTS.splits)), series, period)
+
+    scored, runs = inputs.logged_predictions(tables, ZONE), inputs.logged_series(tables, ZONE)
+    errors = metrics.accuracy(scored, runs, ["mae", "rmae", "mase"], naive_period=period, train_scale=train_scale)
+    return errors.drop("n_rows")
 
 
 def diebold_mariano_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,14 @@
 
 from spotwatt.plans.feature_table_sql import FEATURE_TABLE, FEATURES
 from spotwatt.plans.features_sql import with_calendar
-from spotwatt.plans.inputs_sql import ACCURACY_COLUMNS, PRICE_SERIES, TRAIN_END, USABLE_PREDICTIONS, VAL_END, ZONE_WINDOW
+from spotwatt.plans.inputs_sql import (
+    ACCURACY_COLUMNS,
+    PRICE_SERIES,
+    TRAIN_END,
+    USABLE_PREDICTIONS,
+    VAL_END,
+    ZONE_WINDOW,
+)
 from spotwatt.plans.runs_sql import CHAMPIONS
 
 _MEAN_ERROR = "avg(abs(actual - prediction)) as mean_abs_residual, count(*) as n_rows"
@@ -80,7 +87,8 @@ from tests
 
 def _by_category(keys: str) -> str:
     return " union all ".join(
-        f"""select {keys}, '{name}' as "grouping", {name}::varchar as category, {_MEAN_ERROR} from scored group by all"""
+        f"""select {keys}, '{name}' as "grouping", {name}::varchar as category, {_MEAN_ERROR}
+        from scored group by all"""
         for name in _CATEGORIES
     )
 

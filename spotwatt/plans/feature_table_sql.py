@@ -54,7 +54,8 @@ declared (position, column_name, role, feature_group) as (
 select column_name, position, role, feature_group, (feature_group = 'availability_lag')::int as availability_lag_hours,
     case when feature_group = 'availability_lag' then replace(column_name, '_lag1h', '') end as derived_from,
     n_rows, n_rows - n_filled as n_null
-from declared join (unpivot counts on columns(* exclude n_rows) into name column_name value n_filled) using (column_name)
+from declared
+join (unpivot counts on columns(* exclude n_rows) into name column_name value n_filled) using (column_name)
 """
 
 _PRICE_HISTORY = FEATURE_GROUPS["lag"] + FEATURE_GROUPS["rolling"]

@@ -55,7 +55,9 @@ def with_calendar(rows: str) -> str:
 
 
 HOLIDAY_CALENDAR = _holidays("price_feed")
-CALENDAR_FEATURES = f"select * exclude (days_to_next_holiday, days_since_last_holiday) from ({with_calendar(_PRICE_TIMES)})"
+CALENDAR_FEATURES = (
+    f"select * exclude (days_to_next_holiday, days_since_last_holiday) from ({with_calendar(_PRICE_TIMES)})"
+)
 HOLIDAY_PROXIMITY = (
     f"select bidding_zone, ts, days_to_next_holiday, days_since_last_holiday from ({with_calendar(_PRICE_TIMES)})"
 )

@@ -16,7 +16,7 @@ from spotwatt.runtime import materialise
 from spotwatt.settings import LOAD, PRICE, ZONE
 from spotwatt.sources.tables import Tables
 
-_SPLITS = DEFAULTS.splits
+_SPLITS, _HORIZON = DEFAULTS.splits, DEFAULTS.evaluation.horizon
 _ERRORS = [f"{metrics.FORMULAS[name]} as {name}" for name in ("mae", "rmse")]
 
 
@@ -108,17 +108,17 @@ def coarse_resolution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     previous, first = (value("mean_price").over(at_most_one_row_a_day) for value in (F.lag, F.first))
     rows = periods.withColumns({"x": previous, "level": first, "split": F.expr(split)}).dropna()
     models = linear.fit_ridge(rows.where("split = 'train'"), keys, ["x"], "mean_price", around="level")
-    return lookup(rows.where("split <> 'train'"), models, keys).select(
-        *keys, "period_start", "split", F.col("mean_price").alias("actual"), linear.linear_prediction(["x"]).alias("prediction")
-    )
+    held_out = lookup(rows.where("split <> 'train'"), models, keys).withColumnRenamed("mean_price", "actual")
+    predicted = held_out.withColumn("prediction", linear.linear_prediction(["x"]))
+    return predicted.select(*keys, "period_start", "split", "actual", "prediction")
 
 
-def direct_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULTS.evaluation.horizon) -> DataFrame:
+def direct_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = _HORIZON) -> DataFrame:
     """The next hours from every test origin, with a separate model for each step."""
     return multi_step.direct_forecast(*inputs.prices(Tables(spark, data_dir)), horizon, _SPLITS)
 
 
-def shared_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = DEFAULTS.evaluation.horizon) -> DataFrame:
+def shared_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = _HORIZON) -> DataFrame:
     """The next hours from every test origin, with one model that takes the step as an input."""
     return multi_step.shared_forecast(*inputs.prices(Tables(spark, data_dir)), horizon, _SPLITS)
 

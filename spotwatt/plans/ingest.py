@@ -54,10 +54,11 @@ def feed_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, how its raw price and load feeds stand against the ingest rules."""
     tables = Tables(spark, data_dir)
     tables.validate("price_feed", "load_feed", "market_zones")
-    return stack(
-        quality.feed_contract(tables[f"{name}_feed"], value, tables["market_zones"]).selectExpr(f"'{name}' as feed", "*")
+    reports = {
+        name: quality.feed_contract(tables[f"{name}_feed"], value, tables["market_zones"])
         for name, value in (("price", PRICE), ("load", LOAD))
-    )
+    }
+    return stack(report.selectExpr(f"'{name}' as feed", "*") for name, report in reports.items())
 
 
 def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

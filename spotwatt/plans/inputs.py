@@ -44,17 +44,20 @@ def weather(tables: Tables) -> DataFrame:
     return hourly_weather(parse_payloads(tables["weather_payloads"])).drop("synthetic")
 
 
-def clean_series(tables: Tables) -> DataFrame:
-    """The rows that the ingest job stores."""
+def clean_series_and_weather(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The rows that the ingest command stores, as scratch tables."""
     market = MarketFeeds(tables, DEFAULTS.ingest)
-    return market.cleaned(market.admitted(market.aligned(), market.verdicts()))
+    clean, hourly = concurrently(
+        tables.spark,
+        lambda: materialise(market.cleaned(market.admitted(market.aligned(), market.verdicts())), "series"),
+        lambda: materialise(weather(tables), "weather"),
+    )
+    return clean, hourly
 
 
 def feature_table(tables: Tables, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
-    """The rows that the featurise job stores."""
-    clean, hourly = concurrently(
-        tables.spark, lambda: materialise(clean_series(tables), "series"), lambda: materialise(weather(tables), "weather")
-    )
+    """The rows that the featurise command stores."""
+    clean, hourly = clean_series_and_weather(tables)
     context = Context(tables["market_zones"], tables["holiday_rules"], hourly, tables["flow_feed"])
     return build_features(clean, context, settings)
 
@@ -68,7 +71,8 @@ def stored_feature_table(tables: Tables, workspace: Workspace, settings: Setting
 
 def logged_predictions(tables: Tables, *columns: str) -> DataFrame:
     """The usable predictions of earlier runs by run, split and time, with the further columns named."""
-    return usable_predictions(tables["run_predictions"].select("run_id", *columns, "split", "ts", "actual", "prediction"))
+    logged = tables["run_predictions"].select("run_id", *columns, "split", "ts", "actual", "prediction")
+    return usable_predictions(logged)
 
 
 def logged_series(tables: Tables, *keys: str) -> Series:

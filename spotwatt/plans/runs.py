@@ -38,6 +38,8 @@ def record_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the earlier runs, record freshly computed metrics on them, and return all stored metrics."""
     tables, registry = Tables(spark, data_dir), Workspace.scratch(spark).registry
     _, scores = concurrently(
-        spark, lambda: registry.add(tables["model_runs"]), lambda: materialise(forecast_metrics(spark, data_dir), "scores")
+        spark,
+        lambda: registry.add(tables["model_runs"]),
+        lambda: materialise(forecast_metrics(spark, data_dir), "scores"),
     )
     return registry.record(scores, list(metrics.FORMULAS))

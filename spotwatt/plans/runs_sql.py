@@ -62,7 +62,8 @@ with logged as (
     where entry.k is not null and entry.split is not null
     qualify i = max(i) over (partition by run_id, entry.split, entry.k)
 ), scores as (
-    select run_id, split, {ACCURACY_COLUMNS} from ({USABLE_PREDICTIONS}) semi join model_runs using (run_id) group by all
+    select run_id, split, {ACCURACY_COLUMNS}
+    from ({USABLE_PREDICTIONS}) semi join model_runs using (run_id) group by all
 ), computed as (unpivot scores on mae, rmse, smape, r2 into name metric value result)
 select run_id, split, metric, coalesce(result, {finite("v")}) as metric_value,
     case when result is null then 'kept' when was_there then 'updated' else 'inserted' end as outcome

@@ -79,8 +79,8 @@ with ranges (feature, low, high) as (
     from cells left join ranges using (feature) group by all
 ), objects as (
     select *, {zoned_time("json_extract_string(item, '$.timestamp')")} as ts, intercept + total as prediction,
-        case when list_sort([name for name in json_keys(item) if name <> 'timestamp']) <> list_sort(list_distinct(inputs))
-                then 'columns'
+        case when list_sort([name for name in json_keys(item) if name <> 'timestamp'])
+                <> list_sort(list_distinct(inputs)) then 'columns'
             when bad_value then 'value' when out_of_range then 'range'
             when list_contains(json_keys(item), 'timestamp') and ts is null then 'timestamp' end as fault
     from items join sums using (request_id, row_index)

@@ -7,7 +7,7 @@ from spotwatt.operators import covariates, coverage, feature_table, feeds
 from spotwatt.operators.series import Series
 from spotwatt.plans import inputs
 from spotwatt.plans.inputs import DEFAULTS
-from spotwatt.runtime import concurrently, materialise
+from spotwatt.runtime import materialise
 from spotwatt.settings import WEATHER_VARIABLES, ZONE
 from spotwatt.sources.cache_manifest import manifest_entries
 from spotwatt.sources.tables import Tables
@@ -47,7 +47,8 @@ def refresh_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_covered_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather of each zone and site whose entry covers the zone's prices with temperature and wind speed."""
     tables = Tables(spark, data_dir)
-    return coverage.read_covered_weather(_verdicts(tables, ("temperature_2m", "wind_speed_100m")), inputs.weather(tables))
+    verdicts = _verdicts(tables, ("temperature_2m", "wind_speed_100m"))
+    return coverage.read_covered_weather(verdicts, inputs.weather(tables))
 
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +70,5 @@ def weather_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_merge_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the clean rows that lack weather, and whether wind speed fails to track wind generation."""
     tables = Tables(spark, data_dir)
-    clean, weather = concurrently(spark, lambda: inputs.clean_series(tables), lambda: inputs.weather(tables))
+    clean, weather = inputs.clean_series_and_weather(tables)
     return covariates.weather_merge_diagnostics(clean, tables["market_zones"], weather, DEFAULTS.features.weather_sites)

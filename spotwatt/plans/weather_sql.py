@@ -105,7 +105,9 @@ where reason is null and ts between first_ts and last_ts
 def with_weather(rows: str) -> str:
     """The rows with the weather at each of their zone's four sites."""
     columns = ", ".join(f"site{n}.{name} as site{n}__{name}" for n in _SLOTS for name in WEATHER_VARIABLES)
-    joins = " ".join(f"left join weather as site{n} on site{n}.site = sites[{n}] and site{n}.ts = base.ts" for n in _SLOTS)
+    joins = " ".join(
+        f"left join weather as site{n} on site{n}.site = sites[{n}] and site{n}.ts = base.ts" for n in _SLOTS
+    )
     return f"""
     with weather as ({HOURLY_WEATHER})
     select base.*, {columns} from ({rows}) as base left join market_zones using (bidding_zone) {joins}"""
@@ -115,8 +117,8 @@ PRICES_WITH_WEATHER = with_weather(PRICE_SERIES)
 
 WIND_SPEED_CHANGES = f"""
 select site, ts, wind_speed_100m,
-    avg(wind_speed_100m) over (w rows 2 preceding) - avg(wind_speed_100m) over (w rows between 3 preceding and 1 preceding)
-        as wind_speed_100m_diff_1_w3
+    avg(wind_speed_100m) over (w rows 2 preceding)
+        - avg(wind_speed_100m) over (w rows between 3 preceding and 1 preceding) as wind_speed_100m_diff_1_w3
 from ({HOURLY_WEATHER}) window w as (partition by site order by ts)
 """
 

@@ -24,6 +24,7 @@ WEATHER_VARIABLES = ("temperature_2m", "wind_speed_100m", "shortwave_radiation",
 STANDARD_BLOCKS = ("calendar", "availability_lag", "weather", "lag", "rolling", "derivative")
 OPTIONAL_BLOCKS = ("long_weekend", "flow", "weather_derivative")
 METRICS = ("mae", "rmse", "smape", "rmae", "mase", "r2")
+# The tags that the train job writes itself.
 RESERVED_TAGS = (
     "stage",
     "params_hash",

@@ -1,5 +1,7 @@
 """The landed Parquet tables and their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -56,7 +58,7 @@ class Tables:
                 raise StorageError(f"there is no table at {self.path(name)}")
             require_columns(self.spark.read.parquet(self.path(name)).schema, StructType.fromDDL(SCHEMAS[name]), name)
 
-        concurrently(self.spark, *(lambda name=name: check(name) for name in names))
+        concurrently(self.spark, *(partial(check, name) for name in names))
 
     def stamp(self, *names: str) -> dict[str, list[int]]:
         """A cheap mark of the tables' state, which changes when files land."""

@@ -55,6 +55,7 @@ def hourly_weather(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABL
 def audit_payloads(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
     """One row per payload: its status and, if accepted, the hours it covers and how many values it lacks."""
     texts = F.concat(*(f"hours.{name}" for name in variables))
+    unreadable = F.filter(texts, lambda text: parse_number(text).isNull())
     return parsed.select(
         "payload_id",
         "site",
@@ -62,7 +63,7 @@ def audit_payloads(parsed: DataFrame, variables: Sequence[str] = WEATHER_VARIABL
         F.array_size("hours").cast("bigint").alias("n_hours"),
         F.array_min("hours.ts").alias("first_ts"),
         F.array_max("hours.ts").alias("last_ts"),
-        F.array_size(F.filter(texts, lambda text: parse_number(text).isNull())).cast("bigint").alias("n_missing_values"),
+        F.array_size(unreadable).cast("bigint").alias("n_missing_values"),
     ).distinct()
 
 

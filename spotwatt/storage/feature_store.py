@@ -35,7 +35,7 @@ class FeatureStore:
     def write(self, table: DataFrame, **facts: Any) -> Version:
         """Store a table of declared columns in place of the previous one. An empty table is refused."""
         require_same_columns(table.columns, [column.name for column in declarations(table)])
-        with self.versions.new_version(**facts) as version:
+        with self.versions.new_version(settings_hash=feature_settings_hash(self._settings), **facts) as version:
             n_rows = write_parquet(table, version.path(ROWS)).count()
             if not n_rows:
                 raise EmptyDataError("the feature table has no rows")
@@ -44,8 +44,7 @@ class FeatureStore:
                 "n_rows": n_rows,
                 "n_columns": len(table.columns),
                 "n_features": len(feature_names(table)),
-                "settings_hash": feature_settings_hash(self._settings),
-                **facts,
+                **version.facts,
             }
             self.versions.files.write_text(version.path(SCHEMA), json.dumps(table.schema.jsonValue(), indent=1))
             self.versions.files.write_text(version.path(MANIFEST), json.dumps(manifest, indent=1))

@@ -3,18 +3,23 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spotwatt.runtime import scratch_folder
-from spotwatt.settings import ZONE
+from spotwatt.operators.frames import stack
+from spotwatt.runtime import concurrently, scratch_folder
+from spotwatt.settings import ZONE, Settings
 from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.keyed_table import KeyedTable
 from spotwatt.storage.workspace import Workspace
 
 REPLAY_BATCHES = 3
+# Tables of daily figures, and of the facts behind them, begin with these keys.
+DAY_KEYS = ["delivery_date", ZONE]
+DAY_SCHEMA = f"{ZONE} string, delivery_date date"
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,27 +30,27 @@ def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
     return reader.parquet(folder)
 
 
-def replay(tables: Tables, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archived table as a stream of several batches, to fill a streaming job's tables from history.
-
-    A table with too few files for that is first copied into more.
-    """
+def _replayed(tables: Tables, table: str) -> DataFrame:
+    """A table as a stream of several batches. One with too few files for that is first copied into more."""
     rows, folder = tables[table], tables.path(table)
     n_files = len(rows.inputFiles())
-    if n_files < batches:
+    if n_files < REPLAY_BATCHES:
         folder = f"{scratch_folder(tables.spark, 'replay')}/{table}"
-        n_files = batches * max(rows.rdd.getNumPartitions(), 1)
+        n_files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         rows.repartition(n_files, rows.columns[0]).write.parquet(folder)
-    return read_stream(tables.spark, table, folder, math.ceil(n_files / batches))
+    return read_stream(tables.spark, table, folder, math.ceil(n_files / REPLAY_BATCHES))
 
 
 class StreamJob(ABC):
-    """Merges a stream into tables in its own folder of a workspace. Started again, it resumes where it stopped."""
+    """Merges streams into tables in its own folder of a workspace. Started again, it resumes where it stopped."""
 
+    # The job's folder, and the landed tables that it takes as streams.
     name: str
+    sources: tuple[str, ...]
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, settings: Settings):
         self.spark = workspace.spark
+        self.settings = settings
         self.root = f"{workspace.root}/{self.name}"
 
     @abstractmethod
@@ -56,28 +61,40 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process the stream at an interval such as ``"1 minute"`` or, without one, until it is caught up."""
+    def combined(self, streams: Sequence[DataFrame]) -> DataFrame:
+        """The rows of all sources in one frame, each with the name of its ``source``."""
+        return stack(rows.withColumn("source", F.lit(name)) for name, rows in zip(self.sources, streams, strict=True))
+
+    def start(self, streams: Sequence[DataFrame], interval: str | None = None) -> StreamingQuery:
+        """Process one stream per source at an interval such as ``"1 minute"`` or, without one, until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.process(batch)).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+        writer = self.combined(streams).writeStream.foreachBatch(lambda batch, _: self.process(batch))
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, streams: Sequence[DataFrame]) -> DataFrame:
         """Process all that has landed, and return the stored result."""
-        self.start(stream).awaitTermination()
+        self.start(streams).awaitTermination()
         return self.read()
 
+    def replay(self, tables: Tables) -> DataFrame:
+        """Fill the job's tables from archived history in several batches, and return the stored result."""
+        return self.catch_up(concurrently(self.spark, *(partial(_replayed, tables, name) for name in self.sources)))
+
     def _table(self, name: str, schema: str, keys: Sequence[str], merge: Mapping[str, str] | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, merge)
 
 
+def latest_record_wins(record_id: str, *columns: str) -> dict[str, str]:
+    """Merge rules by which the highest record supplies these columns, whichever batch brought it."""
+    return {record_id: f"max({record_id})", **{name: f"max_by({name}, {record_id})" for name in columns}}
+
+
 def days_touched(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Narrows a stored table to the zones and delivery dates of some rows. The dates' range reaches the scan."""
-    days = rows.select("delivery_date", ZONE).where("delivery_date is not null")
-    first, last = days.agg(F.min("delivery_date"), F.max("delivery_date")).first()
+    first, last = rows.agg(F.min("delivery_date"), F.max("delivery_date")).first()
 
     def narrow(stored: DataFrame) -> DataFrame:
         in_range = stored.where(F.col("delivery_date").between(first, last))
-        return in_range.join(days.distinct(), ["delivery_date", ZONE], "left_semi")
+        return in_range.join(rows.select(*DAY_KEYS).distinct(), DAY_KEYS, "left_semi")
 
     return narrow

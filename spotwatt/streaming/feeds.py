@@ -1,39 +1,33 @@
 """Stored price and load, kept current as new days, repeated downloads and late corrections arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from spotwatt.functions.numbers import finite
 from spotwatt.operators.feeds import since
-from spotwatt.operators.frames import stack
-from spotwatt.settings import LOAD, PRICE, ZONE
+from spotwatt.settings import LOAD, PRICE, ZONE, Settings
 from spotwatt.storage.workspace import Workspace
-from spotwatt.streaming.base import StreamJob
-
-
-def latest_record_wins(record_id: str, *columns: str) -> dict[str, str]:
-    """Merge rules by which the highest record supplies these columns, whichever batch brought it."""
-    return {record_id: f"max({record_id})", **{name: f"max_by({name}, {record_id})" for name in columns}}
+from spotwatt.streaming.base import StreamJob, latest_record_wins
 
 
 class PriceStore(StreamJob):
     """The latest record of every zone and time in the price feed, and when that time first landed."""
 
     name = "price_store"
+    sources = ("price_feed",)
 
-    def __init__(self, workspace: Workspace, start: date):
-        super().__init__(workspace)
-        self._start = start
+    def __init__(self, workspace: Workspace, settings: Settings):
+        super().__init__(workspace, settings)
         self._prices = self._table(
             "prices",
-            f"{ZONE} string, ts timestamp, {PRICE} double, record_id bigint, landed_at timestamp, first_landed_at timestamp",
+            f"""{ZONE} string, ts timestamp, {PRICE} double,
+                record_id bigint, landed_at timestamp, first_landed_at timestamp""",
             [ZONE, "ts"],
             {**latest_record_wins("record_id", PRICE, "landed_at"), "first_landed_at": "min(first_landed_at)"},
         )
 
     def process(self, batch: DataFrame) -> None:
-        self._prices.upsert(since(batch, self._start).withColumns({PRICE: finite(PRICE), "first_landed_at": batch.landed_at}))
+        records = since(batch, self.settings.ingest.start_date)
+        self._prices.upsert(records.withColumns({PRICE: finite(PRICE), "first_landed_at": records.landed_at}))
 
     def read(self) -> DataFrame:
         return self._prices.read()
@@ -43,10 +37,10 @@ class AlignedFeeds(StreamJob):
     """Price and load side by side on time, while each arrives as a stream of its own."""
 
     name = "aligned_feeds"
+    sources = ("price_feed", "load_feed")
 
-    def __init__(self, workspace: Workspace, start: date):
-        super().__init__(workspace)
-        self._start = start
+    def __init__(self, workspace: Workspace, settings: Settings):
+        super().__init__(workspace, settings)
         self._aligned = self._table(
             "aligned",
             f"{ZONE} string, ts timestamp, {PRICE} double, price_record bigint, {LOAD} double, load_record bigint",
@@ -54,13 +48,13 @@ class AlignedFeeds(StreamJob):
             {**latest_record_wins("price_record", PRICE), **latest_record_wins("load_record", LOAD)},
         )
 
-    @staticmethod
-    def merged(prices: DataFrame, loads: DataFrame) -> DataFrame:
-        """The two feeds as the one stream that this job takes."""
-        return stack([prices.withColumnRenamed("record_id", "price_record"), loads.withColumnRenamed("record_id", "load_record")])
-
     def process(self, batch: DataFrame) -> None:
-        self._aligned.upsert(since(batch, self._start).withColumns({PRICE: finite(PRICE), LOAD: finite(LOAD)}))
+        records = since(batch, self.settings.ingest.start_date).selectExpr(
+            "*",
+            "if(source = 'price_feed', record_id, null) as price_record",
+            "if(source = 'load_feed', record_id, null) as load_record",
+        )
+        self._aligned.upsert(records.withColumns({PRICE: finite(PRICE), LOAD: finite(LOAD)}))
 
     def read(self) -> DataFrame:
         complete = f"{PRICE} is not null and {LOAD} is not null as is_complete"

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import is_finite
-from spotwatt.functions.times import HOUR, micros, period_number, utc_date
+from spotwatt.functions.times import PERIODS, micros, period_number, utc_date
 from spotwatt.operators.frames import stack
 from spotwatt.runtime import concurrently
-from spotwatt.settings import LOAD, ZONE
+from spotwatt.settings import LOAD, ZONE, Settings
 from spotwatt.storage.keyed_table import DELETED
 from spotwatt.storage.workspace import Workspace
-from spotwatt.streaming.base import StreamJob, days_touched
+from spotwatt.streaming.base import DAY_KEYS, DAY_SCHEMA, StreamJob, days_touched
 
 
 class GapAlerts(StreamJob):
@@ -23,13 +23,13 @@ class GapAlerts(StreamJob):
     """
 
     name = "gap_alerts"
+    sources = ("load_feed",)
 
-    def __init__(self, workspace: Workspace, max_gap: int = 2, period: timedelta = HOUR):
-        super().__init__(workspace)
-        self._longest_step = (max_gap + 1) * period
-        self._stretches = self._table(
-            "stretches", f"{ZONE} string, resumed_ts timestamp, until_ts timestamp, last_seen_ts timestamp", [ZONE, "resumed_ts"]
-        )
+    def __init__(self, workspace: Workspace, settings: Settings):
+        super().__init__(workspace, settings)
+        self._longest_step = (settings.ingest.max_gap_periods + 1) * PERIODS[settings.ingest.resolution]
+        schema = f"{ZONE} string, resumed_ts timestamp, until_ts timestamp, last_seen_ts timestamp"
+        self._stretches = self._table("stretches", schema, [ZONE, "resumed_ts"])
 
     def process(self, batch: DataFrame) -> None:
         # No outage fits between times of one cell. So however dense the feed, a zone has a few rows a day here.
@@ -50,32 +50,36 @@ class GapAlerts(StreamJob):
             .withColumn("ends", F.max("until_ts").over(Window.partitionBy(ZONE, "stretch")))
         )
         unchanged = "opens and ends = until_ts and seen <=> last_seen_ts"
-        changes = merged.where(f"if(is_stored, not ({unchanged}), opens)")
-        self._stretches.upsert(
-            changes.selectExpr(ZONE, "resumed_ts", "ends as until_ts", "seen as last_seen_ts", f"not opens as {DELETED}")
+        changes = merged.where(f"if(is_stored, not ({unchanged}), opens)").selectExpr(
+            ZONE, "resumed_ts", "ends as until_ts", "seen as last_seen_ts", f"not opens as {DELETED}"
         )
+        self._stretches.upsert(changes)
 
     def read(self) -> DataFrame:
+        after_outage = self._stretches.read().where("last_seen_ts is not null")
         seconds = "(unix_micros(resumed_ts) - unix_micros(last_seen_ts)) div 1000000 as gap_seconds"
-        return self._stretches.read().where("last_seen_ts is not null").selectExpr(ZONE, "last_seen_ts", "resumed_ts", seconds)
+        return after_outage.selectExpr(ZONE, "last_seen_ts", "resumed_ts", seconds)
 
 
 class PublicationLag(StreamJob):
     """Per zone and day: how long after its time each load value first arrived, against the lag that features assume."""
 
     name = "publication_lag"
+    sources = ("load_feed",)
 
-    def __init__(self, workspace: Workspace, assumed: timedelta = HOUR):
-        super().__init__(workspace)
-        self._assumed = assumed
-        day = f"{ZONE} string, delivery_date date"
+    def __init__(self, workspace: Workspace, settings: Settings):
+        super().__init__(workspace, settings)
+        self._assumed = settings.features.availability_lags.get(LOAD, 0) * PERIODS[settings.ingest.resolution]
         self._arrivals = self._table(
-            "arrivals", f"{day}, ts timestamp, landed_at timestamp", ["delivery_date", ZONE, "ts"], {"landed_at": "min(landed_at)"}
+            "arrivals",
+            f"{DAY_SCHEMA}, ts timestamp, landed_at timestamp",
+            [*DAY_KEYS, "ts"],
+            {"landed_at": "min(landed_at)"},
         )
         self._days = self._table(
             "days",
-            f"{day}, n_times bigint, n_late bigint, mean_delay_minutes double, max_delay_minutes double",
-            ["delivery_date", ZONE],
+            f"{DAY_SCHEMA}, n_times bigint, n_late bigint, mean_delay_minutes double, max_delay_minutes double",
+            DAY_KEYS,
         )
 
     def process(self, batch: DataFrame) -> None:
@@ -85,7 +89,7 @@ class PublicationLag(StreamJob):
         self._days.upsert(
             self._arrivals.read(touched)
             .withColumn("delay", F.expr("unix_micros(landed_at) - unix_micros(ts)"))
-            .groupBy("delivery_date", ZONE)
+            .groupBy(*DAY_KEYS)
             .agg(
                 F.expr("count(*) as n_times"),
                 F.expr(f"count_if(delay > {micros(self._assumed)}) as n_late"),

@@ -1,14 +1,12 @@
 """The lag and rolling features that serving needs for each zone's next period."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import is_finite
-from spotwatt.functions.times import HOUR, shifted
+from spotwatt.functions.times import PERIODS, shifted
 from spotwatt.runtime import local_frame, write_parquet
-from spotwatt.settings import PRICE, ZONE, FeatureSettings
+from spotwatt.settings import PRICE, ZONE, Settings
 from spotwatt.storage.versions import VersionedFolder
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import StreamJob
@@ -23,11 +21,12 @@ class OnlineFeatures(StreamJob):
     """
 
     name = "online_features"
+    sources = ("price_feed",)
 
-    def __init__(self, workspace: Workspace, settings: FeatureSettings, period: timedelta = HOUR):
-        super().__init__(workspace)
-        self._settings = settings
-        self._period = period
+    def __init__(self, workspace: Workspace, settings: Settings):
+        super().__init__(workspace, settings)
+        self._periods = sorted(set(settings.features.lag_periods))
+        self._windows = sorted(set(settings.features.rolling_windows))
         self._versions = VersionedFolder(self.spark, f"{self.root}/state")
 
     def recent_prices(self) -> DataFrame:
@@ -39,7 +38,7 @@ class OnlineFeatures(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         columns = [ZONE, "ts", "record_id", PRICE]
-        n_kept = max(1, *self._settings.lag_periods, *self._settings.rolling_windows)
+        n_kept = max(1, *self._periods, *self._windows)
         # Spark applies a limit on a row number within each task before the shuffle, which tames a hot zone.
         recent = (
             batch.where(is_finite(PRICE))
@@ -58,8 +57,9 @@ class OnlineFeatures(StreamJob):
         return self.spark.read.parquet(version.path("features")) if version else self._features(self.recent_prices())
 
     def _features(self, recent: DataFrame) -> DataFrame:
-        features = [f"max(if(age = {n}, {PRICE}, null)) as lag_{n}h" for n in sorted(set(self._settings.lag_periods))]
-        for width in sorted(set(self._settings.rolling_windows)):
+        features = [f"max(if(age = {n}, {PRICE}, null)) as lag_{n}h" for n in self._periods]
+        for width in self._windows:
             latest = f"if(age <= {width}, {PRICE}, null)"
             features += [f"avg({latest}) as rolling_mean_{width}h", f"stddev_samp({latest}) as rolling_std_{width}h"]
-        return recent.groupBy(ZONE).agg(shifted(F.max("ts"), self._period).alias("next_ts"), *map(F.expr, features))
+        next_ts = shifted(F.max("ts"), PERIODS[self.settings.ingest.resolution])
+        return recent.groupBy(ZONE).agg(next_ts.alias("next_ts"), *map(F.expr, features))

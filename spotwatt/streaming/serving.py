@@ -9,11 +9,10 @@ from spotwatt.models.scoring import Champions
 from spotwatt.operators.frames import lookup, stack
 from spotwatt.operators.metrics import ERROR
 from spotwatt.operators.requests import accepted_objects, inspect_requests, rejected_requests
-from spotwatt.runtime import cached, concurrently, spread
-from spotwatt.settings import PRICE, ZONE, ServingSettings
+from spotwatt.runtime import cached, concurrently
+from spotwatt.settings import PRICE, ZONE, Settings
 from spotwatt.storage.workspace import Workspace
-from spotwatt.streaming.base import StreamJob, days_touched
-from spotwatt.streaming.feeds import latest_record_wins
+from spotwatt.streaming.base import DAY_KEYS, DAY_SCHEMA, StreamJob, days_touched, latest_record_wins
 
 
 class Scoring(StreamJob):
@@ -23,11 +22,11 @@ class Scoring(StreamJob):
     """
 
     name = "scoring"
+    sources = ("scoring_requests",)
 
-    def __init__(self, workspace: Workspace, champions: Champions, settings: ServingSettings):
-        super().__init__(workspace)
-        self._champions = champions
-        self._settings = settings
+    def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
+        super().__init__(workspace, settings)
+        self._champions = champions or Champions(workspace.registry.runs())
         self._predictions = self._table(
             "predictions",
             f"request_id bigint, row_index int, {ZONE} string, run_id string, ts timestamp, prediction double",
@@ -40,7 +39,7 @@ class Scoring(StreamJob):
         )
 
     def process(self, batch: DataFrame) -> None:
-        with cached(inspect_requests(spread(batch), self._champions.models, self._settings.ranges)) as inspected:
+        with cached(inspect_requests(batch, self._champions.models, self.settings.serving.ranges)) as inspected:
             concurrently(
                 self.spark,
                 lambda: self._predictions.upsert(self._champions.score_objects(accepted_objects(inspected))),
@@ -55,36 +54,31 @@ class ServedAccuracy(StreamJob):
     """Per zone and day: the error of the served predictions against the latest prices, whichever arrives first."""
 
     name = "served_accuracy"
+    sources = ("scoring_requests", "price_feed")
 
-    def __init__(self, workspace: Workspace, champions: Champions, settings: ServingSettings):
-        super().__init__(workspace)
-        self._champions = champions
-        self._settings = settings
-        day, day_keys = f"{ZONE} string, delivery_date date", ["delivery_date", ZONE]
+    def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
+        super().__init__(workspace, settings)
+        self._champions = champions or Champions(workspace.registry.runs())
         self._predictions = self._table(
             "predictions",
-            f"{day}, ts timestamp, request_id bigint, row_index int, prediction double",
-            [*day_keys, "ts", "request_id", "row_index"],
+            f"{DAY_SCHEMA}, ts timestamp, request_id bigint, row_index int, prediction double",
+            [*DAY_KEYS, "ts", "request_id", "row_index"],
         )
         self._prices = self._table(
             "prices",
-            f"{day}, ts timestamp, record_id bigint, actual double",
-            [*day_keys, "ts"],
+            f"{DAY_SCHEMA}, ts timestamp, record_id bigint, actual double",
+            [*DAY_KEYS, "ts"],
             latest_record_wins("record_id", "actual"),
         )
-        self._days = self._table("days", f"{day}, n_predictions bigint, n_matched bigint, mae double, bias double", day_keys)
-
-    @staticmethod
-    def merged(requests: DataFrame, prices: DataFrame) -> DataFrame:
-        """The requests and the price feed as the one stream that this job takes."""
-        return stack([requests, prices])
+        self._days = self._table(
+            "days", f"{DAY_SCHEMA}, n_predictions bigint, n_matched bigint, mae double, bias double", DAY_KEYS
+        )
 
     def process(self, batch: DataFrame) -> None:
-        requests = batch.where("request_id is not null").select("request_id", ZONE, "received_at", "body")
-        inspected = inspect_requests(spread(requests), self._champions.models, self._settings.ranges)
-        scored = self._champions.score_objects(accepted_objects(inspected).where("ts is not null"))
-        prices = batch.where("record_id is not null").withColumns({"delivery_date": utc_date("ts"), "actual": finite(PRICE)})
-        with cached(scored.withColumn("delivery_date", utc_date("ts")).select(*self._predictions.columns)) as served:
+        prices = batch.where("source = 'price_feed'").withColumns(
+            {"delivery_date": utc_date("ts"), "actual": finite(PRICE)}
+        )
+        with cached(self._served(batch.where("source = 'scoring_requests'"))) as served:
             *_, touched = concurrently(
                 self.spark,
                 lambda: self._predictions.upsert(served),
@@ -93,7 +87,7 @@ class ServedAccuracy(StreamJob):
             )
             matched = lookup(self._predictions.read(touched), self._prices.read(touched), self._prices.keys, "left")
             self._days.upsert(
-                matched.groupBy("delivery_date", ZONE).agg(
+                matched.groupBy(*DAY_KEYS).agg(
                     F.expr("count(*) as n_predictions"),
                     F.expr("count(actual) as n_matched"),
                     F.expr(f"avg(abs({ERROR})) as mae"),
@@ -103,3 +97,9 @@ class ServedAccuracy(StreamJob):
 
     def read(self) -> DataFrame:
         return self._days.read()
+
+    def _served(self, requests: DataFrame) -> DataFrame:
+        """The predictions for those objects of valid requests that say which time they are for."""
+        inspected = inspect_requests(requests, self._champions.models, self.settings.serving.ranges)
+        scored = self._champions.score_objects(accepted_objects(inspected).where("ts is not null"))
+        return scored.withColumn("delivery_date", utc_date("ts")).select(*self._predictions.columns)

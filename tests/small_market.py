@@ -30,8 +30,13 @@ def small_market():
         "market_zones": [listed_zone(zone, sites=["north"]) for zone in "ABMN"],
         "price_feed": [*prices, delivery(-1, hour(0), "M", data_source="synthetic")],
         "load_feed": [delivery(n, hour(n), zone, load_mw=1000.0 + n) for zone in "ABMZ" for n in HOURS],
-        "generation_feed": [reading(hour(n), "Wind", n / 7, u, zone) for zone in "ABMN" for n in HOURS for u in (1, 9, 17)],
+        "generation_feed": [
+            reading(hour(n), "Wind", n / 7, u, zone) for zone in "ABMN" for n in HOURS for u in (1, 9, 17)
+        ],
         "weather_payloads": [payload(1, HOURS), payload(2, [0, 0])],
         "holiday_rules": [{"country": "AA", "rule_month": 1, "rule_day": 1}],
-        "model_runs": [model_run("linear", weights={"lag_24h": 1.0}), model_run("old", zone="N", weights={"gone": 1.0})],
+        "model_runs": [
+            model_run("linear", weights={"lag_24h": 1.0}),
+            model_run("old", zone="N", weights={"gone": 1.0}),
+        ],
     }

@@ -4,12 +4,11 @@ import pytest
 
 from spotwatt import cli
 from spotwatt.jobs import evaluate, ingest_market, ingest_weather, train
-from spotwatt.models.scoring import Champions
 from spotwatt.operators.runs import logged_value
 from spotwatt.settings import ZONE, Settings
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.serving import Scoring
-from tests.support import land, records, request, tuples
+from tests.support import delivery, hour, land, records, request, tuples
 
 
 def read_report(spark, path):
@@ -71,7 +70,10 @@ def test_evaluate_scores_a_given_run_and_records_beside_validation(spark, worksp
     assert command("evaluate", "--run-id", "linear") == 0
     version = workspace.output(evaluate.OUTPUT).current()
     summary = records(spark.read.parquet(version.path("summary")), ZONE)
-    assert [(row["status"], row["n_rows"]) for row in summary] == [("ok", 48)] * 2 + [("no_model", 0), ("missing_feature", 0)]
+    assert [(row["status"], row["n_rows"]) for row in summary] == [("ok", 48)] * 2 + [
+        ("no_model", 0),
+        ("missing_feature", 0),
+    ]
     assert summary[0]["run_id"] == "linear" and 0 < summary[0]["mase"] < 1
     recorded = workspace.registry.metrics().where(f"run_id = '{summary[1]['run_id']}' and metric = 'mae'")
     scores = dict(tuples(recorded, "split", "metric_value"))
@@ -98,6 +100,21 @@ def test_serve_uses_the_trained_champion(workspace, command, tmp_path):
     asked = [request(1, {"hour": 6, "lag_1h": 69.5, "rolling_mean_3h": 67}), request(2, {"hour": 6})]
     land(tmp_path / "0.parquet", "scoring_requests", asked)
     assert command("serve", "--requests", str(tmp_path)) == 0
-    service = Scoring(workspace, Champions(workspace.registry.runs()), Settings().serving)
+    service = Scoring(workspace, Settings())
     assert tuples(service.read(), "request_id", "prediction") == [(1, pytest.approx(70, abs=3))]
     assert tuples(service.quarantine.read(), "request_id", "reason", "body") == [(2, "columns", asked[1]["body"])]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "shown"),
+    [(["report", "--landed"], "linear"), (["ingest-generation"], "wind_mw -> 288"), (["refresh-weather"], "replaced")],
+)
+def test_the_other_commands_show_what_they_did(command, capsys, arguments, shown):
+    assert command(*arguments) == 0
+    assert shown in capsys.readouterr().out
+
+
+def test_a_stream_follows_the_folder_of_its_feed(workspace, tmp_path, capsys):
+    land(tmp_path / "load_feed.parquet" / "0.parquet", "load_feed", [delivery(n, hour(n), load_mw=1.0) for n in (0, 5)])
+    assert cli.main(["stream", "gap_alerts", "--data", str(tmp_path), "--workspace", workspace.root]) == 0
+    assert str(5 * 3600) in capsys.readouterr().out

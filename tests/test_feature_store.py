@@ -41,7 +41,9 @@ def test_a_missing_part_is_an_error(workspace, version, part):
         workspace.features(LAGS_ONLY).open()
 
 
-@pytest.mark.parametrize("columns", [["*", "1 as stray"], ["* except (lag_1h)"], ["* except (lag_1h)", "'x' as lag_1h"]])
+@pytest.mark.parametrize(
+    "columns", [["*", "1 as stray"], ["* except (lag_1h)"], ["* except (lag_1h)", "'x' as lag_1h"]]
+)
 def test_rows_that_differ_from_their_schema_are_an_error(workspace, table, version, columns):
     table.selectExpr(*columns).write.mode("overwrite").parquet(version.path("rows"))
     with pytest.raises(DataError, match="stray|lag_1h"):

@@ -12,7 +12,18 @@ from spotwatt.operators.feature_table import Context, build_features
 from spotwatt.operators.series import Series
 from spotwatt.runtime import local_frame
 from spotwatt.settings import OPTIONAL_BLOCKS, PRICE, STANDARD_BLOCKS, ZONE, FeatureSettings, Selection, Splits
-from tests.support import NAN, assert_same_rows, column, delivery, frame_of, hour, listed_zone, records, series_of, tuples
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    column,
+    delivery,
+    frame_of,
+    hour,
+    listed_zone,
+    records,
+    series_of,
+    tuples,
+)
 
 ZONES = Series((ZONE,))
 SMALL = FeatureSettings(
@@ -66,7 +77,9 @@ def test_every_block_adds_its_columns_in_order(table):
     assert list(records(table, "ts")[4].items()) == list(expected.items())
     declared = {entry.name: entry for entry in catalog.declarations(table)}
     assert (declared["load_mw_lag2h"].derived_from, declared["load_mw_lag2h"].availability_lag_hours) == ("load_mw", 2)
-    assert (declared["wind_mw"].group, declared["is_imputed"].role, declared[PRICE].role) == ("external", "meta", "target")
+    assert (declared["wind_mw"].group, declared["is_imputed"].role, declared[PRICE].role) == (
+        "external", "meta", "target"
+    )
 
 
 def test_blocks_can_be_switched_off(clean):

@@ -49,7 +49,12 @@ def test_chunks_are_clipped_to_their_local_year(spark, zones):
     rows += [reading(hour(4000), "Wind", 1.0, zone=zone) for zone in ("B", "unlisted")]
     rows += [reading(hour(4000), "Wind", 1.0, chunk_year=year) for year in (2023, 2**31 - 1)]
     clipped = generation.clip_to_chunk_year(frame_of(spark, "generation_feed", rows), zones)
-    assert tuples(clipped, "ts", "chunk_year") == [(hour(-2), 2023), (hour(-1), 2023), (hour(-1), 2024), (hour(0), 2024)]
+    assert tuples(clipped, "ts", "chunk_year") == [
+        (hour(-2), 2023),
+        (hour(-1), 2023),
+        (hour(-1), 2024),
+        (hour(0), 2024),
+    ]
 
 
 def test_the_latest_chunk_wins_each_hour_whole(spark, zones):
@@ -89,7 +94,15 @@ def test_an_unknown_source_is_refused(spark, zones):
 
 
 def test_the_feed_rules_count_every_raw_row(spark, zones):
-    prices = [("A", 0, 1.0), ("A", 0, 2.0), ("A", 1, 3.0), ("A", 1, NAN), ("B", 0, None), ("C", 0, -900.0), ("Z", 0, 1.0)]
+    prices = [
+        ("A", 0, 1.0),
+        ("A", 0, 2.0),
+        ("A", 1, 3.0),
+        ("A", 1, NAN),
+        ("B", 0, None),
+        ("C", 0, -900.0),
+        ("Z", 0, 1.0),
+    ]
     feed = frame_of(spark, "price_feed", [delivery(1, hour(at), zone, price_eur_mwh=p) for zone, at, p in prices])
     assert tuples(quality.feed_contract(feed, PRICE, zones)) == [
         ("A", 4, 1, 2, 1, True, False, False),
@@ -114,13 +127,20 @@ def test_synthetic_weather_taints_a_real_zone(spark, zones):
 
 def test_fingerprints_change_with_prices_and_not_with_downloads(spark):
     early, late = utc(2024, 6, 1), utc(2024, 7, 1)
-    months = {1: [(early, 5.0), (late, 5.0)], 2: [(early, 5.0), (late, 6.0)], 3: [(early, 5.0), (late, NAN)], 4: [(late, 5.0)]}
+    months = {
+        1: [(early, 5.0), (late, 5.0)],
+        2: [(early, 5.0), (late, 6.0)],
+        3: [(early, 5.0), (late, NAN)],
+        4: [(late, 5.0)],
+    }
     rows = [
         delivery(n, utc(2024, month, 1), landed_at=landed, price_eur_mwh=price)
         for month, deliveries in {**months, 5: [(early, None)]}.items()
         for n, (landed, price) in enumerate(deliveries)
     ]
-    report = records(quality.snapshot_fingerprints(frame_of(spark, "price_feed", rows), date(2024, 6, 30)), "year_month")
+    report = records(
+        quality.snapshot_fingerprints(frame_of(spark, "price_feed", rows), date(2024, 6, 30)), "year_month"
+    )
     assert [(row["year_month"], row["n_earlier"], row["n_current"], row["changed"]) for row in report] == [
         ("2024-01", 1, 1, False),
         ("2024-02", 1, 1, True),

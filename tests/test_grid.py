@@ -84,7 +84,9 @@ def test_missing_runs_match_brute_force(spark, ragged, either_way):
 
 def test_a_gap_of_years_is_laid_out_whole(spark):
     filled = grid.fill_gaps(as_frame(spark, [("A", hour(0), 1.0, 1.0), ("A", hour(30_000), 2.0, 2.0)]), ZONES, ["a"])
-    assert tuples(filled.selectExpr("count(*) as n", "count(distinct ts) as m", "count(a) as k")) == [(30_001, 30_001, 2)]
+    assert tuples(filled.selectExpr("count(*) as n", "count(distinct ts) as m", "count(a) as k")) == [
+        (30_001, 30_001, 2)
+    ]
 
 
 def test_a_weekly_grid_samples_sundays_at_the_first_time_of_day(spark):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from spotwatt.errors import DataError, EmptyDataError, SettingsError
 from spotwatt.jobs import end_to_end, featurise, ingest_generation, ingest_market, ingest_weather, train
 from spotwatt.jobs.refresh_features import LagTable
+from spotwatt.jobs.tracking import as_entries
 from spotwatt.operators import history
 from spotwatt.operators.feeds import price_series
 from spotwatt.operators.series import Series
 from spotwatt.plans import ingest, ingest_sql
 from spotwatt.settings import PRICE, WEATHER_VARIABLES, ZONE, IngestSettings, ModelSettings, Settings
-from spotwatt.storage.run_registry import RunRegistry, as_entries
+from spotwatt.storage.run_registry import RunRegistry
 from tests.small_market import HOURS, small_market
 from tests.support import (
     NAN,
@@ -65,7 +66,9 @@ def test_a_rerun_of_ingest_replaces_the_series_and_hashes_only_content(spark, ta
 
 
 def test_ingest_settings_choose_zones_columns_and_grid(spark, tables, workspace):
-    chosen = IngestSettings(zones=(" n ",), resolution="daily", include_load=False, generation_sources=(), flag_imputed=False)
+    chosen = IngestSettings(
+        zones=(" n ",), resolution="daily", include_load=False, generation_sources=(), flag_imputed=False
+    )
     series = ingest_market.read_series(spark, ingest_market.run(tables, workspace, Settings(ingest=chosen)))
     assert series.columns == [ZONE, "ts", PRICE]
     assert tuples(series, ZONE, "ts") == [("N", hour(n)) for n in HOURS[::24]]
@@ -128,7 +131,9 @@ def test_a_strict_snapshot_needs_a_complete_row(spark, workspace):
 
 def test_a_refresh_equals_a_rebuild_and_can_be_applied_again(spark, workspace):
     old = [delivery(n, hour(n), zone, price_eur_mwh=float(n)) for zone in "AB" for n in range(6)]
-    new = [delivery(10 + n, hour(at), price_eur_mwh=price) for n, (at, price) in enumerate([(0, 0.0), (2, NAN), (6, 6.0)])]
+    new = [
+        delivery(10 + n, hour(at), price_eur_mwh=price) for n, (at, price) in enumerate([(0, 0.0), (2, NAN), (6, 6.0)])
+    ]
     table, feed = LagTable(workspace, [1]), frame_of(spark, "price_feed", old + new)
     table.build(frame_of(spark, "price_feed", old))
     changes = table.refresh(feed, frame_of(spark, "price_feed", new))

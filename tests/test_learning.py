@@ -62,7 +62,12 @@ def test_any_spark_estimator_can_be_named(rows):
 
 @pytest.mark.parametrize(
     "settings",
-    [ModelSettings("oracle"), ModelSettings("no.such.Model"), ModelSettings("os.system"), ModelSettings(params={"x": 1})],
+    [
+        ModelSettings("oracle"),
+        ModelSettings("no.such.Model"),
+        ModelSettings("os.system"),
+        ModelSettings(params={"x": 1}),
+    ],
 )
 def test_unknown_models_and_params_are_refused(spark, settings):
     with pytest.raises(SettingsError):

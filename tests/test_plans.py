@@ -58,7 +58,9 @@ def test_windows_share_their_shuffle(spark, sample_data, plan_of, query, most_sh
         weather.weather_merge_diagnostics,
     ],
 )
-def test_no_plan_needs_a_broadcast_a_cross_join_a_single_task_or_python(spark, sample_data, plan_of, session_setting, query):
+def test_no_plan_needs_a_broadcast_a_cross_join_a_single_task_or_python(
+    spark, sample_data, plan_of, session_setting, query
+):
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan_of(query(spark, sample_data)))
 
@@ -82,8 +84,12 @@ def test_a_lookup_splits_a_hot_key_when_it_cant_broadcast(spark, plan_of, sessio
 def test_no_window_sees_a_whole_long_series(spark, session_setting):
     session_setting(ROWS_PER_TASK, "1000")
     prices = spark.range(30_000).selectExpr(
-        f"if(id % 3 = 0, 'hot', string(id % 100)) as {ZONE}", "timestamp_seconds(id * 60) as ts", f"double(id) as {PRICE}"
+        f"if(id % 3 = 0, 'hot', string(id % 100)) as {ZONE}",
+        "timestamp_seconds(id * 60) as ts",
+        f"double(id) as {PRICE}",
     )
     reach = history.lags(PRICE, [168]).reach
-    sized = Series((ZONE,)).over_rows(prices, lambda rows, window: rows.withColumn("seen", F.count("*").over(window)), before=reach)
+    sized = Series((ZONE,)).over_rows(
+        prices, lambda rows, window: rows.withColumn("seen", F.count("*").over(window)), before=reach
+    )
     assert tuple(sized.agg(F.count("*"), F.max("seen")).first()) == (30_000, 1000 + 168)

@@ -116,7 +116,9 @@ def test_each_payload_gets_its_first_reason(spark):
         payload(10, [0, 0], time=["2024-02-30T00:00", None]),
         payload(11, [0, 1, 0]),
     ]
-    audit = tuples(weather_payloads.audit_payloads(weather_payloads.parse_payloads(frame_of(spark, "weather_payloads", rows))))
+    audit = tuples(
+        weather_payloads.audit_payloads(weather_payloads.parse_payloads(frame_of(spark, "weather_payloads", rows)))
+    )
     assert audit[:2] == [(1, "north", "ok", 2, hour(0), hour(1), 3), (2, "north", "ok", 0, None, None, 0)]
     refusals = ["synthetic", *["malformed"] * 4, *["missing_data"] * 2, "bad_time", "duplicate_time"]
     assert [row[2:] for row in audit[2:]] == [(status, None, None, None, None) for status in refusals]
@@ -124,7 +126,9 @@ def test_each_payload_gets_its_first_reason(spark):
 
 def test_the_newest_accepted_payload_supplies_the_whole_row(spark):
     rows = [payload(1, [0, 1]), payload(2, [1, 2], temperature_2m=["n/a"]), payload(3, [0, 0])]
-    weather = weather_payloads.hourly_weather(weather_payloads.parse_payloads(frame_of(spark, "weather_payloads", rows)))
+    weather = weather_payloads.hourly_weather(
+        weather_payloads.parse_payloads(frame_of(spark, "weather_payloads", rows))
+    )
     assert tuples(weather, "ts", "temperature_2m", "cloud_cover") == [
         (hour(0), 1.0, 1.0),
         (hour(1), None, 2.0),

@@ -6,10 +6,9 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spotwatt.models.scoring import Champions
 from spotwatt.plans import streams_sql
-from spotwatt.settings import FeatureSettings, ServingSettings
-from spotwatt.streaming.base import read_stream, replay
+from spotwatt.settings import FeatureSettings, Settings
+from spotwatt.streaming.base import read_stream
 from spotwatt.streaming.feeds import AlignedFeeds, PriceStore
 from spotwatt.streaming.load_monitors import GapAlerts, PublicationLag
 from spotwatt.streaming.online_features import OnlineFeatures
@@ -28,7 +27,6 @@ from tests.support import (
     tuples,
 )
 
-START = date(2019, 11, 20)
 N_DELIVERIES = 3
 RUNS = [model_run("a", weights={"hour": 2.0})]
 
@@ -59,35 +57,29 @@ FEEDS = {
 }
 
 
-def with_champions(job):
-    return lambda workspace: job(workspace, Champions(frame_of(workspace.spark, "model_runs", RUNS)), ServingSettings())
-
-
-JOBS = {
-    "price store": (lambda workspace: PriceStore(workspace, START), ["price_feed"], streams_sql.STORED_PRICES),
-    "aligned": (lambda workspace: AlignedFeeds(workspace, START), ["price_feed", "load_feed"], streams_sql.ALIGNED_FEEDS),
-    "gap alerts": (GapAlerts, ["load_feed"], streams_sql.GAP_ALERTS),
-    "publication lag": (PublicationLag, ["load_feed"], streams_sql.PUBLICATION_LAG),
-    "online": (lambda workspace: OnlineFeatures(workspace, FeatureSettings()), ["price_feed"], streams_sql.NEXT_HOUR_FEATURES),
-    "scoring": (with_champions(Scoring), ["scoring_requests"], streams_sql.SERVED_PREDICTIONS),
-    "accuracy": (with_champions(ServedAccuracy), ["scoring_requests", "price_feed"], streams_sql.SERVED_ACCURACY),
+EXPECTED = {
+    PriceStore: streams_sql.STORED_PRICES,
+    AlignedFeeds: streams_sql.ALIGNED_FEEDS,
+    GapAlerts: streams_sql.GAP_ALERTS,
+    PublicationLag: streams_sql.PUBLICATION_LAG,
+    OnlineFeatures: streams_sql.NEXT_HOUR_FEATURES,
+    Scoring: streams_sql.SERVED_PREDICTIONS,
+    ServedAccuracy: streams_sql.SERVED_ACCURACY,
 }
 
 
-@pytest.mark.parametrize(("make_job", "tables", "sql"), JOBS.values(), ids=JOBS)
-def test_restarts_and_repeated_batches_dont_change_the_result(spark, workspace, tmp_path, make_job, tables, sql):
-    def as_input(job, frames):
-        return job.merged(*frames) if len(frames) > 1 else frames[0]
-
+@pytest.mark.parametrize("kind", EXPECTED)
+def test_restarts_and_repeated_batches_dont_change_the_result(spark, workspace, tmp_path, kind):
+    workspace.registry.add(frame_of(spark, "model_runs", RUNS))
     for n in range(N_DELIVERIES):
-        for table in tables:
+        for table in kind.sources:
             land(tmp_path / table / f"{n}.parquet", table, FEEDS[table][n::N_DELIVERIES])
-        job = make_job(workspace)
-        job.catch_up(as_input(job, [read_stream(spark, table, str(tmp_path / table)) for table in tables]))
-    job.process(as_input(job, [frame_of(spark, table, FEEDS[table][n::N_DELIVERIES]) for table in tables]))
+        job = kind(workspace, Settings())
+        job.catch_up([read_stream(spark, table, str(tmp_path / table)) for table in kind.sources])
+    job.process(job.combined([frame_of(spark, table, FEEDS[table][n::N_DELIVERIES]) for table in kind.sources]))
 
     everything = land_tables(spark, tmp_path / "all", model_runs=RUNS, **FEEDS)
-    expected = duckdb_over(everything.folder).sql(sql).to_arrow_table()
+    expected = duckdb_over(everything.folder).sql(EXPECTED[kind]).to_arrow_table()
     assert expected.num_rows > 1
     assert_same_rows(job.read().toArrow(), expected)
 
@@ -101,19 +93,20 @@ def test_a_batch_that_fails_after_its_write_is_made_good(spark, workspace, tmp_p
     land(tmp_path / "feed" / "0.parquet", "load_feed", [delivery(1, hour(0), landed_at=hour(2), load_mw=1.0)])
     stream = read_stream(spark, "load_feed", str(tmp_path / "feed"))
     with pytest.raises(StreamingQueryException):
-        Crashing(workspace).catch_up(stream)
-    assert tuples(PublicationLag(workspace).catch_up(stream)) == [("A", date(2024, 1, 1), 1, 1, 120, 120)]
+        Crashing(workspace, Settings()).catch_up([stream])
+    assert tuples(PublicationLag(workspace, Settings()).catch_up([stream])) == [("A", date(2024, 1, 1), 1, 1, 120, 120)]
 
 
 def test_late_rows_split_and_close_an_alert(spark, workspace):
-    alerts = GapAlerts(workspace)
-    for arrivals, outages in [([0, 10], [(0, 10)]), ([5], [(0, 5), (5, 10)]), ([2, 30], [(5, 10), (10, 30)]), ([8], [(10, 30)])]:
+    alerts = GapAlerts(workspace, Settings())
+    steps = {(0, 10): [(0, 10)], (5,): [(0, 5), (5, 10)], (2, 30): [(5, 10), (10, 30)], (8,): [(10, 30)]}
+    for arrivals, outages in steps.items():
         alerts.process(frame_of(spark, "load_feed", [delivery(at, hour(at), load_mw=1.0) for at in arrivals]))
         assert tuples(alerts.read(), "last_seen_ts", "resumed_ts") == [(hour(a), hour(b)) for a, b in outages]
 
 
 def test_online_state_doesnt_grow_with_the_history(spark, workspace):
-    features = OnlineFeatures(workspace, FeatureSettings(lag_periods=(1, 3), rolling_windows=(2,)))
+    features = OnlineFeatures(workspace, Settings(features=FeatureSettings(lag_periods=(1, 3), rolling_windows=(2,))))
     features.process(frame_of(spark, "price_feed", [delivery(n, hour(n), price_eur_mwh=float(n)) for n in range(50)]))
     assert features.recent_prices().count() == 3
     assert tuples(features.read()) == [("A", hour(50), 49, 47, 48.5, pytest.approx(0.5**0.5))]
@@ -126,5 +119,5 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, workspace, tmp_pa
         def process(self, batch):
             sizes.append(batch.count())
 
-    Counting(workspace, START).catch_up(replay(land_tables(spark, tmp_path / "all", **FEEDS), "price_feed"))
+    Counting(workspace, Settings()).replay(land_tables(spark, tmp_path / "all", **FEEDS))
     assert len(sizes) == 3 and all(sizes) and sum(sizes) == len(FEEDS["price_feed"])
