@@ -112,17 +112,21 @@ def _import_estimator(path: str) -> type[Estimator]:
     return kind
 
 
-def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSettings) -> Regressor:
-    """Fit the price on the train rows. Validation rows only choose how many boosted trees to keep."""
+def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSettings, share: float = 1.0) -> Regressor:
+    """Fit the price on the train rows. Validation rows only choose how many boosted trees to keep.
+
+    Every task sends statistics of all tree nodes, so fits that run side by side are faster on few tasks
+    each: ``share`` is this one's part of the cluster.
+    """
     estimator = make_estimator(settings)
     if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() > settings.patience:
-        return boost_with_early_stopping(rows, features, settings)[0]
+        return boost_with_early_stopping(rows, features, settings, share)[0]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Regressor(PipelineModel([assembler, estimator.fit(_training_examples(rows, assembler))]))
+    return Regressor(PipelineModel([assembler, estimator.fit(_training_examples(rows, assembler, share))]))
 
 
 def boost_with_early_stopping(
-    rows: DataFrame, features: Sequence[str], settings: ModelSettings
+    rows: DataFrame, features: Sequence[str], settings: ModelSettings, share: float = 1.0
 ) -> tuple[Regressor, LearningCurve]:
     """Boost until the validation MAE hasn't improved for ``patience`` trees, and keep the model as of the best.
 
@@ -131,7 +135,7 @@ def boost_with_early_stopping(
     """
     estimator = make_estimator(settings)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    train, validation = _training_examples(rows, assembler), _examples(rows.where("split = 'val'"), assembler)
+    train, validation = _training_examples(rows, assembler, share), _examples(rows.where("split = 'val'"), assembler)
     if validation.isEmpty():
         raise EmptyDataError("early stopping needs validation rows")
 
@@ -173,7 +177,7 @@ def _examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame:
     return assembler.transform(rows).selectExpr("features", f"{PRICE} as label")
 
 
-def _training_examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame:
+def _training_examples(rows: DataFrame, assembler: VectorAssembler, share: float) -> DataFrame:
     """The train rows in a layout that depends on nothing but themselves.
 
     Row sampling is seeded per partition, so a fixed layout makes a fit repeatable whatever files the
@@ -183,5 +187,5 @@ def _training_examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame
     n_rows = train.count()
     if not n_rows:
         raise EmptyDataError("no training row has the price and all selected features")
-    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=16_000)
+    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=16_000, share=share)
     return checkpointed(_examples(train.repartition(n_tasks, ZONE, "ts").sortWithinPartitions(ZONE, "ts"), assembler))

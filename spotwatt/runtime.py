@@ -46,9 +46,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
-def task_count(spark: SparkSession, n_rows: int, fewest_rows: int) -> int:
-    """Into how many tasks to deal rows that are passed over often: none oversized, and none not worth scheduling."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, share: float = 1.0) -> int:
+    """Into how many tasks to deal rows that are passed over often, given a share of the cluster's cores.
+
+    No task is oversized, and none has too few rows to be worth scheduling.
+    """
+    busy_cores = min(int(share * spark.sparkContext.defaultParallelism), math.ceil(n_rows / fewest_rows))
     return max(busy_cores, math.ceil(n_rows / rows_per_task(spark)))
 
 

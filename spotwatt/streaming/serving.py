@@ -8,7 +8,7 @@ from spotwatt.functions.times import utc_date
 from spotwatt.models.scoring import Champions
 from spotwatt.operators.frames import lookup, stack
 from spotwatt.operators.metrics import ERROR
-from spotwatt.operators.requests import accepted_objects, inspect_requests, rejected_requests
+from spotwatt.operators.requests import RequestRules, accepted_objects, rejected_requests
 from spotwatt.runtime import cached, concurrently
 from spotwatt.settings import PRICE, ZONE, Settings
 from spotwatt.storage.workspace import Workspace
@@ -27,6 +27,7 @@ class Scoring(StreamJob):
     def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
         super().__init__(workspace, settings)
         self._champions = champions or Champions(workspace.registry.runs())
+        self._rules = RequestRules(self._champions.models, settings.serving.ranges)
         self._predictions = self._table(
             "predictions",
             f"request_id bigint, row_index int, {ZONE} string, run_id string, ts timestamp, prediction double",
@@ -39,7 +40,7 @@ class Scoring(StreamJob):
         )
 
     def process(self, batch: DataFrame) -> None:
-        with cached(inspect_requests(batch, self._champions.models, self.settings.serving.ranges)) as inspected:
+        with cached(self._rules.inspect(batch)) as inspected:
             concurrently(
                 self.spark,
                 lambda: self._predictions.upsert(self._champions.score_objects(accepted_objects(inspected))),
@@ -59,6 +60,7 @@ class ServedAccuracy(StreamJob):
     def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
         super().__init__(workspace, settings)
         self._champions = champions or Champions(workspace.registry.runs())
+        self._rules = RequestRules(self._champions.models, settings.serving.ranges)
         self._predictions = self._table(
             "predictions",
             f"{DAY_SCHEMA}, ts timestamp, request_id bigint, row_index int, prediction double",
@@ -100,6 +102,6 @@ class ServedAccuracy(StreamJob):
 
     def _served(self, requests: DataFrame) -> DataFrame:
         """The predictions for those objects of valid requests that say which time they are for."""
-        inspected = inspect_requests(requests, self._champions.models, self.settings.serving.ranges)
-        scored = self._champions.score_objects(accepted_objects(inspected).where("ts is not null"))
+        timed = accepted_objects(self._rules.inspect(requests)).where("ts is not null")
+        scored = self._champions.score_objects(timed)
         return scored.withColumn("delivery_date", utc_date("ts")).select(*self._predictions.columns)
