@@ -44,11 +44,6 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", as_column(value) - F.pmod(value, step), step)
 
 
-def magnitude_cell(value: Column | str) -> Column:
-    """A bucket about 0.4 percent wide that never decreases as the value grows."""
-    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * 256)
-
-
 def repeatable_sum(value: str) -> Column:
     """Aggregate: the sum of a SQL expression, with the same last digits in whatever order rows arrive.
 

@@ -56,6 +56,11 @@ def year_month(day: Column | str) -> Column:
     return F.format_string("%04d-%02d", F.year(day), F.month(day))
 
 
+def is_time_zone(name: str) -> Column:
+    """Whether the text in the named column names a time zone."""
+    return F.expr(f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {name}) is not null")
+
+
 def parse_utc_minute(text: Column | str) -> Column:
     """The instant of a real ``yyyy-MM-ddTHH:mm`` in UTC, else null."""
     text = as_column(text)

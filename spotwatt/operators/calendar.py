@@ -1,10 +1,12 @@
-"""Public holidays and the calendar features built on them. Dates and hours are those of UTC."""
+"""Public holidays and the calendar features built on them. Dates and hours are those of UTC by default."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.calendar import easter_sunday, existing_date, is_weekend
-from spotwatt.functions.times import utc_date, utc_hour
+from spotwatt.functions.times import is_time_zone, utc_date, utc_hour
 from spotwatt.settings import ZONE
 
 CALENDAR_COLUMNS = ("hour", "day_of_week", "month", "week_of_year", "is_holiday", "is_workday")
@@ -62,20 +64,36 @@ def holiday_distances(rows: DataFrame, zones: DataFrame, rules: DataFrame) -> Da
     )
 
 
+def add_by_date(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add the columns of a frame with one row per zone and ``calendar_date``."""
+    dated = rows.withColumn("calendar_date", utc_date("ts"))
+    return dated.join(days, [ZONE, "calendar_date"], "left").drop("calendar_date")
+
+
 def add_calendar(rows: DataFrame, distances: DataFrame) -> DataFrame:
     """Add the calendar and the proximity columns, given the rows' holiday distances. Monday is day 0."""
-    dated = rows.withColumn("calendar_date", utc_date("ts")).join(distances, [ZONE, "calendar_date"], "left")
-    is_holiday = F.expr("days_since_last_holiday <=> 0")
-    return dated.withColumns(
+    day, is_holiday = utc_date("ts"), F.expr("days_since_last_holiday <=> 0")
+    return add_by_date(rows, distances).withColumns(
         {
             "hour": utc_hour("ts"),
-            "day_of_week": F.weekday("calendar_date"),
-            "month": F.month("calendar_date"),
-            "week_of_year": F.weekofyear("calendar_date"),
+            "day_of_week": F.weekday(day),
+            "month": F.month(day),
+            "week_of_year": F.weekofyear(day),
             "is_holiday": is_holiday,
-            "is_workday": ~(is_weekend("calendar_date") | is_holiday),
+            "is_workday": ~(is_weekend(day) | is_holiday),
         }
-    ).drop("calendar_date")
+    )
+
+
+def in_local_time(rows: DataFrame, zones: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add calendar columns by each zone's own clock, which demand follows through its changes.
+
+    ``add_columns`` sees that clock's time in ``ts``. A zone without a valid time zone keeps UTC.
+    """
+    clocks = zones.where(is_time_zone("time_zone")).select(ZONE, "time_zone")
+    local = F.from_utc_timestamp("ts", F.coalesce("time_zone", F.lit("UTC")))
+    moved = rows.join(clocks, ZONE, "left").withColumns({"_instant": F.col("ts"), "ts": local}).drop("time_zone")
+    return add_columns(moved).withColumn("ts", F.col("_instant")).drop("_instant")
 
 
 def long_weekends(rows: DataFrame, zones: DataFrame, rules: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import magnitude_cell
 from spotwatt.operators.frames import stack
 from spotwatt.operators.series import Series
 
@@ -31,7 +30,7 @@ def population_stability(snapshot: DataFrame, current: DataFrame, series: Series
         .groupBy(*keys, "value")
         .agg(F.expr("count_if(old) as n_old"), F.expr("count_if(not old) as n_new"))
     )
-    by_value = series.measured(sides).subdivided("column_name", order="value", cell=magnitude_cell)
+    by_value = series.measured(sides).subdivided("column_name", order="value")
     ranked = by_value.aggregate(values, running={"up_to": ("sum", "n_old")}, totals={"n_reference": ("sum", "n_old")})
     decile = F.expr(f"least({N_BINS - 1}, {N_BINS} * (up_to - n_old) div n_reference) as bin")
     bins = (

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spotwatt.errors import SettingsError
-from spotwatt.functions.times import utc_date
 from spotwatt.operators import calendar, covariates, history
 from spotwatt.operators.catalog import Declared, declare
 from spotwatt.operators.history import History
@@ -31,6 +30,10 @@ _NOT_FEATURES = {
     PRICE: Declared(PRICE, "base", "target"),
     "is_imputed": Declared("is_imputed", "imputation", "meta"),
 }
+_CALENDAR_BLOCKS = {
+    "calendar": (*calendar.CALENDAR_COLUMNS, *calendar.PROXIMITY_COLUMNS),
+    "long_weekend": ("is_long_weekend",),
+}
 _NEEDS = {
     "calendar": ("zones", "holiday_rules"),
     "long_weekend": ("zones", "holiday_rules"),
@@ -74,6 +77,7 @@ def build_features(
         for name in clean.columns
         if name not in settings.availability_lags
     ]
+    # The joins come first, while the rows that they shuffle are still narrow.
     rows, dated = _with_calendar(clean, context, settings)
     rows, weather = _with_weather(rows, context, settings)
     rows, past = _with_history(rows, context, settings, series.measured(clean))
@@ -82,16 +86,20 @@ def build_features(
 
 
 def _with_calendar(clean: DataFrame, context: Context, settings: FeatureSettings) -> Widened:
-    rows, names = clean, []
-    if "calendar" in settings.blocks:
-        rows = calendar.add_calendar(rows, calendar.holiday_distances(clean, context.zones, context.holiday_rules))
-        names += [*calendar.CALENDAR_COLUMNS, *calendar.PROXIMITY_COLUMNS]
-    if "long_weekend" in settings.blocks:
-        days = calendar.long_weekends(clean, context.zones, context.holiday_rules).drop("days_off")
-        dated = rows.withColumn("calendar_date", utc_date("ts"))
-        rows = dated.join(days, [ZONE, "calendar_date"], "left").drop("calendar_date")
-        names.append("is_long_weekend")
-    return rows, [Declared(name, "calendar") for name in names]
+    zones, rules = context.zones, context.holiday_rules
+
+    def add_columns(timed: DataFrame) -> DataFrame:
+        rows = timed
+        if "calendar" in settings.blocks:
+            rows = calendar.add_calendar(rows, calendar.holiday_distances(timed, zones, rules))
+        if "long_weekend" in settings.blocks:
+            rows = calendar.add_by_date(rows, calendar.long_weekends(timed, zones, rules).drop("days_off"))
+        return rows
+
+    names = [name for block, columns in _CALENDAR_BLOCKS.items() if block in settings.blocks for name in columns]
+    is_local = settings.local_calendar and bool(names)
+    dated = calendar.in_local_time(clean, zones, add_columns) if is_local else add_columns(clean)
+    return dated, [Declared(name, "calendar") for name in names]
 
 
 def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings, series: Series) -> Widened:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import finite, floor_div, repeatable_sum
+from spotwatt.functions.times import is_time_zone
 from spotwatt.operators.series import Series
 from spotwatt.runtime import materialise
 from spotwatt.settings import ZONE, require_known
@@ -31,7 +32,7 @@ def clip_to_chunk_year(feed: DataFrame, zones: DataFrame) -> DataFrame:
     Only listed zones with a valid time zone have such a year. Looking up a time zone for every row
     is slow, so that is left to rows within a few days of the year's ends.
     """
-    located = zones.where("try_make_timestamp(2000, 1, 1, 0, 0, 0, time_zone) is not null").select(ZONE, "time_zone")
+    located = zones.where(is_time_zone("time_zone")).select(ZONE, "time_zone")
     well_inside = f"1970 + unix_seconds(ts) / {_SECONDS_PER_YEAR} - chunk_year between 0.01d and 0.99d"
     starts, ends = (f"try_make_timestamp(try_add(chunk_year, {n}), 1, 1, 0, 0, 0, time_zone)" for n in (0, 1))
     return feed.join(located, ZONE).where(f"{well_inside} or (ts >= {starts} and ts <= {ends})").drop("time_zone")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import floor_div
-from spotwatt.functions.times import DAY, PERIODS, WEEK, micros, period_number, shifted, utc_date
+from spotwatt.functions.times import DAY, PERIODS, micros, shifted, utc_date
+from spotwatt.operators.history import earlier_values
 from spotwatt.operators.series import Series
 from spotwatt.settings import FILL_METHODS, require_at_least, require_known
 
@@ -151,7 +152,7 @@ def missing_runs(
     """
     columns = list(counts.values())
     series = series.measured(rows)
-    placed = _place_on_grid(rows, series, columns, resolution)
+    placed = _place_on_grid(rows, series, columns, resolution).where("_on_grid or _is_last")
     counted = series.aggregate(placed, {f"_seen_{name}": ("sum", f"int({name} is not null)") for name in columns})
     # A gap ends at a complete row, or just past the end of the grid.
     ends = f"array(if({_complete(columns)}, _slot, null), if(_is_last, _last_slot + 1, null))"
@@ -161,7 +162,7 @@ def missing_runs(
         seen = {f"_earlier_{name}": F.lag(f"_seen_{name}", 1, 0).over(window) for name in columns}
         return frame.withColumns({"n_periods": F.col("_end") - F.lag("_end", 1, -1).over(window) - 1, **seen})
 
-    by_end = replace(series, order="_end", cell=lambda slot: floor_div(slot, SLOTS_PER_BLOCK))
+    by_end = replace(series, order="_end")
     lacking = [
         f"n_periods - (_seen_{column} - _earlier_{column} - int(_end <= _last_slot)) as {name}"
         for name, column in counts.items()
@@ -180,33 +181,17 @@ def missing_runs(
     )
 
 
-def gap_report(rows: DataFrame, keys: Sequence[str], *, resolution: str = "hourly", max_gap: int = 2) -> DataFrame:
-    """Per series: its distinct times, the steps between them that are too long to fill, and the longest step.
-
-    Steps are measured within each week first, so that a whole series is only ever seen as one row a week.
-    """
-    longest_fillable = (max_gap + 1) * micros(PERIODS[resolution])
-    times = rows.select(*keys, "ts").distinct()
-    within_week = Window.partitionBy(*keys, "week").orderBy("at")
-    weeks = (
-        times.select(*keys, F.unix_micros("ts").alias("at"), period_number("ts", WEEK).alias("week"))
-        .withColumn("step", F.col("at") - F.lag("at").over(within_week))
-        .groupBy(*keys, "week")
-        .agg(
-            F.expr("min(at) as first_at"),
-            F.expr("max(at) as last_at"),
-            F.expr("count(*) as n_times"),
-            F.expr(f"count_if(step > {longest_fillable}) as n_long"),
-            F.expr("max(step) as longest"),
-        )
-    )
-    across_weeks = Window.partitionBy(*keys).orderBy("week")
+def gap_report(rows: DataFrame, series: Series, *, resolution: str = "hourly", max_gap: int = 2) -> DataFrame:
+    """Per series: its distinct times, the steps between them that are too long to fill, and the longest step."""
+    times = rows.select(*series.keys, "ts").distinct()
+    step = "unix_micros(ts) - unix_micros(previous)"
     return (
-        weeks.withColumn("step", F.col("first_at") - F.lag("last_at").over(across_weeks))
-        .groupBy(*keys)
+        earlier_values({"previous": ("ts", 1)})
+        .add_to(times, series.measured(rows))
+        .groupBy(*series.keys)
         .agg(
-            F.expr("sum(n_times) as n_times"),
-            F.expr(f"sum(n_long) + count_if(step > {longest_fillable}) as n_long_gaps"),
-            F.expr("greatest(max(longest), max(step), 0) div 1000000 as max_step_seconds"),
+            F.expr("count(*) as n_times"),
+            F.expr(f"count_if({step} > {(max_gap + 1) * micros(PERIODS[resolution])}) as n_long_gaps"),
+            F.expr(f"coalesce(max({step}), 0) div 1000000 as max_step_seconds"),
         )
     )

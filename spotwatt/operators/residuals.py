@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import magnitude_cell
 from spotwatt.functions.times import WEEK, midnight
 from spotwatt.operators.frames import stack
 from spotwatt.operators.history import earlier_values
@@ -50,7 +49,7 @@ def by_quantile(scored: DataFrame, series: Series, n_bins: int) -> DataFrame:
     series has none. The edges come from the ranks of the distinct values: Spark's exact percentile
     would hold all of a series' values in one task.
     """
-    by_value = series.measured(scored).subdivided(order="actual", cell=magnitude_cell)
+    by_value = series.measured(scored).subdivided(order="actual")
     values = scored.groupBy(*series.keys, "actual").agg(F.expr("count(*) as n"), F.expr(f"sum(abs({ERROR})) as error"))
     by_value = by_value.measured(values)
     ranked = by_value.aggregate(values, running={"up_to": ("sum", "n")}, totals={"size": ("sum", "n")})

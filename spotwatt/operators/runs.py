@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotwatt.functions.numbers import finite, four_decimals, is_finite, magnitude_cell
+from spotwatt.functions.numbers import finite, four_decimals, is_finite
 from spotwatt.operators.frames import lookup
 from spotwatt.operators.series import Series
 from spotwatt.settings import ZONE
@@ -96,9 +96,7 @@ def champion_registry(runs: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(
-    runs: DataFrame, metric: str = "mae", series: Series = Series((ZONE,), "_cost", magnitude_cell)
-) -> DataFrame:
+def leaderboard(runs: DataFrame, metric: str = "mae") -> DataFrame:
     """Rank each zone's runs by a validation metric, beside their test score and whether they are champion.
 
     Ties share a rank. Runs without a finite validation score aren't listed.
@@ -115,7 +113,7 @@ def leaderboard(
         .where(f"{val} is not null")
         .withColumn("_cost", F.expr(f"-{val}" if metric == "r2" else val))
     )
-    levels = series.aggregate(
+    levels = Series((ZONE,), "_cost").aggregate(
         scored.groupBy(ZONE, "_cost").count(), running={"_up_to": ("sum", "count"), "_best": ("min", "_cost")}
     )
     ranked = scored.join(levels, [ZONE, "_cost"])

@@ -1,12 +1,11 @@
 """Order-dependent work on series of any length.
 
 A window partitioned by the series key is the cheapest plan, but it gives a whole series to one task.
-So series are measured first. Those that fit a task take that plan, and longer ones are cut up:
+So series are measured first. Those that fit a task take that plan. Longer ones are range-partitioned,
+which balances them however their rows bunch in time, and then:
 
-* running aggregates are computed within cells of the order, such as days, and joined to the
-  aggregate of all earlier cells;
-* windows of bounded reach number the rows that way, cut them into blocks of equal size and copy the
-  rows near each edge across it.
+* running aggregates are computed within each range and combined with the aggregate of all earlier ones;
+* windows of bounded reach run over blocks of equal size, with copies of the rows just across each edge.
 
 Both ways give the same result, so the measurement affects speed only.
 """
@@ -19,8 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import floor_div
-from spotwatt.functions.times import utc_date
-from spotwatt.runtime import materialise, rows_per_task
+from spotwatt.runtime import local_frame, materialise, rows_per_task
 
 # With more long series than this, every series is cut up instead of only the listed ones.
 LONG_SERIES_LISTED = 1_000
@@ -31,19 +29,21 @@ WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 Aggregates = Mapping[str, tuple[str, str]]
 
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_THROUGHOUT = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
 class Series:
     """How rows form series: ``keys`` tell series apart, and ``order`` is unique within one.
 
-    Neither may be null. Without keys, all rows are one series. ``cell`` coarsens the order without
-    disturbing it.
+    Neither may be null. Without keys, all rows are one series. ``long_series`` holds the hashed keys
+    of those that don't fit a task, once they were measured.
     """
 
     keys: tuple[str, ...]
     order: str = "ts"
-    cell: Callable[[str], Column] = utc_date
     long_series: tuple[int, ...] | None = None
 
     def measured(self, rows: DataFrame) -> "Series":
@@ -58,17 +58,17 @@ class Series:
         too_long = sizes.where(f"_size > {rows_per_task(rows.sparkSession)}").select(self._identity())
         return replace(self, long_series=tuple(row[0] for row in too_long.take(LONG_SERIES_LISTED + 1)))
 
-    def subdivided(self, *keys: str, **changes) -> "Series":
-        """Parts of these series, told apart by further keys. Parts of short series need no measuring."""
-        known = () if self.long_series == () else None
-        return replace(self, keys=(*self.keys, *keys), long_series=known, **changes)
+    def subdivided(self, *keys: str, order: str | None = None) -> "Series":
+        """Parts of these series by further keys, perhaps in another order. Parts of short series need no measuring."""
+        return Series((*self.keys, *keys), order or self.order, () if self.long_series == () else None)
 
     def over_rows(self, rows: DataFrame, step: WindowStep, *, before: int, after: int = 0) -> DataFrame:
         """Apply a step whose windows reach a bounded number of rows back and ahead."""
 
         def in_blocks(part: DataFrame) -> DataFrame:
-            numbered = self._aggregate_by_cell(part, {"_row": ("sum", "1")}, {})
-            blocks = NumberedSeries(self.keys, "_row", rows_per_task(rows.sparkSession))
+            numbered = number_rows(part, [*self.keys, self.order], "_row")
+            # Blocks are hashed to tasks, and several small ones per task even out better than one large one.
+            blocks = NumberedSeries(self.keys, "_row", max(rows_per_task(rows.sparkSession) // 4, before + after, 1))
             return blocks.over_rows(numbered, step, before=before, after=after).drop("_row")
 
         return self.route(rows, lambda part: step(part, self._window()), in_blocks)
@@ -80,11 +80,14 @@ class Series:
         running, totals = running or {}, totals or {}
 
         def whole(part: DataFrame) -> DataFrame:
-            so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            throughout = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            return part.withColumns({**_over(running, so_far), **_over(totals, throughout)})
+            window = self._window()
+            return part.withColumns(_over(running, window, _SO_FAR) | _over(totals, window, _THROUGHOUT))
 
-        return self.route(rows, whole, lambda part: self._aggregate_by_cell(part, running, totals))
+        def cut_up(part: DataFrame) -> DataFrame:
+            result = self._running_by_range(part, running) if running else part
+            return self._with_totals(result, totals, part) if totals else result
+
+        return self.route(rows, whole, cut_up)
 
     def route(
         self, rows: DataFrame, whole: Callable[[DataFrame], DataFrame], cut_up: Callable[[DataFrame], DataFrame]
@@ -105,27 +108,27 @@ class Series:
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy(self.order)
 
-    def _aggregate_by_cell(self, rows: DataFrame, running: Aggregates, totals: Aggregates) -> DataFrame:
-        cell_keys = [*self.keys, "_cell"]
-        celled = rows.withColumn("_cell", self.cell(self.order))
-        per_cell = celled.groupBy(*cell_keys).agg(
-            *(F.expr(f"{kind}({value}) as _cell_{name}") for name, (kind, value) in {**running, **totals}.items())
-        )
-        cells = Window.partitionBy(*self.keys).orderBy("_cell")
-        earlier = {f"_before_{name}": (kind, f"_cell_{name}") for name, (kind, _) in running.items()}
-        overall = {name: (kind, f"_cell_{name}") for name, (kind, _) in totals.items()}
-        carried = per_cell.withColumns(
-            {
-                **_over(earlier, cells.rowsBetween(Window.unboundedPreceding, -1)),
-                **_over(overall, cells.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
+    def _running_by_range(self, rows: DataFrame, running: Aggregates) -> DataFrame:
+        by_range = [*self.keys, "_range"]
+        n_ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(n_ranges, *self.keys, self.order).withColumn("_range", F.spark_partition_id())
+        stored = materialise(ranged, "ranges")
+        earlier = {f"_before_{name}": (kind, name) for name, (kind, _) in running.items()}
+        carried = (
+            stored.groupBy(*by_range)
+            .agg(*_named(running))
+            .withColumns(_over(earlier, Window.partitionBy(*self.keys).orderBy("_range"), _EARLIER))
+            .drop(*running)
         )
-        within = self._window("_cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        combined = [
-            f"{_COMBINE[kind].format(f'_before_{name}', name)} as {name}" for name, (kind, _) in running.items()
-        ]
-        joined = celled.join(carried, cell_keys).withColumns(_over(running, within))
-        return joined.select(*rows.columns, *map(F.expr, combined), *totals)
+        combined = {name: F.expr(_COMBINE[kind].format(f"_before_{name}", name)) for name, (kind, _) in running.items()}
+        within = stored.join(carried, by_range).withColumns(_over(running, self._window("_range"), _SO_FAR))
+        return within.withColumns(combined).select(*rows.columns, *running)
+
+    def _with_totals(self, rows: DataFrame, totals: Aggregates, source: DataFrame) -> DataFrame:
+        per_series = materialise(source.groupBy(*self.keys).agg(*_named(totals)), "totals")
+        if not self.keys:
+            return rows.withColumns({name: per_series.select(name).scalar() for name in totals})
+        return rows.join(per_series, list(self.keys), "left").select(*rows.columns, *totals)
 
 
 @dataclass(frozen=True)
@@ -144,19 +147,27 @@ class NumberedSeries:
         return computed.where(F.col("_block") == floor_div(self.order, self.block_size)).drop("_block")
 
 
-def _over(aggregates: Aggregates, window: WindowSpec) -> dict[str, Column]:
-    return {name: F.expr(f"{kind}({value})").over(window) for name, (kind, value) in aggregates.items()}
+def _named(aggregates: Aggregates) -> list[Column]:
+    return [F.expr(f"{kind}({value}) as {name}") for name, (kind, value) in aggregates.items()]
+
+
+def _over(aggregates: Aggregates, window: WindowSpec, frame: tuple[int, int]) -> dict[str, Column]:
+    framed = window.rowsBetween(*frame)
+    return {name: F.expr(f"{kind}({value})").over(framed) for name, (kind, value) in aggregates.items()}
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number all rows from 0 in a total order, with a range sort and one count per partition."""
+    """Number all rows from 0 in a total order, with a range sort and one count per partition.
+
+    The sorted rows are stored, because another sort might draw other ranges.
+    """
     in_order = rows.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
     stored = materialise(in_order, "numbered")
-    parts = sorted(stored.groupBy("_part").agg(F.min("_id").alias("first_id"), F.count("*").alias("size")).collect())
-    shifts = [0] * (parts[-1]["_part"] + 1 if parts else 1)
-    for part, start in zip(parts, accumulate((part.size for part in parts), initial=0)):
-        shifts[part["_part"]] = start - part.first_id
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[_part]"
-    return stored.withColumn(name, F.expr(f"_id + {shift}")).drop("_part", "_id")
+    parts = sorted(stored.groupBy("_part").agg(F.min("_id"), F.count("*")).collect())
+    starts = accumulate((size for *_, size in parts), initial=0)
+    shifts = [(part, start - first_id) for (part, first_id, _), start in zip(parts, starts, strict=False)]
+    one_row_per_partition = F.broadcast(local_frame(rows.sparkSession, "_part int, _shift bigint", shifts))
+    numbered = stored.join(one_row_per_partition, "_part").withColumn(name, F.expr("_id + _shift"))
+    return numbered.select(*rows.columns, name)

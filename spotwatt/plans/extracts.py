@@ -13,18 +13,20 @@ def scan_series_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts as CSV, quarantine what is unusable, and return the valid lines with UTC times."""
     tables = Tables(spark, data_dir)
     with Workspace.scratch(spark).output("price_extracts").new_version() as version:
-        scan = price_extracts.land_and_scan(tables["price_files"], tables["market_zones"], version.path("landed"))
+        scan = price_extracts.land_and_scan(
+            tables.documents("price_files"), tables["market_zones"], version.path("landed")
+        )
         report(scan.quarantine, version.path("quarantine"), "extracts and lines were quarantined")
     return scan.prices.drop("line_number")
 
 
 def csv_series_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract, its faults under the strict series rules."""
-    return price_extracts.check_extracts(Tables(spark, data_dir)["price_files"])
+    return price_extracts.check_extracts(Tables(spark, data_dir).documents("price_files"))
 
 
 def currency_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history from before the switch to EUR, converted at the latest rate of each day."""
     tables = Tables(spark, data_dir)
-    lines = price_extracts.extract_prices(tables["price_files"], tables["market_zones"])
+    lines = price_extracts.extract_prices(tables.documents("price_files"), tables["market_zones"])
     return currency.convert_to_eur(currency.latest_lines(lines), tables["fx_rates"])

@@ -1,5 +1,7 @@
 """Queries that add one block of features to the price series."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,20 +29,32 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.holiday_calendar(tables["price_feed"], zones, rules)
 
 
-def _dated_times(tables: Tables) -> DataFrame:
-    feed = tables["price_feed"]
-    distances = calendar.holiday_distances(feed, tables["market_zones"], tables["holiday_rules"])
-    return calendar.add_calendar(feed.select(ZONE, "ts").distinct(), distances)
+def _price_times(tables: Tables) -> DataFrame:
+    return tables["price_feed"].select(ZONE, "ts").distinct()
+
+
+def _with_calendar(tables: Tables, times: DataFrame) -> DataFrame:
+    distances = calendar.holiday_distances(times, tables["market_zones"], tables["holiday_rules"])
+    return calendar.add_calendar(times, distances)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, weekday, month, week, holiday and workday of every price time."""
-    return _dated_times(Tables(spark, data_dir)).select(ZONE, "ts", *calendar.CALENDAR_COLUMNS)
+    tables = Tables(spark, data_dir)
+    return _with_calendar(tables, _price_times(tables)).select(ZONE, "ts", *calendar.CALENDAR_COLUMNS)
+
+
+def local_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same by each zone's own clock, so that the morning peak keeps its hour in summer and winter."""
+    tables = Tables(spark, data_dir)
+    dated = calendar.in_local_time(_price_times(tables), tables["market_zones"], partial(_with_calendar, tables))
+    return dated.select(ZONE, "ts", *calendar.CALENDAR_COLUMNS)
 
 
 def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to the next and since the last holiday at every price time."""
-    return _dated_times(Tables(spark, data_dir)).select(ZONE, "ts", *calendar.PROXIMITY_COLUMNS)
+    tables = Tables(spark, data_dir)
+    return _with_calendar(tables, _price_times(tables)).select(ZONE, "ts", *calendar.PROXIMITY_COLUMNS)
 
 
 def long_weekends(spark: SparkSession, data_dir: str) -> DataFrame:

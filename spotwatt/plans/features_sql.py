@@ -62,6 +62,17 @@ HOLIDAY_PROXIMITY = (
     f"select bidding_zone, ts, days_to_next_holiday, days_since_last_holiday from ({with_calendar(_PRICE_TIMES)})"
 )
 
+_LOCAL_TIMES = f"""
+select bidding_zone, ts as instant, timezone('UTC', timezone(coalesce(time_zone, 'UTC'), ts)) as ts
+from ({_PRICE_TIMES})
+left join (select * from market_zones where time_zone in (select name from pg_timezone_names())) using (bidding_zone)
+"""
+
+LOCAL_CALENDAR_FEATURES = f"""
+select bidding_zone, instant as ts, hour, day_of_week, month, week_of_year, is_holiday, is_workday
+from ({with_calendar(_LOCAL_TIMES)})
+"""
+
 LONG_WEEKENDS = f"""
 with dates as (select distinct bidding_zone, {UTC_DATE} as calendar_date from price_feed),
 around as (

@@ -75,7 +75,7 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and zone, the gaps that are too long to fill and the longest step between times."""
     tables = Tables(spark, data_dir)
     times = stack(tables[f"{name}_feed"].select(F.lit(name).alias("feed"), ZONE, "ts") for name in _FEEDS)
-    return grid.gap_report(feeds.since(times, DEFAULTS.ingest.start_date), ["feed", ZONE])
+    return grid.gap_report(feeds.since(times, DEFAULTS.ingest.start_date), Series(("feed", ZONE)))
 
 
 def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def price_history(tables: Tables) -> DataFrame:
 
 def weather(tables: Tables) -> DataFrame:
     """Hourly weather by site."""
-    return hourly_weather(parse_payloads(tables["weather_payloads"])).drop("synthetic")
+    return hourly_weather(parse_payloads(tables.documents("weather_payloads"))).drop("synthetic")
 
 
 def clean_series_and_weather(tables: Tables) -> tuple[DataFrame, DataFrame]:

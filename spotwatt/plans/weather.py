@@ -24,7 +24,7 @@ def weather_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weather response, whether it is usable, why not, and which hours it covers."""
-    return audit_payloads(parse_payloads(Tables(spark, data_dir)["weather_payloads"]))
+    return audit_payloads(parse_payloads(Tables(spark, data_dir).documents("weather_payloads")))
 
 
 def _verdicts(tables: Tables, variables: tuple[str, ...]) -> DataFrame:

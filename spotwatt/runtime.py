@@ -35,12 +35,20 @@ SESSION_DEFAULTS = {
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the session defaults, except where the session has a value of its own."""
-    for key, value in SESSION_DEFAULTS.items():
+    defaults = dict(SESSION_DEFAULTS)
+    if _is_local(spark):
+        # On one machine, Spark's 200 shuffle partitions cost more in files than they gain in balance.
+        defaults["spark.sql.shuffle.partitions"] = str(3 * spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one series a task is given at most, before the series is cut up."""
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
@@ -61,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spotwatt-"))
     return context.getCheckpointDir()

@@ -105,6 +105,8 @@ class FeatureSettings:
     """What the feature table holds. A block is switched off by leaving it out of ``blocks``."""
 
     blocks: tuple[str, ...] = STANDARD_BLOCKS
+    # Whether hours and dates are those of each zone's time zone rather than of UTC.
+    local_calendar: bool = False
     lag_periods: tuple[int, ...] = (1, 2, 3, 24, 48, 168)
     rolling_windows: tuple[int, ...] = (24, 168)
     derivative_orders: tuple[int, ...] = (1, 2)

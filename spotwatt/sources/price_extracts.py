@@ -9,7 +9,6 @@ from spotwatt.functions.numbers import parse_number
 from spotwatt.functions.times import parse_extract_time
 from spotwatt.operators.frames import evaluated_once, stack
 from spotwatt.operators.guards import refuse_any
-from spotwatt.runtime import spread
 from spotwatt.settings import ZONE
 
 HEADER = "timestamp,price,currency"
@@ -63,7 +62,7 @@ def _split_values(fields: Column) -> Column:
 
 def extract_prices(files: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per valid line of each file with the right header and a listed zone, parsed in place."""
-    lines = _numbered_lines(_with_zone(spread(files), zones).where("known_zone"), "file_id", ZONE)
+    lines = _numbered_lines(_with_zone(files, zones).where("known_zone"), "file_id", ZONE)
     parsed = evaluated_once(lines.withColumn("fields", F.split("line", ",")), values=_split_values(F.col("fields")))
     return parsed.select("file_id", ZONE, "line_number", "values.*").where("ts is not null")
 
@@ -75,7 +74,7 @@ def land_and_scan(files: DataFrame, zones: DataFrame, landing: str) -> Scan:
     swamp the file system. A landed line is the original one behind its file, number and field count.
     """
     landed = F.concat_ws(",", "file_id", "line_number", F.size(F.split("line", ",")), "line")
-    _numbered_lines(spread(files), "file_id").select(landed).write.text(landing)
+    _numbered_lines(files, "file_id").select(landed).write.text(landing)
 
     reader = files.sparkSession.read.schema(_LANDED_SCHEMA).options(quote=_NO_QUOTE, lineSep="\n")
     fields = [F.col(name) for name in ("n_fields", *HEADER.split(","))]
@@ -107,7 +106,7 @@ def check_extracts(files: DataFrame, strict: bool = False) -> DataFrame:
     doesn't pass is an error that names the broken rules.
     """
     data_lines = F.expr("transform(filter(lines, line -> line <> ''), line -> split(line, ','))")
-    parsed = evaluated_once(_with_lines(spread(files)), parsed=F.transform(data_lines, _split_values))
+    parsed = evaluated_once(_with_lines(files), parsed=F.transform(data_lines, _split_values))
     valid = evaluated_once(parsed, times=F.expr("filter(parsed.ts, ts -> ts is not null)"))
     report = valid.selectExpr(
         "file_id",

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from spotwatt.errors import StorageError
 from spotwatt.operators.guards import require_columns
-from spotwatt.runtime import concurrently, tune
+from spotwatt.runtime import concurrently, spread, tune
 from spotwatt.storage.files import Files
 
 SCHEMAS = {
@@ -49,6 +49,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def documents(self, name: str) -> DataFrame:
+        """A table whose rows are whole JSON or CSV documents, spread over the cores for parsing."""
+        return spread(self[name])
+
     def validate(self, *names: str) -> None:
         """Fail if a table lacks a declared column, which would read as nulls, or holds it in another type."""
         files = Files(self.spark, self.folder)

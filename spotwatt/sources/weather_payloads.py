@@ -9,7 +9,6 @@ from spotwatt.functions.json_values import parse_strict_json
 from spotwatt.functions.numbers import parse_number
 from spotwatt.functions.times import parse_utc_minute
 from spotwatt.operators.frames import evaluated_once
-from spotwatt.runtime import spread
 from spotwatt.settings import WEATHER_VARIABLES
 
 
@@ -24,7 +23,7 @@ def parse_payloads(
     arrays = ("time", *variables)
     layout = ", ".join(f"{name}: array<string>" for name in arrays)
     document = F.try_variant_get(parse_strict_json("body"), "$", f"struct<hourly: struct<{layout}>>")
-    parsed = evaluated_once(spread(payloads), document=document)
+    parsed = evaluated_once(payloads, document=document)
     timed = evaluated_once(parsed, ts=F.transform("document.hourly.time", lambda text: parse_utc_minute(text)))
     status = f"""case
         when data_source = 'synthetic' and not {allow_synthetic} then 'synthetic'

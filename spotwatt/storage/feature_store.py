@@ -5,9 +5,11 @@ import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotwatt.errors import EmptyDataError, StorageError
+from spotwatt.functions.times import utc_date
 from spotwatt.operators.catalog import declarations, feature_names, require_same_columns
 from spotwatt.operators.guards import require_columns
 from spotwatt.runtime import write_parquet
@@ -33,10 +35,15 @@ class FeatureStore:
         self.versions = VersionedFolder(spark, f"{root}/features_{settings.ingest.resolution}")
 
     def write(self, table: DataFrame, **facts: Any) -> Version:
-        """Store a table of declared columns in place of the previous one. An empty table is refused."""
+        """Store a table of declared columns in place of the previous one. An empty table is refused.
+
+        Each file is ordered by month, so that reading one split skips the rest by Parquet's statistics.
+        A folder per month would multiply the files by the length of the history.
+        """
+        by_month = table.sortWithinPartitions(F.trunc(utc_date("ts"), "month"))
         require_same_columns(table.columns, [column.name for column in declarations(table)])
         with self.versions.new_version(settings_hash=feature_settings_hash(self._settings), **facts) as version:
-            n_rows = write_parquet(table, version.path(ROWS)).count()
+            n_rows = write_parquet(by_month, version.path(ROWS)).count()
             if not n_rows:
                 raise EmptyDataError("the feature table has no rows")
             manifest = {

@@ -9,7 +9,7 @@ from spotwatt.models.scoring import Champions
 from spotwatt.operators.frames import lookup, stack
 from spotwatt.operators.metrics import ERROR
 from spotwatt.operators.requests import RequestRules, accepted_objects, rejected_requests
-from spotwatt.runtime import cached, concurrently
+from spotwatt.runtime import cached, concurrently, spread
 from spotwatt.settings import PRICE, ZONE, Settings
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import DAY_KEYS, DAY_SCHEMA, StreamJob, days_touched, latest_record_wins
@@ -40,7 +40,7 @@ class Scoring(StreamJob):
         )
 
     def process(self, batch: DataFrame) -> None:
-        with cached(self._rules.inspect(batch)) as inspected:
+        with cached(self._rules.inspect(spread(batch))) as inspected:
             concurrently(
                 self.spark,
                 lambda: self._predictions.upsert(self._champions.score_objects(accepted_objects(inspected))),
@@ -102,6 +102,6 @@ class ServedAccuracy(StreamJob):
 
     def _served(self, requests: DataFrame) -> DataFrame:
         """The predictions for those objects of valid requests that say which time they are for."""
-        timed = accepted_objects(self._rules.inspect(requests)).where("ts is not null")
+        timed = accepted_objects(self._rules.inspect(spread(requests))).where("ts is not null")
         scored = self._champions.score_objects(timed)
         return scored.withColumn("delivery_date", utc_date("ts")).select(*self._predictions.columns)

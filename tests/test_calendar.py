@@ -5,6 +5,7 @@ import pytest
 from spotwatt.operators import calendar
 from spotwatt.runtime import local_frame
 from spotwatt.settings import ZONE
+from spotwatt.sources.holidays import polish_holiday_rules
 from tests.support import frame_of, listed_zone, tuples, utc
 
 
@@ -51,3 +52,9 @@ def test_runs_of_days_off_follow_the_calendar_and_not_the_rows(spark, zones, rul
     days_off = {(2023, 12, 30): 3, (2024, 3, 2): 2, (2024, 5, 1): 1, (2024, 5, 2): 0, (2024, 5, 5): 3, (2024, 8, 4): 2}
     found = calendar.long_weekends(times(spark, *(utc(*day) for day in days_off)), zones, rules)
     assert tuples(found) == [("A", date(*day), length, length >= 3) for day, length in days_off.items()]
+
+
+def test_the_polish_holidays_of_2024(spark, zones):
+    holidays = calendar.holiday_calendar(times(spark, utc(2024, 1, 1)), zones, polish_holiday_rules(spark, "AA"))
+    days = " ".join(f"{day:%m-%d}" for _, day in tuples(holidays) if day.year == 2024)
+    assert days == "01-01 01-06 03-31 04-01 05-01 05-03 05-19 05-30 08-15 11-01 11-11 12-25 12-26"

@@ -89,6 +89,12 @@ def test_blocks_can_be_switched_off(clean):
         build_features(clean, Context(), replace(SMALL, blocks=("weather",)))
 
 
+def test_a_local_calendar_ends_the_holiday_at_local_midnight(clean, context):
+    local = build_features(clean, context, replace(SMALL, blocks=("calendar", "long_weekend"), local_calendar=True))
+    around_midnight = tuples(local, "ts", "hour", "is_holiday", "is_long_weekend")[22:24]
+    assert around_midnight == [(hour(22), 23, True, True), (hour(23), 0, False, False)]
+
+
 def test_hiding_the_target_equals_building_without_it(clean, context, table):
     hidden = selection.hide_target(table)
     assert_same_rows(hidden.toArrow(), build_features(clean, context, replace(SMALL, include_current=False)).toArrow())

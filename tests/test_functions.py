@@ -8,7 +8,7 @@ from spotwatt.functions import times
 from spotwatt.functions.calendar import easter_sunday, existing_date
 from spotwatt.functions.digests import content_digest
 from spotwatt.functions.json_values import json_number, parse_strict_json
-from spotwatt.functions.numbers import finite, floor_div, magnitude_cell, parse_number, repeatable_sum
+from spotwatt.functions.numbers import finite, floor_div, parse_number, repeatable_sum
 from spotwatt.runtime import local_frame
 from tests.support import INF, NAN, column, utc
 
@@ -36,11 +36,6 @@ def test_floor_division_is_exact_and_goes_down(spark):
     assert applied(spark, floor_div("x", 7), "bigint", values) == [value // 7 for value in values]
 
 
-def test_magnitude_cells_keep_the_order(spark):
-    cells = applied(spark, magnitude_cell("x"), "double", [-1e300, -50.0, -49.9, -1e-9, 0.0, 1e-9, 49.9, 80.0, 1e300])
-    assert cells == sorted(cells) and len(set(cells)) > 4
-
-
 def test_repeatable_sum_ignores_the_order(spark):
     values = [round(random.Random(n).uniform(0, 900), 1) for n in range(60)]
     rows = [(order, value) for order in range(20) for value in random.Random(order).sample(values, len(values))]

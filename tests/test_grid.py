@@ -104,7 +104,7 @@ def test_a_weekly_grid_samples_sundays_at_the_first_time_of_day(spark):
 def test_three_missing_hours_are_reported_and_two_are_not(spark):
     times = {"A": [0, 0, 3, 7, 7.5], "B": [0], "C": [0, 1, 1000.25]}
     rows = as_frame(spark, [(zone, hour(at), None, None) for zone, hours in times.items() for at in hours])
-    assert tuples(grid.gap_report(rows, [ZONE])) == [("A", 4, 1, 4 * 3600), ("B", 1, 0, 0), ("C", 3, 1, 3_597_300)]
+    assert tuples(grid.gap_report(rows, ZONES)) == [("A", 4, 1, 4 * 3600), ("B", 1, 0, 0), ("C", 3, 1, 3_597_300)]
 
 
 def test_an_unknown_method_is_refused(spark):

@@ -5,12 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spotwatt.operators import history
 from spotwatt.operators.frames import lookup
 from spotwatt.operators.series import Series
 from spotwatt.plans import evaluation, extracts, features, forecasts, ingest, runs, weather
 from spotwatt.runtime import ROWS_PER_TASK
-from spotwatt.settings import PRICE, ZONE
+from spotwatt.settings import ZONE
 
 
 @pytest.fixture
@@ -81,15 +80,13 @@ def test_a_lookup_splits_a_hot_key_when_it_cant_broadcast(spark, plan_of, sessio
     assert "skew=true" in plan_of(joined)
 
 
-def test_no_window_sees_a_whole_long_series(spark, session_setting):
+def test_no_window_sees_much_of_a_series_that_bunches_within_a_second(spark, session_setting):
     session_setting(ROWS_PER_TASK, "1000")
     prices = spark.range(30_000).selectExpr(
-        f"if(id % 3 = 0, 'hot', string(id % 100)) as {ZONE}",
-        "timestamp_seconds(id * 60) as ts",
-        f"double(id) as {PRICE}",
+        f"if(id % 3 = 0, 'hot', string(id % 100)) as {ZONE}", "timestamp_micros(id) as ts"
     )
-    reach = history.lags(PRICE, [168]).reach
     sized = Series((ZONE,)).over_rows(
-        prices, lambda rows, window: rows.withColumn("seen", F.count("*").over(window)), before=reach
+        prices, lambda rows, window: rows.withColumn("seen", F.count("*").over(window)), before=168
     )
-    assert tuple(sized.agg(F.count("*"), F.max("seen")).first()) == (30_000, 1000 + 168)
+    n_rows, most_seen = sized.agg(F.count("*"), F.max("seen")).first()
+    assert n_rows == 30_000 and most_seen <= 1000

@@ -93,6 +93,8 @@ def test_all_series_are_cut_up_when_too_many_are_long(spark, session_setting, mo
 def test_a_series_needs_no_key(spark, either_way):
     prices = series_of(spark, A=[float(n) for n in range(40)]).drop(ZONE)
     assert column(history.lags(PRICE, [9]).add_to(prices, Series(())), "lag_9h") == [None] * 9 + list(range(31))
+    counted = Series(()).aggregate(prices, running={"n": ("sum", "1")}, totals={"last": ("max", "ts")})
+    assert tuples(counted, "ts", "n", "last") == [(hour(n), n + 1, hour(39)) for n in range(40)]
 
 
 def test_numbered_rows_form_one_series_across_blocks(spark, irregular):
