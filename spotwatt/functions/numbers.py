@@ -39,7 +39,7 @@ def four_decimals(name: str) -> Column:
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole range of a bigint."""
+    """Integer division toward minus infinity, exact over the whole range of a bigint."""
     step = F.lit(divisor)
     return F.call_function("div", as_column(value) - F.pmod(value, step), step)
 

@@ -1,4 +1,4 @@
-"""Reports on the raw feeds: their contract, their sources, their content and their size."""
+"""Reports on the raw feeds: their faults, their sources, their content and their size."""
 
 from collections.abc import Mapping
 from datetime import date

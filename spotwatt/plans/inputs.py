@@ -1,6 +1,7 @@
 """What many queries start from, derived from the landed tables without the side outputs of the jobs."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -44,28 +45,36 @@ def weather(tables: Tables) -> DataFrame:
     return hourly_weather(parse_payloads(tables.documents("weather_payloads"))).drop("synthetic")
 
 
-def clean_series_and_weather(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """The rows that the ingest command stores, as scratch tables."""
+class Ingested(NamedTuple):
+    """The rows that the ingest command stores, as scratch tables, and the zones' series."""
+
+    clean: DataFrame
+    weather: DataFrame
+    series: Series
+
+
+def ingested(tables: Tables) -> Ingested:
+    """The clean series and the weather."""
     market = MarketFeeds(tables, DEFAULTS.ingest)
     clean, hourly = concurrently(
         tables.spark,
         lambda: materialise(market.cleaned(market.admitted(market.aligned(), market.verdicts())), "series"),
         lambda: materialise(weather(tables), "weather"),
     )
-    return clean, hourly
+    return Ingested(clean, hourly, market.series.subdivided())
 
 
 def feature_table(tables: Tables, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
     """The rows that the featurise command stores."""
-    clean, hourly = clean_series_and_weather(tables)
-    context = Context(tables["market_zones"], tables["holiday_rules"], hourly, tables["flow_feed"])
-    return build_features(clean, context, settings)
+    clean, hourly, series = ingested(tables)
+    context = Context(tables["market_zones"], tables["holiday_rules"], hourly)
+    return build_features(clean, context, settings, series)
 
 
-def stored_feature_table(tables: Tables, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
+def stored_feature_table(tables: Tables, workspace: Workspace) -> DataFrame:
     """The feature table, written to a workspace and opened from there."""
-    store = workspace.features(settings)
-    store.write(feature_table(tables, settings.features))
+    store = workspace.features(DEFAULTS)
+    store.write(feature_table(tables))
     return store.open()
 
 

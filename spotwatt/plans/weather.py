@@ -70,5 +70,5 @@ def weather_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_merge_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone, the clean rows that lack weather, and whether wind speed fails to track wind generation."""
     tables = Tables(spark, data_dir)
-    clean, weather = inputs.clean_series_and_weather(tables)
+    clean, weather, _ = inputs.ingested(tables)
     return covariates.weather_merge_diagnostics(clean, tables["market_zones"], weather, DEFAULTS.features.weather_sites)

@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,8 +20,6 @@ from spotwatt.storage.files import Files
 
 ROWS_PER_TASK = "spark.spotwatt.rowsPerTask"
 SESSION_DEFAULTS = {
-    # The legacy INT96 timestamps carry no statistics, so time filters couldn't skip stored row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the hot keys of a shuffle join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Series compress to a few bytes a row, so Spark's smallest tasks of 1 and 4 MB would leave most cores idle.
@@ -32,6 +31,9 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_writes_lock = threading.Lock()
+_writes_in_progress: list[SparkSession] = []
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the session defaults, except where the session has a value of its own."""
@@ -89,9 +91,33 @@ def local_frame(spark: SparkSession, schema: StructType | str, rows: Sequence[Se
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+@contextmanager
+def _microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Spark's default INT96 timestamps carry no statistics, so time filters couldn't skip what is stored.
+
+    The type is a setting of the whole session. It is changed only while the library writes, so that
+    the caller's own files stay as they were.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    with _writes_lock:
+        borrowed = spark in _writes_in_progress or spark.conf.get(key, None) is None
+        if borrowed:
+            _writes_in_progress.append(spark)
+            spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if borrowed:
+                _writes_in_progress.remove(spark)
+                if spark not in _writes_in_progress:
+                    spark.conf.unset(key)
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    rows.write.parquet(path)
+    with _microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,10 @@ class Files:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path as a URI that means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder; none if it doesn't exist."""
         if not self.exists(folder):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotwatt.runtime import local_frame
+from spotwatt.runtime import local_frame, write_parquet
 from spotwatt.storage.versions import VersionedFolder
 
 DELETED = "_deleted"
@@ -57,7 +57,7 @@ class KeyedTable:
             rows = self._combine(rows)
             if not n_kept:
                 rows = rows.where(f"not {DELETED}")
-            rows.sortWithinPartitions(*self.keys).write.parquet(version.path("rows"))
+            write_parquet(rows.sortWithinPartitions(*self.keys), version.path("rows"))
             version.facts["segments"] = [*segments[:n_kept], version.name]
 
     def _segments(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotwatt.operators.frames import stack
-from spotwatt.runtime import concurrently, scratch_folder
+from spotwatt.runtime import concurrently, scratch_folder, write_parquet
 from spotwatt.settings import ZONE, Settings
 from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.keyed_table import KeyedTable
@@ -37,7 +37,7 @@ def _replayed(tables: Tables, table: str) -> DataFrame:
     if n_files < REPLAY_BATCHES:
         folder = f"{scratch_folder(tables.spark, 'replay')}/{table}"
         n_files = REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
-        rows.repartition(n_files, rows.columns[0]).write.parquet(folder)
+        write_parquet(rows.repartition(n_files, rows.columns[0]), folder)
     return read_stream(tables.spark, table, folder, math.ceil(n_files / REPLAY_BATCHES))
 
 

@@ -50,7 +50,8 @@ class OnlineFeatures(StreamJob):
             .where(f"age <= {n_kept}")
         )
         with self._versions.new_version() as version:
-            self._features(write_parquet(recent, version.path("recent"))).write.parquet(version.path("features"))
+            kept = write_parquet(recent, version.path("recent"))
+            write_parquet(self._features(kept), version.path("features"))
 
     def read(self) -> DataFrame:
         version = self._versions.latest()
