@@ -11,7 +11,9 @@ from spotwatt.errors import SpotwattError
 from spotwatt.jobs import end_to_end, evaluate, featurise, ingest_generation, ingest_market, ingest_weather, train
 from spotwatt.models.scoring import Champions
 from spotwatt.operators.runs import REPORT_SIZE, run_report
-from spotwatt.settings import Settings
+from spotwatt.plans.by_name import QUERIES
+from spotwatt.runtime import write_parquet
+from spotwatt.settings import Settings, require_known
 from spotwatt.sources.tables import Tables
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import read_stream
@@ -118,6 +120,16 @@ def _run(call: Invocation) -> None:
     log.info("stored %d test predictions", end_to_end.run(call.tables, call.workspace, call.settings).count())
 
 
+def _query(call: Invocation) -> None:
+    """Run one of the ready-made queries, which use the default settings, and store its result."""
+    name = call.options.name
+    require_known("query", [name], QUERIES)
+    with call.workspace.output(f"queries/{name}").new_version() as version:
+        result = write_parquet(QUERIES[name](call.tables.spark, call.tables.folder), version.path("rows"))
+    log.info("stored the result at %s", version.path("rows"))
+    _show(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spotwatt", description="Day-ahead electricity price forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -154,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     for streaming in (serve, stream):
         streaming.add_argument("--interval", help='keep polling at this interval, such as "10 seconds"')
     command("run", _run)
+    command("query", _query).add_argument("name", help="a query in spotwatt.plans, such as baseline_comparison")
     return parser
 
 

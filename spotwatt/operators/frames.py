@@ -13,7 +13,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, of which one key may hold a large share, to a frame with one row per key.
+    """Join rows, of which one key may hold a large share, to a frame with one or a few rows per key.
 
     There is no broadcast hint, because dimensions grow with the number of series: Spark broadcasts
     one whose size is under its threshold, and otherwise splits the hot keys of the shuffle join.

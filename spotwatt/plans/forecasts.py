@@ -27,7 +27,7 @@ def _with_split(rows: DataFrame) -> DataFrame:
 def _lagged_prices(tables: Tables, periods: Sequence[int]) -> tuple[DataFrame, list[str], Series]:
     """The stored training and validation rows that have all these lags, the lags' names, and their series.
 
-    ``level`` is one price of the row's zone.
+    ``level`` is the size of the zone's smallest price.
     """
     prices, series = inputs.prices(tables)
     lags = history.lags(PRICE, periods)

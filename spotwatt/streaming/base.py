@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotwatt.operators.frames import stack
-from spotwatt.runtime import concurrently, scratch_folder, write_parquet
+from spotwatt.runtime import concurrently, materialise, scratch_folder, write_parquet
 from spotwatt.settings import ZONE, Settings
 from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.keyed_table import KeyedTable
@@ -90,11 +90,12 @@ def latest_record_wins(record_id: str, *columns: str) -> dict[str, str]:
 
 
 def days_touched(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Narrows a stored table to the zones and delivery dates of some rows. The dates' range reaches the scan."""
-    first, last = rows.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-
-    def narrow(stored: DataFrame) -> DataFrame:
-        in_range = stored.where(F.col("delivery_date").between(first, last))
-        return in_range.join(rows.select(*DAY_KEYS).distinct(), DAY_KEYS, "left_semi")
-
-    return narrow
+    """Narrows a stored table to the zones and delivery dates of some rows.
+
+    The dates, which the calendar bounds, reach the scan. The pairs are stored, so that Spark sees when
+    they are few enough to broadcast and the table needn't be shuffled.
+    """
+    days = materialise(rows.select(*DAY_KEYS).distinct(), "days")
+    dates = [f"date'{day}'" for day in days.agg(F.collect_set("delivery_date")).first()[0]]
+    on_those_dates = f"delivery_date in ({', '.join(dates)})" if dates else "false"
+    return lambda stored: stored.where(on_those_dates).join(days, DAY_KEYS, "left_semi")

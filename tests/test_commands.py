@@ -107,7 +107,12 @@ def test_serve_uses_the_trained_champion(workspace, command, tmp_path):
 
 @pytest.mark.parametrize(
     ("arguments", "shown"),
-    [(["report", "--landed"], "linear"), (["ingest-generation"], "wind_mw -> 288"), (["refresh-weather"], "replaced")],
+    [
+        (["report", "--landed"], "linear"),
+        (["ingest-generation"], "wind_mw -> 288"),
+        (["refresh-weather"], "replaced"),
+        (["query", "source_consistency"], "mixed"),
+    ],
 )
 def test_the_other_commands_show_what_they_did(command, capsys, arguments, shown):
     assert command(*arguments) == 0
