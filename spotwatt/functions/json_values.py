@@ -9,10 +9,18 @@ from spotwatt.functions.numbers import finite
 def parse_strict_json(text: Column | str) -> Column:
     """A variant if the whole text is one JSON value, else null.
 
-    Spark stops reading after the first value. Inside an envelope, whatever trails it is an error.
+    Spark stops reading after the first value. So the text is put into a list, followed by its own digest.
+    No text can hold that digest, so it comes out as the second and last element only if the text is
+    exactly one value.
     """
-    envelope = F.concat(F.lit('[{"document":'), text, F.lit(',"end":0}]'))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0].document", "variant")
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).try_cast("array<variant>")
+
+    def unsealed(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & (F.get(parts, 1).try_cast("string") == seal), F.get(parts, 0))
+
+    # The lambda has the text parsed once, however often its parts are used.
+    return F.transform(F.array(sealed), unsealed)[0]
 
 
 def json_number(value: Column, *, booleans: bool = False) -> Column:

@@ -88,6 +88,7 @@ def test_dates_that_dont_exist_are_null(spark):
 def test_strict_json(spark):
     # Made-up documents, most of them broken on purpose.
     broken = ['{"a": 1} x', '{"a": 1}}', '{"a": NaN}', "{'a': 1}", '{"a": 1', '{"a": 01}', "", None]
+    broken += ['{"a": 1},"x":1', '{"a": 1}}]', '{"a": 1}] junk', '{"a": 1},"seal"]', '1,"document":{"a": 1}', "1,2"]
     cases = {'{"a": 1}': True, ' {"a": 1, "a": 2}\n': True, **dict.fromkeys(broken, False)}
     assert_maps(spark, parse_strict_json("x").isNotNull(), cases)
 
