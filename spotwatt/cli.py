@@ -1,14 +1,27 @@
 """The command line. Every command reads landed tables from ``--data`` and keeps its outputs in ``--workspace``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.errors import SpotwattError
-from spotwatt.jobs import end_to_end, evaluate, featurise, ingest_generation, ingest_market, ingest_weather, train
+from spotwatt.jobs import (
+    end_to_end,
+    evaluate,
+    evaluate_training,
+    featurise,
+    ingest_generation,
+    ingest_market,
+    ingest_weather,
+    score_from_actuals,
+    train,
+    train_strategy,
+)
 from spotwatt.models.scoring import Champions
 from spotwatt.operators.runs import REPORT_SIZE, run_report
 from spotwatt.plans.by_name import QUERIES
@@ -63,13 +76,15 @@ def _refresh_weather(call: Invocation) -> None:
 
 def _featurise(call: Invocation) -> None:
     """Build the feature table from the stored series."""
-    table = featurise.run(call.tables, call.workspace, call.settings)
+    series = call.tables.spark.read.parquet(call.options.series) if call.options.series else None
+    table = featurise.run(call.tables, call.workspace, call.settings, series=series)
     log.info("stored a feature table of %d rows and %d columns", table.count(), len(table.columns))
 
 
 def _train(call: Invocation) -> None:
-    """Fit the model and the baselines, record their runs and promote the model."""
-    _show(train.run(call.workspace, call.settings))
+    """Fit the model and the baselines, record their runs and promote the model; or fit a multi-step strategy."""
+    job = train if call.settings.forecast.strategy == "single_step" else train_strategy
+    _show(job.run(call.workspace, call.settings))
 
 
 def _import_runs(call: Invocation) -> None:
@@ -79,9 +94,12 @@ def _import_runs(call: Invocation) -> None:
 
 
 def _evaluate(call: Invocation) -> None:
-    """Score the champions on a split, record their metrics and store diagnostics."""
+    """Score the champions, or one training as a whole, on a split, record their metrics and store diagnostics."""
     zones, options = call.tables["market_zones"], call.options
-    version = evaluate.run(zones, call.workspace, call.settings, run_id=options.run_id, split=options.split)
+    if options.training_id:
+        version = evaluate_training.run(call.workspace, call.settings, options.training_id, options.split)
+    else:
+        version = evaluate.run(zones, call.workspace, call.settings, run_id=options.run_id, split=options.split)
     _show(call.workspace.spark.read.parquet(version.path("summary")))
 
 
@@ -107,6 +125,13 @@ def _serve(call: Invocation) -> None:
     Scoring(call.workspace, call.settings).start([requests], call.options.interval).awaitTermination()
 
 
+def _score_requests(call: Invocation) -> None:
+    """Score the landed requests with the prices and loads that had arrived when they were made."""
+    champions = Champions(call.workspace.registry.runs())
+    predictions = score_from_actuals.run(call.tables, call.workspace, call.settings, champions)
+    log.info("stored %d predictions", predictions.count())
+
+
 def _stream(call: Invocation) -> None:
     """Keep a table current from the files that land in the folders of the feeds."""
     job = STREAM_JOBS[call.options.job](call.workspace, call.settings)
@@ -121,11 +146,16 @@ def _run(call: Invocation) -> None:
 
 
 def _query(call: Invocation) -> None:
-    """Run one of the ready-made queries, which use the default settings, and store its result."""
+    """Run one of the ready-made queries and store its result. Those that fit models follow the settings."""
     name = call.options.name
     require_known("query", [name], QUERIES)
+    query = QUERIES[name]
+    if "settings" in inspect.signature(query).parameters:
+        query = partial(query, settings=call.settings)
+    elif call.options.settings:
+        log.warning("%s always uses the default settings", name)
     with call.workspace.output(f"queries/{name}").new_version() as version:
-        result = write_parquet(QUERIES[name](call.tables.spark, call.tables.folder), version.path("rows"))
+        result = write_parquet(query(call.tables.spark, call.tables.folder), version.path("rows"))
     log.info("stored the result at %s", version.path("rows"))
     _show(result)
 
@@ -147,12 +177,15 @@ def _parser() -> argparse.ArgumentParser:
     generation = command("ingest-generation", _ingest_generation)
     generation.add_argument("--rebuild", action="store_true", help="replace even the datasets that cover their request")
     command("refresh-weather", _refresh_weather)
-    command("featurise", _featurise)
+    command("featurise", _featurise).add_argument("--series", help="Parquet series to use in place of the ingested one")
     command("train", _train)
     command("import-runs", _import_runs)
     evaluation = command("evaluate", _evaluate)
     evaluation.add_argument("--split", default="test", choices=["train", "val", "test"])
-    for scoring in (evaluation, command("score", _score)):
+    evaluated = evaluation.add_mutually_exclusive_group()
+    evaluated.add_argument("--training-id", help="score this training's model and baselines in all its zones")
+    command("score-requests", _score_requests)
+    for scoring in (evaluated, command("score", _score)):
         scoring.add_argument("--run-id", help="score this run in place of its zone's champion")
     report = command("report", _report)
     report.add_argument("--run-id", help="show only this run, whatever the tag filters")

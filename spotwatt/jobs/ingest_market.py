@@ -1,17 +1,22 @@
 """Ingest: from landed price, load and generation feeds to one clean series per zone, with a manifest."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotwatt.functions.digests import content_digest
+from spotwatt.functions.times import midnight
+from spotwatt.jobs import ingest_generation, stored_covariates
 from spotwatt.operators import feeds, grid
+from spotwatt.operators.coverage import time_spans, weather_requests
 from spotwatt.operators.frames import lookup, stack
 from spotwatt.operators.generation import generation_mix
-from spotwatt.operators.guards import report, require_rows, require_unique
+from spotwatt.operators.guards import report, require_rows
 from spotwatt.operators.quality import source_consistency
 from spotwatt.operators.series import Series
-from spotwatt.runtime import concurrently, materialise
+from spotwatt.runtime import concurrently, materialise, write_parquet
 from spotwatt.settings import LOAD, PRICE, ZONE, IngestSettings, Settings, digest
 from spotwatt.sources.csv_files import read_csv, write_csv
 from spotwatt.sources.tables import Tables
@@ -32,24 +37,45 @@ class MarketFeeds:
         self._feeds = {name: self._wanted(tables[f"{name}_feed"]) for name, is_used in used.items() if is_used}
         self.table_names = ["market_zones", "weather_payloads", *(f"{name}_feed" for name in self._feeds)]
         self.zones = self._wanted(tables["market_zones"])
-        self._series = Series((ZONE,))
 
     def _wanted(self, rows: DataFrame) -> DataFrame:
-        codes = [zone.strip().upper() for zone in self._settings.zones]
+        codes, landed_before = [zone.strip().upper() for zone in self._settings.zones], self._settings.landed_before
+        if landed_before and "landed_at" in rows.columns:
+            rows = rows.where(F.col("landed_at") < midnight(landed_before))
         return rows.where(F.col(ZONE).isin(codes)) if codes else rows
 
-    @property
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Per feed, zone and data source: about how many times it has, and their range from the start date on.
+
+        This is the one pass over the feeds besides that for their values.
+        """
+        marked = [rows.selectExpr(f"'{name}' as feed", ZONE, "data_source", "ts") for name, rows in self._feeds.items()]
+        in_range = F.when(F.col("ts") >= midnight(self._settings.start_date), F.col("ts"))
+        extent = [F.min(in_range).alias("first_ts"), F.max(in_range).alias("last_ts")]
+        grouped = stack(marked).groupBy("feed", ZONE, "data_source")
+        return materialise(grouped.agg(F.approx_count_distinct("ts", 0.1).alias("n_times"), *extent), "deliveries")
+
+    @cached_property
     def series(self) -> Series:
-        """The zones' series, measured once over all feeds."""
-        self._series = self._series.measured(stack(feed.select(ZONE, "ts") for feed in self._feeds.values()))
-        return self._series
+        """The zones' series, which have no more times than all their feeds together."""
+        return Series((ZONE,)).with_sizes(self.deliveries.groupBy(ZONE).agg(F.sum("n_times").alias("size")))
 
     def verdicts(self) -> DataFrame:
         """Whether each zone's inputs are real, synthetic or a mix."""
-        return source_consistency(self.zones, self._feeds, self._tables["weather_payloads"])
+        sources = {name: self.deliveries.where(F.col("feed") == name) for name in self._feeds}
+        return source_consistency(self.zones, sources, self._tables["weather_payloads"])
+
+    def requests(self, verdicts: DataFrame) -> DataFrame:
+        """Per admitted zone, a request from its first to its last price or load."""
+        ends = self.deliveries.where("feed <> 'generation'").selectExpr(ZONE, "explode(array(first_ts, last_ts)) as ts")
+        return time_spans(ends.dropna()).join(verdicts.where("verdict <> 'mixed'"), ZONE, "left_semi")
 
-    def aligned(self) -> DataFrame:
-        """The latest values of the listed zones side by side, at every time from the start date that any feed has."""
+    def aligned(self, stored_mix: DataFrame | None = None) -> DataFrame:
+        """The latest values of the listed zones side by side, at every time from the start date that any feed has.
+
+        Generation is summed from its feed, unless a stored mix is given.
+        """
         start, sources = self._settings.start_date, self._settings.generation_sources
         revised = {
             value: feeds.since(self._feeds[name], start).join(self.zones, ZONE, "left_semi")
@@ -58,8 +84,11 @@ class MarketFeeds:
         }
         if not sources:
             return feeds.align_feeds(revised)
-        mix = generation_mix(self._feeds["generation"], self.zones, sources, self.series)
-        return feeds.align_feeds(revised, feeds.since(mix.drop("synthetic"), start))
+        if stored_mix is None:
+            mix = generation_mix(self._feeds["generation"], self.zones, sources, self.series).drop("synthetic")
+        else:
+            mix = stored_mix.join(self.zones, ZONE, "left_semi")
+        return feeds.align_feeds(revised, feeds.since(mix, start))
 
     def admitted(self, aligned: DataFrame, verdicts: DataFrame) -> DataFrame:
         """The aligned rows without the zones that mix real and synthetic data."""
@@ -115,7 +144,7 @@ class MarketFeeds:
 
     def skipped_zones(self, manifest: DataFrame, verdicts: DataFrame) -> DataFrame:
         """The zones without clean rows, and why: ``unlisted``, ``mixed_sources`` or ``no_rows``."""
-        delivered = stack(feed.select(ZONE) for feed in self._feeds.values()).distinct()
+        delivered = self.deliveries.select(ZONE).distinct()
         reason = """case when verdict is null then 'unlisted' when verdict = 'mixed' then 'mixed_sources'
             else 'no_rows' end"""
         known = verdicts.join(delivered, ZONE, "full")
@@ -123,10 +152,11 @@ class MarketFeeds:
 
 
 def run(tables: Tables, workspace: Workspace, settings: Settings, resume: bool = False) -> Version:
-    """Store the clean series as CSV, its manifest as JSON and the list of skipped zones, in place of earlier ones.
+    """Store the clean series as Parquet and CSV, its manifest as JSON and the skipped zones, in place of earlier ones.
 
-    Everything is checked before anything is stored. With ``resume``, an output that was made from the
-    same tables and settings is kept.
+    Tables and sources are checked before anything is stored. A stored generation mix of the unchanged feed is
+    reused. With ``stored_covariates``, the zones' datasets of generation and weather are brought up to date on the
+    way, and ``covariates`` says what was done. With ``resume``, an output made from the same inputs is kept.
     """
     spark, output = workspace.spark, workspace.output(OUTPUT)
     market = MarketFeeds(tables, settings.ingest)
@@ -135,36 +165,50 @@ def run(tables: Tables, workspace: Workspace, settings: Settings, resume: bool =
         return finished
 
     tables.validate(*market.table_names)
-    verdicts, aligned = concurrently(
-        spark, lambda: materialise(market.verdicts(), "sources"), lambda: materialise(market.aligned(), "aligned")
-    )
-    concurrently(
-        spark,
-        lambda: require_rows(aligned, "the feeds have no rows of a listed zone from the start date on"),
-        lambda: require_unique(aligned, [ZONE, "ts"], "the aligned series"),
-    )
+    verdicts = materialise(market.verdicts(), "sources")
+    refreshed, mix = [], ingest_generation.current_mix(tables, workspace, settings)
+    if settings.ingest.stored_covariates and settings.ingest.generation_sources:
+        requests = market.requests(verdicts)
+        refreshed.append(stored_covariates.refresh_generation(requests, market.series, tables, workspace, settings))
+        mix = workspace.generation.read(settings.ingest.generation_columns)
+    aligned = materialise(market.aligned(mix), "aligned")
+    require_rows(aligned, "the feeds have no rows of a listed zone from the start date on")
     admitted = market.admitted(aligned, verdicts)
     with output.new_version(inputs=inputs, resolution=settings.ingest.resolution) as version:
-        clean = market.cleaned(admitted)
-        write_csv(clean, version.path("series"))
-        version.facts["series_schema"] = clean.schema.jsonValue()
-
-        manifest = market.manifest(admitted, read_series(spark, version), verdicts)
-        manifest.write.options(**_JSON).json(version.path("manifest"))
-        version.facts["manifest_schema"] = manifest.schema.jsonValue()
-
+        clean = write_parquet(market.cleaned(admitted), version.path("series"))
+        manifest = market.manifest(admitted, clean, verdicts)
+        version.facts.update(series_schema=clean.schema.jsonValue(), manifest_schema=manifest.schema.jsonValue())
+        concurrently(
+            spark,
+            lambda: write_csv(clean, version.path("series_csv")),
+            lambda: manifest.write.options(**_JSON).json(version.path("manifest")),
+        )
         stored = read_manifest(spark, version)
         _, version.facts["content_hash"] = concurrently(
             spark,
             lambda: report(market.skipped_zones(stored, verdicts), version.path("skipped_zones"), "zones were skipped"),
             lambda: stored.agg(content_digest([ZONE, "content_hash"])).first()[0],
         )
+        if settings.ingest.stored_covariates:
+            requests = weather_requests(series_ends(spark, version), market.zones)
+            refreshed.append(stored_covariates.refresh_weather(requests, tables, workspace, settings))
+            write_parquet(stack(refreshed), version.path("covariates"))
     return version
 
 
 def read_series(spark: SparkSession, version: Version) -> DataFrame:
     """The clean series that a run stored."""
-    return read_csv(spark, version.path("series"), StructType.fromJson(version.facts["series_schema"]))
+    return spark.read.schema(StructType.fromJson(version.facts["series_schema"])).parquet(version.path("series"))
+
+
+def read_series_csv(spark: SparkSession, version: Version) -> DataFrame:
+    """The same rows from the CSV copy, which is there for other tools."""
+    return read_csv(spark, version.path("series_csv"), StructType.fromJson(version.facts["series_schema"]))
+
+
+def series_ends(spark: SparkSession, version: Version) -> DataFrame:
+    """The first and the last time of each zone's clean series, from the manifest."""
+    return read_manifest(spark, version).selectExpr(ZONE, "explode(array(first_ts, last_ts)) as ts").dropna()
 
 
 def read_manifest(spark: SparkSession, version: Version) -> DataFrame:

@@ -1,27 +1,22 @@
-"""One Spark ML regressor over the rows of all zones. The rows hold the price, features and a ``split``."""
+"""One Spark ML regressor over the rows of all zones. The rows hold a target, features and a ``split``."""
 
 import importlib
 import inspect
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from spotwatt.errors import EmptyDataError, SettingsError
-from spotwatt.runtime import checkpointed, concurrently, task_count
+from spotwatt.models.boosting import LearningCurve, boost
+from spotwatt.runtime import checkpointed, task_count
 from spotwatt.settings import PRICE, ZONE, ModelSettings, require_known
 
 SEED = 42
+MOST_TREES = 1_500
 # Short names of regressors, with the params that settings may override. A tree without splits predicts the mean.
 PRESETS = {
     "mean": (DecisionTreeRegressor, {"maxDepth": 0}),
@@ -31,7 +26,7 @@ PRESETS = {
         GBTRegressor,
         {
             "lossType": "squared",
-            "maxIter": 1500,
+            "maxIter": MOST_TREES,
             "maxDepth": 6,
             "stepSize": 0.05,
             "subsamplingRate": 0.8,
@@ -74,15 +69,6 @@ class Regressor:
         return dict(zip(self.inputs, model.featureImportances.toArray().tolist(), strict=True))
 
 
-@dataclass(frozen=True)
-class LearningCurve:
-    """The mean absolute errors of a boosted model after each tree, up to where boosting stopped."""
-
-    train_mae: list[float]
-    val_mae: list[float]
-    best: int
-
-
 def make_estimator(settings: ModelSettings) -> Estimator:
     """The estimator that the settings name, with their params. Unknown names and params are refused."""
     if "." in settings.kind:
@@ -91,9 +77,15 @@ def make_estimator(settings: ModelSettings) -> Estimator:
         require_known("model", [settings.kind], PRESETS)
         kind, params = PRESETS[settings.kind]
     try:
-        return kind(**{**params, **settings.params})
+        estimator = kind(**{**params, **settings.params})
     except TypeError as error:
         raise SettingsError(f"{settings.kind} doesn't accept its params: {error}") from error
+    if isinstance(estimator, GBTRegressor):
+        if not 1 <= estimator.getMaxIter() <= MOST_TREES:
+            raise SettingsError(f"maxIter must lie between 1 and {MOST_TREES}, got {estimator.getMaxIter()}")
+        if not 0 < estimator.getStepSize() * settings.block_trees <= 1:
+            raise SettingsError("stepSize times block_trees must lie in (0, 1], or a block overshoots its residuals")
+    return estimator
 
 
 def effective_params(settings: ModelSettings) -> dict:
@@ -112,80 +104,39 @@ def _import_estimator(path: str) -> type[Estimator]:
     return kind
 
 
-def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSettings, share: float = 1.0) -> Regressor:
-    """Fit the price on the train rows. Validation rows only choose how many boosted trees to keep.
-
-    Every task sends statistics of all tree nodes, so fits that run side by side are faster on few tasks
-    each: ``share`` is this one's part of the cluster.
-    """
+def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSettings, target: str = PRICE) -> Regressor:
+    """Fit the target on the train rows. Validation rows only choose how many boosted trees to keep."""
     estimator = make_estimator(settings)
-    if isinstance(estimator, GBTRegressor) and estimator.getMaxIter() > settings.patience:
-        return boost_with_early_stopping(rows, features, settings, share)[0]
+    if isinstance(estimator, GBTRegressor):
+        return boost_with_early_stopping(rows, features, settings, target)[0]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Regressor(PipelineModel([assembler, estimator.fit(_training_examples(rows, assembler, share))]))
+    examples = checkpointed(_examples(rows.where("split = 'train'"), assembler, target))
+    return Regressor(PipelineModel([assembler, estimator.fit(examples)]))
 
 
 def boost_with_early_stopping(
-    rows: DataFrame, features: Sequence[str], settings: ModelSettings, share: float = 1.0
+    rows: DataFrame, features: Sequence[str], settings: ModelSettings, target: str = PRICE
 ) -> tuple[Regressor, LearningCurve]:
-    """Boost until the validation MAE hasn't improved for ``patience`` trees, and keep the model as of the best.
-
-    Spark ML has neither patience nor a warm start. Its fits are repeatable though, so a longer one
-    extends a shorter one: the length is quadrupled until the curve shows where to stop.
-    """
-    estimator = make_estimator(settings)
+    """Boost until the validation MAE hasn't improved for ``patience`` trees, and keep the model as of the best."""
+    params = make_estimator(settings)
+    if not isinstance(params, GBTRegressor):
+        raise SettingsError(f"{settings.kind} isn't a boosted model")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    train, validation = _training_examples(rows, assembler, share), _examples(rows.where("split = 'val'"), assembler)
-    if validation.isEmpty():
-        raise EmptyDataError("early stopping needs validation rows")
-
-    limit = estimator.getMaxIter()
-    length = min(limit, 2 * settings.patience)
-    while True:
-        model = estimator.fit(train, {estimator.maxIter: length})
-        train_mae, val_mae = concurrently(
-            rows.sparkSession, *(partial(model.evaluateEachIteration, part, "absolute") for part in (train, validation))
-        )
-        best = best_tree_count(val_mae, settings.patience)
-        if length == limit or best + settings.patience <= length:
-            break
-        length = min(limit, 4 * length)
-    shown = slice(best + settings.patience)
-    curve = LearningCurve(list(train_mae[shown]), list(val_mae[shown]), best)
-    return Regressor(PipelineModel([assembler, _first_trees(model, best)])), curve
-
-
-def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model as it was after its first trees. Only Spark's Java API can assemble one from its parts."""
-    fitted = model._java_obj
-    parts = model.uid, fitted.trees()[:count], fitted.treeWeights()[:count], model.numFeatures
-    return GBTRegressionModel(model._new_java_obj(fitted.getClass().getName(), *parts))
-
-
-def best_tree_count(errors: Sequence[float], patience: int) -> int:
-    """After how many trees the error was lowest, looking no further than ``patience`` trees past the best so far."""
-    best = 0
-    for index, error in enumerate(errors):
-        if index - best > patience:
-            break
-        if error < errors[best]:
-            best = index
-    return best + 1
-
-
-def _examples(rows: DataFrame, assembler: VectorAssembler) -> DataFrame:
-    return assembler.transform(rows).selectExpr("features", f"{PRICE} as label")
-
-
-def _training_examples(rows: DataFrame, assembler: VectorAssembler, share: float) -> DataFrame:
-    """The train rows in a layout that depends on nothing but themselves.
+    examples = _examples(rows.where("split <> 'test'"), assembler, target)
+    model, curve = boost(examples, params, settings.patience, settings.block_trees)
+    return Regressor(PipelineModel([assembler, model])), curve
+
+
+def _examples(rows: DataFrame, assembler: VectorAssembler, target: str) -> DataFrame:
+    """The rows in a layout that depends on nothing but the train rows among them.
 
     Row sampling is seeded per partition, so a fixed layout makes a fit repeatable whatever files the
-    rows came from. The checkpoint keeps that layout when an executor is lost.
+    rows came from and however many cores there are.
     """
-    train = rows.where("split = 'train'").select(ZONE, "ts", PRICE, *assembler.getInputCols())
-    n_rows = train.count()
+    n_rows = rows.where("split = 'train'").count()
     if not n_rows:
-        raise EmptyDataError("no training row has the price and all selected features")
-    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=16_000, share=share)
-    return checkpointed(_examples(train.repartition(n_tasks, ZONE, "ts").sortWithinPartitions(ZONE, "ts"), assembler))
+        raise EmptyDataError("no training row has the target and all selected features")
+    n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=2_000)
+    dealt = rows.select(ZONE, "ts", "split", target, *assembler.getInputCols()).repartition(n_tasks, ZONE, "ts")
+    assembled = assembler.transform(dealt.sortWithinPartitions(ZONE, "ts"))
+    return assembled.selectExpr("features", f"double({target}) as label", "split = 'train' as is_train")

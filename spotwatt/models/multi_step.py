@@ -31,17 +31,23 @@ from spotwatt.settings import PRICE, ZONE, Splits, require_at_least
 
 DAY_ROWS, WEEK_ROWS = 24, 168
 
-_AT_ORIGIN = [PRICE, "lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
+_AT_ORIGIN = ["latest", "lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
 # What says how the target's hour usually is; a weekend's turn is 1 on Saturday and -1 on Monday.
 _USUAL = ["rolling_mean_24h", "rolling_mean_168h", "same_hour_of_day", "same_hour_of_week", "weekend_turn"]
 # Hours after which the news in the origin's price has faded to 1/e, for the shared model.
 _FADING_HOURS = 6
+_FADING = {
+    f"fading_{usual}": f"exp(-horizon_step / {_FADING_HOURS}) * (latest - {usual})"
+    for usual in ("lag_24h", "lag_168h", "rolling_mean_24h", "same_hour_of_day")
+}
+_PER_STEP = ["latest", "lag_24h", "lag_168h", *_USUAL]
+STRATEGY_INPUTS = {"single_step": _PER_STEP, "direct": _PER_STEP, "shared": ["horizon_step", *_USUAL, *_FADING]}
 
 
-def add_targets(prices: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """Add ``target_<H>``, the price exactly H hours later, for each step up to the horizon."""
+def add_targets(prices: DataFrame, keys: Sequence[str], horizon: int, column: str = PRICE) -> DataFrame:
+    """Add ``target_<H>``, the value exactly H hours later, for each step up to the horizon."""
     require_at_least("the horizon", 1, horizon)
-    return history.values_at_offsets(prices, keys, PRICE, {f"target_{step}": step for step in range(1, horizon + 1)})
+    return history.values_at_offsets(prices, keys, column, {f"target_{step}": step for step in range(1, horizon + 1)})
 
 
 def targets_within_split(prices: DataFrame, keys: Sequence[str], horizon: int, splits: Splits) -> DataFrame:
@@ -58,72 +64,71 @@ def targets_within_split(prices: DataFrame, keys: Sequence[str], horizon: int, s
     return labelled.selectExpr(*prices.columns, "split", *targets)
 
 
-def _examples(prices: DataFrame, series: Series, horizon: int, splits: Splits) -> tuple[DataFrame, DataFrame]:
-    """Training and test examples: an origin with a week of history, a step, and the price that many hours later.
+def step_examples(rows: DataFrame, series: Series, horizon: int, splits: Splits, target: str = PRICE) -> DataFrame:
+    """Examples by ``split``: an origin with a week of history, a step, and the ``actual`` that many hours later.
 
-    Besides the state at the origin, an example knows the latest prices at the target's hour of the day and of the week.
+    Besides the ``latest`` value and the state at the origin, an example knows the latest values at its label's
+    hour of the day and of the week. One whose label lies in a later split than its origin is left out.
     """
     steps = range(1, horizon + 1)
     seasons = {"same_hour_of_day": DAY_ROWS, "same_hour_of_week": WEEK_ROWS}
     distances = {-step % season for step in steps for season in seasons.values()} - {0}
-    past = history.lags(PRICE, {*distances, DAY_ROWS, WEEK_ROWS}) | history.rolling(PRICE, [DAY_ROWS, WEEK_ROWS])
+    past = history.lags("latest", {*distances, DAY_ROWS, WEEK_ROWS}) | history.rolling("latest", [DAY_ROWS, WEEK_ROWS])
 
     def per_step(name: str, season: int) -> str:
-        return f"array({', '.join(f'lag_{-step % season}h' if step % season else PRICE for step in steps)}) as {name}"
+        values = (f"lag_{-step % season}h" if step % season else "latest" for step in steps)
+        return f"array({', '.join(values)}) as {name}"
 
-    described = past.add_to(prices, series).selectExpr(
+    described = past.add_to(rows.selectExpr(*series.keys, "ts", f"{target} as latest"), series).selectExpr(
         *series.keys, "ts", *_AT_ORIGIN, *(per_step(name, season) for name, season in seasons.items())
     )
     origins = (
-        add_targets(described.where(~in_split("val", splits)), series.keys, horizon)
+        add_targets(described, series.keys, horizon, "latest")
         .where("lag_168h is not null")
         .selectExpr(*described.columns, f"array({', '.join(f'target_{step}' for step in steps)}) as targets")
+        .withColumn("split", split_of("ts", splits))
     )
     on_weekend, day_before_on_weekend = (is_weekend(utc_date("label_ts") - n).cast("double") for n in (0, 1))
-    examples = (
+    return (
         materialise(origins, "origins")
         .selectExpr("*", "posexplode(targets) as (index, actual)")
-        .where("actual is not null")
         .withColumns({"horizon_step": F.expr("index + 1"), **{name: F.expr(f"{name}[index]") for name in seasons}})
         .withColumn("label_ts", shifted("ts", HOUR, F.col("horizon_step")))
+        .where(F.col("actual").isNotNull() & (split_of("label_ts", splits) == F.col("split")))
         .withColumn("weekend_turn", on_weekend - day_before_on_weekend)
+        .withColumns({name: F.expr(value) for name, value in _FADING.items()})
     )
-    train = examples.where(in_split("train", splits) & (F.col("label_ts") < midnight(splits.train_end)))
-    return train, examples.where(in_split("test", splits))
 
 
-def _forecasts(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where nothing could be learnt, the origin's price stands in."""
-    return predicted.selectExpr(
-        *keys, "ts as origin_ts", "horizon_step", "actual", f"coalesce(prediction, {PRICE}) as prediction"
-    )
+def _for_strategy(examples: DataFrame, strategy: str) -> DataFrame:
+    """The examples that a strategy forecasts, each with the number of its ``model``."""
+    covered = examples.where("horizon_step = 1") if strategy == "single_step" else examples
+    return covered.withColumn("model", F.expr("least(horizon_step, 1)" if strategy == "shared" else "horizon_step"))
 
 
-def direct_forecast(prices: DataFrame, series: Series, horizon: int, splits: Splits) -> DataFrame:
-    """Forecast from every test origin with one ridge regression per step, all fitted in a single pass."""
-    train, test = _examples(prices, series, horizon, splits)
-    inputs = [PRICE, "lag_24h", "lag_168h", *_USUAL]
-    one_row_per_step = F.broadcast(fit_ridge(train, ["horizon_step"], inputs, "actual"))
-    predicted = test.join(one_row_per_step, "horizon_step", "left").withColumn("prediction", linear_prediction(inputs))
-    return _forecasts(predicted, series.keys)
+def fit_strategy(examples: DataFrame, strategy: str) -> DataFrame:
+    """A strategy's ridge regressions over all zones with their ``input_columns``, fitted in one pass over training.
 
+    ``single_step`` has a model for the first step, and ``direct`` one for each. That of ``shared`` takes the
+    step as an input, and fades out by it how far the origin lies from the usual, which matters less further ahead.
+    """
+    inputs = STRATEGY_INPUTS[strategy]
+    models = fit_ridge(_for_strategy(examples.where("split = 'train'"), strategy), ["model"], inputs, "actual")
+    return models.withColumn("input_columns", F.lit(inputs))
 
-def shared_forecast(prices: DataFrame, series: Series, horizon: int, splits: Splits) -> DataFrame:
-    """Forecast from every test origin with one ridge regression that takes the step as an input.
 
-    The step also fades out how far the origin's price lies from the usual, which matters less further ahead.
-    """
-    fading = {
-        f"fading_{usual}": F.expr(f"exp(-horizon_step / {_FADING_HOURS}) * ({PRICE} - {usual})")
-        for usual in ("lag_24h", "lag_168h", "rolling_mean_24h", "same_hour_of_day")
-    }
-    inputs = ["horizon_step", *_USUAL, *fading]
-    train, test = (part.withColumns(fading) for part in _examples(prices, series, horizon, splits))
-    model = fit_ridge(train, [], inputs, "actual").first()
-    if model is None:
-        return _forecasts(test.withColumn("prediction", F.lit(None)), series.keys)
-    weighted = test.withColumns({"intercept": F.lit(model.intercept), "weights": F.lit(model.weights)})
-    return _forecasts(weighted.withColumn("prediction", linear_prediction(inputs)), series.keys)
+def predict_steps(examples: DataFrame, models: DataFrame, strategy: str) -> DataFrame:
+    """The examples that a strategy covers with their ``prediction``. Where nothing was learnt, the latest stands in."""
+    at_most_one_row_per_step = F.broadcast(models.select("model", "intercept", "weights"))
+    matched = _for_strategy(examples, strategy).join(at_most_one_row_per_step, "model", "left")
+    return matched.withColumn("prediction", F.coalesce(linear_prediction(STRATEGY_INPUTS[strategy]), "latest"))
+
+
+def forecast_test_split(prices: DataFrame, series: Series, strategy: str, horizon: int, splits: Splits) -> DataFrame:
+    """Fit a strategy, and forecast with it from every test origin."""
+    examples = step_examples(prices, series, horizon, splits)
+    predicted = predict_steps(examples.where("split = 'test'"), fit_strategy(examples, strategy), strategy)
+    return predicted.selectExpr(*series.keys, "ts as origin_ts", "horizon_step", "actual", "prediction")
 
 
 def lag_models(runs: DataFrame, periods: Sequence[int]) -> DataFrame:

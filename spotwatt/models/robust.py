@@ -1,7 +1,8 @@
 """Linear regressions per series under losses that price spikes sway less than squared error does.
 
 All are fitted by iteratively reweighted least squares. A series that fits one task iterates there.
-A longer one never meets in one place: each of its iterations is a Spark aggregation.
+A longer one never meets in one place: each of its iterations is a Spark aggregation. Both ways
+centre the inputs, weigh the rows and stop by the same rules, so they take the same steps.
 """
 
 import sys
@@ -13,7 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotwatt.models.linear import linear_prediction, solve
+from spotwatt.models.linear import solve
+from spotwatt.operators.frames import lookup, stack
 from spotwatt.operators.series import Series
 from spotwatt.runtime import materialise
 from spotwatt.settings import require_known
@@ -23,11 +25,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOSSES = ("squared", "absolute", "huber")
 HUBER_THRESHOLD = 1.0
-# Absolute loss is rounded off below this share of the mean error, which costs at most half that share.
+# Absolute loss is rounded off below this share of the last mean error, which costs at most half that share.
 _SMOOTHING = 1e-3
 # Iterations end when the loss falls by less than this share, or at the limit.
-_TASK_TOLERANCE, _TASK_ITERATIONS = 1e-7, 500
-_CLUSTER_TOLERANCE, _CLUSTER_ITERATIONS = 1e-4, 50
+TOLERANCE, MAX_ITERATIONS = 1e-7, 500
+# A trace of ridge keeps constant and repeated inputs solvable.
+_RIDGE = 1e-12
 
 
 def loss_of(error: str) -> Column:
@@ -38,73 +41,91 @@ def loss_of(error: str) -> Column:
 
 
 def fit_under_losses(
-    rows: DataFrame, series: Series, features: Sequence[str], target: str, losses: Sequence[str] = LOSSES
+    rows: DataFrame,
+    series: Series,
+    features: Sequence[str],
+    target: str,
+    losses: Sequence[str] = LOSSES,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Per series and ``loss``: the unpenalised ``intercept`` and ``weights`` that minimise its mean loss."""
+    """Per series and ``loss``: the unpenalised ``intercept`` and ``weights`` that minimise its mean loss.
+
+    ``converged`` is false where the loss was still falling after ``max_iterations``.
+    """
     require_known("loss", losses, LOSSES)
     keys, features, losses = list(series.keys), list(features), list(losses)
     key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(*keys).dtypes)
 
     def fit_series(group: pd.DataFrame) -> pd.DataFrame:
-        fits = [_fit_arrays(group[features].to_numpy(float), group[target].to_numpy(float), loss) for loss in losses]
-        intercepts, weights = zip(*fits)
-        identity = {key: group[key].iloc[0] for key in keys}
-        return pd.DataFrame({**identity, "loss": losses, "intercept": intercepts, "weights": weights})
+        inputs, wanted = group[features].to_numpy(float), group[target].to_numpy(float)
+        identity = [group[key].iloc[0] for key in keys]
+        return pd.DataFrame([(*identity, loss, *_fit_arrays(inputs, wanted, loss, max_iterations)) for loss in losses])
 
     def in_tasks(part: DataFrame) -> DataFrame:
-        schema = f"{key_schema}, loss string, intercept double, weights array<double>"
+        schema = f"{key_schema}, loss string, intercept double, weights array<double>, converged boolean"
         return part.groupBy(*keys).applyInPandas(fit_series, schema)
 
     return series.measured(rows).route(
         rows.select(*keys, *features, target),
         in_tasks,
-        lambda part: _fit_by_aggregation(part, keys, features, target, losses),
+        lambda part: _fit_by_aggregation(part, keys, features, target, losses, max_iterations),
     )
 
 
-def _fit_arrays(inputs: np.ndarray, target: np.ndarray, loss: str) -> tuple[float, np.ndarray]:
+def _fit_arrays(inputs: np.ndarray, target: np.ndarray, loss: str, limit: int) -> tuple[float, np.ndarray, bool]:
     centre = inputs.mean(axis=0)
     design = np.column_stack([np.ones(len(target)), inputs - centre])
-    scale, reached = np.ones(len(target)), np.inf
-    for _ in range(1 if loss == "squared" else _TASK_ITERATIONS):
-        coefficients = np.linalg.lstsq(design * scale[:, None], target * scale, rcond=1e-10)[0]
-        size = np.abs(target - design @ coefficients)
-        threshold = HUBER_THRESHOLD if loss == "huber" else max(_SMOOTHING * size.mean(), 1e-12)
-        smoothed = np.where(size <= threshold, size * size / (2 * threshold), size - threshold / 2).mean()
-        if reached - smoothed <= _TASK_TOLERANCE * smoothed:
+
+    def refit(weight: np.ndarray) -> np.ndarray:
+        moments = design.T * weight @ design
+        ridge = _RIDGE * np.diag(moments.diagonal() + weight.sum())
+        return np.linalg.solve(moments + ridge, design.T * weight @ target)
+
+    solution, reached, converged = refit(np.ones(len(target))), None, loss == "squared"
+    for _ in range(limit):
+        if converged:
             break
-        scale, reached = np.maximum(size, threshold) ** -0.5, smoothed
-    return coefficients[0] - centre @ coefficients[1:], coefficients[1:]
+        size = np.abs(target - design @ solution)
+        inner = np.minimum(size, HUBER_THRESHOLD)
+        cost = (inner * (size - inner / 2) if loss == "huber" else size).mean()
+        threshold = HUBER_THRESHOLD if loss == "huber" else max(_SMOOTHING * (1 if reached is None else reached), 1e-12)
+        converged = reached is not None and bool(reached - cost <= TOLERANCE * cost)
+        if not converged:
+            solution, reached = refit(1 / np.maximum(size, threshold)), cost
+    return solution[0] - centre @ solution[1:], solution[1:], converged
 
 
 def _fit_by_aggregation(
-    rows: DataFrame, keys: list[str], features: list[str], target: str, losses: list[str]
+    rows: DataFrame, keys: list[str], features: list[str], target: str, losses: list[str], limit: int
 ) -> DataFrame:
-    by = [*keys, "loss"]
-    design = ["1d", *features]
+    by = [*keys, "loss", "centre"]
+    design = ["1d", *(f"({name} - centre[{n}])" for n, name in enumerate(features))]
 
     def moment(i: int, j: int) -> str:
         total = f"sum(weight * {design[min(i, j)]} * {design[max(i, j)]})"
-        # A trace of ridge keeps constant and repeated inputs solvable.
-        return f"{total} * (1 + 1e-12) + 1e-300" if i == j else total
+        return f"{total} + {_RIDGE}d * ({total} + sum(weight))" if i == j else total
 
     indices = range(len(design))
-    equations = [[*(moment(i, j) for j in indices), f"sum(weight * {design[i]} * {target})"] for i in indices]
+    refit = solve([[*(moment(i, j) for j in indices), f"sum(weight * {design[i]} * {target})"] for i in indices])
+    centres = rows.groupBy(*keys).agg(F.array(*map(F.avg, features)).alias("centre"))
+    least_squares = lookup(rows, centres, keys).withColumn("weight", F.lit(1.0)).groupBy(*keys, "centre")
+    start = least_squares.agg(refit.alias("solution")).withColumn("loss", F.explode(F.lit(losses)))
+    fits = materialise(start.selectExpr("*", "double(null) as reached", "loss = 'squared' as converged"), "reweighted")
 
-    def refit(weighted: DataFrame) -> DataFrame:
-        solved = weighted.groupBy(*by).agg(
-            solve(equations).alias("solution"), F.avg("cost").alias("reached"), F.max("reached").alias("before")
-        )
-        coefficients = ["solution[0] as intercept", f"slice(solution, 2, {len(features)}) as weights"]
-        return materialise(solved.selectExpr(*by, *coefficients, "reached", "before"), "reweighted")
-
-    cases = rows.withColumn("loss", F.explode(F.lit(losses)))
-    fits = refit(cases.selectExpr("*", "1d as weight", "double(null) as cost", "double(null) as reached"))
+    error = " - ".join([target, *(f"solution[{i}] * {design[i]}" for i in indices)])
     threshold = f"if(loss = 'huber', {HUBER_THRESHOLD}d, greatest({_SMOOTHING}d * coalesce(reached, 1), 1e-12))"
-    for _ in range(_CLUSTER_ITERATIONS):
-        errors = cases.join(fits, by).withColumn("error", F.col(target) - linear_prediction(features))
-        weight = F.expr(f"if(loss = 'squared', 1, 1 / greatest(abs(error), {threshold}))")
-        fits = refit(errors.withColumns({"weight": weight, "cost": loss_of("error")}))
-        if fits.where(f"before is null or before - reached > {_CLUSTER_TOLERANCE}d * reached").isEmpty():
+    for _ in range(limit):
+        if fits.where("not converged").isEmpty():
             break
-    return fits.select(*by, "intercept", "weights")
+        stepped = (
+            rows.join(fits.where("not converged"), keys)
+            .selectExpr("*", f"{error} as error", f"1 / greatest(abs({error}), {threshold}) as weight")
+            .groupBy(*by, "solution", "reached")
+            .agg(refit.alias("refitted"), F.avg(loss_of("error")).alias("cost"))
+            .withColumn("converged", F.expr(f"coalesce(reached - cost <= {TOLERANCE}d * cost, false)"))
+            .selectExpr(*by, "if(converged, solution, refitted) as solution", "cost as reached", "converged")
+        )
+        fits = materialise(stack([fits.where("converged"), stepped]), "reweighted")
+    intercept = " - ".join(["solution[0]", *(f"solution[{i}] * centre[{i - 1}]" for i in indices[1:])])
+    weights = f"slice(solution, 2, {len(features)}) as weights"
+    return fits.selectExpr(*keys, "loss", f"{intercept} as intercept", weights, "converged")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from spotwatt.errors import DataError
+from spotwatt.settings import PRICE
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,11 @@ def feature_names(table: DataFrame) -> list[str]:
     return [column.name for column in feature_declarations(table)]
 
 
+def target_name(table: DataFrame) -> str:
+    """The name of the column that models are to predict; the price if none is declared."""
+    return next((column.name for column in declarations(table) if column.role == "target"), PRICE)
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per declared column, with its declaration and its number of nulls, from a single scan."""
     columns = declarations(table)

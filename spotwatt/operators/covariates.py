@@ -67,9 +67,14 @@ def weather_column(slot: int, variable: str) -> str:
     return f"site{slot}__{variable}"
 
 
+def weather_keys(weather: DataFrame) -> tuple[str, ...]:
+    """What tells the series of a weather table apart: the site, and the zone too if each has its own copy."""
+    return (ZONE, "site") if ZONE in weather.columns else ("site",)
+
+
 def weather_variables(weather: DataFrame) -> list[str]:
     """The value columns of a table of weather by site and time."""
-    return [name for name in weather.columns if name not in ("site", "ts")]
+    return [name for name in weather.columns if name not in (ZONE, "site", "ts")]
 
 
 def add_weather(rows: DataFrame, zones: DataFrame, weather: DataFrame, n_sites: int) -> DataFrame:
@@ -79,12 +84,12 @@ def add_weather(rows: DataFrame, zones: DataFrame, weather: DataFrame, n_sites:
     joins reuse one exchange of the weather. The weather must be unique by those keys.
     """
     slots = range(1, n_sites + 1)
-    variables = weather_variables(weather)
+    variables, shared = weather_variables(weather), [*weather_keys(weather)[:-1], "ts"]
     widened = rows.join(zones.selectExpr(ZONE, *(f"get(sites, {n - 1}) as _site{n}" for n in slots)), ZONE, "left")
     for slot in slots:
         renamed = [f"{variable} as {weather_column(slot, variable)}" for variable in variables]
-        at_site = weather.selectExpr(f"site as _site{slot}", "ts", *renamed)
-        widened = widened.join(at_site, [f"_site{slot}", "ts"], "left")
+        at_site = weather.selectExpr(f"site as _site{slot}", *shared, *renamed)
+        widened = widened.join(at_site, [f"_site{slot}", *shared], "left")
     return widened.select(*rows.columns, *(weather_column(slot, name) for slot in slots for name in variables))
 
 
@@ -94,7 +99,7 @@ def check_weather(weather: DataFrame, zones: DataFrame) -> None:
     unserved = listed.join(weather.select("site").distinct(), "site", "left_anti")
     concurrently(
         weather.sparkSession,
-        lambda: require_unique(weather, ["site", "ts"], "the weather"),
+        lambda: require_unique(weather, [*weather_keys(weather), "ts"], "the weather"),
         lambda: warn_about(unserved, "listed sites have no weather"),
     )
 

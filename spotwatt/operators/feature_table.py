@@ -1,6 +1,6 @@
 """The table of all enabled features, from which each experiment selects its own."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,6 @@ GROUP_ORDER = (
 _NOT_FEATURES = {
     ZONE: Declared(ZONE, "base", "identifier"),
     "ts": Declared("ts", "base", "identifier"),
-    PRICE: Declared(PRICE, "base", "target"),
     "is_imputed": Declared("is_imputed", "imputation", "meta"),
 }
 _CALENDAR_BLOCKS = {
@@ -62,7 +61,7 @@ def context_needed(settings: FeatureSettings) -> set[str]:
 
 
 def build_features(
-    clean: DataFrame, context: Context, settings: FeatureSettings, series: Series = Series((ZONE,))
+    clean: DataFrame, context: Context, settings: FeatureSettings, series: Series = Series((ZONE,)), target: str = PRICE
 ) -> DataFrame:
     """One row of declared features per row of the clean series; warm-up nulls are kept.
 
@@ -72,15 +71,14 @@ def build_features(
     lacking = sorted(part for part in context_needed(settings) if getattr(context, part) is None)
     if lacking:
         raise SettingsError(f"the enabled feature blocks need {' and '.join(lacking)}")
-    given = [
-        _NOT_FEATURES.get(name, Declared(name, "external"))
-        for name in clean.columns
-        if name not in settings.availability_lags
-    ]
+    lagged = {name: lag for name, lag in settings.availability_lags.items() if name != target}
+    settings = replace(settings, availability_lags=lagged)
+    roles = {**_NOT_FEATURES, target: Declared(target, "base", "target")}
+    given = [roles.get(name, Declared(name, "external")) for name in clean.columns if name not in lagged]
     # The joins come first, while the rows that they shuffle are still narrow.
     rows, dated = _with_calendar(clean, context, settings)
     rows, weather = _with_weather(rows, context, settings)
-    rows, past = _with_history(rows, context, settings, series.measured(clean))
+    rows, past = _with_history(rows, context, settings, series.measured(clean), target)
     columns = sorted([*given, *dated, *past, *weather], key=lambda column: GROUP_ORDER.index(column.group))
     return declare(rows, columns)
 
@@ -102,7 +100,7 @@ def _with_calendar(clean: DataFrame, context: Context, settings: FeatureSettings
     return dated, [Declared(name, "calendar") for name in names]
 
 
-def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings, series: Series) -> Widened:
+def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings, series: Series, target: str) -> Widened:
     """All blocks that count rows back, over one sort of each series."""
     flow_lags = {f"flow{border}": settings.flow_lag for border in range(1, settings.flow_borders + 1)}
     if "flow" in settings.blocks:
@@ -112,9 +110,9 @@ def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings,
     blocks = {
         "availability_lag": covariates.publication_lags(rows.columns, settings.availability_lags),
         "flow": covariates.publication_lags(rows.columns, flow_lags),
-        "lag": history.lags(PRICE, settings.lag_periods),
-        "rolling": history.rolling(PRICE, settings.rolling_windows, current),
-        "derivative": history.derivatives(PRICE, settings.derivative_orders, settings.smooth_windows, current),
+        "lag": history.lags(target, settings.lag_periods),
+        "rolling": history.rolling(target, settings.rolling_windows, current),
+        "derivative": history.derivatives(target, settings.derivative_orders, settings.smooth_windows, current),
     }
     combined, columns = History(), []
     for group, block in blocks.items():
@@ -136,7 +134,7 @@ def _with_weather(rows: DataFrame, context: Context, settings: FeatureSettings)
         groups |= dict.fromkeys(covariates.weather_variables(weather), "weather")
     if "weather_derivative" in settings.blocks:
         changes = weather_derivatives(settings)
-        weather = changes.add_to(weather, Series(("site",)))
+        weather = changes.add_to(weather, Series(covariates.weather_keys(weather)))
         groups |= dict.fromkeys(changes.outputs, "weather_derivative")
     if not groups:
         return rows, []
@@ -145,7 +143,7 @@ def _with_weather(rows: DataFrame, context: Context, settings: FeatureSettings)
         for site in range(1, settings.weather_sites + 1)
         for variable, group in groups.items()
     ]
-    wanted = weather.select("site", "ts", *groups)
+    wanted = weather.select(*covariates.weather_keys(weather), "ts", *groups)
     return covariates.add_weather(rows, context.zones, wanted, settings.weather_sites), columns
 
 

@@ -61,6 +61,7 @@ def fill_gaps(
     ``ffill`` repeats a column's latest earlier value. ``interpolate`` draws a line to its next
     value, if there is one. ``is_imputed`` marks rows that became complete; observed values never
     change. With ``drop_unfilled`` only complete rows are returned, and long gaps are never laid out.
+    A time that occurs twice in a series fails the job.
     """
     require_known("fill method", [method], FILL_METHODS)
     require_at_least("max_gap", 0, max_gap)
@@ -76,7 +77,9 @@ def fill_gaps(
     # Without a complete row in reach the gap is taken to run to the grid's end: too long, unless it does.
     fillable = f"coalesce(_complete_after, _last_slot + 1) - coalesce(_complete_before, -1) - 1 <= {max_gap}"
     until_next = "coalesce(_next_slot - 1, _last_slot)"
-    laid_out = _lay_out(surrounded, f"if({fillable}, {until_next}, _slot)" if drop_unfilled else until_next)
+    until = f"if({fillable}, {until_next}, _slot)" if drop_unfilled else until_next
+    repeated = "raise_error(concat('a series has two rows at ', string(ts)))"
+    laid_out = _lay_out(surrounded, f"if(_next_slot = _slot, {repeated}, {until})")
     values = [
         f"coalesce(if(_at = _slot, {name}, null), if({fillable}, {_estimate(name, method)}, null)) as {name}"
         for name in columns

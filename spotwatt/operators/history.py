@@ -134,6 +134,22 @@ def derivatives(column: str, orders: Iterable[int], windows: Iterable[int], incl
     return features
 
 
+def features_of_recent(newest_first: str, periods: Iterable[int], windows: Iterable[int]) -> dict[str, Column]:
+    """The lag and rolling features of the period that follows an array of the latest values."""
+    features = {f"lag_{period}h": F.get(newest_first, period - 1) for period in sorted(set(periods))}
+    for width in sorted(set(windows)):
+        latest = F.slice(newest_first, 1, width)
+        mean = F.try_divide(F.aggregate(latest, F.lit(0.0), lambda total, value: total + value), F.size(latest))
+        spread = F.aggregate(
+            latest,
+            F.struct(mean.alias("mean"), F.lit(0.0).alias("squares")),
+            lambda so_far, value: so_far.withField("squares", so_far["squares"] + (value - so_far["mean"]) ** 2),
+        )
+        features[f"rolling_mean_{width}h"] = mean
+        features[f"rolling_std_{width}h"] = F.sqrt(spread["squares"] / F.when(F.size(latest) > 1, F.size(latest) - 1))
+    return features
+
+
 def values_at_offsets(
     rows: DataFrame, keys: Sequence[str], column: str, offsets: Mapping[str, int], period: timedelta = HOUR
 ) -> DataFrame:

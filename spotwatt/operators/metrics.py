@@ -36,12 +36,11 @@ def usable_predictions(logged: DataFrame) -> DataFrame:
     return logged.where(is_finite("actual") & is_finite("prediction")).distinct()
 
 
-def naive_scale(prices: DataFrame, series: Series, period: int) -> DataFrame:
-    """Per series, ``mase_scale``: the mean absolute difference between prices ``period`` rows apart."""
-    lagged = earlier_values({"_naive": (PRICE, period)}).add_to(
-        prices.select(*series.keys, series.order, PRICE), series
-    )
-    return lagged.groupBy(*series.keys).agg(F.expr(f"avg(abs({PRICE} - _naive)) as mase_scale"))
+def naive_scale(rows: DataFrame, series: Series, period: int, target: str = PRICE) -> DataFrame:
+    """Per series, ``mase_scale``: the mean absolute difference between targets ``period`` rows apart."""
+    narrow = rows.select(*series.keys, series.order, target)
+    lagged = earlier_values({"_naive": (target, period)}).add_to(narrow, series)
+    return lagged.groupBy(*series.keys).agg(F.expr(f"avg(abs({target} - _naive)) as mase_scale"))
 
 
 def accuracy(

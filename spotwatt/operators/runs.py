@@ -27,6 +27,7 @@ REPORT_PARAMS = (
     "n_rows_val",
     "n_rows_test",
 )
+_MODEL_COLUMNS = ("intercept", "weights", "model_path", "input_columns", "training_id")
 
 
 def logged_value(entries: str, key: str, split: str | None = None) -> Column:
@@ -52,7 +53,7 @@ def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:
 
 def champions(runs: DataFrame, run_id: str | None = None) -> DataFrame:
     """Each zone's latest promoted run, whatever its scores, with its model. A given run replaces its zone's."""
-    model = [name for name in ("intercept", "weights", "model_path", "input_columns") if name in runs.columns]
+    model = [name for name in _MODEL_COLUMNS if name in runs.columns]
     chosen = F.col("run_id").eqNullSafe(F.lit(run_id))
     newest = F.max_by(F.struct("run_id", "start_time", *model), F.struct(chosen, "start_time", "run_id"))
     winners = runs.where(F.col("promoted") | chosen).groupBy(ZONE).agg(newest.alias("run"))
@@ -96,6 +97,28 @@ def champion_registry(runs: DataFrame) -> DataFrame:
     )
 
 
+def champion_scopes(runs: DataFrame) -> DataFrame:
+    """Per zone with runs: its champion, and whether the model is ``pooled`` over zones, the ``zone``'s own or ``none``.
+
+    A pooled model goes by the id of its training, and any other that was kept by that of its run.
+    """
+    pooled = "model_path is not null"
+    scoped = (
+        runs.select(ZONE)
+        .distinct()
+        .join(champion_models(runs), ZONE, "left")
+        .selectExpr(
+            ZONE,
+            f"case when {pooled} then 'pooled' when run_id is not null then 'zone' else 'none' end as scope",
+            "run_id",
+            f"case when {pooled} then training_id when inputs is not null then run_id end as model_id",
+            "model_path",
+            "array_size(inputs) as n_inputs",
+        )
+    )
+    return lookup(scoped, scoped.groupBy("model_id").agg(F.count("*").alias("n_zones")), ["model_id"], "left")
+
+
 def leaderboard(runs: DataFrame, metric: str = "mae") -> DataFrame:
     """Rank each zone's runs by a validation metric, beside their test score and whether they are champion.
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from spotwatt.errors import SettingsError
 from spotwatt.functions.numbers import as_column
 from spotwatt.functions.times import midnight
-from spotwatt.operators.catalog import Declared, declarations, declare, feature_declarations
+from spotwatt.operators.catalog import Declared, declarations, declare, feature_declarations, target_name
 from spotwatt.operators.history import earlier_values
 from spotwatt.operators.series import Series
-from spotwatt.settings import PRICE, ZONE, Selection, Splits, require_known
+from spotwatt.settings import ZONE, Selection, Splits, require_known
 
 # Names by which a selection may also ask for declared groups.
 GROUP_ALIASES = {"lags": ("lag", "rolling"), "derivatives": ("derivative",)}
@@ -57,16 +57,17 @@ def in_split(split: str, splits: Splits) -> Column:
 
 
 def model_input(table: DataFrame, features: Sequence[str], splits: Splits, carried: Sequence[str] = ()) -> DataFrame:
-    """The rows that have the price and all given features, labelled by split. Nulls elsewhere drop nothing."""
+    """The rows that have the target and all given features, labelled by split. Nulls elsewhere drop nothing."""
     others = [name for name in carried if name in table.columns and name not in features]
-    complete = table.dropna(subset=[PRICE, *features])
-    return complete.select(ZONE, "ts", PRICE, split_of("ts", splits).alias("split"), *features, *others)
+    target = target_name(table)
+    complete = table.dropna(subset=[target, *features])
+    return complete.select(ZONE, "ts", target, split_of("ts", splits).alias("split"), *features, *others)
 
 
 def hide_target(table: DataFrame, series: Series = Series((ZONE,))) -> DataFrame:
-    """Replace each feature that contains its own row's price by its value one row earlier.
+    """Replace each feature that contains its own row's target by its value one row earlier.
 
-    Otherwise a model could read the price off its inputs, and its accuracy would mean nothing.
+    Otherwise a model could read the target off its inputs, and its accuracy would mean nothing.
     """
     columns = declarations(table)
     leaking = [column.name for column in columns if column.sees_target]
@@ -81,7 +82,8 @@ def split_summary(table: DataFrame, selections: dict[str, Selection], splits: Sp
     """Per named selection, zone and split: how many complete rows it keeps, and their time range. One scan."""
     kept_by = []
     for name, selection in selections.items():
-        complete = " and ".join(f"{column} is not null" for column in (PRICE, *resolve_selection(table, selection)))
+        needed = (target_name(table), *resolve_selection(table, selection))
+        complete = " and ".join(f"{column} is not null" for column in needed)
         kept_by.append(F.when(F.expr(complete), name))
     return (
         table.select(ZONE, "ts", F.explode(F.array(*kept_by)).alias("selection"))

@@ -54,8 +54,11 @@ class Series:
         """
         if self.long_series is not None:
             return self
-        sizes = rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.order, 0.1).alias("_size"))
-        too_long = sizes.where(f"_size > {rows_per_task(rows.sparkSession)}").select(self._identity())
+        return self.with_sizes(rows.groupBy(*self.keys).agg(F.approx_count_distinct(self.order, 0.1).alias("size")))
+
+    def with_sizes(self, sizes: DataFrame) -> "Series":
+        """The series as measured by a frame that has the ``size`` of each, or an upper bound on it."""
+        too_long = sizes.where(f"size > {rows_per_task(sizes.sparkSession)}").select(self._identity())
         return replace(self, long_series=tuple(row[0] for row in too_long.take(LONG_SERIES_LISTED + 1)))
 
     def subdivided(self, *keys: str, order: str | None = None) -> "Series":
@@ -92,15 +95,18 @@ class Series:
     def route(
         self, rows: DataFrame, whole: Callable[[DataFrame], DataFrame], cut_up: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Treat the series that fit a task with ``whole`` and the others with ``cut_up``, which may read them often."""
+        """Treat the series that fit a task with ``whole`` and the others with ``cut_up``, which may read them often.
+
+        Only the long series are stored. A filter on the keys passes through earlier steps, so the short
+        ones flow through a chain of steps as if there were no others.
+        """
         long_series = self.measured(rows).long_series
         if not long_series:
             return whole(rows)
-        rows = materialise(rows, "long-series")
         if len(long_series) > LONG_SERIES_LISTED or not self.keys:
-            return cut_up(rows)
+            return cut_up(materialise(rows, "long-series"))
         is_long = self._identity().isin(*long_series)
-        return whole(rows.where(~is_long)).unionByName(cut_up(rows.where(is_long)))
+        return whole(rows.where(~is_long)).unionByName(cut_up(materialise(rows.where(is_long), "long-series")))
 
     def _identity(self) -> Column:
         return F.xxhash64(F.lit(0), *self.keys)

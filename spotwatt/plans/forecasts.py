@@ -1,20 +1,24 @@
 """Queries that forecast prices from earlier prices: baselines, linear models and multi-step strategies."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spotwatt.jobs import train_strategy
 from spotwatt.models import baselines, linear, multi_step, robust
 from spotwatt.operators import feeds, grid, history, metrics
 from spotwatt.operators.frames import lookup
+from spotwatt.operators.guards import warn_about
 from spotwatt.operators.selection import in_split, split_of
 from spotwatt.operators.series import Series
 from spotwatt.plans import inputs
 from spotwatt.plans.inputs import DEFAULTS
 from spotwatt.runtime import materialise
-from spotwatt.settings import LOAD, PRICE, ZONE
+from spotwatt.settings import LOAD, PRICE, STRATEGIES, ZONE, ForecastSettings, Settings
 from spotwatt.sources.tables import Tables
+from spotwatt.storage.workspace import Workspace
 
 _SPLITS, _HORIZON = DEFAULTS.splits, DEFAULTS.evaluation.horizon
 _ERRORS = [f"{metrics.FORMULAS[name]} as {name}" for name in ("mae", "rmse")]
@@ -79,7 +83,8 @@ def fit_ridge_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's regression on three lags under squared, absolute and Huber loss, to see whether the loss matters."""
     rows, features, series = _lagged_prices(Tables(spark, data_dir), (1, 24, 168))
-    models = robust.fit_under_losses(rows.where("split = 'train'"), series, features, "actual")
+    models = materialise(robust.fit_under_losses(rows.where("split = 'train'"), series, features, "actual"), "fits")
+    warn_about(models.where("not converged").select(ZONE, "loss"), "fits haven't converged")
     scored = lookup(rows, models, [ZONE]).withColumn("prediction", linear.linear_prediction(features))
     judged = scored.groupBy(ZONE, "loss", "intercept", *linear.named_weights(features)).agg(
         *metrics.split_sizes(),
@@ -115,12 +120,22 @@ def coarse_resolution_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = _HORIZON) -> DataFrame:
     """The next hours from every test origin, with a separate model for each step."""
-    return multi_step.direct_forecast(*inputs.prices(Tables(spark, data_dir)), horizon, _SPLITS)
+    return multi_step.forecast_test_split(*inputs.prices(Tables(spark, data_dir)), "direct", horizon, _SPLITS)
 
 
 def shared_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int = _HORIZON) -> DataFrame:
     """The next hours from every test origin, with one model that takes the step as an input."""
-    return multi_step.shared_forecast(*inputs.prices(Tables(spark, data_dir)), horizon, _SPLITS)
+    return multi_step.forecast_test_split(*inputs.prices(Tables(spark, data_dir)), "shared", horizon, _SPLITS)
+
+
+def strategy_comparison_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train under every forecast strategy on the same examples, and return the errors by step that their runs hold."""
+    workspace = Workspace.scratch(spark)
+    prices, series = inputs.prices(Tables(spark, data_dir))
+    examples = multi_step.step_examples(prices, series, settings.evaluation.horizon, settings.splits)
+    variants = [replace(settings, forecast=ForecastSettings(strategy=strategy)) for strategy in STRATEGIES]
+    run_ids = [train_strategy.record(examples, workspace, variant) for variant in variants]
+    return train_strategy.step_errors(workspace.registry, run_ids)
 
 
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

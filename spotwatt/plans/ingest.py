@@ -19,7 +19,7 @@ _FEEDS = ("price", "load", "generation")
 def market_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and return the clean hourly series of every zone, as read back from its CSV."""
     version = ingest_market.run(Tables(spark, data_dir), Workspace.scratch(spark), DEFAULTS)
-    return ingest_market.read_series(spark, version)
+    return ingest_market.read_series_csv(spark, version)
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

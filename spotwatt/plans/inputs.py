@@ -12,13 +12,12 @@ from spotwatt.operators.frames import stack
 from spotwatt.operators.metrics import usable_predictions
 from spotwatt.operators.series import Series
 from spotwatt.runtime import concurrently, materialise
-from spotwatt.settings import LOAD, PRICE, ZONE, FeatureSettings, Settings
+from spotwatt.settings import LOAD, PRICE, ZONE, FeatureSettings, IngestSettings, Settings
 from spotwatt.sources.tables import Tables
 from spotwatt.sources.weather_payloads import hourly_weather, parse_payloads
 from spotwatt.storage.workspace import Workspace
 
 DEFAULTS = Settings()
-LEAK_FREE = replace(DEFAULTS.features, include_current=False)
 
 
 def prices(tables: Tables) -> tuple[DataFrame, Series]:
@@ -34,15 +33,17 @@ def prices_and_loads(tables: Tables) -> tuple[DataFrame, Series]:
     return feeds.align_feeds(landed), Series((ZONE,)).measured(stack(landed.values()))
 
 
-def price_history(tables: Tables) -> DataFrame:
+def price_history(tables: Tables, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
     """The prices with their declared lag, rolling and derivative features, from earlier prices only."""
     rows, series = prices(tables)
-    return build_features(rows, Context(), replace(LEAK_FREE, blocks=("lag", "rolling", "derivative")), series)
+    leak_free = replace(settings, blocks=("lag", "rolling", "derivative"), include_current=False)
+    return build_features(rows, Context(), leak_free, series)
 
 
-def weather(tables: Tables) -> DataFrame:
+def weather(tables: Tables, settings: IngestSettings = DEFAULTS.ingest) -> DataFrame:
     """Hourly weather by site."""
-    return hourly_weather(parse_payloads(tables.documents("weather_payloads"))).drop("synthetic")
+    parsed = parse_payloads(tables.documents("weather_payloads"), settings.weather_variables, settings.allow_synthetic)
+    return hourly_weather(parsed, settings.weather_variables).drop("synthetic")
 
 
 class Ingested(NamedTuple):
@@ -53,28 +54,28 @@ class Ingested(NamedTuple):
     series: Series
 
 
-def ingested(tables: Tables) -> Ingested:
+def ingested(tables: Tables, settings: IngestSettings = DEFAULTS.ingest) -> Ingested:
     """The clean series and the weather."""
-    market = MarketFeeds(tables, DEFAULTS.ingest)
+    market = MarketFeeds(tables, settings)
     clean, hourly = concurrently(
         tables.spark,
         lambda: materialise(market.cleaned(market.admitted(market.aligned(), market.verdicts())), "series"),
-        lambda: materialise(weather(tables), "weather"),
+        lambda: materialise(weather(tables, settings), "weather"),
     )
     return Ingested(clean, hourly, market.series.subdivided())
 
 
-def feature_table(tables: Tables, settings: FeatureSettings = DEFAULTS.features) -> DataFrame:
+def feature_table(tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that the featurise command stores."""
-    clean, hourly, series = ingested(tables)
+    clean, hourly, series = ingested(tables, settings.ingest)
     context = Context(tables["market_zones"], tables["holiday_rules"], hourly)
-    return build_features(clean, context, settings, series)
+    return build_features(clean, context, settings.features, series)
 
 
-def stored_feature_table(tables: Tables, workspace: Workspace) -> DataFrame:
+def stored_feature_table(tables: Tables, workspace: Workspace, settings: Settings = DEFAULTS) -> DataFrame:
     """The feature table, written to a workspace and opened from there."""
-    store = workspace.features(DEFAULTS)
-    store.write(feature_table(tables))
+    store = workspace.features(settings)
+    store.write(feature_table(tables, settings))
     return store.open()
 
 

@@ -109,3 +109,47 @@ select bidding_zone, {UTC_DATE} as delivery_date, count(*) as n_predictions, cou
     avg(abs(price_eur_mwh - prediction)) as mae, avg(price_eur_mwh - prediction) as bias
 from ({SERVED_PREDICTIONS}) left join ({PRICE_SERIES}) using (bidding_zone, ts) where ts is not null group by all
 """
+
+
+def _known_values(feed: str, value: str, timed: str) -> str:
+    """Per moment of asking and time asked about: the values that had landed, newest first."""
+    return f"""
+    select bidding_zone, received_at, ts, list(value order by value_ts desc) filter (isfinite(value)) as newest_first
+    from (
+        select bidding_zone, received_at, moments.ts, feed.ts as value_ts, arg_max_null({value}, record_id) as value
+        from moments join {feed} feed using (bidding_zone) where landed_at <= received_at and {timed} group by all
+    ) group by all"""
+
+
+_ACTUALS = (
+    *(f"lag_{period}h" for period in LAG_PERIODS),
+    *(f"rolling_{name}_{width}h" for width in (24, 168) for name in ("mean", "std")),
+    "load_mw_lag1h",
+)
+
+PREDICTIONS_FROM_ACTUALS = f"""
+{_INSPECTED}, served as (
+    select request_id, row_index, bidding_zone, received_at, ts, intercept, prediction as sent_prediction
+    from objects join (select distinct request_id, received_at from scoring_requests) using (request_id)
+    qualify count(fault) over (partition by request_id) = 0 and ts is not null
+), moments as (
+    select distinct bidding_zone, received_at, ts from served
+), known as (
+    select served.*, {_LATEST_PRICES}, {_LATEST_WINDOWS}, loads[1] as load_mw_lag1h from served
+    left join ({_known_values("price_feed", "price_eur_mwh", "feed.ts < moments.ts")})
+        using (bidding_zone, received_at, ts)
+    left join (
+        select * rename (newest_first as loads)
+        from ({_known_values("load_feed", "load_mw", "feed.ts <= moments.ts - to_hours(1)")})
+    ) using (bidding_zone, received_at, ts)
+), replaced as (
+    select request_id, row_index, weight,
+        case feature {" ".join(f"when '{name}' then {name}" for name in _ACTUALS)} else number end as value
+    from cells join known using (request_id, row_index)
+)
+select request_id, row_index, bidding_zone, ts, {", ".join(_ACTUALS)}, sent_prediction, intercept + total as prediction
+from known join (
+    select request_id, row_index, case when count(value) = count(*) then sum(weight * value) end as total
+    from replaced group by all
+) using (request_id, row_index)
+"""

@@ -56,13 +56,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "200000"))
 
 
-def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, share: float = 1.0) -> int:
-    """Into how many tasks to deal rows that are passed over often, given a share of the cluster's cores.
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int) -> int:
+    """Into how many tasks to deal rows that a model is fitted on.
 
-    No task is oversized, and none has too few rows to be worth scheduling.
+    Sampling and averaging follow the tasks, so their number depends on the rows and never on the cluster.
+    Tasks grow with the square root of the rows, until they would be oversized.
     """
-    busy_cores = min(int(share * spark.sparkContext.defaultParallelism), math.ceil(n_rows / fewest_rows))
-    return max(busy_cores, math.ceil(n_rows / rows_per_task(spark)))
+    return max(math.ceil(math.sqrt(n_rows / fewest_rows)), math.ceil(n_rows / rows_per_task(spark)))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,7 +73,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not _is_local(spark):
         raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spotwatt-"))
+    folder = f"{tempfile.gettempdir()}/spotwatt-{uuid.uuid4().hex}"
+    Files(spark, folder).make_temporary_folder(folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -130,6 +132,16 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def briefly_materialised(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A scratch table that is removed at the end of a block, for work that a long-lived application repeats."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield write_parquet(rows, f"{folder}/rows")
+    finally:
+        Files(rows.sparkSession, folder).remove(folder)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Fix rows in their present partitions in the shared folder, for an algorithm that passes over them often."""
     folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
@@ -138,6 +150,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def drop_checkpoint(rows: DataFrame) -> None:
+    """Remove the files that ``checkpointed`` wrote for these rows, once nothing reads them any more."""
+    folder = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Files(rows.sparkSession, folder).remove(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' memory and disks for the length of a block; lost parts are recomputed."""

@@ -23,6 +23,7 @@ GENERATION_SOURCES = ("wind", "solar", "coal", "gas", "nuclear", "hydro")
 WEATHER_VARIABLES = ("temperature_2m", "wind_speed_100m", "shortwave_radiation", "cloud_cover", "precipitation")
 STANDARD_BLOCKS = ("calendar", "availability_lag", "weather", "lag", "rolling", "derivative")
 OPTIONAL_BLOCKS = ("long_weekend", "flow", "weather_derivative")
+STRATEGIES = ("single_step", "direct", "shared")
 METRICS = ("mae", "rmse", "smape", "rmae", "mase", "r2")
 # The tags that the train job writes itself.
 RESERVED_TAGS = (
@@ -66,6 +67,10 @@ class IngestSettings:
     generation_sources: tuple[str, ...] = ("wind", "solar", "coal", "gas", "hydro")
     weather_variables: tuple[str, ...] = WEATHER_VARIABLES
     allow_synthetic: bool = False
+    # Ingest as of a past date: only the prices and loads that had landed before it.
+    landed_before: date | None = None
+    # Whether generation and weather go through each zone's stored datasets, which are kept while they span its series.
+    stored_covariates: bool = False
 
     def __post_init__(self):
         require_known("resolution", [self.resolution], RESOLUTIONS)
@@ -100,6 +105,25 @@ class Splits:
             raise SettingsError(f"train_end {self.train_end} must come before val_end {self.val_end}")
 
 
+@dataclass(frozen=True)
+class ForecastSettings:
+    """Which column is forecast along which, and how.
+
+    ``single_step`` predicts each row from its features. ``direct`` and ``shared`` predict all steps up to the
+    evaluation's horizon, with a model per step or with one that takes the step as an input.
+    """
+
+    target: str = PRICE
+    time_column: str = "ts"
+    strategy: str = "single_step"
+
+    def __post_init__(self):
+        require_known("strategy", [self.strategy], STRATEGIES)
+        names = {ZONE, self.target, self.time_column}
+        if len(names) < 3 or not all(name.isascii() and name.isidentifier() for name in names):
+            raise SettingsError("the target and the time column need plain names of their own")
+
+
 @dataclass(frozen=True)
 class FeatureSettings:
     """What the feature table holds. A block is switched off by leaving it out of ``blocks``."""
@@ -118,6 +142,8 @@ class FeatureSettings:
         default_factory=lambda: dict.fromkeys((LOAD, "coal_mw", "gas_mw", "hydro_mw", "solar_mw", "wind_mw"), 1)
     )
     weather_sites: int = 4
+    # Whether weather that doesn't span a zone's series fails the job, rather than being reported.
+    strict_weather: bool = False
     weather_derivative_variables: tuple[str, ...] = ("wind_speed_100m",)
     weather_derivative_orders: tuple[int, ...] = (1,)
     weather_smooth_windows: tuple[int, ...] = (3,)
@@ -133,6 +159,11 @@ class FeatureSettings:
         require_at_least("a derivative order", 1, *self.derivative_orders, *self.weather_derivative_orders)
         require_at_least("the number of sites and borders", 1, self.weather_sites, self.flow_borders)
 
+    @property
+    def longest_look_back(self) -> int:
+        """How many earlier values the lag and rolling features need."""
+        return max((1, *self.lag_periods, *self.rolling_windows))
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -153,15 +184,17 @@ class ModelSettings:
     """A regressor by short name or by the dotted path of any Spark ML estimator, with its Spark ML params.
 
     For boosted trees ``maxIter`` is only the limit: boosting stops once the validation error has not
-    improved for ``patience`` trees.
+    improved for ``patience`` trees. ``block_trees`` of them are grown at a time on the same residuals, which
+    divides the passes over the data by as much; 1 is strictly sequential boosting.
     """
 
     kind: str = "boosted_trees"
     params: Mapping[str, Any] = field(default_factory=dict)
     patience: int = 50
+    block_trees: int = 5
 
     def __post_init__(self):
-        require_at_least("patience", 1, self.patience)
+        require_at_least("patience and block_trees", 1, self.patience, self.block_trees)
 
 
 @dataclass(frozen=True)
@@ -200,8 +233,10 @@ class TrackingSettings:
 
 @dataclass(frozen=True)
 class ServingSettings:
-    """Inclusive bounds on the features of a prediction request."""
+    """Inclusive bounds on the features of a prediction request, and how much history the streams keep."""
 
+    # A reader of a stream's table has this many batches, less one, before its version is removed.
+    kept_versions: int = 10
     ranges: Mapping[str, tuple[float, ...]] = field(
         default_factory=lambda: {
             "hour": (0, 23),
@@ -214,6 +249,7 @@ class ServingSettings:
     )
 
     def __post_init__(self):
+        require_at_least("kept_versions", 2, self.kept_versions)
         for name, bounds in self.ranges.items():
             if len(bounds) != 2 or not bounds[0] <= bounds[1]:
                 raise SettingsError(f"the range of {name} must be [low, high], got {list(bounds)}")
@@ -225,9 +261,12 @@ class Settings:
 
     ingest: IngestSettings = field(default_factory=IngestSettings)
     splits: Splits = field(default_factory=Splits)
+    forecast: ForecastSettings = field(default_factory=ForecastSettings)
     features: FeatureSettings = field(default_factory=FeatureSettings)
     selection: Selection = field(default_factory=Selection)
     model: ModelSettings = field(default_factory=ModelSettings)
+    # The models that a comparison fits beside that one.
+    rivals: tuple[ModelSettings, ...] = (ModelSettings("mean"), ModelSettings("ridge"), ModelSettings("random_forest"))
     evaluation: EvaluationSettings = field(default_factory=EvaluationSettings)
     tracking: TrackingSettings = field(default_factory=TrackingSettings)
     serving: ServingSettings = field(default_factory=ServingSettings)

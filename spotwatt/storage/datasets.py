@@ -46,13 +46,21 @@ class DatasetStore:
             rows = rows.join(self.manifest(), [*self.keys, "stored_in"], "left_semi")
         return rows.select(*self.keys, "ts", *variables)
 
-    def replace(self, rows: DataFrame, variables: Sequence[str], **facts: Any) -> None:
-        """Make these rows, which tell whether they are ``synthetic``, the whole of the datasets they belong to."""
+    def replace(
+        self, rows: DataFrame, variables: Sequence[str], datasets: DataFrame | None = None, **facts: Any
+    ) -> None:
+        """Make these rows, which tell whether they are ``synthetic``, the whole of the datasets they belong to.
+
+        Those of the given ``datasets`` that have no rows become empty.
+        """
         is_first = self.versions.latest() is None
         with self.versions.new_version(**facts) as version:
             tagged = rows.select(*self.keys, "ts", *variables, "synthetic", F.lit(version.name).alias("stored_in"))
             written = write_parquet(tagged.sortWithinPartitions(*self.keys, "ts"), version.path("rows"))
             entries = self._describe(written, variables)
+            if datasets is not None:
+                empty = {"row_count": 0, "stored_in": version.name}
+                entries = entries.join(datasets.select(*self.keys), self.keys, "full").fillna(empty)
             if not is_first:
                 entries = entries.unionByName(self.manifest().join(entries, self.keys, "left_anti"))
             manifest = write_parquet(entries, version.path("manifest"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from spotwatt.errors import EmptyDataError, StorageError
 from spotwatt.functions.times import utc_date
-from spotwatt.operators.catalog import declarations, feature_names, require_same_columns
+from spotwatt.operators.catalog import declarations, feature_names, require_same_columns, target_name
 from spotwatt.operators.guards import require_columns
 from spotwatt.runtime import write_parquet
 from spotwatt.settings import Settings, digest
@@ -23,11 +23,14 @@ ROWS, SCHEMA, MANIFEST = "rows", "schema.json", "manifest.json"
 
 def feature_settings_hash(settings: Settings) -> str:
     """A digest of the settings that shape the table. What a model selects from it isn't among them."""
-    return digest(settings.ingest, settings.features)
+    return digest(settings.ingest, settings.features, settings.forecast.target, settings.forecast.time_column)
 
 
 class FeatureStore:
-    """Writes and opens the feature table of the resolution that the settings name."""
+    """Writes and opens the feature table of the resolution that the settings name.
+
+    The files call the time column as the settings do. To the library it is always ``ts``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings):
         self._spark = spark
@@ -40,8 +43,11 @@ class FeatureStore:
         Each file is ordered by month, so that reading one split skips the rest by Parquet's statistics.
         A folder per month would multiply the files by the length of the history.
         """
-        by_month = table.sortWithinPartitions(F.trunc(utc_date("ts"), "month"))
+        time_column = self._settings.forecast.time_column
+        table = table.withColumnRenamed("ts", time_column)
+        by_month = table.sortWithinPartitions(F.trunc(utc_date(time_column), "month"))
         require_same_columns(table.columns, [column.name for column in declarations(table)])
+        facts |= {"target": target_name(table), "time_column": time_column}
         with self.versions.new_version(settings_hash=feature_settings_hash(self._settings), **facts) as version:
             n_rows = write_parquet(by_month, version.path(ROWS)).count()
             if not n_rows:
@@ -60,8 +66,8 @@ class FeatureStore:
     def open(self) -> DataFrame:
         """The current table with its declarations.
 
-        Missing parts and columns that differ from the declared ones are errors. A corrupt manifest or
-        changed feature settings only warn, since the rows are still usable.
+        Missing parts and columns that differ from the declared ones are errors. A corrupt manifest, another
+        target or changed feature settings only warn, since the rows are still usable.
         """
         version, files = self.versions.current(), self.versions.files
         absent = [part for part in (ROWS, SCHEMA, MANIFEST) if not files.exists(version.path(part))]
@@ -72,7 +78,10 @@ class FeatureStore:
         require_same_columns(stored.names, declared.names)
         require_columns(stored, declared, "the feature table")
         self._warn_if_stale(files.read_text(version.path(MANIFEST)))
-        return self._spark.read.schema(declared).parquet(version.path(ROWS))
+        table = self._spark.read.schema(declared).parquet(version.path(ROWS))
+        if target_name(table) != self._settings.forecast.target:
+            log.warning("the feature table was built for another target, %s; run featurise again", target_name(table))
+        return table.withColumnRenamed(version.facts.get("time_column", "ts"), "ts")
 
     def _warn_if_stale(self, manifest: str) -> None:
         try:

@@ -58,3 +58,8 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
+
+    def remove(self, path: str) -> None:
+        """Remove a file or folder that the caller has made in this application."""
+        self._system.delete(self._path(path), True)
+        self._system.cancelDeleteOnExit(self._path(path))

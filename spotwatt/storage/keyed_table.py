@@ -23,13 +23,25 @@ class KeyedTable:
 
     By default the newest upsert supplies a column. ``merge`` gives other SQL aggregates by column;
     if they ignore order and repetition, as ``max_by`` and ``min`` do, so does the table.
+
+    ``keep`` limits the versions that stay readable. A table whose keys are updated over and over is
+    rewritten whole at every ``compact_every`` upserts, which bounds the superseded rows per key.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], merge: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Mapping[str, str] | None = None,
+        *,
+        keep: int | None = None,
+        compact_every: int | None = None,
     ):
         self._spark = spark
-        self._versions = VersionedFolder(spark, root)
+        self._versions = VersionedFolder(spark, root, keep)
+        self._compact_every = compact_every
         self._stored_schema = StructType.fromDDL(f"{schema}, {DELETED} boolean, _version bigint")
         self._merge = {"_version": "max(_version)", **(merge or {})}
         self.keys = list(keys)
@@ -49,7 +61,8 @@ class KeyedTable:
         """Insert new keys and update known ones. A row whose ``_deleted`` is true removes its key."""
         segments = self._segments()
         with self._versions.new_version() as version:
-            n_kept = len(segments) - _segments_absorbed(version.number)
+            turn = version.number % self._compact_every if self._compact_every else version.number
+            n_kept = len(segments) - _segments_absorbed(turn) if turn else 0
             deleted = DELETED if DELETED in changes.columns else f"false as {DELETED}"
             rows = changes.selectExpr(*self.columns, deleted, f"{version.number}L as _version").to(self._stored_schema)
             if segments[n_kept:]:

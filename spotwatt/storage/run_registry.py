@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.operators.guards import warn_about
@@ -15,7 +15,7 @@ METRIC_KEYS = ["run_id", "split", "metric"]
 _ENTRIES = "array<struct<k: string, v: string>>"
 _RUN_SCHEMA = f"""run_id string, bidding_zone string, start_time timestamp, promoted boolean,
     tags {_ENTRIES}, params {_ENTRIES}, intercept double, weights array<struct<feature: string, weight: double>>,
-    model_path string, input_columns array<string>"""
+    model_path string, input_columns array<string>, training_id string, baselines_path string"""
 _METRIC_SCHEMA = "run_id string, split string, metric string, metric_value double"
 
 
@@ -38,6 +38,11 @@ class RunRegistry:
         """The registered runs without their metrics."""
         return self._runs.read()
 
+    def next_start_time(self) -> Column:
+        """The start of a new run: now, or just after the latest registered run if another clock was ahead."""
+        latest = self.runs().agg(F.unix_micros(F.max("start_time"))).first()[0]
+        return F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(latest or 0) + 1))
+
     def metrics(self) -> DataFrame:
         """One row per run, split and metric."""
         return self._metrics.read()

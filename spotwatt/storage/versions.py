@@ -31,11 +31,17 @@ class VersionedFolder:
     """Each write goes to a new subfolder, and a marker written last makes it the current one.
 
     Readers follow the newest marker, so a failed write changes nothing. There is one writer at a time.
+
+    A writer that publishes often can ``keep`` only its last few versions, and the earlier folders that these
+    list as their ``segments``. It removes nothing but what this very object has written.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.root = root
         self.files = Files(spark, root)
+        self._keep = keep
+        self._published: list[Version] = []
+        self._own_folders: set[str] = set()
 
     def latest(self) -> Version | None:
         """The current version, if any was completed."""
@@ -65,5 +71,20 @@ class VersionedFolder:
         yield version
         draft = version.path("_marker")
         self.files.write_text(draft, json.dumps({"number": number, "name": version.name, "facts": version.facts}))
-        if not self.files.publish(draft, f"{self.root}/_versions/{number:012d}.json"):
+        if not self.files.publish(draft, self._marker(version)):
             raise StorageError(f"another writer has published version {number} of {self.root}")
+        if self._keep:
+            self._expire_before(version)
+
+    def _marker(self, version: Version) -> str:
+        return f"{self.root}/_versions/{version.number:012d}.json"
+
+    def _expire_before(self, newest: Version) -> None:
+        self._published.append(newest)
+        self._own_folders.add(newest.name)
+        while len(self._published) > self._keep:
+            self.files.remove(self._marker(self._published.pop(0)))
+        needed = {name for kept in self._published for name in (kept.name, *kept.facts.get("segments", ()))}
+        for name in self._own_folders - needed:
+            self.files.remove(f"{self.root}/{name}")
+        self._own_folders &= needed

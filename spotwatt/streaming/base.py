@@ -2,7 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spotwatt.operators.frames import stack
-from spotwatt.runtime import concurrently, materialise, scratch_folder, write_parquet
+from spotwatt.runtime import briefly_materialised, concurrently, scratch_folder, write_parquet
 from spotwatt.settings import ZONE, Settings
 from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.keyed_table import KeyedTable
@@ -80,8 +81,16 @@ class StreamJob(ABC):
         """Fill the job's tables from archived history in several batches, and return the stored result."""
         return self.catch_up(concurrently(self.spark, *(partial(_replayed, tables, name) for name in self.sources)))
 
-    def _table(self, name: str, schema: str, keys: Sequence[str], merge: Mapping[str, str] | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, keys, merge)
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        merge: Mapping[str, str] | None = None,
+        compact_every: int | None = None,
+    ) -> KeyedTable:
+        folder, keep = f"{self.root}/{name}", self.settings.serving.kept_versions
+        return KeyedTable(self.spark, folder, schema, keys, merge, keep=keep, compact_every=compact_every)
 
 
 def latest_record_wins(record_id: str, *columns: str) -> dict[str, str]:
@@ -89,13 +98,14 @@ def latest_record_wins(record_id: str, *columns: str) -> dict[str, str]:
     return {record_id: f"max({record_id})", **{name: f"max_by({name}, {record_id})" for name in columns}}
 
 
-def days_touched(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Narrows a stored table to the zones and delivery dates of some rows.
+@contextmanager
+def days_touched(rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the length of a block, narrows a stored table to the zones and delivery dates of some rows.
 
     The dates, which the calendar bounds, reach the scan. The pairs are stored, so that Spark sees when
     they are few enough to broadcast and the table needn't be shuffled.
     """
-    days = materialise(rows.select(*DAY_KEYS).distinct(), "days")
-    dates = [f"date'{day}'" for day in days.agg(F.collect_set("delivery_date")).first()[0]]
-    on_those_dates = f"delivery_date in ({', '.join(dates)})" if dates else "false"
-    return lambda stored: stored.where(on_those_dates).join(days, DAY_KEYS, "left_semi")
+    with briefly_materialised(rows.select(*DAY_KEYS).distinct(), "days") as days:
+        dates = [f"date'{day}'" for day in days.agg(F.collect_set("delivery_date")).first()[0]]
+        on_those_dates = f"delivery_date in ({', '.join(dates)})" if dates else "false"
+        yield lambda stored: stored.where(on_those_dates).join(days, DAY_KEYS, "left_semi")

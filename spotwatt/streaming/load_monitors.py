@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import PERIODS, micros, period_number, utc_date
 from spotwatt.operators.frames import stack
-from spotwatt.runtime import concurrently
 from spotwatt.settings import LOAD, ZONE, Settings
 from spotwatt.storage.keyed_table import DELETED
 from spotwatt.storage.workspace import Workspace
@@ -84,19 +83,20 @@ class PublicationLag(StreamJob):
 
     def process(self, batch: DataFrame) -> None:
         arrived = batch.where(is_finite(LOAD)).withColumn("delivery_date", utc_date("ts"))
-        _, touched = concurrently(self.spark, lambda: self._arrivals.upsert(arrived), lambda: days_touched(arrived))
+        self._arrivals.upsert(arrived)
         minute = micros(timedelta(minutes=1))
-        self._days.upsert(
-            self._arrivals.read(touched)
-            .withColumn("delay", F.expr("unix_micros(landed_at) - unix_micros(ts)"))
-            .groupBy(*DAY_KEYS)
-            .agg(
-                F.expr("count(*) as n_times"),
-                F.expr(f"count_if(delay > {micros(self._assumed)}) as n_late"),
-                F.expr(f"avg(delay) / {minute} as mean_delay_minutes"),
-                F.expr(f"max(delay) / {minute} as max_delay_minutes"),
+        with days_touched(arrived) as touched:
+            self._days.upsert(
+                self._arrivals.read(touched)
+                .withColumn("delay", F.expr("unix_micros(landed_at) - unix_micros(ts)"))
+                .groupBy(*DAY_KEYS)
+                .agg(
+                    F.expr("count(*) as n_times"),
+                    F.expr(f"count_if(delay > {micros(self._assumed)}) as n_late"),
+                    F.expr(f"avg(delay) / {minute} as mean_delay_minutes"),
+                    F.expr(f"max(delay) / {minute} as max_delay_minutes"),
+                )
             )
-        )
 
     def read(self) -> DataFrame:
         return self._days.read()

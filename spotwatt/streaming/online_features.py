@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 
 from spotwatt.functions.numbers import is_finite
 from spotwatt.functions.times import PERIODS, shifted
-from spotwatt.runtime import local_frame, write_parquet
+from spotwatt.operators.history import features_of_recent
 from spotwatt.settings import PRICE, ZONE, Settings
-from spotwatt.storage.versions import VersionedFolder
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import StreamJob
 
-_RECENT_SCHEMA = f"{ZONE} string, ts timestamp, record_id bigint, {PRICE} double, age int"
+_STATE_SCHEMA = f"{ZONE} string, recent array<struct<ts: timestamp, record_id: bigint, {PRICE}: double>>"
+_COMPACT_EVERY = 16
 
 
 class OnlineFeatures(StreamJob):
-    """Publishes every zone's features after each batch, keeping only as many prices as the longest window needs.
+    """Keeps one row per zone with as many prices as the longest window needs, from which its features follow.
 
-    A price is never withdrawn here, so one that has dropped out of the latest can't matter again.
+    A batch writes only the rows of its own zones. A price is never withdrawn here, so one that has dropped
+    out of the latest can't matter again.
     """
 
     name = "online_features"
@@ -25,42 +26,28 @@ class OnlineFeatures(StreamJob):
 
     def __init__(self, workspace: Workspace, settings: Settings):
         super().__init__(workspace, settings)
-        self._periods = sorted(set(settings.features.lag_periods))
-        self._windows = sorted(set(settings.features.rolling_windows))
-        self._versions = VersionedFolder(self.spark, f"{self.root}/state")
+        self._zones = self._table("zones", _STATE_SCHEMA, [ZONE], compact_every=_COMPACT_EVERY)
 
     def recent_prices(self) -> DataFrame:
-        """The prices that are kept, each with its ``age``: 1 for a zone's latest."""
-        version = self._versions.latest()
-        if version is None:
-            return local_frame(self.spark, _RECENT_SCHEMA)
-        return self.spark.read.schema(_RECENT_SCHEMA).parquet(version.path("recent"))
+        """The prices that are kept."""
+        return self._zones.read().select(ZONE, F.inline("recent"))
 
     def process(self, batch: DataFrame) -> None:
-        columns = [ZONE, "ts", "record_id", PRICE]
-        n_kept = max(1, *self._periods, *self._windows)
+        arrived = batch.where(is_finite(PRICE)).select(ZONE, "ts", "record_id", PRICE)
+        known = self._zones.read(lambda rows: rows.join(arrived.select(ZONE).distinct(), ZONE, "left_semi"))
         # Spark applies a limit on a row number within each task before the shuffle, which tames a hot zone.
-        recent = (
-            batch.where(is_finite(PRICE))
-            .select(*columns)
-            .unionByName(self.recent_prices().select(*columns))
+        self._zones.upsert(
+            arrived.unionByName(known.select(ZONE, F.inline("recent")))
             .groupBy(ZONE, "ts")
             .agg(F.max("record_id").alias("record_id"), F.max_by(PRICE, "record_id").alias(PRICE))
             .withColumn("age", F.row_number().over(Window.partitionBy(ZONE).orderBy(F.desc("ts"))))
-            .where(f"age <= {n_kept}")
+            .where(f"age <= {self.settings.features.longest_look_back}")
+            .groupBy(ZONE)
+            .agg(F.sort_array(F.collect_list(F.struct("ts", "record_id", PRICE)), asc=False).alias("recent"))
         )
-        with self._versions.new_version() as version:
-            kept = write_parquet(recent, version.path("recent"))
-            write_parquet(self._features(kept), version.path("features"))
 
     def read(self) -> DataFrame:
-        version = self._versions.latest()
-        return self.spark.read.parquet(version.path("features")) if version else self._features(self.recent_prices())
-
-    def _features(self, recent: DataFrame) -> DataFrame:
-        features = [f"max(if(age = {n}, {PRICE}, null)) as lag_{n}h" for n in self._periods]
-        for width in self._windows:
-            latest = f"if(age <= {width}, {PRICE}, null)"
-            features += [f"avg({latest}) as rolling_mean_{width}h", f"stddev_samp({latest}) as rolling_std_{width}h"]
-        next_ts = shifted(F.max("ts"), PERIODS[self.settings.ingest.resolution])
-        return recent.groupBy(ZONE).agg(next_ts.alias("next_ts"), *map(F.expr, features))
+        wanted = self.settings.features
+        features = features_of_recent(f"recent.{PRICE}", wanted.lag_periods, wanted.rolling_windows)
+        next_ts = shifted(F.col("recent")[0]["ts"], PERIODS[self.settings.ingest.resolution])
+        return self._zones.read().withColumns({"next_ts": next_ts, **features}).drop("recent")

@@ -81,21 +81,17 @@ class ServedAccuracy(StreamJob):
             {"delivery_date": utc_date("ts"), "actual": finite(PRICE)}
         )
         with cached(self._served(batch.where("source = 'scoring_requests'"))) as served:
-            *_, touched = concurrently(
-                self.spark,
-                lambda: self._predictions.upsert(served),
-                lambda: self._prices.upsert(prices),
-                lambda: days_touched(stack([served, prices])),
-            )
-            matched = lookup(self._predictions.read(touched), self._prices.read(touched), self._prices.keys, "left")
-            self._days.upsert(
-                matched.groupBy(*DAY_KEYS).agg(
-                    F.expr("count(*) as n_predictions"),
-                    F.expr("count(actual) as n_matched"),
-                    F.expr(f"avg(abs({ERROR})) as mae"),
-                    F.expr(f"avg({ERROR}) as bias"),
+            concurrently(self.spark, lambda: self._predictions.upsert(served), lambda: self._prices.upsert(prices))
+            with days_touched(stack([served, prices])) as touched:
+                matched = lookup(self._predictions.read(touched), self._prices.read(touched), self._prices.keys, "left")
+                self._days.upsert(
+                    matched.groupBy(*DAY_KEYS).agg(
+                        F.expr("count(*) as n_predictions"),
+                        F.expr("count(actual) as n_matched"),
+                        F.expr(f"avg(abs({ERROR})) as mae"),
+                        F.expr(f"avg({ERROR}) as bias"),
+                    )
                 )
-            )
 
     def read(self) -> DataFrame:
         return self._days.read()

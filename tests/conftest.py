@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from spotwatt.runtime import ROWS_PER_TASK, tune
 from spotwatt.storage.workspace import Workspace
@@ -72,3 +72,17 @@ def either_way(request, session_setting):
     """Runs a test twice: with series that fit a task, and with tasks so small that series are cut up."""
     if request.param == "cut_up":
         session_setting(ROWS_PER_TASK, "7")
+
+
+@pytest.fixture
+def written_plans(session_setting, monkeypatch):
+    """The physical plans of all frames that are written during a test."""
+    session_setting("spark.sql.maxMetadataStringLength", "1000")
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

@@ -10,7 +10,7 @@ ingest.generation_sources = ["wind"]
 splits = { train_end = 2024-01-09, val_end = 2024-01-11 }
 features = { lag_periods = [1, 24], rolling_windows = [3] }
 selection = { columns = ["hour", "lag_1h", "rolling_mean_3h"] }
-model.params = { maxIter = 2, maxDepth = 4 }
+model = { params = { maxIter = 2, maxDepth = 4, stepSize = 1.0 }, block_trees = 1 }
 evaluation = { metrics = ["mae", "rmse", "rmae", "mase"], naive_period = 12, sample_week = 2024-01-12 }
 tracking.tags = { series = "T" }
 """

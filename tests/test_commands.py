@@ -3,12 +3,13 @@
 import pytest
 
 from spotwatt import cli
-from spotwatt.jobs import evaluate, ingest_market, ingest_weather, train
+from spotwatt.jobs import evaluate, evaluate_training, ingest_market, ingest_weather, train
 from spotwatt.operators.runs import logged_value
 from spotwatt.settings import ZONE, Settings
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.serving import Scoring
-from tests.support import delivery, hour, land, records, request, tuples
+from tests.small_market import HOURS, SETTINGS_FILE
+from tests.support import delivery, hour, land, records, request, series_of, tuples
 
 
 def read_report(spark, path):
@@ -26,7 +27,18 @@ def command(tables, workspace, settings_path):
     assert cli.main(["train", *common]) == 1
     for name in ("ingest", "featurise", "import-runs", "train"):
         assert cli.main([name, *common]) == 0
-    return lambda *arguments: cli.main([*arguments, *common])
+    return lambda name, *arguments: cli.main([name, *common, *arguments])
+
+
+@pytest.fixture
+def settings_with(tmp_path):
+    """The option for a settings file with some more lines."""
+
+    def write(lines):
+        (tmp_path / "more.toml").write_text(SETTINGS_FILE + lines)
+        return f"--settings={tmp_path / 'more.toml'}"
+
+    return write
 
 
 def test_ingest_reports_what_it_left_out(spark, workspace, command):
@@ -123,3 +135,46 @@ def test_a_stream_follows_the_folder_of_its_feed(workspace, tmp_path, capsys):
     land(tmp_path / "load_feed.parquet" / "0.parquet", "load_feed", [delivery(n, hour(n), load_mw=1.0) for n in (0, 5)])
     assert cli.main(["stream", "gap_alerts", "--data", str(tmp_path), "--workspace", workspace.root]) == 0
     assert str(5 * 3600) in capsys.readouterr().out
+
+
+def test_one_id_evaluates_a_training_with_its_saved_baselines(spark, workspace, command):
+    assert command("evaluate", "--training-id", "unknown") == 1
+    assert command("evaluate", "--training-id", train.latest_training_id(workspace)) == 0
+    version = workspace.output(evaluate_training.OUTPUT).current()
+    summary = spark.read.parquet(version.path("summary"))
+    assert tuples(summary, ZONE, "is_champion", "n_rows") == [("A", True, 48), ("B", True, 48)]
+    baseline = workspace.registry.runs().where(logged_value("params", "model_type") == "persistence")
+    recorded = workspace.registry.metrics().join(baseline, "run_id").where("metric = 'mae' and split = 'test'")
+    assert tuples(recorded, ZONE, "metric_value") == tuples(summary, ZONE, "persistence_mae")
+
+
+def test_train_follows_the_strategy_and_the_report_shows_it(command, settings_with, capsys):
+    assert command("train", settings_with('forecast.strategy = "sideways"')) == 1
+    assert command("train", settings_with('forecast.strategy = "direct"')) == 0
+    assert "|direct           |test |24 " in capsys.readouterr().out
+    assert command("report") == 0
+    assert capsys.readouterr().out.count("|direct ") == 2
+
+
+def test_a_query_takes_its_models_from_the_settings(spark, workspace, command, settings_with):
+    assert command("query", "fit_named_estimators", settings_with('rivals = [{ kind = "oracle" }]')) == 1
+    assert command("query", "fit_named_estimators", settings_with('rivals = [{ kind = "ridge" }]')) == 0
+    compared = spark.read.parquet(workspace.output("queries/fit_named_estimators").current().path("rows"))
+    assert tuples(compared.select("model").distinct()) == [("boosted_trees",), ("ridge",)]
+
+
+def test_another_target_and_time_column_reach_all_commands(spark, tables, command, settings_with, tmp_path, caplog):
+    loads = series_of(spark, "load_mw", A=[1000.0 + 10 * (n % 24) for n in HOURS]).withColumnRenamed("ts", "start")
+    loads.write.parquet(str(tmp_path / "loads"))
+    own, series = Workspace(spark, str(tmp_path / "own")), f"--series={tmp_path / 'loads'}"
+    options = [f"--workspace={own.root}", settings_with('forecast = { target = "load_mw", time_column = "start" }')]
+    ingest_weather.run(tables, own, Settings())
+    assert command("featurise", series, options[0]) == 1 and "ts should be timestamp but is absent" in caplog.text
+    assert [command(*arguments, *options) for arguments in (["featurise", series], ["train"], ["evaluate"])] == [0] * 3
+    stored = spark.read.parquet(own.output("features_hourly").current().path("rows"))
+    assert {"start", "load_mw_diff_1_w3"} < set(stored.columns)
+    assert stored.schema["load_mw"].metadata["role"] == "target"
+    summary = spark.read.parquet(own.output(evaluate.OUTPUT).current().path("summary"))
+    assert summary.where("status = 'ok'").first().mae < 20
+    own.features(Settings()).open()
+    assert "built for another target, load_mw" in caplog.text

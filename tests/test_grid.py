@@ -2,11 +2,12 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from spotwatt.errors import SettingsError
 from spotwatt.operators import grid
 from spotwatt.operators.series import Series
-from spotwatt.runtime import local_frame
+from spotwatt.runtime import ROWS_PER_TASK, local_frame, materialise
 from spotwatt.settings import ZONE
 from tests.support import hour, tuples, utc
 
@@ -110,3 +111,24 @@ def test_three_missing_hours_are_reported_and_two_are_not(spark):
 def test_an_unknown_method_is_refused(spark):
     with pytest.raises(SettingsError, match="unknown fill method"):
         grid.fill_gaps(as_frame(spark, []), ZONES, ["a"], method="spline")
+
+
+def test_a_long_series_doesnt_have_the_short_ones_copied(spark, session_setting, monkeypatch):
+    session_setting(ROWS_PER_TASK, "30")
+    copied = set()
+
+    def watched(rows, label):
+        stored = materialise(rows, label)
+        copied.update(tuples(stored.select(ZONE).distinct()))
+        return stored
+
+    monkeypatch.setattr("spotwatt.operators.series.materialise", watched)
+    rows = [(zone, hour(n), 1.0, 1.0) for zone, size in (("long", 90), ("short", 9)) for n in range(size) if n != 4]
+    gaps = grid.missing_runs(as_frame(spark, rows), ZONES, {"n_a": "a"})
+    assert tuples(gaps, ZONE, "run_start") == [("long", hour(4)), ("short", hour(4))]
+    assert copied == {("long",)}
+
+
+def test_a_repeated_time_fails_the_filling(spark):
+    with pytest.raises(SparkRuntimeException, match="two rows at"):
+        grid.fill_gaps(as_frame(spark, [("A", hour(0), 1.0, 1.0)] * 2), ZONES, ["a"], drop_unfilled=True).collect()

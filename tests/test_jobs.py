@@ -15,7 +15,7 @@ from spotwatt.operators import history
 from spotwatt.operators.feeds import price_series
 from spotwatt.operators.series import Series
 from spotwatt.plans import ingest, ingest_sql
-from spotwatt.settings import PRICE, WEATHER_VARIABLES, ZONE, IngestSettings, ModelSettings, Settings
+from spotwatt.settings import PRICE, WEATHER_VARIABLES, ZONE, FeatureSettings, IngestSettings, ModelSettings, Settings
 from spotwatt.storage.run_registry import RunRegistry
 from tests.small_market import HOURS, small_market
 from tests.support import (
@@ -124,6 +124,49 @@ def test_refreshing_the_weather_cache_twice_leaves_the_same_rows(spark, workspac
     assert "site=desert" in caplog.text
 
 
+def test_ingest_scans_each_feed_twice_and_featurise_parses_no_series(tables, workspace, written_plans):
+    ingest_market.run(tables, workspace, WIND_ONLY)
+    ingest_weather.run(tables, workspace, WIND_ONLY)
+    featurise.run(tables, workspace, WIND_ONLY)
+    scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
+    for feed in ("price_feed", "load_feed", "generation_feed"):
+        assert sum(f"/{feed}.parquet" in scan for scan in scans) == 2
+    assert not any("series_csv" in scan for scan in scans)
+
+
+def test_ingest_reuses_the_stored_mix_only_of_an_unchanged_feed(spark, tables, workspace, written_plans, tmp_path):
+    expected = tuples(ingest_market.read_series(spark, ingest_market.run(tables, workspace, WIND_ONLY)))
+    ingest_generation.run(tables, workspace, WIND_ONLY)
+    written_plans.clear()
+    assert tuples(ingest_market.read_series_csv(spark, ingest_market.run(tables, workspace, WIND_ONLY))) == expected
+    assert not any("psr_type" in plan for plan in written_plans)
+    assert ingest_generation.current_mix(land_tables(spark, tmp_path), workspace, WIND_ONLY) is None
+
+
+def test_short_weather_is_reported_left_out_or_refused(spark, workspace, tmp_path, caplog):
+    market = small_market()
+    market["market_zones"][1]["sites"] = ["north", "south"]
+    market["weather_payloads"].append(payload(3, HOURS[:100], "south"))
+    landed = land_tables(spark, tmp_path, **market)
+    stored = replace(WIND_ONLY, ingest=replace(WIND_ONLY.ingest, stored_covariates=True))
+    for action in ("replaced", "kept"):
+        report = spark.read.parquet(ingest_market.run(landed, workspace, stored).path("covariates"))
+        assert tuples(report.where(f"{ZONE} = 'B'"), "dataset", "action", "row_count", "covered") == [
+            ("generation", action, 288, True),
+            ("weather/north", action, 288, True),
+            ("weather/south", "replaced", 100, False),
+        ]
+    assert workspace.generation.versions.current().number == 1
+    assert tuples(featurise.run(landed, workspace, stored).groupBy(ZONE).sum("site1__cloud_cover")) == [("A", 285)]
+
+    ingest_weather.run(landed, workspace, WIND_ONLY)
+    caplog.clear()
+    assert featurise.run(landed, workspace, WIND_ONLY).count() == 2 * 285
+    assert "(bidding_zone=B, site=south, reason=range)" in caplog.text
+    with pytest.raises(DataError, match="site=south"):
+        featurise.run(landed, workspace, replace(WIND_ONLY, features=FeatureSettings(strict_weather=True)))
+
+
 def test_a_strict_snapshot_needs_a_complete_row(spark, workspace):
     with pytest.raises(EmptyDataError):
         featurise.write_snapshot(series_of(spark, A=[None]), workspace, Settings().splits, strict=True)

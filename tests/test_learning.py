@@ -1,12 +1,17 @@
 """Spark ML regressors and the sequence networks."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from spotwatt.errors import EmptyDataError, SettingsError
-from spotwatt.models import estimators, networks
-from spotwatt.runtime import local_frame
+from spotwatt.models import boosting, estimators, networks
+from spotwatt.runtime import ROWS_PER_TASK, local_frame, shared_folder
 from spotwatt.settings import PRICE, ZONE, ModelSettings
 from tests.support import hour, tuples
 
@@ -41,7 +46,7 @@ def test_a_fit_ignores_test_rows_and_layout_and_survives_saving(rows, tmp_path):
 
 
 def test_boosting_stops_early_and_keeps_the_best_model(rows):
-    settings = ModelSettings(params={"maxDepth": 1, "stepSize": 0.2}, patience=2)
+    settings = ModelSettings(params={"maxDepth": 1, "stepSize": 0.2}, patience=2, block_trees=4)
     model, curve = estimators.boost_with_early_stopping(rows, FEATURES, settings)
     assert len(curve.train_mae) == len(curve.val_mae) == curve.best + 2
     assert curve.train_mae[-1] < curve.train_mae[0]
@@ -49,9 +54,37 @@ def test_boosting_stops_early_and_keeps_the_best_model(rows):
     assert mae == pytest.approx(min(curve.val_mae)) == curve.val_mae[curve.best - 1]
 
 
+def test_no_tree_is_built_twice_and_the_model_keeps_its_params(spark, rows, monkeypatch, tmp_path):
+    grown, fit = [], RandomForestRegressor.fit
+
+    def counted_fit(forest, examples):
+        grown.append(forest.getNumTrees())
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted_fit)
+    checkpoints = Path(urlparse(shared_folder(spark)).path)
+    before = set(checkpoints.glob("rdd-*"))
+    model = estimators.fit_regressor(rows, FEATURES, ModelSettings(params={"maxIter": 7}, block_trees=3))
+    assert grown == [3, 3, 1] and set(checkpoints.glob("rdd-*")) == before
+    model.save(str(tmp_path / "model"))
+    trees = estimators.Regressor.load(str(tmp_path / "model")).pipeline.stages[-1]
+    assert (trees.getMaxDepth(), trees.getStepSize(), trees.getSubsamplingRate()) == (6, 0.05, 0.8)
+    assert trees.treeWeights == [1, *[0.05] * 7]
+
+
+def test_a_fit_doesnt_depend_on_the_cores(rows, session_setting, monkeypatch):
+    session_setting(ROWS_PER_TASK, "70")
+    predictions = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = estimators.fit_regressor(rows, FEATURES, ModelSettings(params={"maxIter": 2, "lossType": "absolute"}))
+        predictions.append(val_predictions(model, rows))
+    assert predictions[0] == predictions[1]
+
+
 def test_patience_counts_from_the_first_best():
-    assert estimators.best_tree_count([5, 4, 4, 6, 1], patience=2) == 2
-    assert estimators.best_tree_count([5, 4, 4, 3, 9], patience=2) == 4
+    assert boosting.best_tree_count([5, 4, 4, 6, 1], patience=2) == 2
+    assert boosting.best_tree_count([5, 4, 4, 3, 9], patience=2) == 4
 
 
 def test_any_spark_estimator_can_be_named(rows):
@@ -67,6 +100,8 @@ def test_any_spark_estimator_can_be_named(rows):
         ModelSettings("no.such.Model"),
         ModelSettings("os.system"),
         ModelSettings(params={"x": 1}),
+        ModelSettings(params={"maxIter": 1_501}),
+        ModelSettings(params={"stepSize": 0.5}, block_trees=3),
     ],
 )
 def test_unknown_models_and_params_are_refused(spark, settings):

@@ -2,12 +2,16 @@
 
 import random
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spotwatt.plans import streams_sql
-from spotwatt.settings import FeatureSettings, Settings
+from spotwatt.runtime import shared_folder
+from spotwatt.settings import FeatureSettings, ServingSettings, Settings
 from spotwatt.streaming.base import read_stream
 from spotwatt.streaming.feeds import AlignedFeeds, PriceStore
 from spotwatt.streaming.load_monitors import GapAlerts, PublicationLag
@@ -112,6 +116,33 @@ def test_online_state_doesnt_grow_with_the_history(spark, workspace):
     assert tuples(features.read()) == [("A", hour(50), 49, 47, 48.5, pytest.approx(0.5**0.5))]
 
 
+def test_many_batches_leave_bounded_state_and_each_writes_only_its_zones(spark, workspace):
+    wanted = FeatureSettings(lag_periods=(1, 3), rolling_windows=(2,))
+    job = OnlineFeatures(workspace, Settings(features=wanted, serving=ServingSettings(kept_versions=2)))
+    job.process(frame_of(spark, "price_feed", [delivery(0, hour(0), f"Z{n}", price_eur_mwh=0.0) for n in range(50)]))
+    root, written = Path(job.root, "zones"), []
+    for n in range(2, 24):
+        job.process(frame_of(spark, "price_feed", [delivery(n, hour(n), "Z0", price_eur_mwh=float(n))]))
+        stored = {folder.name.split("-")[0]: pq.read_table(folder / "rows").num_rows for folder in root.glob("v*")}
+        assert len(list(root.glob("_versions/*.json"))) == 2 and len(stored) <= 8 and sum(stored.values()) <= 2 * 50 + 6
+        written.append(stored[f"v{n}"])
+    # Only the fourth and the sixteenth upsert merge the first one's rows into their own.
+    assert [n for n, n_rows in enumerate(written, 2) if n_rows > 1] == [4, 16]
+    assert tuples(job.read(), "lag_1h", "lag_3h") == [(0, None)] * 49 + [(23, 21)]
+
+
+def test_a_stream_removes_its_scratch_and_nothing_of_an_earlier_run(spark, workspace):
+    scratch, settings = Path(urlparse(shared_folder(spark)).path), Settings(serving=ServingSettings(kept_versions=2))
+    before = set(scratch.iterdir())
+    for n_batches in (1, 5):
+        job = PublicationLag(workspace, settings)
+        for n in range(n_batches):
+            job.process(frame_of(spark, "load_feed", [delivery(n, hour(n), load_mw=1.0)]))
+    assert set(scratch.iterdir()) == before
+    assert sorted(folder.name[:2] for folder in Path(job.root, "days").glob("v*")) == ["v1", "v4", "v5", "v6"]
+    assert tuples(job.read(), "n_times") == [(5,)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, workspace, tmp_path):
     sizes = []
 
