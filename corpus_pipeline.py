@@ -5,6 +5,9 @@ so other input columns are dropped. Null ids, languages, sources and lengths pas
 length are read whole, and an empty table gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.llm import decontamination, jaccard, language, mixing, sharding
@@ -68,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages and write one Parquet file per shard."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    sharding.write_shards(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

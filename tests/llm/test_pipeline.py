@@ -26,8 +26,9 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_every_stage_takes_effect(spark, folder):
-    rows = corpus_pipeline.run(spark, folder).collect()
+def test_every_stage_takes_effect(spark, folder, tmp_path):
+    corpus_pipeline.main(["--data", folder, "--output", str(tmp_path / "shards")])
+    rows = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert max(row.doc_id for row in rows) < 100
     assert Counter(row.source for row in rows) == {"s0": 15, "s1": 30, "s2": 45}
     assert len({row.doc_id for row in rows}) == 75

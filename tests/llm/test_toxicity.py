@@ -6,6 +6,7 @@ from spotwatt.llm.toxicity import SEED_TERMS, Lexicon, score_toxicity, train_lex
 from spotwatt.runtime import local_frame
 from tests.llm.documents import documents, odd_rows, prose, with_clashes
 
+# The abusive sentences below are made up for the tests.
 LEXICON = Lexicon({"idiot": 5.0, "worthless": 5.0, "scum": 5.0, "cretin*": 5.0})
 
 
