@@ -3,18 +3,15 @@
 Spark's own booster can neither wait out a plateau nor continue from where it stopped, and it takes a pass
 over the cluster for every level of every tree. Here the trees of a block are grown side by side on the same
 stored residuals, each on its own sample of rows and columns, so that they share those passes.
+
+The trees are handled as the JVM's objects throughout, since only its API can put a boosted model together.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressor,
-)
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +36,7 @@ def boost(
     without any, the training error does. No tree is built twice, and only the latest residuals are kept.
     """
     state = checkpointed(examples)
-    mean = DecisionTreeRegressor(maxDepth=0).fit(state.where("is_train"))
+    mean = DecisionTreeRegressor(maxDepth=0)._fit_java(state.where("is_train"))
     state, (latest,) = _subtract(state, [mean], 1.0)
     trees, errors, best = [], [], 0
     while len(trees) < min(params.getMaxIter(), best + patience):
@@ -47,7 +44,7 @@ def boost(
         if params.getLossType() == "absolute":
             train = train.withColumn("label", F.signum("label") * latest[0])
         forest = _forest(params, min(block_trees, params.getMaxIter() - len(trees)), params.getSeed() + len(trees))
-        block = forest.fit(train).trees
+        block = list(forest._fit_java(train).trees())
         state, block_errors = _subtract(state, block, params.getStepSize())
         trees, errors, latest = trees + block, errors + block_errors, block_errors[-1]
         best = best_tree_count([on_train if on_val is None else on_val for on_train, on_val in errors], patience)
@@ -74,12 +71,12 @@ def _forest(params: GBTRegressor, n_trees: int, seed: int) -> RandomForestRegres
 
 
 def _subtract(
-    state: DataFrame, trees: Sequence[DecisionTreeRegressionModel], rate: float
+    state: DataFrame, trees: Sequence[JavaObject], rate: float
 ) -> tuple[DataFrame, list[tuple[float, float | None]]]:
     """The stored residuals that some more trees leave, and the training and validation error after each tree."""
     rows = state
     for n, tree in enumerate(trees):
-        rows = DataFrame(tree._java_obj.setPredictionCol(f"tree{n}").transform(rows._jdf), rows.sparkSession)
+        rows = DataFrame(tree.setPredictionCol(f"tree{n}").transform(rows._jdf), rows.sparkSession)
     left = [f"label - {rate}d * ({' + '.join(f'tree{n}' for n in range(last + 1))})" for last in range(len(trees))]
     residuals = rows.selectExpr("features", f"{left[-1]} as label", "is_train", f"array({', '.join(left)}) as left")
     updated = checkpointed(residuals)
@@ -91,13 +88,11 @@ def _subtract(
     return updated, list(updated.selectExpr(*maes).first())
 
 
-def _assembled(
-    params: GBTRegressor, mean: DecisionTreeRegressionModel, trees: Sequence[DecisionTreeRegressionModel]
-) -> GBTRegressionModel:
-    """One of Spark's boosted models, with its params. Only the Java API can put one together from its trees."""
+def _assembled(params: GBTRegressor, mean: JavaObject, trees: Sequence[JavaObject]) -> GBTRegressionModel:
+    """One of Spark's own boosted models, with its params, which is saved, loaded and applied like any other."""
     jvm, as_array = SparkSession.active().sparkContext._jvm, GBTRegressionModel._new_java_array
     regression = jvm.org.apache.spark.ml.regression
-    members = as_array([tree._java_obj for tree in (mean, *trees)], regression.DecisionTreeRegressionModel)
+    members = as_array([mean, *trees], regression.DecisionTreeRegressionModel)
     weights = as_array([1.0, *[params.getStepSize()] * len(trees)], jvm.double)
     model = regression.GBTRegressionModel(params.uid, members, weights, mean.numFeatures)
     return params._copyValues(GBTRegressionModel(model))

@@ -55,13 +55,13 @@ def test_boosting_stops_early_and_keeps_the_best_model(rows):
 
 
 def test_no_tree_is_built_twice_and_the_model_keeps_its_params(spark, rows, monkeypatch, tmp_path):
-    grown, fit = [], RandomForestRegressor.fit
+    grown, fit = [], RandomForestRegressor._fit_java
 
     def counted_fit(forest, examples):
         grown.append(forest.getNumTrees())
         return fit(forest, examples)
 
-    monkeypatch.setattr(RandomForestRegressor, "fit", counted_fit)
+    monkeypatch.setattr(RandomForestRegressor, "_fit_java", counted_fit)
     checkpoints = Path(urlparse(shared_folder(spark)).path)
     before = set(checkpoints.glob("rdd-*"))
     model = estimators.fit_regressor(rows, FEATURES, ModelSettings(params={"maxIter": 7}, block_trees=3))
