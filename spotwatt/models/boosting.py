@@ -94,5 +94,5 @@ def _assembled(params: GBTRegressor, mean: JavaObject, trees: Sequence[JavaObjec
     regression = jvm.org.apache.spark.ml.regression
     members = as_array([mean, *trees], regression.DecisionTreeRegressionModel)
     weights = as_array([1.0, *[params.getStepSize()] * len(trees)], jvm.double)
-    model = regression.GBTRegressionModel(params.uid, members, weights, mean.numFeatures)
+    model = regression.GBTRegressionModel(params.uid, members, weights, mean.numFeatures())
     return params._copyValues(GBTRegressionModel(model))
