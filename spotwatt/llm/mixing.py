@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spotwatt.errors import SettingsError
 from spotwatt.llm.expressions import SPACED_WORD, text_or_empty
 from spotwatt.llm.frames import Carried, block_starts, stored
+from spotwatt.operators.series import Series
 
 # Keys are logarithms, whose density is below 1/e for any qualities. So no block has more than 1 in 170,000
 # of a source's documents, up to chance.
@@ -25,9 +26,10 @@ _LOWEST_QUALITY, _HIGHEST_QUALITY = 1e-12, 1e12
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal a repeating list of weights to the sources in the order of code points, null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = docs.select("source").distinct().withColumn("place", F.struct(F.col("source").isNull(), "source"))
+    ranked = Series((), "place").aggregate(sources, {"rank": ("sum", "1")})
     weights = F.lit([float(weight) for weight in cycle])
-    return docs.select("source").distinct().select("source", weights[rank % len(cycle)].alias("weight"))
+    return ranked.select("source", weights[((F.col("rank") - 1) % len(cycle)).cast("int")].alias("weight"))
 
 
 def plain_prose_quality() -> Column:
