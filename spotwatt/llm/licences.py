@@ -1,11 +1,12 @@
 """Licence notices in documents, found by a paragraph classifier and confirmed against templates.
 
 The classifier is a sparse logistic regression on word unigrams and bigrams, with a class per licence
-family and a calibrated ``unknown`` for everything else. Scanning is a join of the paragraphs' n-grams
-with its weights. A prediction is confirmed if the paragraph holds most of a notice of that family.
+family and a calibrated ``unknown`` for everything else. A prediction is confirmed if the paragraph holds
+most of a notice of that family. Weights and notices travel in the plan, so a scan is one pass without a shuffle.
 """
 
 import random
+import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,15 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.errors import SettingsError
-from spotwatt.llm.expressions import constant, let, row_key, text_or_empty
-from spotwatt.llm.frames import Carried, constant_frame, hash_sample, stored
+from spotwatt.llm.expressions import constant, let, text_or_empty
+from spotwatt.llm.frames import Carried, constant_frame, hash_sample
 from spotwatt.llm.licence_notices import LOOK_ALIKES, NOTICES, PHRASINGS
 from spotwatt.llm.logistic import Linear, SparseRows, fit_logistic
+from spotwatt.operators.frames import evaluated_once
 
 UNKNOWN = "unknown"
 # Extracted text has a paragraph per line. For hard-wrapped files, pass a pattern of blank lines instead.
 PARAGRAPH_BREAK = r"\n"
-# The most words in all notices together, which bounds the weights and templates that are broadcast.
+# The most words in all notices together, which bounds the weights and templates that tasks are sent.
 MAX_NOTICE_WORDS = 200_000
 
 _VARIANTS_PER_FAMILY = 150
@@ -40,7 +42,7 @@ class LicenceModel:
     """A calibrated ``bias`` and, per n-gram, ``weights`` for the ``families``; ``unknown`` has a logit of 0.
 
     ``templates`` holds the n-grams of each family's notices. A paragraph with none of the ``cues`` is unknown
-    whatever else it holds, which follows from the weights and spares most paragraphs the join.
+    whatever else it holds, which follows from the weights and spares most paragraphs the scoring.
     """
 
     families: Sequence[str]
@@ -112,29 +114,23 @@ def scan_licences(
     if not 0.5 <= min_probability < 1:
         raise SettingsError("min_probability must be at least 0.5 and less than 1")
     carried = Carried(docs)
-    with_cues = F.filter(
-        F.transform(
-            F.split(text_or_empty(), paragraph_break),
-            lambda text, n: F.struct(n.alias("paragraph"), _words(text).alias("words")),
-        ),
-        lambda one: F.exists(one["words"], lambda word: word.isin(list(model.cues))),
-    )
-    as_grams = F.transform(with_cues, lambda one: F.struct(one["paragraph"], _gram_column(one["words"])))
-    paragraphs = carried.rows.select(let(row_key(), lambda key: key).alias("key"), "text")
-    paragraphs = paragraphs.select("key", F.inline(as_grams)).toDF("key", "paragraph", "grams")
-    predicted = _classified(paragraphs, model).where(F.col("probability") > min_probability)
-    confirmed = (F.col("coverage") >= min_coverage).alias("confirmed")
-    finding = F.struct("paragraph", "family", "probability", "coverage", confirmed)
-    found = predicted.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
-
-    findings = F.coalesce("findings", F.array())
-    sure = F.filter(findings, lambda one: one["confirmed"])
+
+    def judged(text: Column, number: Column) -> Column:
+        return let(_words(text), lambda words: _prediction(words, model)).withField("paragraph", number)
+
+    def finding(one: Column) -> Column:
+        fields = [one[name].alias(name) for name in ("paragraph", "family", "probability", "coverage")]
+        return F.struct(*fields, (one["coverage"] >= min_coverage).alias("confirmed"))
+
+    paragraphs = F.transform(F.split(text_or_empty(), paragraph_break), judged)
+    findings = F.transform(F.filter(paragraphs, lambda one: one["probability"] > min_probability), finding)
+    sure = F.filter("findings", lambda one: one["confirmed"])
     likeliest = F.array_max(F.transform(sure, lambda one: F.struct(one["probability"], one["family"].alias("family"))))
     return carried.restore(
-        carried.rows.withColumn("key", row_key()).join(stored(found, "findings"), "key", "left"),
-        licence=F.coalesce(likeliest["family"], F.lit(UNKNOWN)),
+        evaluated_once(carried.rows, findings=findings),
+        "findings",
         licences=F.sort_array(F.array_distinct(sure["family"])),
-        findings=findings,
+        licence=F.coalesce(likeliest["family"], F.lit(UNKNOWN)),
     )
 
 
@@ -150,31 +146,29 @@ def _gram_column(words: Column) -> Column:
     return F.array_union(words, F.transform(words, lambda word, n: F.concat_ws(" ", word, F.get(words, n + 1))))
 
 
-def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Each paragraph's likeliest ``family``, with its ``probability`` and ``coverage``."""
-    spark, nothing = paragraphs.sparkSession, [0.0] * len(model.families)
-    vocabulary = sorted({gram for listed in model.templates.values() for grams in listed for gram in grams})
-    records = [{"gram": gram, "weights": model.weights.get(gram, nothing)} for gram in vocabulary]
-    weights = constant_frame(spark, "gram: string, weights: array<double>", records)
-    # Sorting fixes the order of the additions, so that reruns agree to the last bit.
-    known = (
-        paragraphs.select("key", "paragraph", F.explode("grams").alias("gram"))
-        .join(F.broadcast(weights), "gram")
-        .groupBy("key", "paragraph")
-        .agg(F.sort_array(F.collect_set(F.struct("gram", "weights"))).alias("known"))
-    )
+def _prediction(words: Column, model: LicenceModel) -> Column:
+    """A paragraph's likeliest ``family`` with its ``probability`` and ``coverage``; null if ``unknown`` is likelier."""
+    # Spark searches a map from end to end, so the weights are dealt into small ones by hash.
+    buckets = [{} for _ in range(len(model.weights) + 1)]
+    for gram, weights in model.weights.items():
+        buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = weights
+    table = constant(buckets, "array<map<string, array<double>>>")
     bias = constant(list(model.bias), "array<double>")
-    logits = F.aggregate("known.weights", bias, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
-    top = F.array_max("logits")
-    family = F.element_at(F.lit(list(model.families)), F.array_position("logits", top).cast("int"))
-    probability = 1 / F.aggregate("logits", F.exp(-top), lambda odds, logit: odds + F.exp(logit - top))
-    templates = constant(model.templates, "map<string, array<array<string>>>")[F.col("family")]
-    shares = let(
-        F.col("known.gram"),
-        lambda grams: F.transform(templates, lambda one: F.size(F.array_intersect(one, grams)) / F.size(one)),
-    )
-    scored = known.withColumn("logits", logits).withColumns({"family": family, "probability": probability})
-    return scored.withColumn("coverage", F.array_max(shares))
+    templates = constant(model.templates, "map<string, array<array<string>>>")
+
+    def scored(grams: Column) -> Column:
+        def best(logits: Column) -> Column:
+            top = F.array_max(logits)
+            family = F.element_at(F.lit(list(model.families)), F.array_position(logits, top).cast("int"))
+            probability = 1 / F.aggregate(logits, F.exp(-top), lambda odds, logit: odds + F.exp(logit - top))
+            shares = F.transform(templates[family], lambda one: F.size(F.array_intersect(grams, one)) / F.size(one))
+            found = [family.alias("family"), probability.alias("probability"), F.array_max(shares).alias("coverage")]
+            return F.when(top > 0, F.struct(*found))
+
+        rows = F.array_compact(F.transform(grams, lambda gram: table[(F.crc32(gram) % len(buckets)).cast("int")][gram]))
+        return F.aggregate(rows, bias, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b), best)
+
+    return F.when(F.exists(words, lambda word: word.isin(list(model.cues))), let(_gram_column(words), scored))
 
 
 def _variants(
