@@ -23,6 +23,7 @@ MIN_MARGIN = 0.02
 MAX_LANGUAGES = 500
 
 _LETTER = r"\p{L}"
+_SLICES = 32
 # A long text would soon serve as its own dictionary, so it is compressed in blocks, each of them afresh.
 _BLOCK_BYTES = 2_048
 _LEVEL, _SHORTEST_MATCH = 5, 4
@@ -38,9 +39,12 @@ def train_dictionaries(examples: DataFrame, *, max_texts: int = 128, excerpt_cha
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("place", place)
-    chosen = stored(ranked.where(F.col("place") <= max_texts), "language-sample")
+    chosen = hashed.select("lang", "hash").distinct()
+    # The smallest hashes of each slice of a language come first, so that no task gets all of a large one.
+    for group in (["lang", F.pmod("hash", _SLICES)], ["lang"]):
+        ranked = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("hash")))
+        chosen = ranked.where(F.col("place") <= max_texts)
+    chosen = stored(chosen, "language-sample")
     if chosen.where("place = 1").count() > MAX_LANGUAGES:
         raise DataError(f"the examples name more than {MAX_LANGUAGES} languages")
     start = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
