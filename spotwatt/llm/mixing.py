@@ -18,9 +18,6 @@ from spotwatt.llm.expressions import SPACED_WORD, text_or_empty
 from spotwatt.llm.frames import Carried, block_starts, stored
 from spotwatt.operators.series import Series
 
-# Keys are logarithms, whose density is below 1/e for any qualities. So no block has more than 1 in 170,000
-# of a source's documents, up to chance.
-_BLOCKS_PER_UNIT = 2**16
 _LOWEST_QUALITY, _HIGHEST_QUALITY = 1e-12, 1e12
 
 
@@ -92,7 +89,7 @@ def _planned(
             "key": _sampling_key(carried.column(quality) if quality else plain_prose_quality(), seed),
         }
     )
-    draws = stored(rows.select("stratum", "size", "key"), "draws").withColumn("block", F.floor("key"))
+    draws = stored(rows.select("stratum", "size", "key"), "draws")
     targets = _targets(draws, weights, budget, max_epochs)
     plan = stored(targets.join(_cuts(draws, targets), "stratum", "left"), "mix")
     selected = F.coalesce(F.col("key") < F.col("cut"), F.lit(False))
@@ -102,7 +99,7 @@ def _planned(
 def _sampling_key(quality: Column, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     weight = F.least(F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LOWEST_QUALITY)), F.lit(_HIGHEST_QUALITY))
-    return F.log(-F.log(uniform) / weight) * _BLOCKS_PER_UNIT
+    return F.log(-F.log(uniform) / weight)
 
 
 def _targets(draws: DataFrame, weights: DataFrame, budget: float | None, max_epochs: float) -> DataFrame:
@@ -133,7 +130,13 @@ def _targets(draws: DataFrame, weights: DataFrame, budget: float | None, max_epo
 
 
 def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source with a rest, the key below which the documents' words come nearest to it."""
+    """For each source with a rest, the key below which the documents' words come nearest to it.
+
+    Keys are logarithms, whose density is below 1/e for any qualities. So both the number of blocks and the
+    documents in any one of them grow only with the square root of the corpus.
+    """
+    blocks_per_unit = 2.0 ** (draws.count().bit_length() // 2 - 3)
+    draws = draws.withColumn("block", F.floor(F.col("key") * blocks_per_unit))
     deciding = (
         block_starts(draws, "stratum", F.col("size"))
         .join(targets.select("stratum", "rest"), "stratum")
@@ -145,5 +148,5 @@ def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.sum("size").alias("size"))
     )
     middle = F.col("block_start") + F.sum("size").over(Window.partitionBy("stratum").orderBy("key")) - F.col("size") / 2
-    stop = F.when(middle >= F.col("rest"), F.col("key")).otherwise(F.col("block") + 1)
+    stop = F.when(middle >= F.col("rest"), F.col("key")).otherwise((F.col("block") + 1) / blocks_per_unit)
     return candidates.withColumn("stop", stop).groupBy("stratum").agg(F.min("stop").alias("cut"))
