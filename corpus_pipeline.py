@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its share of the words; repeats keep their id.
 
     Null is a source like any other. Null and empty texts are drawn like others but add no words. Repeated
-    rows are drawn together.
+    rows are drawn in lots of up to four.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from spotwatt.llm.expressions import constant
 from spotwatt.runtime import materialise, tune
 
+# How many wholly repeated rows are placed or drawn as one.
+LOT_ROWS = 4
+
+_SERIAL_BLOCK_BITS = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -69,3 +73,34 @@ def block_starts(rows: DataFrame, group: str, weight: Column) -> DataFrame:
     blocks = rows.groupBy(group, "block").agg(F.sum(weight).alias("block_total"))
     so_far = F.sum("block_total").over(Window.partitionBy(group).orderBy("block"))
     return blocks.withColumn("block_start", so_far - F.col("block_total"))
+
+
+def in_lots(rows: DataFrame, columns: Mapping[str, Column], label: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with the columns that place or draw them, and a stored table of these columns alone.
+
+    No hash of their content can part rows that are repeated. So rows that agree in all the columns are dealt
+    into lots of ``LOT_ROWS``, whose number the columns may read as ``lot``. It is null for the first lot, which
+    hashes ignore. Only the rows that fill several lots are stored whole.
+    """
+    plain = rows.withColumn("lot", F.lit(None).cast("bigint")).withColumns(columns)
+    narrow, identity = stored(plain.select(*columns), label), F.xxhash64(*columns).alias("identity")
+    repeated = stored(narrow.groupBy(identity).count().where(F.col("count") > LOT_ROWS), "repeated")
+    if repeated.isEmpty():
+        return plain, narrow
+    copies = _with_occurrence(plain.select("*", identity).join(repeated, "identity", "left_semi"))
+    dealt = copies.withColumn("lot", F.expr(f"nullif(occurrence div {LOT_ROWS}, 0)")).withColumns(columns)
+
+    def with_dealt(frame: DataFrame) -> DataFrame:
+        others = frame.select("*", identity).join(repeated, "identity", "anti")
+        return others.select(*frame.columns).unionByName(dealt.select(*frame.columns))
+
+    return with_dealt(plain), stored(with_dealt(narrow), label)
+
+
+def _with_occurrence(rows: DataFrame) -> DataFrame:
+    """Count the rows of each ``identity`` from 0. Serial numbers are stored, since a rerun might draw others."""
+    serial = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "copies")
+    blocks = serial.withColumn("block", F.shiftright("serial", _SERIAL_BLOCK_BITS))
+    starts = stored(block_starts(blocks, "identity", F.lit(1)), "copy-blocks")
+    in_block = F.row_number().over(Window.partitionBy("identity", "block").orderBy("serial"))
+    return blocks.join(starts, ["identity", "block"]).withColumn("occurrence", F.col("block_start") + in_block - 1)

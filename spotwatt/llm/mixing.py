@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spotwatt.errors import SettingsError
 from spotwatt.llm.expressions import SPACED_WORD, text_or_empty
-from spotwatt.llm.frames import Carried, block_starts, stored
+from spotwatt.llm.frames import Carried, block_starts, in_lots, stored
 from spotwatt.operators.series import Series
 
 _LOWEST_QUALITY, _HIGHEST_QUALITY = 1e-12, 1e12
@@ -53,8 +53,8 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gives nothing. A null or empty text
     has size 0. A null, NaN or non-positive quality is drawn last. Rows with equal id, text and quality are
-    drawn together, as one document. An empty table gives no rows. Other columns pass through unless a
-    result has their name.
+    drawn in lots of up to four, each as one document. An empty table gives no rows. Other columns pass
+    through unless a result has their name.
     """
     carried = Carried(docs)
     planned = _planned(carried, weights, quality, budget, max_epochs, seed)
@@ -81,15 +81,13 @@ def _planned(
 ) -> DataFrame:
     if not 0 < max_epochs < math.inf or (budget is not None and not 0 <= budget < math.inf):
         raise SettingsError("max_epochs must be positive and the budget must not be negative")
-    rows = carried.rows.withColumns(
-        {
-            # Structs are equal if their fields are both null, which lets the null source join.
-            "stratum": F.struct(carried.column("source").alias("source")),
-            "size": F.regexp_count(text_or_empty(), F.lit(SPACED_WORD)).cast("bigint"),
-            "key": _sampling_key(carried.column(quality) if quality else plain_prose_quality(), seed),
-        }
-    )
-    draws = stored(rows.select("stratum", "size", "key"), "draws")
+    drawing = {
+        # Structs are equal if their fields are both null, which lets the null source join.
+        "stratum": F.struct(carried.column("source").alias("source")),
+        "size": F.regexp_count(text_or_empty(), F.lit(SPACED_WORD)).cast("bigint"),
+        "key": _sampling_key(carried.column(quality) if quality else plain_prose_quality(), seed),
+    }
+    rows, draws = in_lots(carried.rows, drawing, "draws")
     targets = _targets(draws, weights, budget, max_epochs)
     plan = stored(targets.join(_cuts(draws, targets), "stratum", "left"), "mix")
     selected = F.coalesce(F.col("key") < F.col("cut"), F.lit(False))
@@ -97,7 +95,7 @@ def _planned(
 
 
 def _sampling_key(quality: Column, seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text", "lot"), 12) + 0.5) / 2.0**52
     weight = F.least(F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LOWEST_QUALITY)), F.lit(_HIGHEST_QUALITY))
     return F.log(-F.log(uniform) / weight)
 

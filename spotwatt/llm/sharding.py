@@ -4,8 +4,9 @@ Every document is a point with a coordinate per metadata column. A node is split
 dimension at the median by bytes. Medians are found by narrowing histograms, for all nodes of a level
 at once, so that only counts are shuffled and only one row per node is collected.
 
-Ties are broken by the text's hash and then the id's. So a source or a group of copies that holds much
-of the corpus is cut like anything else, and equal texts with equal metadata part only at a cut.
+Ties are broken by the text's hash and then by that of the id and, for repeated rows, their lot. So a source
+or a group of copies that holds much of the corpus is cut like anything else, and equal texts with equal
+metadata part only at a cut.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 from spotwatt.errors import SettingsError
 from spotwatt.llm.expressions import constant, text_or_empty
-from spotwatt.llm.frames import Carried, block_starts, stored
+from spotwatt.llm.frames import Carried, block_starts, in_lots, stored
 from spotwatt.operators.frames import evaluated_once
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -66,24 +67,23 @@ def assign_shards(
     in the corpus. Slots follow a hash of id and text, so a shard is shuffled reproducibly.
 
     A null or empty text has size 1, and null or non-finite metadata sorts first. No document is cut, so
-    one larger than a shard leaves others short or empty. Wholly repeated rows take adjacent slots of one
-    shard. An empty table gives no rows. Other columns pass through unless a result has their name.
+    one larger than a shard leaves others short or empty. Rows with equal id, text and metadata get a slot
+    each, and are placed in lots of up to four. An empty table gives no rows. Other columns pass through
+    unless a result has their name.
     """
     if target_bytes < 1 or (n_shards is not None and n_shards < 1):
         raise SettingsError("the target bytes and the number of shards must be positive")
     if not dimensions or not set(dimensions) <= set(docs.columns):
         raise SettingsError(f"the dimensions {list(dimensions)} must be one or more columns of the documents")
     carried = Carried(docs)
-    text_tie, id_tie = F.pmod(F.xxhash64("text"), 2**_TEXT_BITS), F.pmod(F.xxhash64("doc_id"), 2**_ID_BITS)
-    rows = carried.rows.withColumns(
-        {
-            "size": F.octet_length(text_or_empty()).cast("bigint") + 1,
-            "point": F.array(*(_coordinate(carried.column(name), docs.schema[name].dataType) for name in dimensions)),
-            "tie": F.shiftleft(text_tie, _ID_BITS) + id_tie,
-            "draw": F.xxhash64("doc_id", "text"),
-        }
-    )
-    points = stored(rows.select("size", "point", "tie", "draw"), "points")
+    text_tie, id_tie = F.pmod(F.xxhash64("text"), 2**_TEXT_BITS), F.pmod(F.xxhash64("doc_id", "lot"), 2**_ID_BITS)
+    placing = {
+        "size": F.octet_length(text_or_empty()).cast("bigint") + 1,
+        "point": F.array(*(_coordinate(carried.column(name), docs.schema[name].dataType) for name in dimensions)),
+        "tie": F.shiftleft(text_tie, _ID_BITS) + id_tie,
+        "draw": F.xxhash64("doc_id", "text", "lot"),
+    }
+    rows, points = in_lots(carried.rows, placing, "points")
     total_bytes, lows, highs = points.agg(F.sum("size"), *_box("point", len(dimensions))).first()
     total_bytes = total_bytes or 1
     n_shards = n_shards or math.ceil(total_bytes / target_bytes)

@@ -11,6 +11,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 # Names of results and of working columns, in another case too, and one that needs quoting.
 CLASHING = (
     *"size shard slot key digest data score hits spans copies target words start end node block group".split(),
+    *"lot identity serial occurrence n_links".split(),
     *"n_words n_hit lang_pred rejected licence findings kept runs place Tie _carried2 a.b".split(),
 )
 

@@ -36,6 +36,15 @@ def test_capped_targets_are_reshared_and_filled_in_the_order_of_the_keys(spark):
     assert chosen[9] > 1.5 * chosen[1]
 
 
+def test_a_source_of_one_repeated_row_meets_its_target_whatever_the_partitions(spark):
+    rows = [*[(1, prose(0, 10), None, "a")] * 600, *((n, prose(n, 10), None, "b") for n in range(300))]
+    docs = with_clashes(documents(spark, rows))
+    weights = cyclic_weights(docs, (1, 2))
+    mixed = bag(mix_sources(docs, weights), "source", "doc_id")
+    assert mixed["a", 1] == pytest.approx(300, abs=2) and mixed.total() - mixed["a", 1] == 600
+    assert bag(mix_sources(docs.coalesce(1), weights), "source", "doc_id") == mixed
+
+
 def test_odd_rows_are_planned_and_repeated(spark):
     docs = with_clashes(documents(spark, [*odd_rows(), (1, None, None, "wordless"), (2, "a b", None, "other")]))
     docs = docs.withColumn("score", F.expr("array(double('nan'), -1, null, 2, double('inf'))[int(nvl(doc_id, 0) % 5)]"))
