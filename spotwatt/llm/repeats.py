@@ -26,6 +26,9 @@ from spotwatt.llm.frames import Carried, stored
 from spotwatt.llm.prefix_free import NO_TRIGGER, TRIGGER_BYTES, parse, pieces, sort_windows
 from spotwatt.operators.frames import lookup, stack
 
+# What is left of a UTF-8 character that was cut through, at the start or the end of some bytes.
+_CUT_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+
 
 class _Piece(NamedTuple):
     """Consecutive windows of a text. If it is ``scattered``, equal windows may lie in another bucket."""
@@ -69,7 +72,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, modulus: int = 48,
     joined = rows.drop("data").join(stored(runs, "repeats"), "digest", "left")
     data, removed = text_or_empty().cast("binary"), F.coalesce("runs", F.array())
     kept = F.transform(gaps(removed, F.length("data")), lambda gap: _bytes_of(gap).cast("string"))
-    readable = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")))
+    readable = F.transform(kept, _whole_characters)
     return carried.restore(
         joined.withColumn("data", data),
         n_bytes=F.length("data").cast("bigint"),
@@ -84,6 +87,12 @@ def _bytes_of(part: Column) -> Column:
     return F.col("data").substr(part["start"] + 1, part["end"] - part["start"])
 
 
+def _whole_characters(part: Column) -> Column:
+    """Latin-1 has one character for each byte, which lets a pattern match bytes."""
+    trimmed = F.regexp_replace(F.decode(part.cast("binary"), "ISO-8859-1"), _CUT_CHARACTER, "")
+    return F.encode(trimmed, "ISO-8859-1").cast("string")
+
+
 def _parsed(rows: DataFrame, modulus: int) -> DataFrame:
     """A numbered row for each distinct text, with its ``size``, ``copies``, ``triggers`` and ``phrases``."""
     returns = "triggers array<int>, phrases array<bigint>"

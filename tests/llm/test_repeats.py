@@ -35,6 +35,8 @@ def test_removal_matches_brute_force(spark, options):
         *["y" * length, "z" * (length + 1), "spam " * 3_000, "short", "short"],
         *[prose(5, 200)[: length // 2], prose(5, 200)[length // 2 : length], prose(5, 200)],
         f"{prose(6, 100)} and again {prose(6, 100)}",
+        f"\N{REPLACEMENT CHARACTER}a{passage}b\N{REPLACEMENT CHARACTER}",
+        *(f"{first}{prose(7, 200)}{last}" for first, last in ["\U0001f600\U0001f600", "\U0002f600\U0001f601"]),
         prose(94, 40_000)[-length - 5 :],
     ]
     docs = with_clashes(documents(spark, [*enumerate(texts), *odd_rows()]))
