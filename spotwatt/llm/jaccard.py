@@ -9,11 +9,12 @@ neighbourhoods in a way that parts no similar pair:
 3. Each neighbourhood is searched in cells of bounded size, with an R-tree per cell (``count_tree``), and
    the surviving pairs are verified on the sets themselves.
 
-Near copies are not expanded into all their pairs. At first, a set proposes only its most promising
-partner. Later searches cover all pairs that are still in different groups, and allow more proposals
-each time, until none is held back. Shingles are compared by 64-bit hashes.
+Unless all links are asked for, near copies are not expanded into their pairs. At first, a set proposes only
+its most promising partner. Later searches cover all pairs that are still in different groups, and allow more
+proposals each time, until none is held back. Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -33,6 +34,7 @@ from spotwatt.llm.count_tree import CountTree, Entries, count_vector, fold, grou
 from spotwatt.llm.expressions import digest, row_key, text_or_empty
 from spotwatt.llm.frames import Carried, stored
 from spotwatt.operators.frames import lookup, stack
+from spotwatt.runtime import local_frame
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -47,8 +49,9 @@ class SimilarGroups:
     """The outcome of a join.
 
     ``members`` has ``doc_id``, ``n_shingles`` and ``component_id`` for each input row. ``links`` has ``doc_id``,
-    ``other_id`` and ``similarity`` for verified pairs of different texts, each named by its smallest id;
-    they connect every group, but aren't all of its similar pairs.
+    ``other_id`` and ``similarity`` for verified pairs of different texts, each named by its smallest id.
+    They connect every group. With ``all_links`` they are all its similar pairs of different texts, and
+    ``members`` also has ``n_links``, the number of other rows that a row is similar to, copies included.
     """
 
     members: DataFrame
@@ -69,20 +72,27 @@ class _Member(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, *, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, cell_size: int = CELL_SIZE
+    docs: DataFrame,
+    *,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    cell_size: int = CELL_SIZE,
+    all_links: bool = False,
 ) -> SimilarGroups:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
     Words are delimited by ASCII white space, with A to Z lower-cased. A text with fewer than ``shingle_words``
     is one shingle, and a very long one counts whole. The ``component_id`` is the smallest id that links lead
-    to. ``cell_size`` bounds the sets in one tree and doesn't affect the groups.
+    to. ``cell_size`` bounds the sets in one tree and doesn't affect the groups. Nor does ``all_links``, which
+    is for audits: its work grows with the number of similar pairs, though exact copies still count as one text.
 
     A text that is null or has no words links to nothing and is its own component. A null id is skipped in
     finding the smallest. Repeated rows are linked like any copies, and rows that only share an id are not.
     An empty table gives no rows, and other columns are ignored.
     """
-    members, links = _joined(docs, threshold, shingle_words, cell_size)
-    return SimilarGroups(members.select("doc_id", "n_shingles", "component_id"), links)
+    members, links = _joined(docs, threshold, shingle_words, cell_size, all_links)
+    counts = ["n_links"] if all_links else []
+    return SimilarGroups(members.select("doc_id", "n_shingles", "component_id", *counts), links)
 
 
 def drop_near_duplicates(
@@ -114,7 +124,9 @@ def shingle_hashes(data: bytes, width: int) -> np.ndarray:
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 
-def _joined(docs: DataFrame, threshold: float, width: int, cell_size: int) -> tuple[DataFrame, DataFrame]:
+def _joined(
+    docs: DataFrame, threshold: float, width: int, cell_size: int, all_links: bool = False
+) -> tuple[DataFrame, DataFrame]:
     if not 0 < threshold <= 1 or width < 1 or cell_size < 2:
         raise SettingsError("the threshold must lie in (0, 1], shingles need a word and cells two sets")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -126,13 +138,18 @@ def _joined(docs: DataFrame, threshold: float, width: int, cell_size: int) -> tu
         .withColumn("node", F.monotonically_increasing_id())
     )
     nodes = stored(nodes, "sets")
-    links, roots = _connect(nodes, stored(_neighbourhoods(nodes, ratio), "neighbourhoods"), ratio, cell_size)
+    hoods = stored(_neighbourhoods(nodes, ratio), "neighbourhoods")
+    if all_links:
+        links, roots = _link_all(nodes, hoods, ratio, cell_size)
+        rows = rows.join(_link_counts(rows, nodes, links), "digest", "left").fillna(0, "n_links")
+    else:
+        links, roots = _connect(nodes, hoods, ratio, cell_size)
 
     root_digests = nodes.select(F.col("node").alias("root"), F.col("digest").alias("root_digest"))
     linked = roots.join(root_digests, "root").join(nodes.select("node", "digest"), "node")
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root_digest", "digest")).otherwise(F.col("key"))
     rooted = rows.join(linked.select("digest", "root_digest"), "digest", "left")
-    grouped = stored(rooted.select("doc_id", "key", "n_shingles", group.alias("group")), "groups")
+    grouped = stored(rooted.withColumn("group", group).drop("digest", "root_digest", "shingles", "counts"), "groups")
     members = lookup(grouped, grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), ["group"])
     others = nodes.select(F.col("node").alias("other"), F.col("doc_id").alias("other_id"))
     named = links.join(nodes.select("node", "doc_id"), "node").join(others, "other")
@@ -202,16 +219,10 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 def _connect(nodes: DataFrame, hoods: DataFrame, threshold: Fraction, cell_size: int) -> tuple[DataFrame, DataFrame]:
     """Verified links that connect all similar sets, and the ``root`` of each linked ``node`` but the roots."""
 
-    def search(cells: DataFrame, allowance: int) -> DataFrame:
-        members = cells.join(nodes.select("node", "size", "counts"), "node").select(*_Member._fields)
-        propose = partial(_propose, threshold=threshold, allowance=allowance)
-        in_cells = members.repartition("cell").sortWithinPartitions("cell", "node")
-        return stored(map_rows(in_cells, propose, "node bigint, other bigint, has_more boolean"), "proposals")
-
     def roots_of(checked: DataFrame) -> DataFrame:
         return connected_components(checked.where("similar").select("node", "other"))
 
-    allowance = 1
+    search, allowance = partial(_search, nodes, threshold), 1
     checked = _verified(search(_overlapping_cells(hoods, cell_size), allowance), nodes, threshold)
     roots = roots_of(checked)
     while True:
@@ -225,6 +236,31 @@ def _connect(nodes: DataFrame, hoods: DataFrame, threshold: Fraction, cell_size:
             return checked.where("similar"), roots
 
 
+def _link_all(nodes: DataFrame, hoods: DataFrame, threshold: Fraction, cell_size: int) -> tuple[DataFrame, DataFrame]:
+    """Like ``_connect``, but with every similar pair: one search that knows no groups and holds nothing back."""
+    cells = _exhaustive_cells(hoods, local_frame(nodes.sparkSession, "node bigint, root bigint"), cell_size)
+    links = _verified(_search(nodes, threshold, cells, math.inf), nodes, threshold).where("similar")
+    return links, connected_components(links.select("node", "other"))
+
+
+def _link_counts(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For the ``digest`` of each text with words, its other copies and the rows of all similar texts as ``n_links``."""
+    copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("n"))
+    digests = nodes.select("node", "digest")
+    both_ways = links.selectExpr("stack(2, node, other, other, node) as (node, other)")
+    partners = lookup(both_ways, copies.join(digests, "digest").selectExpr("node as other", "n"), ["other"])
+    near = partners.groupBy("node").agg(F.sum("n").alias("n")).join(digests, "node")
+    counted = stack([copies.selectExpr("digest", "n - 1 as n"), near.select("digest", "n")])
+    return stored(counted.groupBy("digest").agg(F.sum("n").alias("n_links")), "link-counts")
+
+
+def _search(nodes: DataFrame, threshold: Fraction, cells: DataFrame, allowance: float) -> DataFrame:
+    members = cells.join(nodes.select("node", "size", "counts"), "node").select(*_Member._fields)
+    propose = partial(_propose, threshold=threshold, allowance=allowance)
+    in_cells = members.repartition("cell").sortWithinPartitions("cell", "node")
+    return stored(map_rows(in_cells, propose, "node bigint, other bigint, has_more boolean"), "proposals")
+
+
 def _chunk(n_chunks: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("hood", "node", F.lit(draw)), n_chunks)
 
@@ -266,7 +302,7 @@ def _exhaustive_cells(hoods: DataFrame, roots: DataFrame, cell_size: int) -> Dat
     return lookup(members, divided, ["hood"]).select("node", "reach", rank, F.inline(places))
 
 
-def _propose(rows: Iterator[tuple], threshold: Fraction, allowance: int) -> Iterator[tuple[int, int, bool]]:
+def _propose(rows: Iterator[tuple], threshold: Fraction, allowance: float) -> Iterator[tuple[int, int, bool]]:
     """For each probe of each cell, its most promising partners, and whether the allowance held any back."""
     for _, cell in groupby(map(_Member._make, rows), key=lambda member: member.cell):
         members = sorted(cell, key=lambda member: member.size)

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -56,6 +56,21 @@ def test_groups_match_brute_force(spark, threshold, width, cell_size):
         assert link.similarity == len(a & b) / len(a | b) >= threshold
 
 
+def test_all_links_and_their_counts_match_brute_force(spark):
+    texts = [edited(prose(n % 2, 130), n % 7, n) for n in range(90)]
+    rows = [*enumerate([*texts, *texts[:9], "One two", "one\tTWO "]), *odd_rows(100)]
+    groups = jaccard_join(with_clashes(documents(spark, rows)), cell_size=8, all_links=True)
+
+    sets = [brute_force.shingles(text) for _, text in rows]
+    pairs = combinations(range(len(rows)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    n_links = Counter(end for link in links for end in link)
+    assert bag(groups.members) == Counter((*row, n_links[n]) for n, row in enumerate(brute_force.similar_groups(rows)))
+    expected = {frozenset((rows[a][1], rows[b][1])) for a, b in links if rows[a][1] != rows[b][1]}
+    found = [frozenset((rows[link.doc_id][1], rows[link.other_id][1])) for link in groups.links.collect()]
+    assert Counter(found) == Counter(expected) and len(expected) > len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 2, 1)), (None, prose(1, 200)), *odd_rows(100)]
     docs = with_clashes(documents(spark, rows))
@@ -66,3 +81,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).members.count() == 0
+    assert jaccard_join(documents(spark, []), all_links=True).links.count() == 0
