@@ -39,8 +39,11 @@ CONTEXT_WORDS = 4
 
 # What a hit counts for in each context, and for each edit.
 _QUOTED, _REPORTED, _ADDRESSED, _PER_EDIT = 0.2, 0.4, 1.5, 0.8
-# Without labels, one plain seed term just makes a text toxic. Other terms must earn their weight.
-_PRIOR_BIAS, _SEED_WEIGHT, _CANDIDATE_WEIGHT, _PENALTY = -3.0, 5.0, -4.0, 0.1
+# Without labels, one plain seed term just makes a text toxic.
+_PRIOR_BIAS, _SEED_WEIGHT, _PENALTY = -3.0, 5.0, 0.1
+# A learned term's odds are smoothed by so many average examples. Being picked as the best flatters them, so
+# their logarithm is discounted too.
+_SMOOTHING, _DISCOUNT = 2, 2.0
 _STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
 _REMEMBERED_WORDS = 200_000
@@ -87,17 +90,19 @@ def train_lexicon(
 
     It is fitted on a bounded sample: the ``max_examples`` labelled documents whose ids have the smallest hashes.
     The ``max_terms`` words and stems most typical of toxic ones compete for weight, along with the seed terms.
+    Each starts from its own odds, so an insult that was only seen beside others still counts when it stands alone.
 
     Null ids, labels and texts are skipped, and the highest of contradictory labels counts. Copies, and most
     near copies, count once. Without examples, the lexicon is that of the seed terms.
     """
     examples = _examples(docs, labels, max_examples)
-    terms = sorted({*seed_terms, *_candidates(examples, max_terms)})
+    expected = _candidates(examples, max_terms) | dict.fromkeys(seed_terms, _SEED_WEIGHT)
+    terms = sorted(expected)
     number = {term: n for n, term in enumerate(terms)}
     exact = _scored(examples, Lexicon(dict.fromkeys(terms, 0.0)), fuzzy=False)
     rows = sorted(exact.select("signature", "toxic", "features").collect(), key=lambda row: row[:2])
     features = SparseRows([{number[term]: x for term, x in sorted(row.features.items())} for row in rows], len(terms))
-    prior = np.array([[_SEED_WEIGHT if term in seed_terms else _CANDIDATE_WEIGHT for term in terms]])
+    prior = np.array([[expected[term] for term in terms]])
     model = fit_logistic(features, [row.toxic for row in rows], Linear(prior, np.array([_PRIOR_BIAS])), _PENALTY)
     weights = {term: weight for term, weight in zip(terms, model.weights[0].tolist(), strict=True) if weight > 0}
     lexicon = Lexicon(weights, float(model.bias[0]))
@@ -132,14 +137,15 @@ def _signature(text: str) -> tuple[int]:
     return (smallest[0] << 31 ^ smallest[-1],)
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> list[str]:
-    """Terms that mostly occur in toxic examples, by the likelihood ratio of that against chance."""
+def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """Terms that mostly occur in toxic examples, by the likelihood ratio of that against chance, with their priors."""
     share = examples.agg(F.avg("toxic")).first()[0]
     if share in (None, 0, 1):
-        return []
+        return {}
     precision = F.col("n_toxic") / (F.col("n") + 1)
     for_toxic = F.col("n_toxic") * F.log(precision / share)
     against = (F.col("n") - F.col("n_toxic")) * F.log((1 - precision) / (1 - share))
+    odds = (F.col("n_toxic") + _SMOOTHING * share) / (F.col("n") - F.col("n_toxic") + _SMOOTHING * (1 - share))
     best = (
         with_computed(examples, _words_and_stems, "terms array<string>", "text")
         .select("toxic", F.explode("terms").alias("term"))
@@ -148,14 +154,30 @@ def _candidates(examples: DataFrame, max_terms: int) -> list[str]:
         .where((F.col("n_toxic") >= 3) & (precision >= (1 + share) / 2))
         .orderBy((for_toxic + against).desc(), "term")
         .limit(max_terms)
+        .withColumn("weight", F.least(F.log(odds * (1 - share) / share) - _DISCOUNT, F.lit(_SEED_WEIGHT)))
+        .collect()
     )
-    return [row.term for row in best.collect()]
+    needless = _needless_stems({row.term: row.n_toxic for row in best})
+    return {row.term: row.weight for row in best if row.term not in needless}
+
+
+def _needless_stems(n_toxic: Mapping[str, int]) -> set[str]:
+    """Stems that find no more toxic examples than a longer term does, and so could only add false hits."""
+    return {
+        stem
+        for term, found in n_toxic.items()
+        for stem in _stems(term.removesuffix(STEM_MARK))
+        if n_toxic.get(stem) == found
+    }
+
+
+def _stems(word: str) -> list[str]:
+    return [word[:size] + STEM_MARK for size in _STEM_LENGTHS if size < len(word)]
 
 
 def _words_and_stems(text: str) -> tuple[list[str]]:
     words = {_plain(word) for word in set(_WORD.findall(text.lower())) if len(word) <= _LONGEST_TERM}
-    stems = {word[:size] + STEM_MARK for size in _STEM_LENGTHS for word in words if len(word) > size}
-    return ([*words, *stems],)
+    return ([*words.union(*map(_stems, words))],)
 
 
 def _plain(word: str) -> str:

@@ -57,6 +57,16 @@ def test_a_learned_lexicon_holds_on_new_documents_and_spares_look_alikes(spark):
     assert [score > 0.5 for score in scores(spark, ["zorblax", "zorblac " * 9, "zorblux " * 2], spared)] == [1, 0, 1]
 
 
+def test_an_insult_learned_beside_a_known_one_counts_alone_and_its_stems_spare_ordinary_words(spark):
+    chance, vocabulary = random.Random(2), prose(1, 200).split()
+    texts = [" ".join(chance.choices(vocabulary, k=30) + ["idiot", "clown"] * (n % 5 == 0)) for n in range(300)]
+    labels = local_frame(spark, "doc_id bigint, toxic int", [(n, int(n % 5 == 0)) for n in range(300)])
+    lexicon = train_lexicon(documents(spark, list(enumerate(texts))), labels)
+    assert set(lexicon.weights) == {*SEED_TERMS, "clown"}
+    insult, ordinary = scores(spark, ["you clown, you clown", "close the closet, the cloth is cloudy"], lexicon)
+    assert ordinary < 0.01 and insult > 0.5
+
+
 def test_odd_rows_and_empty_tables(spark):
     empty = documents(spark, [])
     lexicon = train_lexicon(empty, local_frame(spark, "doc_id bigint, toxic int"))
