@@ -23,6 +23,7 @@ from spotwatt.llm.frames import Carried, block_starts, in_lots, stored
 from spotwatt.operators.frames import evaluated_once
 
 DIMENSIONS = ("lang", "source", "n_chars")
+FILE_ROWS = 250_000
 
 # A key has a coordinate's cell in its high bits and the tie-breakers below.
 _CELLS, _TEXT_BITS, _ID_BITS = 2**20 - 1, 22, 20
@@ -105,9 +106,16 @@ def assign_shards(
     return carried.restore(numbered, "size", "shard", slot=F.col("block_start") + in_block - 1)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as one Parquet file per shard in the order of slots."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, *, file_rows: int = FILE_ROWS) -> None:
+    """Write the result of ``assign_shards`` to a new folder, with a folder of Parquet files for each shard.
+
+    A file holds ``file_rows`` consecutive slots in order, and a shard's last file the rest. So a large shard is
+    written by many tasks, and a reader puts its files in order by their first slots.
+    """
+    if file_rows < 1:
+        raise SettingsError("a file must hold at least one row")
+    dealt = sharded.repartition("shard", F.expr(f"slot div {file_rows}")).sortWithinPartitions("shard", "slot")
+    dealt.write.option("maxRecordsPerFile", file_rows).partitionBy("shard").parquet(path)
 
 
 def _coordinate(column: Column, kind: DataType) -> Column:
