@@ -7,12 +7,14 @@ length are read whole, and an empty table gives an empty result.
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spotwatt.llm import decontamination, jaccard, language, mixing, sharding
-from spotwatt.llm.corpus import DOCUMENT_COLUMNS, N_SHARDS, SOURCE_WEIGHTS, held_out, read_documents, read_table
-from spotwatt.llm.frames import stored
+from spotwatt.llm.corpus import DOCUMENT_COLUMNS, N_SHARDS, SOURCE_WEIGHTS, held_out, read_table
+from spotwatt.llm.steps import run_steps
+from spotwatt.storage.files import Files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,22 +67,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents; each result is written as Parquet to the shared folder and reread."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents; each result is written as Parquet and reread.
+
+    The results go to the shared folder, or to a ``workspace`` from which a stopped run can go on.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_steps(spark, sf_dir, steps, workspace=workspace)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the stages and write one Parquet file per shard."""
+    """Run the stages and write the shards. An output folder that exists is refused before any work."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--workspace", help="folder that keeps finished stages, so that a rerun skips them")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    sharding.write_shards(run(spark, options.data), options.output)
+    if Files(spark, options.output).exists(options.output):
+        parser.error(f"{options.output} exists already")
+    sharding.write_shards(run(spark, options.data, options.workspace), options.output)
 
 
 if __name__ == "__main__":

@@ -3,19 +3,23 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.errors import SettingsError, SpotwattError
 from spotwatt.llm import decontamination, jaccard, language, licences, mixing, pii, quality, repeats, sharding, toxicity
-from spotwatt.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_table
-from spotwatt.llm.frames import stored
+from spotwatt.llm.corpus import DOCUMENT_COLUMNS, read_table
 from spotwatt.llm.licence_notices import NOTICES
+from spotwatt.llm.steps import run_steps
 from spotwatt.runtime import local_frame
 from spotwatt.storage.files import Files
 
-log = logging.getLogger(__name__)
+log = logging.getLogger(__package__)
+
+# Options that may change without outdating the finished steps in a workspace.
+_BESIDE_THE_STEPS = ("steps", "output", "shard_bytes", "workspace")
 
 
 def _language(docs: DataFrame, options: argparse.Namespace) -> DataFrame:
@@ -78,14 +82,17 @@ STEPS = {
 }
 
 
+def _apply(name: str, options: argparse.Namespace, docs: DataFrame) -> DataFrame:
+    cleaned = STEPS[name](docs.select(*DOCUMENT_COLUMNS), options)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     if Files(spark, options.output).exists(options.output):
         raise SettingsError(f"{options.output} exists already")
-    docs = read_documents(spark, options.data).select(*DOCUMENT_COLUMNS)
-    for name in options.steps:
-        cleaned = STEPS[name](docs, options).withColumn("n_chars", F.length("text").cast("bigint"))
-        docs = stored(cleaned.select(*DOCUMENT_COLUMNS), name)
-        log.info("%s leaves %d documents with %s characters", name, *docs.agg(F.count("*"), F.sum("n_chars")).first())
+    steps = [(name, partial(_apply, name, options)) for name in options.steps]
+    deciding = {name: value for name, value in vars(options).items() if name not in _BESIDE_THE_STEPS}
+    docs = run_steps(spark, options.data, steps, workspace=options.workspace, options=deciding)
     sharding.write_shards(sharding.assign_shards(docs, target_bytes=options.shard_bytes), options.output)
 
 
@@ -104,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("steps", nargs="+", choices=STEPS, metavar="STEP")
     parser.add_argument("--data", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--workspace", help="folder that keeps finished steps, so that a rerun skips them")
     parser.add_argument("--shard-bytes", type=int, default=2**30, help="text per shard")
     parser.add_argument("--similarity", type=float, default=jaccard.THRESHOLD, help="what makes a near copy")
     parser.add_argument("--toxic-from", type=float, default=0.5, help="the lowest score that is dropped")

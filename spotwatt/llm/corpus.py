@@ -11,6 +11,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 SOURCE_WEIGHTS = (1, 2, 3)
 N_SHARDS = 16
 
+_TABLES = ("documents", "benchmark", "labels")
 _SMALL_FILE_BYTES = 64 * 2**20
 
 
@@ -27,6 +28,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.repartition(spark.sparkContext.defaultParallelism) if is_small else docs
 
 
+def table_stamps(spark: SparkSession, folder: str) -> list[tuple[str, list[int]]]:
+    """The place, size and age of each table that a folder has, which change when something new lands."""
+    files, paths = Files(spark, folder), [_path(folder, name) for name in _TABLES]
+    return [(files.absolute(path), files.stamp(path)) for path in paths if files.exists(path)]
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth from which no model learns; one without an id isn't."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))

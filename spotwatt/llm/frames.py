@@ -1,13 +1,16 @@
 """Ways of handling frames of documents that the operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotwatt.llm.expressions import constant
-from spotwatt.runtime import materialise, tune
+from spotwatt.runtime import scratch_folder, tune, write_parquet
+from spotwatt.storage.files import Files
 
 # How many wholly repeated rows are placed or drawn as one.
 LOT_ROWS = 4
@@ -15,6 +18,8 @@ LOT_ROWS = 4
 _SERIAL_BLOCK_BITS = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_to_release: ContextVar[list[str]] = ContextVar("scratch folders to release")
+
 
 class Carried:
     """Takes a caller's columns through an operator under neutral names, so that none clashes with a working column.
@@ -40,29 +45,52 @@ class Carried:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to a scratch table in the shared folder, and free the shuffle files that led to them at once."""
+    """Write rows to a new scratch table in the shared folder, which stays until it is released or Spark ends."""
+    folder = scratch_folder(rows.sparkSession, label)
+    _to_release.get([]).append(folder)
+    return written(rows, f"{folder}/rows")
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and reread them. The shuffle files that led to them are freed at once."""
     conf = tune(rows.sparkSession).conf
     if conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        return materialise(rows, label)
+        return write_parquet(rows, path)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialise(rows, label)
+        return write_parquet(rows, path)
     finally:
         conf.unset(_SHUFFLE_CLEANUP)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the tables that this thread has ``stored`` in it.
+
+    An operator's result reads such tables, so it must be written within the block.
+    """
+    folders: list[str] = []
+    token = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for folder in folders:
+            Files(spark, folder).remove(folder)
+
+
 def constant_frame(spark: SparkSession, fields: str, records: Sequence[Mapping[str, Any]]) -> DataFrame:
     """A model's few records as a frame; ``fields`` is written like ``"name: string, weight: double"``."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(records), f"array<struct<{fields}>>")))
 
 
 def hash_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
-    """Up to ``size`` rows with the smallest 64-bit hashes, which doesn't depend on their order or partitions.
+    """Up to ``size`` distinct rows with the smallest 64-bit hashes, which doesn't depend on their order or partitions.
 
     A filter leaves little more than those, so that what the tasks hand in doesn't grow with their number.
     """
     share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(hashed / 2.0**64 + 0.5 <= share).orderBy(hashed).limit(size)
+    return rows.where(hashed / 2.0**64 + 0.5 <= share).distinct().orderBy(hashed).limit(size)
 
 
 def block_starts(rows: DataFrame, group: str, weight: Column) -> DataFrame:

@@ -36,6 +36,11 @@ def test_every_stage_takes_effect(spark, folder, tmp_path):
     assert len({(row.shard, row.slot) for row in rows}) == len(rows)
 
 
+def test_an_existing_output_folder_is_refused(spark, folder):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data", folder, "--output", folder])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     rows = odd_rows()
