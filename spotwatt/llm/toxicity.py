@@ -44,6 +44,8 @@ _PRIOR_BIAS, _SEED_WEIGHT, _PENALTY = -3.0, 5.0, 0.1
 # A learned term's odds are smoothed by so many average examples. Being picked as the best flatters them, so
 # their logarithm is discounted too.
 _SMOOTHING, _DISCOUNT = 2, 2.0
+# Terms in fewer toxic examples, or covered by a shorter stem, must earn their weight. That keeps the automaton small.
+_TRUSTED_FROM, _DOUBTED_WEIGHT = 10, -4.0
 _STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
 _REMEMBERED_WORDS = 200_000
@@ -90,7 +92,7 @@ def train_lexicon(
 
     It is fitted on a bounded sample: the ``max_examples`` labelled documents whose ids have the smallest hashes.
     The ``max_terms`` words and stems most typical of toxic ones compete for weight, along with the seed terms.
-    Each starts from its own odds, so an insult that was only seen beside others still counts when it stands alone.
+    A frequent term starts from its own odds, so an insult that was only seen beside others also counts alone.
 
     Null ids, labels and texts are skipped, and the highest of contradictory labels counts. Copies, and most
     near copies, count once. Without examples, the lexicon is that of the seed terms.
@@ -158,26 +160,27 @@ def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .collect()
     )
     needless = _needless_stems({row.term: row.n_toxic for row in best})
-    return {row.term: row.weight for row in best if row.term not in needless}
+    kept = {row.term: row for row in best if row.term not in needless}
+    return {
+        term: row.weight if row.n_toxic >= _TRUSTED_FROM and kept.keys().isdisjoint(_stems(term)) else _DOUBTED_WEIGHT
+        for term, row in kept.items()
+    }
 
 
 def _needless_stems(n_toxic: Mapping[str, int]) -> set[str]:
     """Stems that find no more toxic examples than a longer term does, and so could only add false hits."""
-    return {
-        stem
-        for term, found in n_toxic.items()
-        for stem in _stems(term.removesuffix(STEM_MARK))
-        if n_toxic.get(stem) == found
-    }
+    return {stem for term, found in n_toxic.items() for stem in _stems(term) if n_toxic.get(stem) == found}
 
 
-def _stems(word: str) -> list[str]:
-    return [word[:size] + STEM_MARK for size in _STEM_LENGTHS if size < len(word)]
+def _stems(term: str) -> list[str]:
+    """The shorter stems that match whatever a term matches."""
+    return [term[:size] + STEM_MARK for size in _STEM_LENGTHS if size < len(term.removesuffix(STEM_MARK))]
 
 
 def _words_and_stems(text: str) -> tuple[list[str]]:
     words = {_plain(word) for word in set(_WORD.findall(text.lower())) if len(word) <= _LONGEST_TERM}
-    return ([*words.union(*map(_stems, words))],)
+    stems = {word[:size] + STEM_MARK for size in _STEM_LENGTHS for word in words if len(word) > size}
+    return ([*words, *stems],)
 
 
 def _plain(word: str) -> str:

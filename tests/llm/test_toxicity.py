@@ -67,6 +67,13 @@ def test_an_insult_learned_beside_a_known_one_counts_alone_and_its_stems_spare_o
     assert ordinary < 0.01 and insult > 0.5
 
 
+def test_one_stem_stands_for_all_the_forms_of_an_insult(spark):
+    chance, vocabulary, forms = random.Random(3), prose(1, 200).split(), [f"zorq{ending}" for ending in "abcd"]
+    texts = [" ".join(chance.choices(vocabulary, k=30) + chance.choices(forms, k=n % 3 == 0)) for n in range(300)]
+    labels = local_frame(spark, "doc_id bigint, toxic int", [(n, int(n % 3 == 0)) for n in range(300)])
+    assert set(train_lexicon(documents(spark, list(enumerate(texts))), labels).weights) == {*SEED_TERMS, "zorq*"}
+
+
 def test_odd_rows_and_empty_tables(spark):
     empty = documents(spark, [])
     lexicon = train_lexicon(empty, local_frame(spark, "doc_id bigint, toxic int"))
