@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spotwatt.errors import SettingsError
 from spotwatt.llm.expressions import excerpt, let, located, paged, row_key, span, text_or_empty, total
 from spotwatt.llm.frames import Carried, stored
-from spotwatt.operators.frames import lookup
+from spotwatt.operators.frames import evaluated_once, lookup
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -83,9 +83,9 @@ def sanitise(
     """Add ``spans`` of personal data, ordered by kind and then start, and the ``sanitised`` text.
 
     A span has a ``start`` and ``end`` in code points, one of the ``KINDS`` and a ``replacement``. Identifiers
-    are generalised to their kind, as in ``[EMAIL]``. A term gets a span where it stands within
-    ``context_chars`` of an identifier that it discloses by at least ``max_disclosure``, provided that
-    ``min_support`` different texts show the two together. It is replaced by the most specific of its
+    are generalised to their kind, as in ``[EMAIL]``. A term gets a span wherever it stands in a document
+    with an identifier that it discloses by at least ``max_disclosure``, provided that ``min_support``
+    different texts show the two within ``context_chars``. It is replaced by the most specific of its
     ``broader`` terms in the ``taxonomy`` (columns ``term`` and ``broader``) that is too common to disclose as
     much, or else by ``[REDACTED]``. Where spans overlap, the first one's replacement stands for them all.
 
@@ -96,11 +96,16 @@ def sanitise(
     if not 0 < max_disclosure <= 1 or min_support < 1 or context_chars < 0:
         raise SettingsError("max_disclosure must lie in (0, 1], min_support be positive and context_chars not negative")
     carried = Carried(docs)
-    mentions = stored(_mentions(carried.rows, context_chars), "mentions")
+    scanned = stored(_scanned(carried.rows, context_chars), "scanned")
+    mentions = scanned.select("key", "row", "text_hash", F.inline("found"))
     masks = mentions.selectExpr("key", "kind", "start", "end", "concat('[', upper(kind), ']') as replacement")
     nearby = mentions.select("key", "row", "text_hash", "entity", F.inline("terms"))
     revealing = _revealing(carried.rows, mentions, nearby, max_disclosure, min_support, taxonomy)
-    terms = nearby.join(stored(revealing, "revealing"), ["entity", "term"]).withColumn("kind", F.lit(TERM_KIND))
+    terms = (
+        scanned.select("key", F.inline("terms"), F.lit(TERM_KIND).alias("kind"))
+        .join(stored(revealing, "revealing"), "term")
+        .join(mentions.select("key", "entity"), ["key", "entity"], "left_semi")
+    )
 
     found = span(F.col("start"), F.col("end"), kind=F.col("kind"), replacement=F.col("replacement"))
     kind_number = F.array_position(F.lit(list(KINDS)), F.col("kind"))
@@ -139,8 +144,14 @@ def _term_hash(term: Column | str) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _mentions(rows: DataFrame, context_chars: int) -> DataFrame:
-    """A row for each identifier in a document, with the ``terms`` around it. It holds hashes, but no personal data."""
+def _terms(text: Column) -> Column:
+    """The spans of all words that have a letter and aren't addresses, each with its hash as ``term``."""
+    words = F.filter(located(text, _TERM), lambda word: word["value"].rlike(r"\p{L}") & ~word["value"].contains("@"))
+    return F.transform(words, lambda word: span(word["start"], word["end"], term=_term_hash(word["value"])))
+
+
+def _scanned(rows: DataFrame, context_chars: int) -> DataFrame:
+    """The documents in which identifiers are ``found``, with all their ``terms``, as hashes without personal data."""
 
     def with_terms(pages: Column, length: Column, mention: Column) -> Column:
         first = F.greatest(mention["start"] - context_chars, F.lit(0))
@@ -160,13 +171,14 @@ def _mentions(rows: DataFrame, context_chars: int) -> DataFrame:
         lambda whole: F.transform(identifiers(text), lambda one: with_terms(whole["pages"], whole["length"], one)),
     )
     # Every identifier holds a digit or an at sign.
-    scanned = rows.where(text.rlike("[0-9@]")).select(
+    searched = evaluated_once(rows.where(text.rlike("[0-9@]")), found=found)
+    return searched.where(F.size("found") > 0).select(
         row_key().alias("key"),
         F.monotonically_increasing_id().alias("row"),
         F.xxhash64(text).alias("text_hash"),
-        found.alias("found"),
+        "found",
+        _terms(text).alias("terms"),
     )
-    return scanned.select("key", "row", "text_hash", F.inline("found"))
 
 
 def _revealing(

@@ -51,5 +51,13 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert supported.sanitised == "write to [REDACTED] in Ulmhaven [EMAIL] or Smith"
 
 
+def test_a_disclosing_term_is_masked_all_through_the_document(spark):
+    # The name is made up for the test.
+    layout = f"{{name}} {'the ' * 400}{{email}} {{name}} {'the ' * 20}{{name}} {'the ' * 400}{{name}}"
+    texts = [layout.format(name="Quillfeather", email=EMAIL), *["the end"] * 60]
+    row = sanitise(documents(spark, list(enumerate(texts)))).where("doc_id = 0").first()
+    assert row.sanitised == layout.format(name="[REDACTED]", email="[EMAIL]")
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
