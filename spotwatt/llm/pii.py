@@ -7,8 +7,7 @@ all the information that c carries:
     disclosure(c, t) = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log(p(c))
 
 That is 1 if t is never seen without c, and 0 if they are independent. All probabilities are shares of
-the corpus's documents. Terms count as seen with an entity within a window around it, so that the pairs
-grow in proportion to the text even in a directory of addresses.
+the corpus's documents, and a term is seen with an entity if both stand anywhere in the same document.
 """
 
 from collections.abc import Callable
@@ -27,6 +26,10 @@ REMOVED = "[REDACTED]"
 
 # Letters and digits, also where they are joined as in a user name or an address.
 _TERM = r"[\p{L}\p{M}\p{N}]++(?:[@._%+-]++[\p{L}\p{M}\p{N}]++)*+"
+# About so many of a document's entities are paired with its terms in one piece.
+_BLOCK_ENTITIES = 64
+# Keeps rounding from ruling out a term that lies just on the threshold.
+_SLACK = 1 + 1e-9
 
 
 def _digits(value: Column) -> Column:
@@ -77,7 +80,6 @@ def sanitise(
     *,
     max_disclosure: float = 0.9,
     min_support: int = 1,
-    context_chars: int = 100,
     taxonomy: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans`` of personal data, ordered by kind and then start, and the ``sanitised`` text.
@@ -85,7 +87,7 @@ def sanitise(
     A span has a ``start`` and ``end`` in code points, one of the ``KINDS`` and a ``replacement``. Identifiers
     are generalised to their kind, as in ``[EMAIL]``. A term gets a span wherever it stands in a document
     with an identifier that it discloses by at least ``max_disclosure``, provided that ``min_support``
-    different texts show the two within ``context_chars``. It is replaced by the most specific of its
+    different texts show the two together, however far apart. It is replaced by the most specific of its
     ``broader`` terms in the ``taxonomy`` (columns ``term`` and ``broader``) that is too common to disclose as
     much, or else by ``[REDACTED]``. Where spans overlap, the first one's replacement stands for them all.
 
@@ -93,32 +95,26 @@ def sanitise(
     length are scanned whole. Repeated rows count each time in the probabilities, once as support, and get
     equal results. An empty table gives no rows. Other columns pass through unless a result has their name.
     """
-    if not 0 < max_disclosure <= 1 or min_support < 1 or context_chars < 0:
-        raise SettingsError("max_disclosure must lie in (0, 1], min_support be positive and context_chars not negative")
+    if not 0 < max_disclosure <= 1 or min_support < 1:
+        raise SettingsError("max_disclosure must lie in (0, 1] and min_support be positive")
     carried = Carried(docs)
-    scanned = stored(_scanned(carried.rows, context_chars), "scanned")
-    mentions = scanned.select("key", "row", "text_hash", F.inline("found"))
+    n_docs = float(carried.rows.count())
+    scanned = stored(_scanned(carried.rows), "scanned")
+    vocabulary = stored(_vocabulary(carried.rows), "vocabulary")
+    pairs = _pairs(scanned, vocabulary, n_docs, max_disclosure)
+    revealing = stored(_revealing(pairs, vocabulary, n_docs, max_disclosure, min_support, taxonomy), "revealing")
+    # A term beside two entities keeps a broader term only if that suits both.
+    agreed = F.when(F.min("replacement") == F.max("replacement"), F.min("replacement")).otherwise(REMOVED)
+    masked = pairs.join(revealing, ["cohort", "term"]).groupBy("key", "term").agg(agreed.alias("replacement"))
+    occurrences = scanned.select("key", F.inline("terms"), F.lit(TERM_KIND).alias("kind"))
+    terms = occurrences.join(stored(masked, "masked"), ["key", "term"])
+    mentions = scanned.select("key", F.inline("found"))
     masks = mentions.selectExpr("key", "kind", "start", "end", "concat('[', upper(kind), ']') as replacement")
-    nearby = mentions.select("key", "row", "text_hash", "entity", F.inline("terms"))
-    revealing = _revealing(carried.rows, mentions, nearby, max_disclosure, min_support, taxonomy)
-    terms = (
-        scanned.select("key", F.inline("terms"), F.lit(TERM_KIND).alias("kind"))
-        .join(stored(revealing, "revealing"), "term")
-        .join(mentions.select("key", "entity"), ["key", "entity"], "left_semi")
-    )
 
     found = span(F.col("start"), F.col("end"), kind=F.col("kind"), replacement=F.col("replacement"))
     kind_number = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     ordered = F.sort_array(F.collect_list(F.struct(kind_number, found.alias("span"))))
-    # A term beside two entities keeps a broader term only if that suits both.
-    agreed = F.when(F.min("replacement") == F.max("replacement"), F.min("replacement")).otherwise(REMOVED)
-    spans = (
-        masks.unionByName(terms.select(*masks.columns))
-        .groupBy("key", "kind", "start", "end")
-        .agg(agreed.alias("replacement"))
-        .groupBy("key")
-        .agg(ordered["span"].alias("spans"))
-    )
+    spans = masks.union(terms.select(*masks.columns)).distinct().groupBy("key").agg(ordered["span"].alias("spans"))
     rows = carried.rows.withColumn("key", row_key()).join(stored(spans, "spans"), "key", "left")
     sanitised = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_replaced(F.col("text"), F.col("spans")))
     return carried.restore(rows, spans=F.coalesce("spans", F.array()), sanitised=sanitised)
@@ -150,68 +146,95 @@ def _terms(text: Column) -> Column:
     return F.transform(words, lambda word: span(word["start"], word["end"], term=_term_hash(word["value"])))
 
 
-def _scanned(rows: DataFrame, context_chars: int) -> DataFrame:
+def _scanned(rows: DataFrame) -> DataFrame:
     """The documents in which identifiers are ``found``, with all their ``terms``, as hashes without personal data."""
+    text = F.col("text")
+    # Every identifier holds a digit or an at sign.
+    searched = evaluated_once(rows.where(text.rlike("[0-9@]")), found=identifiers(text))
+    return searched.where(F.size("found") > 0).select(
+        row_key().alias("key"), F.xxhash64(text).alias("text_hash"), "found", _terms(text).alias("terms")
+    )
 
-    def with_terms(pages: Column, length: Column, mention: Column) -> Column:
-        first = F.greatest(mention["start"] - context_chars, F.lit(0))
-        last = F.least(mention["end"] + context_chars, length)
 
-        def is_whole_word(match: Column) -> Column:
-            uncut = ((match["start"] > 0) | (first == 0)) & ((first + match["end"] < last) | (last == length))
-            return uncut & match["value"].rlike(r"\p{L}") & ~match["value"].contains("@")
+def _vocabulary(rows: DataFrame) -> DataFrame:
+    """Each ``term`` of the corpus, with ``n_term``, the number of rows that hold it."""
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(text_or_empty(), F.lit(_TERM), 0), _term_hash))
+    return rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
-        words = F.filter(let(excerpt(pages, first, last), lambda context: located(context, _TERM)), is_whole_word)
-        terms = F.transform(words, lambda w: span(first + w["start"], first + w["end"], term=_term_hash(w["value"])))
-        return mention.withField("terms", terms)
 
-    text = F.col("text")
-    found = let(
-        F.struct(paged(text).alias("pages"), F.length(text).alias("length")),
-        lambda whole: F.transform(identifiers(text), lambda one: with_terms(whole["pages"], whole["length"], one)),
+def _cohorts(scanned: DataFrame) -> DataFrame:
+    """A row for each document, which occurs ``n_rows`` times, and each ``cohort`` in it, which ``n_entity`` rows hold.
+
+    A cohort is the entities that stand in exactly the same documents. Every term discloses them equally, so
+    they are paired as one, however many addresses are known from a single directory.
+    """
+    held = (
+        scanned.select("key", "text_hash", F.explode(F.array_distinct("found.entity")).alias("entity"))
+        .groupBy("key", "text_hash", "entity")
+        .agg(F.count("*").alias("n_rows"))
     )
-    # Every identifier holds a digit or an at sign.
-    searched = evaluated_once(rows.where(text.rlike("[0-9@]")), found=found)
-    return searched.where(F.size("found") > 0).select(
-        row_key().alias("key"),
-        F.monotonically_increasing_id().alias("row"),
-        F.xxhash64(text).alias("text_hash"),
-        "found",
-        _terms(text).alias("terms"),
+    cohort = F.xxhash64(F.sum(F.xxhash64("key").cast("decimal(38, 0)")))
+    entities = held.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"), cohort.alias("cohort"))
+    return lookup(held, entities, ["entity"]).drop("entity").distinct()
+
+
+def _pairs(scanned: DataFrame, vocabulary: DataFrame, n_docs: float, max_disclosure: float) -> DataFrame:
+    """Each document's cohorts, each with every ``term`` of the document that could disclose it, and its ``n_term``.
+
+    A term is left out only if it is so common that it would stay under ``max_disclosure`` even if all the
+    cohort's documents held it. A document with many cohorts is paired in blocks, by many tasks.
+    """
+    commonest = F.col("n_entity") * F.pow(n_docs / F.col("n_entity"), 1.0 - max_disclosure) * _SLACK
+    cohorts = stored(_cohorts(scanned).withColumn("commonest", commonest), "cohorts")
+    sizes = cohorts.groupBy("key").agg(
+        F.max("commonest").alias("commonest"), F.ceil(F.count("*") / _BLOCK_ENTITIES).alias("n_blocks")
+    )
+    could_disclose = F.col("n_term") <= F.col("commonest")
+    terms = scanned.select("key", F.explode(F.array_distinct("terms.term")).alias("term")).join(vocabulary, "term")
+    rare = (
+        lookup(terms, sizes, ["key"])
+        .where(could_disclose)
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("term", "n_term")).alias("terms"))
+    )
+    blocks = (
+        lookup(cohorts, sizes.drop("commonest"), ["key"])
+        .groupBy("key", "text_hash", "n_rows", F.pmod("cohort", "n_blocks").alias("block"))
+        .agg(F.collect_list(F.struct("cohort", "n_entity", "commonest")).alias("cohorts"))
+    )
+    # With their number given, Spark doesn't merge these partitions, which are small only until they are paired.
+    n_tasks = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        stored(blocks.join(rare, "key"), "blocks")
+        .repartition(n_tasks, "key", "block")
+        .select("*", F.inline("cohorts"))
+        .select("*", F.inline("terms"))
+        .where(could_disclose)
+        .select("key", "text_hash", "n_rows", "cohort", "n_entity", "term", "n_term")
     )
 
 
 def _revealing(
-    rows: DataFrame,
-    mentions: DataFrame,
-    nearby: DataFrame,
+    pairs: DataFrame,
+    vocabulary: DataFrame,
+    n_docs: float,
     max_disclosure: float,
     min_support: int,
     taxonomy: DataFrame | None,
 ) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` that disclose too much, with the term's ``replacement``."""
-    n_docs = float(rows.count())
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(text_or_empty(), F.lit(_TERM), 0), _term_hash))
-    vocabulary = rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    vocabulary = stored(vocabulary, "vocabulary")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    together = (
-        nearby.groupBy("entity", "term", "text_hash")
-        .agg(F.count_distinct("row").alias("n_rows"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n_rows").alias("n_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
-    )
+    """The pairs of ``cohort`` and ``term`` that disclose too much, with the term's ``replacement``."""
+    # Every pair has one text behind it, so texts need telling apart only for a higher bar.
+    support = F.count_distinct("text_hash") if min_support > 1 else F.lit(1)
     allowed = max_disclosure * F.log(n_docs / F.col("n_entity"))
     mutual = F.log(F.col("n_both") / F.col("n_term") * n_docs / F.col("n_entity"))
     revealing = (
-        lookup(together, entities, ["entity"])
-        .join(vocabulary, "term")
-        .where((mutual > 0) & (mutual >= allowed))
-        .select("entity", "term", allowed.alias("allowed"))
+        pairs.groupBy("cohort", "n_entity", "term", "n_term")
+        .agg(F.sum("n_rows").alias("n_both"), support.alias("support"))
+        .where((F.col("support") >= min_support) & (mutual > 0) & (mutual >= allowed))
+        .select("cohort", "term", allowed.alias("allowed"))
     )
     if taxonomy is None:
-        return revealing.select("entity", "term", F.lit(REMOVED).alias("replacement"))
+        return revealing.select("cohort", "term", F.lit(REMOVED).alias("replacement"))
 
     # No term can disclose more than its own information content.
     information = F.log(n_docs / F.col("n_term"))
@@ -222,7 +245,7 @@ def _revealing(
     )
     best = F.max(F.when(F.col("choice.information") < F.col("allowed"), F.col("choice")))["broader"]
     chosen = F.coalesce(best, F.lit(REMOVED)).alias("replacement")
-    return lookup(revealing, choices, ["term"], "left").groupBy("entity", "term").agg(chosen)
+    return lookup(revealing, choices, ["term"], "left").groupBy("cohort", "term").agg(chosen)
 
 
 def _replaced(text: Column, spans: Column) -> Column:

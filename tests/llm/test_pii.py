@@ -1,9 +1,13 @@
+import math
 import random
+from collections import Counter
+
+import pytest
 
 from spotwatt.llm.pii import TERM_KIND, sanitise
 from spotwatt.runtime import local_frame
 from tests.llm import brute_force
-from tests.llm.documents import documents, odd_rows, with_clashes
+from tests.llm.documents import bag, documents, odd_rows, with_clashes
 
 # Made up for the tests; the card number is a well-known test number.
 CARD, PHONE, EMAIL = "4111 1111-1111 1111", "+1 (555) 010-0199", "ada@example.org"
@@ -44,7 +48,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
         "write to [REDACTED] in town [EMAIL] or Smith",
         "[EMAIL] the baker [REDACTED]",
         "call [PHONE] or [CARD]",
-        f"Faraway {'the ' * 40}[PHONE]",
+        f"[REDACTED] {'the ' * 40}[PHONE]",
         *everyday,
     ]
     supported = sanitise(docs, min_support=2).where("doc_id = 0").first()
@@ -59,5 +63,38 @@ def test_a_disclosing_term_is_masked_all_through_the_document(spark):
     assert row.sanitised == layout.format(name="[REDACTED]", email="[EMAIL]")
 
 
+def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
+    # The letters are made up for the test.
+    letters = [f"{{name}} {'the ' * (n if n < 3 else 100 * n)}{{email}}" for n in range(10)]
+    texts = [*(letter.format(name="Quillfeather", email=EMAIL) for letter in letters), *["the end"] * 60]
+    rows = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").take(10)
+    assert [row.sanitised for row in rows] == [letter.format(name="[REDACTED]", email="[EMAIL]") for letter in letters]
+
+
+@pytest.mark.parametrize("max_disclosure", [0.55, 1.0])
+def test_masked_terms_match_brute_force_also_in_a_directory(spark, max_disclosure):
+    # The names and addresses are made up for the test.
+    chance, people = random.Random(2), [f"name{n} user{n}@example.org" for n in range(300)]
+    words = [f"word{n}" for n in range(150)]
+    texts = [" ".join(chance.choices(words, k=5) + ["the"] * 30 + chance.sample(people, n % 3)) for n in range(300)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, texts[2]), (300, " ".join(people))]
+
+    held = [set(text.split()) for _, text in rows]
+    count = Counter(word for own in held for word in own)
+    both = Counter((entity, word) for own in held for entity in own if "@" in entity for word in own)
+
+    def discloses(word, entity):
+        mutual = math.log(both[entity, word] / count[word] * len(rows) / count[entity])
+        return mutual > 0 and mutual >= max_disclosure * math.log(len(rows) / count[entity])
+
+    def masked(text):
+        entities = [word for word in text.split() if "@" in word]
+        masks = {word: "[REDACTED]" for word in text.split() if any(discloses(word, entity) for entity in entities)}
+        return " ".join("[EMAIL]" if "@" in word else masks.get(word, word) for word in text.split())
+
+    found = sanitise(documents(spark, rows), max_disclosure=max_disclosure)
+    assert bag(found, "doc_id", "sanitised") == Counter((doc_id, masked(text)) for doc_id, text in rows)
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0
