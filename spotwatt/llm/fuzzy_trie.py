@@ -22,12 +22,14 @@ class _Node:
 
 # A trie node, and the letter that must come next to complete a swap of two, if one is under way.
 _Position = tuple[_Node, str]
+# Terms in order, each with its edits.
+_Matches = tuple[tuple[str, int], ...]
 
 
 class _State:
     """The positions with their edits, the stems passed on the way, and the ``matches`` if the word ends here."""
 
-    def __init__(self, positions: dict[_Position, int], stems: frozenset[str], matches: tuple[tuple[str, int], ...]):
+    def __init__(self, positions: dict[_Position, int], stems: _Matches, matches: _Matches):
         self.positions, self.stems, self.matches = positions, stems, matches
         self.following: dict[str, _State] = {}
 
@@ -36,7 +38,7 @@ class FuzzyTrie:
     """Finds the terms that a word spells, given how many edits each term allows.
 
     An edit inserts, deletes or replaces a letter, or swaps two neighbours. A term that ends in ``STEM_MARK``
-    matches every word that begins with exactly its letters.
+    matches every word that begins with its letters, by the edits of the beginning that comes closest.
     """
 
     def __init__(self, allowed_edits: Mapping[str, int]):
@@ -49,13 +51,13 @@ class FuzzyTrie:
                 path.append(path[-1].children.setdefault(letter, _Node()))
             if term.endswith(STEM_MARK):
                 path[-1].stem = term
-                continue
-            path[-1].word = term
+            else:
+                path[-1].word = term
             for node in path:
                 node.allowance = max(node.allowance, edits)
-        self._start = self._state([(root, "", 0)], frozenset())
+        self._start = self._state([(root, "", 0)], ())
 
-    def matches(self, word: str) -> tuple[tuple[str, int], ...]:
+    def matches(self, word: str) -> _Matches:
         """The terms that a word matches, in order, each with its edit distance."""
         state = self._start
         for letter in word:
@@ -66,7 +68,7 @@ class FuzzyTrie:
             state = state.following[letter]
         return state.matches
 
-    def _state(self, reached: list[tuple[_Node, str, int]], stems: frozenset[str]) -> _State:
+    def _state(self, reached: list[tuple[_Node, str, int]], stems: _Matches) -> _State:
         """The state of some positions and of all that they lead to if letters of a term are left out."""
         positions: dict[_Position, int] = {}
         while reached:
@@ -76,11 +78,14 @@ class FuzzyTrie:
                 if not owed and edits < node.allowance:
                     reached.extend((child, "", edits + 1) for child in node.children.values())
         settled = [(node, edits) for (node, owed), edits in positions.items() if not owed]
-        stems |= {node.stem for node, edits in settled if node.stem and edits == 0}
+        passed = [(node.stem, edits) for node, edits in settled if node.stem and edits <= self._allowed[node.stem]]
+        if passed:
+            fewest = dict(sorted([*stems, *passed], reverse=True))
+            stems = tuple(sorted(fewest.items()))
         identity = frozenset(positions.items()), stems
         if identity not in self._states:
             words = [(node.word, edits) for node, edits in settled if node.word and edits <= self._allowed[node.word]]
-            self._states[identity] = _State(positions, stems, tuple(sorted(words + [(stem, 0) for stem in stems])))
+            self._states[identity] = _State(positions, stems, tuple(sorted([*words, *stems])))
         return self._states[identity]
 
 

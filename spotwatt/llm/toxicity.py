@@ -44,7 +44,8 @@ _PRIOR_BIAS, _SEED_WEIGHT, _PENALTY = -3.0, 5.0, 0.1
 # A learned term's odds are smoothed by so many average examples. Being picked as the best flatters them, so
 # their logarithm is discounted too.
 _SMOOTHING, _DISCOUNT = 2, 2.0
-# Terms in fewer toxic examples, or covered by a shorter stem, must earn their weight. That keeps the automaton small.
+# Terms in fewer toxic examples may be there by chance, and those under a stem that is as precise would count twice.
+# Both must earn their weight.
 _TRUSTED_FROM, _DOUBTED_WEIGHT = 10, -4.0
 _STEM_LENGTHS = range(3, 9)
 _LONGEST_TERM = 40
@@ -60,19 +61,23 @@ _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
 class Lexicon:
     """The ``weights`` of words and of stems, which end in ``*``.
 
-    ``innocent`` lists for a term the ordinary words that are spelled nearly like it. These never hit it, and
-    the more there are, the less any other near miss counts.
+    ``innocent`` lists for a term the ordinary words that are spelled nearly like it. These never hit it, nor
+    pass for a misspelling of another, and the more there are, the less any other near miss counts.
+
+    ``forms`` are further terms, without a weight of their own. They are matched through misspellings like any
+    term, and count for the stems that cover them.
     """
 
     weights: Mapping[str, float]
     bias: float = _PRIOR_BIAS
     innocent: Mapping[str, frozenset[str]] = field(default_factory=dict)
+    forms: frozenset[str] = frozenset()
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add a ``score`` from 0 to 1 and the ``hits``, each with ``term``, ``word``, ``edits`` and total ``strength``.
 
-    Terms of five letters allow one edit, and those of nine allow two. Only the text is read, and all of it,
+    Words and stems of five letters allow one edit, and those of nine two. Only the text is read, and all of it,
     however long. A null or empty text has no hits and gets the score of the lexicon's bias. Repeated rows get
     equal results and an empty table gives no rows. Other columns pass through unless a result has their name.
     """
@@ -93,6 +98,7 @@ def train_lexicon(
     It is fitted on a bounded sample: the ``max_examples`` labelled documents whose ids have the smallest hashes.
     The ``max_terms`` words and stems most typical of toxic ones compete for weight, along with the seed terms.
     A frequent term starts from its own odds, so an insult that was only seen beside others also counts alone.
+    Terms that leave their weight to a stem stay as its forms, so that their misspellings hit too.
 
     Null ids, labels and texts are skipped, and the highest of contradictory labels counts. Copies, and most
     near copies, count once. Without examples, the lexicon is that of the seed terms.
@@ -107,7 +113,9 @@ def train_lexicon(
     prior = np.array([[expected[term] for term in terms]])
     model = fit_logistic(features, [row.toxic for row in rows], Linear(prior, np.array([_PRIOR_BIAS])), _PENALTY)
     weights = {term: weight for term, weight in zip(terms, model.weights[0].tolist(), strict=True) if weight > 0}
-    lexicon = Lexicon(weights, float(model.bias[0]))
+    weighted = FuzzyTrie(dict.fromkeys(weights, 0))
+    forms = frozenset(term for term in terms if term not in weights and weighted.matches(term))
+    lexicon = Lexicon(weights, float(model.bias[0]), forms=forms)
 
     near_misses = _scored(examples.where("toxic = 0"), lexicon).select(F.inline("hits")).where("edits > 0")
     innocent = near_misses.groupBy("term").agg(F.collect_set("word")).collect()
@@ -161,8 +169,10 @@ def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
     )
     needless = _needless_stems({row.term: row.n_toxic for row in best})
     kept = {row.term: row for row in best if row.term not in needless}
+    purity = {term: row.n_toxic / row.n for term, row in kept.items()}
+    covered = {term for term in kept if any(purity.get(stem, 0) >= purity[term] for stem in _stems(term))}
     return {
-        term: row.weight if row.n_toxic >= _TRUSTED_FROM and kept.keys().isdisjoint(_stems(term)) else _DOUBTED_WEIGHT
+        term: row.weight if row.n_toxic >= _TRUSTED_FROM and term not in covered else _DOUBTED_WEIGHT
         for term, row in kept.items()
     }
 
@@ -194,39 +204,61 @@ class _Scorer:
     def __init__(self, lexicon: Lexicon, fuzzy: bool):
         self._lexicon, self._fuzzy = lexicon, fuzzy
         self._harmless: set[str] = set()
+        self._ordinary = frozenset().union(*lexicon.innocent.values())
 
     @cached_property
     def _trie(self) -> FuzzyTrie:
-        return FuzzyTrie({term: self._fuzzy * min((len(term) - 1) // 4, 2) for term in self._lexicon.weights})
+        letters = {term: len(term.removesuffix(STEM_MARK)) for term in (*self._lexicon.weights, *self._lexicon.forms)}
+        return FuzzyTrie({term: self._fuzzy * min((n - 1) // 4, 2) for term, n in letters.items()})
+
+    @cached_property
+    def _covering(self) -> dict[str, list[str]]:
+        """For each term and form, the weighted terms that its right spelling hits."""
+        weights = self._lexicon.weights
+        exact = FuzzyTrie(dict.fromkeys(weights, 0))
+        return {term: [hit for hit, _ in exact.matches(term)] for term in (*weights, *self._lexicon.forms)}
 
     def __call__(self, text: str) -> tuple[float, list[tuple], dict[str, float]]:
         text = text.lower()
         suspects = self._suspects(text)
         hits, strengths = [], Counter()
         for word, context in sorted(_in_context(text, suspects).items()):
-            for term, edits in suspects[word]:
+            for term, edits, weighted in suspects[word]:
                 crowding = 1 + len(self._lexicon.innocent.get(term, ())) if edits else 1
                 hits.append((term, _plain(word), edits, context * _PER_EDIT**edits / crowding))
-                strengths[term] += hits[-1][-1]
+                strengths.update(dict.fromkeys(weighted, hits[-1][-1]))
         features = {term: math.log2(1 + strength) for term, strength in strengths.items()}
         logit = self._lexicon.bias + sum(self._lexicon.weights[term] * value for term, value in features.items())
         return (1 + math.tanh(logit / 2)) / 2, hits, features
 
-    def _suspects(self, text: str) -> dict[str, list[tuple[str, int]]]:
-        """The words that hit, with their terms. A near miss counts only for one term, and only without an exact hit."""
+    def _suspects(self, text: str) -> dict[str, list[tuple[str, int, list[str]]]]:
+        """The words that hit, each with its reading."""
         if len(self._harmless) > _REMEMBERED_WORDS:
             self._harmless.clear()
         suspects = {}
         for word in set(_WORD.findall(text)) - self._harmless:
             plain = _plain(word)
             found = [hit for hit in self._trie.matches(plain) if plain not in self._lexicon.innocent.get(hit[0], ())]
-            if found:
-                nearest = min(found, key=lambda hit: (hit[1], -self._lexicon.weights[hit[0]]))
-                suspects[word] = [hit for hit in found if hit[1] == 0] or [nearest]
+            if found and (chosen := self._reading(plain, found)):
+                suspects[word] = chosen
             else:
                 self._harmless.add(word)
         return suspects
 
+    def _reading(self, plain: str, found: list[tuple[str, int]]) -> list[tuple[str, int, list[str]]]:
+        """A word's exact hits and its best near miss, each with its edits and the weighted terms it counts for.
+
+        A known word is no misspelling. Any other can be, also if a stem matches it, but counts once for each term.
+        """
+        weights = self._lexicon.weights
+        exact = [term for term, edits in found if edits == 0 and term in weights]
+        reading = [(term, 0, [term]) for term in exact]
+        if plain in self._ordinary or plain in self._covering:
+            return reading
+        near = [(term, edits, [one for one in self._covering[term] if one not in exact]) for term, edits in found]
+        ranked = sorted((hit for hit in near if hit[2]), key=lambda hit: (hit[1], -sum(map(weights.get, hit[2]))))
+        return reading + ranked[:1]
+
 
 def _in_context(text: str, suspects: Collection[str]) -> Counter:
     """What the occurrences of each suspect word add up to, given the words and quotation marks around them."""

@@ -23,6 +23,15 @@ def scores(spark, texts, lexicon=LEXICON):
     return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
+def learned(spark, toxic_words, clean_words=()):
+    """The lexicon of texts that each hold one of the words, and of 400 more clean ones."""
+    chance, vocabulary = random.Random(4), prose(1, 200).split()
+    texts = [" ".join([*chance.choices(vocabulary, k=30), word]) for word in [*toxic_words, *clean_words, *[""] * 400]]
+    labels = [(n, int(n < len(toxic_words))) for n in range(len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    return train_lexicon(docs, local_frame(spark, "doc_id bigint, toxic int", labels))
+
+
 def test_the_automaton_finds_exactly_the_terms_within_their_edits():
     allowed = {term: len(term) % 3 for term in prose(1, 60, "abc").split()}
     trie = FuzzyTrie(allowed | {"abc*": 0})
@@ -31,6 +40,14 @@ def test_the_automaton_finds_exactly_the_terms_within_their_edits():
         assert set(trie.matches(word)) == near | ({("abc*", 0)} if word.startswith("abc") else set())
 
 
+def test_a_stem_matches_by_the_closest_beginning_of_a_word():
+    allowed = {stem: len(stem) % 3 for stem in prose(1, 60, "abc").split()}
+    trie = FuzzyTrie({f"{stem}*": edits for stem, edits in allowed.items()})
+    for word in ["", *prose(2, 600, "abcd").split()]:
+        fewest = {stem: min(edit_distance(word[:n], stem) for n in range(len(word) + 1)) for stem in allowed}
+        assert list(trie.matches(word)) == sorted((f"{stem}*", n) for stem, n in fewest.items() if n <= allowed[stem])
+
+
 def test_misspellings_and_disguises_are_caught(spark):
     caught = ["an IDIOT", "an idoit", "an id*ot", "an 1d10t", "an idiooooot", "so wurthles", "cretinous"]
     assert min(scores(spark, [*caught, f"{prose(1, 50_000, 'abk')} idiot"])) > 0.5
@@ -74,6 +91,34 @@ def test_one_stem_stands_for_all_the_forms_of_an_insult(spark):
     assert set(train_lexicon(documents(spark, list(enumerate(texts))), labels).weights) == {*SEED_TERMS, "zorq*"}
 
 
+def test_misspellings_of_an_insult_with_several_forms_are_caught(spark):
+    # The insults and their misspellings are made up for the test.
+    lexicon = learned(spark, [stem + ending for stem in ("zorq", "quuxfy") for ending in "abcd"] * 20)
+    assert min(scores(spark, ["zroqa", "zoqb", "xorqc", "zoorqd", "quxufya", "quxufyish"], lexicon)) > 0.5
+    assert max(scores(spark, ["zorro", "torque", "quux"], lexicon)) < 0.1
+
+
+def test_a_less_precise_stem_takes_nothing_from_a_sure_insult(spark):
+    # The misspellings are made up for the test.
+    lexicon = learned(spark, ["pathetic"] * 100 + ["patio", "patent"], ["patio", "patent", "patrol"] * 4)
+    assert lexicon.weights["pathetic"] > 5
+    assert min(scores(spark, ["pathetic", "pahtetic", "pathetci"], lexicon)) > 0.5
+    assert max(scores(spark, ["patio", "patrol"], lexicon)) < 0.5
+
+
+def test_an_insult_under_a_less_precise_stem_counts_alone_though_only_seen_beside_another(spark):
+    lexicon = learned(spark, ["idiot pathetic"] * 100 + ["idiot patio"], ["patio", "patent", "patrol"] * 4)
+    insult, ordinary = scores(spark, ["you are pathetic", "your patio"], lexicon)
+    assert ordinary < 0.1 and insult > 0.5
+
+
+def test_a_misspelling_counts_once_for_every_term_that_the_right_spelling_hits(spark):
+    # The insult and its misspellings are made up for the test.
+    lexicon = Lexicon({"zor*": 2.0, "zorblax": 2.5})
+    right, late, early, ordinary = scores(spark, ["zorblax", "zorblxa", "zroblax", "zorro"], lexicon)
+    assert right > late > early > 0.5 > ordinary
+
+
 def test_odd_rows_and_empty_tables(spark):
     empty = documents(spark, [])
     lexicon = train_lexicon(empty, local_frame(spark, "doc_id bigint, toxic int"))
