@@ -1,5 +1,6 @@
 """The plainest statements of what the exact operators compute."""
 
+import hashlib
 import re
 import string
 from collections import Counter, defaultdict
@@ -113,3 +114,66 @@ def identifiers(text):
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def paragraphs(text):
+    """The lines of a text, each with all line breaks after it."""
+    found = []
+    for character in text or "":
+        after_break = found and found[-1][1]
+        if not found or (after_break and character not in "\r\n"):
+            found.append([[], False])
+        found[-1][0].append(character)
+        found[-1][1] |= character == "\n"
+    return ["".join(characters) for characters, _ in found]
+
+
+def text_root(text):
+    """The root over the sections of a text."""
+    parts, sections, leaves = paragraphs(text), [], []
+    for part, following in zip(parts, [*parts[1:], "#"]):
+        leaves.append(sha256(part))
+        if part.endswith(("\n\n", "\n\r\n")) or following[0] == "#" or leaves[-1][0] in "01":
+            sections, leaves = [*sections, sha256(*leaves)], []
+    return sha256(*sections)
+
+
+def row_leaf(*values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle(nodes):
+    """The top of the tree over some nodes, and for each the left and right siblings on its way there."""
+    proofs = [[] for _ in nodes]
+    while len(nodes) > 1:
+        for leaf, proof in enumerate(proofs):
+            at = leaf >> len(proof)
+            proof.append((nodes[at - 1], None) if at % 2 else (None, nodes[at + 1] if at + 1 < len(nodes) else None))
+        nodes = [sha256(*nodes[n : n + 2]) for n in range(0, len(nodes), 2)]
+    return nodes[0], proofs
+
+
+def manifest(rows):
+    """The root over rows of id, text, language, source and length, and each one's id, leaf, subroot and proof."""
+    groups = defaultdict(list)
+    for doc_id, text, lang, source, n_chars in rows:
+        groups[lang].append((doc_id is not None, doc_id or 0, row_leaf(doc_id, source, lang, n_chars, text), doc_id))
+    languages = sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))
+    ordered = [sorted(groups[lang]) for lang in languages]
+    trees = [merkle([leaf for *_, leaf, _ in members]) for members in ordered]
+    root, upper_proofs = merkle([subroot for subroot, _ in trees])
+    return root, [
+        (doc_id, leaf, subroot, (*proof, *upper))
+        for members, (subroot, proofs), upper in zip(ordered, trees, upper_proofs, strict=True)
+        for (*_, leaf, doc_id), proof in zip(members, proofs, strict=True)
+    ]
+
+
+def folded(leaf, proof):
+    for left, right in proof:
+        leaf = sha256(left or "", leaf, right or "")
+    return leaf
