@@ -94,7 +94,7 @@ def local_frame(spark: SparkSession, schema: StructType | str, rows: Sequence[Se
 
 
 @contextmanager
-def _microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
+def microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
     """Spark's default INT96 timestamps carry no statistics, so time filters couldn't skip what is stored.
 
     The type is a setting of the whole session. It is changed only while the library writes, so that
@@ -116,10 +116,10 @@ def _microsecond_timestamps(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new folder and return them as read from there."""
-    with _microsecond_timestamps(rows.sparkSession):
-        rows.write.parquet(path)
+    with microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,6 +15,7 @@ from spotwatt.errors import SettingsError
 ZONE = "bidding_zone"
 PRICE = "price_eur_mwh"
 LOAD = "load_mw"
+CHAMPION = "champion"
 
 # The vocabulary that settings are checked against.
 RESOLUTIONS = ("hourly", "daily", "weekly")
@@ -34,6 +35,7 @@ RESERVED_TAGS = (
     "weather_sha256",
     "superset_path",
     "superset_materialisation_hash",
+    "repeat_of",
 )
 
 
@@ -50,6 +52,12 @@ def require_at_least(what: str, least: int, *values: int) -> None:
         raise SettingsError(f"{what} must be at least {least}, got {', '.join(map(str, values))}")
 
 
+def require_named(what: str, *names: str) -> None:
+    """Refuse blank names."""
+    if not all(name.strip() for name in names):
+        raise SettingsError(f"{what} can't be blank")
+
+
 @dataclass(frozen=True)
 class IngestSettings:
     """Which landed rows make up a zone's clean series, and how its gaps are treated."""
@@ -79,8 +87,7 @@ class IngestSettings:
         require_known("weather variable", self.weather_variables, WEATHER_VARIABLES)
         require_at_least("the number of weather variables", 1, len(self.weather_variables))
         require_at_least("max_gap_periods", 0, self.max_gap_periods)
-        if not all(zone.strip() for zone in self.zones):
-            raise SettingsError("a zone code can't be blank")
+        require_named("a zone code", *self.zones)
 
     @property
     def generation_columns(self) -> list[str]:
@@ -104,6 +111,11 @@ class Splits:
         if self.train_end >= self.val_end:
             raise SettingsError(f"train_end {self.train_end} must come before val_end {self.val_end}")
 
+    def period(self, split: str) -> tuple[date | None, date | None]:
+        """The date on which a split begins and that before which it ends; none where it is open."""
+        periods = {"train": (None, self.train_end), "val": (self.train_end, self.val_end), "test": (self.val_end, None)}
+        return periods[split]
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
@@ -183,18 +195,25 @@ class Selection:
 class ModelSettings:
     """A regressor by short name or by the dotted path of any Spark ML estimator, with its Spark ML params.
 
-    For boosted trees ``maxIter`` is only the limit: boosting stops once the validation error has not
-    improved for ``patience`` trees. ``block_trees`` of them are grown at a time on the same residuals, which
-    divides the passes over the data by as much; 1 is strictly sequential boosting.
+    For boosted trees ``maxIter`` is only the limit: boosting stops once the last ``patience`` trees have lowered
+    the validation error by no more than the share ``min_gain``. ``block_trees`` of them are grown at a time on the
+    same residuals, which divides the passes over the data by as much; 1 is strictly sequential boosting.
+
+    With a ``base_feature``, such as the latest value, the model learns only how the target differs from it. Trees
+    then needn't spend their first rounds on the levels of the zones, nor stay within the levels that they saw.
     """
 
     kind: str = "boosted_trees"
     params: Mapping[str, Any] = field(default_factory=dict)
     patience: int = 50
+    min_gain: float = 0.005
     block_trees: int = 5
+    base_feature: str | None = None
 
     def __post_init__(self):
         require_at_least("patience and block_trees", 1, self.patience, self.block_trees)
+        if not 0 <= self.min_gain < 1:
+            raise SettingsError(f"min_gain must lie in [0, 1), got {self.min_gain}")
 
 
 @dataclass(frozen=True)
@@ -219,13 +238,21 @@ class EvaluationSettings:
 
 @dataclass(frozen=True)
 class TrackingSettings:
-    """How training runs are recorded."""
+    """How training runs are recorded.
 
+    Runs are listed under their ``experiment``. Versions are counted, and aliases kept, per ``model_name`` and zone.
+    With ``promote``, a training moves the ``alias`` to its model in all of its zones.
+    """
+
+    experiment: str = "main"
+    model_name: str = "forecast"
     promote: bool = True
+    alias: str = CHAMPION
     tags: Mapping[str, str] = field(default_factory=dict)
     git_commit: str = ""
 
     def __post_init__(self):
+        require_named("an experiment, a model name or an alias", self.experiment, self.model_name, self.alias)
         reserved = [tag for tag in self.tags if tag in RESERVED_TAGS]
         if reserved:
             raise SettingsError(f"these tags are reserved for the train job: {', '.join(reserved)}")
@@ -233,8 +260,12 @@ class TrackingSettings:
 
 @dataclass(frozen=True)
 class ServingSettings:
-    """Inclusive bounds on the features of a prediction request, and how much history the streams keep."""
+    """Which models are used, inclusive bounds on the features of a request, and how much history the streams keep."""
 
+    # The alias whose models are evaluated, scored and served.
+    alias: str = CHAMPION
+    # If set, ``serve`` remembers requests only this long, and reports those that arrive later instead of scoring them.
+    watermark_minutes: int | None = None
     # A reader of a stream's table has this many batches, less one, before its version is removed.
     kept_versions: int = 10
     ranges: Mapping[str, tuple[float, ...]] = field(
@@ -249,12 +280,27 @@ class ServingSettings:
     )
 
     def __post_init__(self):
+        require_named("an alias", self.alias)
+        require_at_least("watermark_minutes", 0, self.watermark_minutes or 0)
         require_at_least("kept_versions", 2, self.kept_versions)
         for name, bounds in self.ranges.items():
             if len(bounds) != 2 or not bounds[0] <= bounds[1]:
                 raise SettingsError(f"the range of {name} must be [low, high], got {list(bounds)}")
 
 
+@dataclass(frozen=True)
+class StorageSettings:
+    """How outputs are laid out in files. No result depends on it."""
+
+    # Partitions of the stored weather and generation. Replacing a dataset rewrites its own; aim at a gigabyte each.
+    dataset_buckets: int = 16
+    # Whether the feature table gets a folder per month. That pays once a month fills a file or more.
+    partition_features: bool = False
+
+    def __post_init__(self):
+        require_at_least("dataset_buckets", 1, self.dataset_buckets)
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings, by section."""
@@ -270,6 +316,7 @@ class Settings:
     evaluation: EvaluationSettings = field(default_factory=EvaluationSettings)
     tracking: TrackingSettings = field(default_factory=TrackingSettings)
     serving: ServingSettings = field(default_factory=ServingSettings)
+    storage: StorageSettings = field(default_factory=StorageSettings)
 
     def __post_init__(self):
         unlagged = [name for name in self.ingest.generation_columns if name not in self.features.availability_lags]
@@ -287,14 +334,39 @@ class Settings:
         """Settings from nested mappings. Unknown keys and values of the wrong type are refused."""
         return _convert(cls, values, "settings")
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Settings":
+        """Settings from the text of a TOML file."""
+        return cls.from_mapping(tomllib.loads(text))
+
     @classmethod
     def from_file(cls, path: str) -> "Settings":
         """Settings from a TOML file."""
         try:
-            values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            return cls.from_toml(Path(path).read_text(encoding="utf-8"))
         except (OSError, tomllib.TOMLDecodeError) as error:
             raise SettingsError(f"can't read settings from {path}: {error}") from error
-        return cls.from_mapping(values)
+
+    def to_toml(self) -> str:
+        """Every value, defaults included, as a TOML file that reads back to the same settings."""
+        sections = dataclasses.asdict(self)
+        values = {"rivals": sections.pop("rivals")}
+        values |= {f"{name}.{key}": value for name, section in sections.items() for key, value in section.items()}
+        return "".join(f"{key} = {_toml(value)}\n" for key, value in values.items() if value is not None)
+
+
+def _toml(value: Any) -> str:
+    """A value as TOML on one line. That has no null, so entries without a value are left out."""
+    if isinstance(value, Mapping):
+        entries = [f"{_toml(key)} = {_toml(item)}" for key, item in value.items() if item is not None]
+        return f"{{{', '.join(entries)}}}"
+    if isinstance(value, list | tuple):
+        return f"[{', '.join(map(_toml, value))}]"
+    if isinstance(value, str | bool):
+        return json.dumps(value, ensure_ascii=False).replace("\x7f", "\\u007f")
+    if isinstance(value, int | float | date):
+        return str(value)
+    raise SettingsError(f"settings can't hold {value!r}")
 
 
 def _convert(kind: Any, value: Any, where: str) -> Any:

@@ -99,6 +99,18 @@ def column(frame: DataFrame, name: str, order: str = "ts") -> list:
     return [row[name] for row in records(frame, order)]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that would run, with its exchanges."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_files(frame: DataFrame) -> list[Path]:
+    """The files that a frame's first scan opens, after its partitions were pruned."""
+    scan = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    tasks = scan.inputRDD().filePartitions()
+    return [Path(file.toPath().toUri().getPath()) for n in range(tasks.size()) for file in tasks.apply(n).files()]
+
+
 def land(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows as a Parquet file with the declared schema of a table; columns left out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -41,6 +41,10 @@ def test_the_example_file_spells_out_the_defaults():
         ({"evaluation": {"metrics": ["rmse"]}}, "unknown primary metric"),
         ({"tracking": {"tags": {"params_hash": "x"}}}, "reserved"),
         ({"serving": {"ranges": {"hour": [23, 0]}}}, "low, high"),
+        ({"serving": {"watermark_minutes": -1}}, "at least 0"),
+        ({"model": {"min_gain": 1.0}}, "min_gain must lie"),
+        ({"tracking": {"alias": " "}}, "blank"),
+        ({"storage": {"dataset_buckets": 0}}, "at least 1"),
     ],
 )
 def test_bad_settings_are_refused(values, complaint):
@@ -52,3 +56,16 @@ def test_a_digest_changes_with_any_value():
     settings = Settings()
     assert digest(settings) == digest(Settings())
     assert digest(settings) != digest(replace(settings, selection=Selection(groups=("lag",))))
+
+
+def test_settings_read_back_from_their_own_toml():
+    awkward = {
+        "ingest": {"landed_before": date(2024, 7, 15), "zones": []},
+        "selection": {"groups": [], "weather_sites": [2]},
+        "model": {"params": {"stepSize": 1e-05, "fitIntercept": False}, "base_feature": "lag_1h"},
+        "rivals": [{"kind": "ridge", "params": {"regParam": 3}}],
+        "tracking": {"tags": {"a.b": 'said "so"\n\\ \x7f \U0001f600'}},
+    }
+    for settings in (Settings(), Settings.from_mapping(awkward)):
+        again = Settings.from_toml(settings.to_toml())
+        assert again == settings and digest(again) == digest(settings)
