@@ -2,20 +2,34 @@
 
 Spark's own booster can neither wait out a plateau nor continue from where it stopped, and it takes a pass
 over the cluster for every level of every tree. Here the trees of a block are grown side by side on the same
-stored residuals, each on its own sample of rows and columns, so that they share those passes.
+residuals, each on its own sample of rows and columns, so that they share those passes.
 
 The trees are handled as the JVM's objects throughout, since only its API can put a boosted model together.
 """
 
+import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, repeat
 
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.runtime import checkpointed, drop_checkpoint
+from spotwatt.functions.numbers import repeatable_sum
+from spotwatt.runtime import checkpointed, concurrently, drop_checkpoint
+from spotwatt.settings import ModelSettings
+
+# The examples are written anew only after this many trees. Until then, those trees are applied as rows are read.
+CHECKPOINT_TREES = 50
+
+# A tree with its weight in the model.
+Term = tuple[JavaObject, float]
+# The training and the validation MAE; the second is none without validation rows.
+Errors = tuple[float, float | None]
 
 
 @dataclass(frozen=True)
@@ -28,71 +42,98 @@ class LearningCurve:
 
 
 def boost(
-    examples: DataFrame, params: GBTRegressor, patience: int, block_trees: int
+    examples: DataFrame, params: GBTRegressor, settings: ModelSettings
 ) -> tuple[GBTRegressionModel, LearningCurve]:
-    """Add trees to the mean until ``patience`` of them haven't lowered the validation MAE, and keep the best model.
+    """Add trees to the mean until the validation MAE has stopped falling, and keep the model as of its lowest.
 
     The examples have ``features``, a ``label`` and ``is_train``; the other rows only say where to stop, and
-    without any, the training error does. No tree is built twice, and only the latest residuals are kept.
+    without any, the training error does. No tree is built twice, and errors are measured only once boosting
+    could stop, which is seldom while it gains.
+    """
+    trees, judged, stop = [], [], None
+    with closing(_Residuals(examples)) as residuals:
+        mean = (DecisionTreeRegressor(maxDepth=0)._fit_java(residuals.train), 1.0)
+        residuals.subtract([mean])
+        while stop is None and len(trees) < params.getMaxIter():
+            earliest = stopping_point([*judged, *[math.inf] * (settings.patience + 1)], settings)
+            while len(trees) < min(earliest, params.getMaxIter()):
+                block = _grown(residuals, params, settings.block_trees, n_before=len(trees))
+                residuals.subtract(block)
+                trees += block
+            errors = residuals.errors()[1:]
+            judged = [on_train if on_val is None else on_val for on_train, on_val in errors]
+            stop = stopping_point(judged, settings)
+    best = judged.index(min(judged[:stop])) + 1
+    train_mae, val_mae = map(list, zip(*errors[:stop], strict=True))
+    model = params._copyValues(_assembled(params.uid, [mean, *trees[:best]]))
+    return model, LearningCurve(train_mae, val_mae, best)
+
+
+def stopping_point(errors: Sequence[float], settings: ModelSettings) -> int | None:
+    """After how many trees the last ``patience`` had first lowered the best error by no more than ``min_gain``."""
+    lowest, patience = list(accumulate(errors, min)), settings.patience
+    stalled = (n for n in range(patience, len(lowest)) if lowest[n] >= lowest[n - patience] * (1 - settings.min_gain))
+    return next((n + 1 for n in stalled), None)
+
+
+class _Residuals:
+    """The examples. The ``label`` of those in ``train`` is what the trees so far leave unexplained.
+
+    They are kept in the executors' memory over a checkpoint in the shared folder, from which lost parts are reread.
     """
-    state = checkpointed(examples)
-    mean = DecisionTreeRegressor(maxDepth=0)._fit_java(state.where("is_train"))
-    state, (latest,) = _subtract(state, [mean], 1.0)
-    trees, errors, best = [], [], 0
-    while len(trees) < min(params.getMaxIter(), best + patience):
-        train = state.where("is_train")
-        if params.getLossType() == "absolute":
-            train = train.withColumn("label", F.signum("label") * latest[0])
-        forest = _forest(params, min(block_trees, params.getMaxIter() - len(trees)), params.getSeed() + len(trees))
-        block = list(forest._fit_java(train).trees())
-        state, block_errors = _subtract(state, block, params.getStepSize())
-        trees, errors, latest = trees + block, errors + block_errors, block_errors[-1]
-        best = best_tree_count([on_train if on_val is None else on_val for on_train, on_val in errors], patience)
-    drop_checkpoint(state)
-    train_mae, val_mae = map(list, zip(*errors[: best + patience], strict=True))
-    return _assembled(params, mean, trees[:best]), LearningCurve(train_mae, val_mae, best)
-
-
-def best_tree_count(errors: Sequence[float], patience: int) -> int:
-    """After how many trees the error was lowest, looking no further than ``patience`` trees past the best so far."""
-    best = 0
-    for index, error in enumerate(errors):
-        if index - best > patience:
-            break
-        if error < errors[best]:
-            best = index
-    return best + 1
-
-
-def _forest(params: GBTRegressor, n_trees: int, seed: int) -> RandomForestRegressor:
+
+    def __init__(self, examples: DataFrame):
+        self._stored = checkpointed(examples).persist()
+        self._stored_errors: list[Errors] = []
+        self._unstored: list[Term] = []
+        self._has_validation = not self._stored.where("not is_train").isEmpty()
+        self.train = self._stored.where("is_train")
+
+    def subtract(self, block: Sequence[Term]) -> None:
+        """Take some more trees off the labels."""
+        self._unstored += block
+        predicted = _assembled("unstored", self._unstored).transform(self._stored)
+        rows = predicted.selectExpr("features", "label - prediction as label", "is_train")
+        if len(self._unstored) >= CHECKPOINT_TREES:
+            errors, rows = self.errors(), checkpointed(rows).persist()
+            self.close()
+            self._stored, self._stored_errors, self._unstored = rows, errors, []
+        self.train = rows.where("is_train")
+
+    def errors(self) -> list[Errors]:
+        """The errors after each tree so far. One pass gives them for all trees since the checkpoint."""
+        if not self._unstored:
+            return self._stored_errors
+        measure = partial(_assembled("unstored", self._unstored).evaluateEachIteration, loss="absolute")
+        on_train, on_val = concurrently(
+            self._stored.sparkSession,
+            lambda: measure(self._stored.where("is_train")),
+            lambda: measure(self._stored.where("not is_train")) if self._has_validation else repeat(None),
+        )
+        return [*self._stored_errors, *zip(on_train, on_val, strict=False)]
+
+    def close(self) -> None:
+        """Free the memory and the checkpoint."""
+        drop_checkpoint(self._stored.unpersist())
+
+
+def _grown(residuals: _Residuals, params: GBTRegressor, n_trees: int, n_before: int) -> list[Term]:
+    """The next block of trees, as the members of a forest."""
+    train = residuals.train
+    if params.getLossType() == "absolute":
+        mae = train.agg(repeatable_sum("abs(label)") / F.count("*")).first()[0]
+        train = train.withColumn("label", F.signum("label") * mae)
     given = {param.name: value for param, value in params.extractParamMap().items()}
     shared = {name: value for name, value in given.items() if hasattr(RandomForestRegressor, name)}
-    return RandomForestRegressor(**shared | {"numTrees": n_trees, "seed": seed, "bootstrap": False})
-
-
-def _subtract(
-    state: DataFrame, trees: Sequence[JavaObject], rate: float
-) -> tuple[DataFrame, list[tuple[float, float | None]]]:
-    """The stored residuals that some more trees leave, and the training and validation error after each tree."""
-    rows = state
-    for n, tree in enumerate(trees):
-        rows = DataFrame(tree.setPredictionCol(f"tree{n}").transform(rows._jdf), rows.sparkSession)
-    left = [f"label - {rate}d * ({' + '.join(f'tree{n}' for n in range(last + 1))})" for last in range(len(trees))]
-    residuals = rows.selectExpr("features", f"{left[-1]} as label", "is_train", f"array({', '.join(left)}) as left")
-    updated = checkpointed(residuals)
-    drop_checkpoint(state)
-    maes = [
-        f"struct(avg(if(is_train, abs(left[{n}]), null)), avg(if(is_train, null, abs(left[{n}]))))"
-        for n in range(len(trees))
-    ]
-    return updated, list(updated.selectExpr(*maes).first())
-
-
-def _assembled(params: GBTRegressor, mean: JavaObject, trees: Sequence[JavaObject]) -> GBTRegressionModel:
-    """One of Spark's own boosted models, with its params, which is saved, loaded and applied like any other."""
+    own = {"numTrees": min(n_trees, params.getMaxIter() - n_before), "seed": params.getSeed() + n_before}
+    forest = RandomForestRegressor(**shared | own, bootstrap=False)._fit_java(train)
+    return [(tree, params.getStepSize()) for tree in forest.trees()]
+
+
+def _assembled(uid: str, terms: Sequence[Term]) -> GBTRegressionModel:
+    """One of Spark's own boosted models, which is saved, loaded and applied like any other."""
     jvm, as_array = SparkSession.active().sparkContext._jvm, GBTRegressionModel._new_java_array
-    regression = jvm.org.apache.spark.ml.regression
-    members = as_array([mean, *trees], regression.DecisionTreeRegressionModel)
-    weights = as_array([1.0, *[params.getStepSize()] * len(trees)], jvm.double)
-    model = regression.GBTRegressionModel(params.uid, members, weights, mean.numFeatures())
-    return params._copyValues(GBTRegressionModel(model))
+    regression, (trees, weights) = jvm.org.apache.spark.ml.regression, zip(*terms, strict=True)
+    members = as_array(list(trees), regression.DecisionTreeRegressionModel)
+    model = regression.GBTRegressionModel(uid, members, as_array(list(weights), jvm.double), trees[0].numFeatures())
+    return GBTRegressionModel(model)

@@ -5,14 +5,14 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from spotwatt.errors import EmptyDataError, SettingsError
 from spotwatt.models.boosting import LearningCurve, boost
-from spotwatt.runtime import checkpointed, task_count
+from spotwatt.runtime import checkpointed, drop_checkpoint, task_count
 from spotwatt.settings import PRICE, ZONE, ModelSettings, require_known
 
 SEED = 42
@@ -39,7 +39,7 @@ PRESETS = {
 
 @dataclass(frozen=True)
 class Regressor:
-    """A fitted model together with the columns it takes, which are saved and loaded with it."""
+    """A fitted model together with the columns it takes and its base feature, which are saved and loaded with it."""
 
     pipeline: PipelineModel
 
@@ -63,7 +63,7 @@ class Regressor:
 
     def importances(self) -> dict[str, float] | None:
         """Each input's share of the error reduction gained by the model's splits; none for a model without trees."""
-        model = self.pipeline.stages[-1]
+        model = self.pipeline.stages[1]
         if not hasattr(type(model), "featureImportances") or model.getMaxDepth() == 0:
             return None
         return dict(zip(self.inputs, model.featureImportances.toArray().tolist(), strict=True))
@@ -110,33 +110,46 @@ def fit_regressor(rows: DataFrame, features: Sequence[str], settings: ModelSetti
     if isinstance(estimator, GBTRegressor):
         return boost_with_early_stopping(rows, features, settings, target)[0]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = checkpointed(_examples(rows.where("split = 'train'"), assembler, target))
-    return Regressor(PipelineModel([assembler, estimator.fit(examples)]))
+    examples = checkpointed(_examples(rows.where("split = 'train'"), assembler, target, settings.base_feature))
+    try:
+        return _regressor(assembler, estimator.fit(examples), settings.base_feature)
+    finally:
+        drop_checkpoint(examples)
 
 
 def boost_with_early_stopping(
     rows: DataFrame, features: Sequence[str], settings: ModelSettings, target: str = PRICE
 ) -> tuple[Regressor, LearningCurve]:
-    """Boost until the validation MAE hasn't improved for ``patience`` trees, and keep the model as of the best."""
+    """Boost until ``patience`` trees gain no more than ``min_gain`` on validation, and keep the best model."""
     params = make_estimator(settings)
     if not isinstance(params, GBTRegressor):
         raise SettingsError(f"{settings.kind} isn't a boosted model")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = _examples(rows.where("split <> 'test'"), assembler, target)
-    model, curve = boost(examples, params, settings.patience, settings.block_trees)
-    return Regressor(PipelineModel([assembler, model])), curve
+    examples = _examples(rows.where("split <> 'test'"), assembler, target, settings.base_feature)
+    model, curve = boost(examples, params, settings)
+    return _regressor(assembler, model, settings.base_feature), curve
+
+
+def _regressor(assembler: VectorAssembler, model: Transformer, base: str | None) -> Regressor:
+    """The fitted stages, and one that adds the base feature back to what they predict."""
+    if base is None:
+        return Regressor(PipelineModel([assembler, model]))
+    rebased = f"select * except (prediction), prediction + double({base}) as prediction from __THIS__"
+    return Regressor(PipelineModel([assembler, model, SQLTransformer(statement=rebased)]))
 
 
-def _examples(rows: DataFrame, assembler: VectorAssembler, target: str) -> DataFrame:
+def _examples(rows: DataFrame, assembler: VectorAssembler, target: str, base: str | None) -> DataFrame:
     """The rows in a layout that depends on nothing but the train rows among them.
 
     Row sampling is seeded per partition, so a fixed layout makes a fit repeatable whatever files the
     rows came from and however many cores there are.
     """
+    require_known("base feature", [base] if base else [], assembler.getInputCols())
     n_rows = rows.where("split = 'train'").count()
     if not n_rows:
         raise EmptyDataError("no training row has the target and all selected features")
     n_tasks = task_count(rows.sparkSession, n_rows, fewest_rows=2_000)
     dealt = rows.select(ZONE, "ts", "split", target, *assembler.getInputCols()).repartition(n_tasks, ZONE, "ts")
     assembled = assembler.transform(dealt.sortWithinPartitions(ZONE, "ts"))
-    return assembled.selectExpr("features", f"double({target}) as label", "split = 'train' as is_train")
+    label = f"double({target}) - double({base})" if base else f"double({target})"
+    return assembled.selectExpr("features", f"{label} as label", "split = 'train' as is_train")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from spotwatt.errors import EmptyDataError, SettingsError
 from spotwatt.models import boosting, estimators, networks
-from spotwatt.runtime import ROWS_PER_TASK, local_frame, shared_folder
+from spotwatt.runtime import ROWS_PER_TASK, checkpointed, local_frame, shared_folder
 from spotwatt.settings import PRICE, ZONE, ModelSettings
 from tests.support import hour, tuples
 
 FEATURES = ["signal", "noise", "flag"]
+ANY_GAIN = ModelSettings(patience=2, min_gain=0.0)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_a_fit_ignores_test_rows_and_layout_and_survives_saving(rows, tmp_path):
 
 
 def test_boosting_stops_early_and_keeps_the_best_model(rows):
-    settings = ModelSettings(params={"maxDepth": 1, "stepSize": 0.2}, patience=2, block_trees=4)
+    settings = ModelSettings(params={"maxDepth": 1, "stepSize": 0.2}, patience=2, min_gain=0.0, block_trees=4)
     model, curve = estimators.boost_with_early_stopping(rows, FEATURES, settings)
     assert len(curve.train_mae) == len(curve.val_mae) == curve.best + 2
     assert curve.train_mae[-1] < curve.train_mae[0]
@@ -83,8 +84,42 @@ def test_a_fit_doesnt_depend_on_the_cores(rows, session_setting, monkeypatch):
 
 
 def test_patience_counts_from_the_first_best():
-    assert boosting.best_tree_count([5, 4, 4, 6, 1], patience=2) == 2
-    assert boosting.best_tree_count([5, 4, 4, 3, 9], patience=2) == 4
+    assert boosting.stopping_point([5, 4, 4, 6, 1], ANY_GAIN) == 2 + 2
+    assert boosting.stopping_point([5, 4, 4, 3, 9], ANY_GAIN) is None
+    assert boosting.stopping_point([5, 4, 4, 3, 9, 3], ANY_GAIN) == 4 + 2
+
+
+def test_gains_under_the_least_one_dont_keep_boosting_going(rows):
+    creeping = [100, 90, 80, 79.9, 79.8, 79.7]
+    assert boosting.stopping_point(creeping, ANY_GAIN) is None
+    assert boosting.stopping_point(creeping, ModelSettings(patience=2, min_gain=0.005)) == 5
+    _, curve = estimators.boost_with_early_stopping(rows, FEATURES, ModelSettings(patience=3, min_gain=0.5))
+    assert len(curve.val_mae) == curve.best == 4
+
+
+@pytest.mark.parametrize("kind", ["boosted_trees", "mean"])
+def test_a_saved_model_adds_its_base_feature_back_at_any_level(rows, tmp_path, kind):
+    def at_level(level):
+        return rows.selectExpr(f"* except ({PRICE})", f"{level} as latest", f"{PRICE} + {level} as {PRICE}")
+
+    settings = ModelSettings(kind, {"maxIter": 5} if kind == "boosted_trees" else {}, base_feature="latest")
+    model = estimators.fit_regressor(at_level("1000d * int(flag)"), [*FEATURES, "latest"], settings)
+    model.save(str(tmp_path / "model"))
+    predicted = estimators.Regressor.load(str(tmp_path / "model")).predict(at_level("50000d"))
+    assert predicted.agg(F.expr(f"avg(abs({PRICE} - prediction))")).first()[0] < 11
+    with pytest.raises(SettingsError, match="unknown base feature"):
+        estimators.fit_regressor(rows, FEATURES, settings)
+
+
+def test_examples_are_rewritten_only_every_so_many_trees(rows, monkeypatch):
+    written = []
+    monkeypatch.setattr(boosting, "checkpointed", lambda examples: written.append(1) or checkpointed(examples))
+    settings = ModelSettings(params={"maxIter": 10, "maxDepth": 2}, block_trees=2)
+    _, unbroken = estimators.boost_with_early_stopping(rows, FEATURES, settings)
+    assert len(written) == 1
+    monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 4)
+    _, curve = estimators.boost_with_early_stopping(rows, FEATURES, settings)
+    assert len(written) == 1 + 3 and curve.val_mae == pytest.approx(unbroken.val_mae)
 
 
 def test_any_spark_estimator_can_be_named(rows):
