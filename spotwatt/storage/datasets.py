@@ -1,25 +1,28 @@
 """Covariates stored as one dataset per zone or site, each with an entry in a manifest."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotwatt.functions.digests import content_digest
-from spotwatt.runtime import local_frame, write_parquet
-from spotwatt.storage.versions import VersionedFolder
+from spotwatt.runtime import local_frame, microsecond_timestamps, write_parquet
+from spotwatt.settings import StorageSettings
+from spotwatt.storage.versions import Version, VersionedFolder
+
+BUCKET = "bucket"
 
 _ENTRY = """source string, first_ts timestamp, last_ts timestamp, row_count bigint, variables array<string>,
     non_null_rows map<string, bigint>, content_hash string, stored_in string"""
 
 
 class DatasetStore:
-    """Replaces some datasets whole while leaving the files of all others alone.
+    """Replaces some datasets whole, and reads nothing but the current rows however often that was done.
 
-    A folder per dataset would mean millions of small files. Datasets that are written together share
-    files, sorted by key so that a filter on it skips the rest, and the manifest tells which write
-    holds the current rows of each.
+    A folder per dataset would mean millions of small files, so datasets are partitioned by a hash bucket of their
+    first key. A write supersedes the partitions that it touches, and carries their other datasets over. Its marker
+    says which write holds each partition, so that all of them change at once and earlier readers aren't disturbed.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
@@ -29,47 +32,96 @@ class DatasetStore:
         self.versions = VersionedFolder(spark, root)
 
     def manifest(self) -> DataFrame:
-        """One entry per stored dataset: its source, range, row counts, variables and content hash."""
+        """Per dataset: its source, range, row counts, variables, content hash and the write that brought it."""
         schema = f"{self._key_schema}, {_ENTRY}"
         version = self.versions.latest()
         if version is None:
             return local_frame(self._spark, schema)
         return self._spark.read.schema(schema).parquet(version.path("manifest"))
 
-    def read(self, variables: Sequence[str]) -> DataFrame:
-        """The current rows of all datasets, with the given variables."""
-        writes = self.versions.current().facts["writes"]
-        values = ", ".join(f"{name} double" for name in variables)
-        reader = self._spark.read.schema(f"{self._key_schema}, ts timestamp, {values}, stored_in string")
-        rows = reader.parquet(*(f"{self.versions.root}/{name}/rows" for name in writes))
-        if len(writes) > 1:
-            rows = rows.join(self.manifest(), [*self.keys, "stored_in"], "left_semi")
+    def read(self, variables: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows with the given variables.
+
+        ``wanted`` holds values of the first key. Only their datasets are returned, and only their partitions opened.
+        """
+        facts = self.versions.current().facts
+        rows = self._scan(facts["partitions"], variables)
+        if wanted is not None:
+            in_reach = F.col(BUCKET).isin(self._buckets_of(wanted, facts["n_buckets"]))
+            rows = rows.where(in_reach).join(wanted, self.keys[0], "left_semi")
         return rows.select(*self.keys, "ts", *variables)
 
     def replace(
-        self, rows: DataFrame, variables: Sequence[str], datasets: DataFrame | None = None, **facts: Any
+        self,
+        rows: DataFrame,
+        variables: Sequence[str],
+        datasets: DataFrame | None = None,
+        *,
+        storage: StorageSettings = StorageSettings(),
+        **facts: Any,
     ) -> None:
         """Make these rows, which tell whether they are ``synthetic``, the whole of the datasets they belong to.
 
-        Those of the given ``datasets`` that have no rows become empty.
+        Those of the given ``datasets`` that have no rows become empty. All others keep their rows, their variables
+        and their entries. If the number of buckets has changed, every partition is rewritten.
         """
-        is_first = self.versions.latest() is None
-        with self.versions.new_version(**facts) as version:
-            tagged = rows.select(*self.keys, "ts", *variables, "synthetic", F.lit(version.name).alias("stored_in"))
-            written = write_parquet(tagged.sortWithinPartitions(*self.keys, "ts"), version.path("rows"))
-            entries = self._describe(written, variables)
+        previous, n_buckets = self.versions.latest(), storage.dataset_buckets
+        with self.versions.new_version(n_buckets=n_buckets, **facts) as version:
+            self._write(rows.select(*self.keys, "ts", *variables, "synthetic"), version)
+            fetched = self._scan(self._own_partitions(version), variables, "synthetic boolean")
+            entries = self._describe(fetched, variables)
             if datasets is not None:
-                empty = {"row_count": 0, "stored_in": version.name}
-                entries = entries.join(datasets.select(*self.keys), self.keys, "full").fillna(empty)
-            if not is_first:
+                entries = entries.join(datasets.select(*self.keys), self.keys, "full").fillna({"row_count": 0})
+            entries = entries.withColumn("stored_in", F.lit(version.name))
+            if previous:
                 entries = entries.unionByName(self.manifest().join(entries, self.keys, "left_anti"))
             manifest = write_parquet(entries, version.path("manifest"))
-            in_use = [] if is_first else [row.stored_in for row in manifest.select("stored_in").distinct().collect()]
-            version.facts["writes"] = sorted({version.name, *in_use})
+            untouched = self._carry_over(previous, version, manifest) if previous else {}
+            version.facts["partitions"] = untouched | self._own_partitions(version)
+            version.facts["variables"] = sorted({*variables, *(previous.facts["variables"] if previous else ())})
+
+    def _carry_over(self, previous: Version, version: Version, manifest: DataFrame) -> dict[str, str]:
+        """Copy the kept datasets of the superseded partitions into the new ones, and return the other partitions."""
+        replaced, held = manifest.where(F.col("stored_in") == version.name), previous.facts["partitions"]
+        superseded = held
+        if previous.facts["n_buckets"] == version.facts["n_buckets"]:
+            touched = set(map(str, self._buckets_of(replaced, version.facts["n_buckets"])))
+            superseded = {bucket: write for bucket, write in held.items() if bucket in touched}
+        if superseded:
+            kept = self._scan(superseded, previous.facts["variables"]).join(replaced, self.keys, "left_anti")
+            self._write(kept, version)
+        return {bucket: write for bucket, write in held.items() if bucket not in superseded}
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).cast("int")
+
+    def _buckets_of(self, datasets: DataFrame, n_buckets: int) -> list[int]:
+        return datasets.agg(F.collect_set(self._bucket(n_buckets))).first()[0]
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        """Add rows to an unpublished version. Rebalancing gives a small bucket one file, and a hot one many tasks."""
+        dealt = rows.withColumn(BUCKET, self._bucket(version.facts["n_buckets"])).hint("rebalance", BUCKET)
+        in_order = dealt.sortWithinPartitions(BUCKET, *self.keys, "ts")
+        with microsecond_timestamps(self._spark):
+            in_order.write.partitionBy(BUCKET).mode("append").parquet(version.path("rows"))
+
+    def _own_partitions(self, version: Version) -> dict[str, str]:
+        folders = (name.partition("=") for name in self.versions.files.names(version.path("rows")))
+        return {bucket: version.name for column, _, bucket in folders if column == BUCKET}
+
+    def _scan(self, partitions: Mapping[str, str], variables: Sequence[str], *more_fields: str) -> DataFrame:
+        """One scan over partitions that lie in different writes, which Spark would otherwise take for two tables."""
+        values = [f"{name} double" for name in variables]
+        schema = ", ".join([self._key_schema, "ts timestamp", *values, *more_fields, f"{BUCKET} int"])
+        if not partitions:
+            return local_frame(self._spark, schema)
+        paths = [f"{self.versions.root}/{write}/rows/{BUCKET}={bucket}" for bucket, write in partitions.items()]
+        options = {"basePath": self.versions.root, "ignoreInvalidPartitionPaths": True}
+        return self._spark.read.schema(schema).options(**options).parquet(*paths)
 
     def _describe(self, rows: DataFrame, variables: Sequence[str]) -> DataFrame:
         counts = ", ".join(f"'{name}', count({name})" for name in variables)
-        return rows.groupBy(*self.keys, "stored_in").agg(
+        return rows.groupBy(*self.keys).agg(
             F.expr("if(bool_or(synthetic), 'synthetic', 'real') as source"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
