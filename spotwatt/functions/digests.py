@@ -14,6 +14,6 @@ def content_digest(columns: Sequence[str], where: str = "true") -> Column:
     """
     row = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
     first, second = (
-        f"string(sum(cast(xxhash64({seed}, {row}) as decimal(20, 0))) filter (where {where}))" for seed in (1, 2)
+        f"string(sum(if({where}, cast(xxhash64({seed}, {row}) as decimal(20, 0)), null)))" for seed in (1, 2)
     )
     return F.expr(f"sha2(concat({first}, ':', {second}), 256)")

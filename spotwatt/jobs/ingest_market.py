@@ -1,8 +1,9 @@
 """Ingest: from landed price, load and generation feeds to one clean series per zone, with a manifest."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ from spotwatt.runtime import concurrently, materialise, write_parquet
 from spotwatt.settings import LOAD, PRICE, ZONE, IngestSettings, Settings, digest
 from spotwatt.sources.csv_files import read_csv, write_csv
 from spotwatt.sources.tables import Tables
+from spotwatt.storage.series_table import SeriesTable
 from spotwatt.storage.versions import Version
 from spotwatt.storage.workspace import Workspace
 
@@ -94,10 +96,15 @@ class MarketFeeds:
         """The aligned rows without the zones that mix real and synthetic data."""
         return lookup(aligned, verdicts.where("verdict = 'mixed'").select(ZONE), [ZONE], "left_anti")
 
-    def cleaned(self, admitted: DataFrame) -> DataFrame:
-        """The rows on their grid, with short gaps filled."""
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the clean series."""
+        return [ZONE, "ts", *self._settings.value_columns, *(["is_imputed"] if self._settings.flag_imputed else [])]
+
+    def audited(self, admitted: DataFrame) -> DataFrame:
+        """The rows on their grid with short gaps filled, beside those that are dropped, and what each had observed."""
         settings = self._settings
-        filled = grid.fill_gaps(
+        return grid.fill_gaps(
             admitted,
             self.series,
             settings.value_columns,
@@ -105,41 +112,48 @@ class MarketFeeds:
             max_gap=settings.max_gap_periods,
             method=settings.fill_method,
             drop_unfilled=settings.drop_long_gaps,
+            audited=True,
         )
-        return filled if settings.flag_imputed else filled.drop("is_imputed")
 
-    def manifest(self, admitted: DataFrame, clean: DataFrame, verdicts: DataFrame) -> DataFrame:
+    def cleaned(self, admitted: DataFrame) -> DataFrame:
+        """The rows on their grid, with short gaps filled."""
+        return self.audited(admitted).where("is_kept").select(*self.columns)
+
+    def figures(self, hashed: Sequence[str]) -> list[Column]:
+        """Aggregates over audited rows, of one zone or of all: what became of them, and a digest of those kept."""
+        is_incomplete = " or ".join(f"{name} is null" for name in self._settings.value_columns)
+        return [
+            F.expr("count_if(is_kept) as row_count"),
+            F.expr("count_if(is_kept and is_imputed) as n_imputed_rows"),
+            F.expr(f"count_if(is_kept and ({is_incomplete})) as n_unfilled_rows"),
+            content_digest(hashed, "is_kept").alias("content_hash"),
+        ]
+
+    def manifest(self, audited: DataFrame, verdicts: DataFrame) -> DataFrame:
         """Per zone with a grid: what was observed on it, what became of its rows, and under which settings."""
         settings = self._settings
-        counts = {f"n_{name.partition('_')[0]}": name for name in settings.value_columns}
-        observed = grid.grid_summary(admitted, self.series, counts, settings.resolution)
-        kept = clean.groupBy(ZONE).agg(
-            F.expr("min(ts) as first_ts"),
-            F.expr("max(ts) as last_ts"),
-            F.expr("count(*) as row_count"),
-            F.expr(f"count({', '.join(settings.value_columns)}) as n_complete_after"),
-            content_digest([name for name in clean.columns if name != ZONE]).alias("content_hash"),
+        counts = [f"n_{name.partition('_')[0]}" for name in settings.value_columns]
+        zones = audited.groupBy(ZONE).agg(
+            F.expr("min(if(is_kept, ts, null)) as first_ts"),
+            F.expr("max(if(is_kept, ts, null)) as last_ts"),
+            *grid.audit_counts(counts),
+            *self.figures(self.columns[1:]),
         )
-        return (
-            observed.join(kept, ZONE, "left")
-            .fillna(0, ["row_count", "n_complete_after"])
-            .join(verdicts, ZONE)
-            .selectExpr(
-                ZONE,
-                "first_ts",
-                "last_ts",
-                "n_grid_rows",
-                "row_count",
-                "n_complete_after - n_complete as n_imputed_rows",
-                "n_grid_rows - row_count as n_dropped_rows",
-                *counts,
-                "content_hash",
-                "row_count - n_complete_after as n_unfilled_rows",
-                "verdict as source",
-                f"{settings.max_gap_periods} as max_gap_periods",
-                f"'{settings.fill_method}' as fill_method",
-                f"'{settings.resolution}' as resolution",
-            )
+        return zones.join(verdicts, ZONE).selectExpr(
+            ZONE,
+            "first_ts",
+            "last_ts",
+            "n_grid_rows",
+            "row_count",
+            "n_imputed_rows",
+            "n_grid_rows - row_count as n_dropped_rows",
+            *counts,
+            "content_hash",
+            "n_unfilled_rows",
+            "verdict as source",
+            f"{settings.max_gap_periods} as max_gap_periods",
+            f"'{settings.fill_method}' as fill_method",
+            f"'{settings.resolution}' as resolution",
         )
 
     def skipped_zones(self, manifest: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -157,6 +171,9 @@ def run(tables: Tables, workspace: Workspace, settings: Settings, resume: bool =
     Tables and sources are checked before anything is stored. A stored generation mix of the unchanged feed is
     reused. With ``stored_covariates``, the zones' datasets of generation and weather are brought up to date on the
     way, and ``covariates`` says what was done. With ``resume``, an output made from the same inputs is kept.
+
+    The grid is laid out once. The version's facts hold the counts and the ``content_hash`` of the whole table, as
+    observed while it was written, and the manifest is one aggregate over what was written.
     """
     spark, output = workspace.spark, workspace.output(OUTPUT)
     market = MarketFeeds(tables, settings.ingest)
@@ -166,29 +183,27 @@ def run(tables: Tables, workspace: Workspace, settings: Settings, resume: bool =
 
     tables.validate(*market.table_names)
     verdicts = materialise(market.verdicts(), "sources")
-    refreshed, mix = [], ingest_generation.current_mix(tables, workspace, settings)
+    refreshed, mix = [], ingest_generation.current_mix(tables, workspace, settings, market.zones)
     if settings.ingest.stored_covariates and settings.ingest.generation_sources:
         requests = market.requests(verdicts)
         refreshed.append(stored_covariates.refresh_generation(requests, market.series, tables, workspace, settings))
-        mix = workspace.generation.read(settings.ingest.generation_columns)
+        mix = workspace.generation.read(settings.ingest.generation_columns, market.zones)
     aligned = materialise(market.aligned(mix), "aligned")
     require_rows(aligned, "the feeds have no rows of a listed zone from the start date on")
     admitted = market.admitted(aligned, verdicts)
     with output.new_version(inputs=inputs, resolution=settings.ingest.resolution) as version:
-        clean = write_parquet(market.cleaned(admitted), version.path("series"))
-        manifest = market.manifest(admitted, clean, verdicts)
-        version.facts.update(series_schema=clean.schema.jsonValue(), manifest_schema=manifest.schema.jsonValue())
-        concurrently(
-            spark,
-            lambda: write_csv(clean, version.path("series_csv")),
-            lambda: manifest.write.options(**_JSON).json(version.path("manifest")),
-        )
-        stored = read_manifest(spark, version)
-        _, version.facts["content_hash"] = concurrently(
-            spark,
-            lambda: report(market.skipped_zones(stored, verdicts), version.path("skipped_zones"), "zones were skipped"),
-            lambda: stored.agg(content_digest([ZONE, "content_hash"])).first()[0],
-        )
+        audited, figures = market.audited(admitted), market.figures(market.columns)
+        table, totals = SeriesTable.write(audited, version.path("series"), market.series, ~F.col("is_kept"), *figures)
+        manifest = market.manifest(table.read_all(spark), verdicts)
+        version.facts.update(totals, layout=table.layout(), columns=market.columns)
+        version.facts["manifest_schema"] = manifest.schema.jsonValue()
+
+        def describe() -> None:
+            manifest.write.options(**_JSON).json(version.path("manifest"))
+            skipped = market.skipped_zones(read_manifest(spark, version), verdicts)
+            report(skipped, version.path("skipped_zones"), "zones were skipped")
+
+        concurrently(spark, describe, lambda: write_csv(read_series(spark, version), version.path("series_csv")))
         if settings.ingest.stored_covariates:
             requests = weather_requests(series_ends(spark, version), market.zones)
             refreshed.append(stored_covariates.refresh_weather(requests, tables, workspace, settings))
@@ -196,14 +211,20 @@ def run(tables: Tables, workspace: Workspace, settings: Settings, resume: bool =
     return version
 
 
+def series_table(version: Version) -> SeriesTable:
+    """The table that a run stored. It knows the zones' measured series, and also holds the rows that were dropped."""
+    return SeriesTable.described(version.path("series"), version.facts["layout"])
+
+
 def read_series(spark: SparkSession, version: Version) -> DataFrame:
-    """The clean series that a run stored."""
-    return spark.read.schema(StructType.fromJson(version.facts["series_schema"])).parquet(version.path("series"))
+    """The clean series that a run stored, bucketed by zone."""
+    return series_table(version).read(spark).select(*version.facts["columns"])
 
 
 def read_series_csv(spark: SparkSession, version: Version) -> DataFrame:
     """The same rows from the CSV copy, which is there for other tools."""
-    return read_csv(spark, version.path("series_csv"), StructType.fromJson(version.facts["series_schema"]))
+    stored = series_table(version).schema
+    return read_csv(spark, version.path("series_csv"), StructType([stored[name] for name in version.facts["columns"]]))
 
 
 def series_ends(spark: SparkSession, version: Version) -> DataFrame:

@@ -60,6 +60,13 @@ def context_needed(settings: FeatureSettings) -> set[str]:
     return {part for block in settings.blocks for part in _NEEDS.get(block, ())}
 
 
+def require_context(context: Context, settings: FeatureSettings) -> None:
+    """Fail if a part of the context is absent that the enabled blocks use."""
+    lacking = sorted(part for part in context_needed(settings) if getattr(context, part) is None)
+    if lacking:
+        raise SettingsError(f"the enabled feature blocks need {' and '.join(lacking)}")
+
+
 def build_features(
     clean: DataFrame, context: Context, settings: FeatureSettings, series: Series = Series((ZONE,)), target: str = PRICE
 ) -> DataFrame:
@@ -68,22 +75,23 @@ def build_features(
     Rows are counted across gaps and split boundaries. A covariate without an availability lag stays
     as an ``external`` feature. ``clean`` is read more than once, so it should be a stored table.
     """
-    lacking = sorted(part for part in context_needed(settings) if getattr(context, part) is None)
-    if lacking:
-        raise SettingsError(f"the enabled feature blocks need {' and '.join(lacking)}")
-    lagged = {name: lag for name, lag in settings.availability_lags.items() if name != target}
-    settings = replace(settings, availability_lags=lagged)
-    roles = {**_NOT_FEATURES, target: Declared(target, "base", "target")}
-    given = [roles.get(name, Declared(name, "external")) for name in clean.columns if name not in lagged]
-    # The joins come first, while the rows that they shuffle are still narrow.
-    rows, dated = _with_calendar(clean, context, settings)
-    rows, weather = _with_weather(rows, context, settings)
-    rows, past = _with_history(rows, context, settings, series.measured(clean), target)
+    require_context(context, settings)
+    # The windows come first, so that they find a bucketed series as it is stored.
+    rows, past = with_history(clean, context, settings, series, target)
+    given = [plain_column(name, target) for name in clean.columns if name in rows.columns]
+    rows, dated = with_calendar(rows, context, settings)
+    rows, weather = with_weather(rows, context, settings)
     columns = sorted([*given, *dated, *past, *weather], key=lambda column: GROUP_ORDER.index(column.group))
     return declare(rows, columns)
 
 
-def _with_calendar(clean: DataFrame, context: Context, settings: FeatureSettings) -> Widened:
+def plain_column(name: str, target: str) -> Declared:
+    """The declaration of a column that the series itself has."""
+    return Declared(name, "base", "target") if name == target else _NOT_FEATURES.get(name, Declared(name, "external"))
+
+
+def with_calendar(clean: DataFrame, context: Context, settings: FeatureSettings) -> Widened:
+    """The blocks that follow from a row's time and its zone's holidays."""
     zones, rules = context.zones, context.holiday_rules
 
     def add_columns(timed: DataFrame) -> DataFrame:
@@ -100,8 +108,10 @@ def _with_calendar(clean: DataFrame, context: Context, settings: FeatureSettings
     return dated, [Declared(name, "calendar") for name in names]
 
 
-def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings, series: Series, target: str) -> Widened:
-    """All blocks that count rows back, over one sort of each series."""
+def with_history(rows: DataFrame, context: Context, settings: FeatureSettings, series: Series, target: str) -> Widened:
+    """All blocks that count rows back, over one sort of each series. Covariates that are published late are dropped."""
+    lagged = {name: lag for name, lag in settings.availability_lags.items() if name != target}
+    settings, series = replace(settings, availability_lags=lagged), series.measured(rows)
     flow_lags = {f"flow{border}": settings.flow_lag for border in range(1, settings.flow_borders + 1)}
     if "flow" in settings.blocks:
         flows = covariates.border_flows(context.flow_feed, context.zones, settings.flow_borders)
@@ -127,7 +137,7 @@ def _with_history(rows: DataFrame, context: Context, settings: FeatureSettings,
     return combined.add_to(rows, series).drop(*settings.availability_lags, *flow_lags), columns
 
 
-def _with_weather(rows: DataFrame, context: Context, settings: FeatureSettings) -> Widened:
+def with_weather(rows: DataFrame, context: Context, settings: FeatureSettings) -> Widened:
     """Weather and its derivatives. Those are taken once per site, however many zones share it."""
     weather, groups = context.weather, {}
     if "weather" in settings.blocks:

@@ -18,6 +18,7 @@ from spotwatt.operators.series import Series
 from spotwatt.settings import FILL_METHODS, require_at_least, require_known
 
 SLOTS_PER_BLOCK = 1_024
+AUDIT_COLUMNS = ("is_kept", "observed_bits", "n_grid_rows")
 
 
 def _place_on_grid(rows: DataFrame, series: Series, columns: Sequence[str], resolution: str) -> DataFrame:
@@ -55,6 +56,7 @@ def fill_gaps(
     max_gap: int = 2,
     method: str = "ffill",
     drop_unfilled: bool = False,
+    audited: bool = False,
 ) -> DataFrame:
     """Put each series on its grid and fill the gaps of at most ``max_gap`` rows; longer ones stay wholly empty.
 
@@ -62,6 +64,9 @@ def fill_gaps(
     value, if there is one. ``is_imputed`` marks rows that became complete; observed values never
     change. With ``drop_unfilled`` only complete rows are returned, and long gaps are never laid out.
     A time that occurs twice in a series fails the job.
+
+    If ``audited``, rows that were delivered but dropped are returned too, and all have the ``AUDIT_COLUMNS``: whether
+    the row is kept, a bit for each column that had a value before filling, and the length of the series' grid.
     """
     require_known("fill method", [method], FILL_METHODS)
     require_at_least("max_gap", 0, max_gap)
@@ -84,17 +89,25 @@ def fill_gaps(
         f"coalesce(if(_at = _slot, {name}, null), if({fillable}, {_estimate(name, method)}, null)) as {name}"
         for name in columns
     ]
-    filled = (
-        laid_out.where("_at >= 0")
-        .selectExpr(
-            *series.keys,
-            f"{_time_of('_at', resolution)} as ts",
-            *values,
-            f"_at = _slot and {_complete(columns)} as _was_complete",
-        )
-        .selectExpr("* except (_was_complete)", f"not _was_complete and {_complete(columns)} as is_imputed")
+    bits = " + ".join(f"if({name} is null, 0, {2**n})" for n, name in enumerate(columns))
+    filled = laid_out.selectExpr(
+        *series.keys,
+        f"{_time_of('_at', resolution)} as ts",
+        *values,
+        f"_at = _slot and {_complete(columns)} as _was_complete",
+        "_at >= 0 as _on_grid",
+        f"if(_at = _slot, {bits}, 0) as observed_bits",
+        "_last_slot + 1 as n_grid_rows",
+    ).selectExpr(
+        *series.keys,
+        "ts",
+        *columns,
+        f"not _was_complete and {_complete(columns)} as is_imputed",
+        f"_on_grid and ({not drop_unfilled} or {_complete(columns)}) as is_kept",
+        "observed_bits",
+        "n_grid_rows",
     )
-    return filled.where(_complete(columns)) if drop_unfilled else filled
+    return filled if audited else filled.where("is_kept").drop(*AUDIT_COLUMNS)
 
 
 def _surroundings(window: WindowSpec, columns: Sequence[str], max_gap: int, method: str) -> dict[str, Column]:
@@ -134,15 +147,10 @@ def _lay_out(rows: DataFrame, until: str) -> DataFrame:
     )
 
 
-def grid_summary(rows: DataFrame, series: Series, counts: Mapping[str, str], resolution: str = "hourly") -> DataFrame:
-    """Per series: ``n_grid_rows``, ``n_complete``, and under each name in ``counts`` the rows that have that column."""
-    columns = list(counts.values())
-    observed = {"n_complete": ", ".join(columns), **counts}
-    return (
-        _place_on_grid(rows, series, columns, resolution)
-        .groupBy(*series.keys)
-        .agg(F.expr("max(_last_slot) + 1 as n_grid_rows"), *(F.expr(f"count({c}) as {n}") for n, c in observed.items()))
-    )
+def audit_counts(names: Sequence[str]) -> list[Column]:
+    """Aggregates over a series' audited rows: ``n_grid_rows``, and under each name the rows that had that column."""
+    observed = [F.expr(f"count_if(getbit(observed_bits, {n}) = 1) as {name}") for n, name in enumerate(names)]
+    return [F.expr("max(n_grid_rows) as n_grid_rows"), *observed]
 
 
 def missing_runs(

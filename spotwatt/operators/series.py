@@ -100,14 +100,18 @@ class Series:
         Only the long series are stored. A filter on the keys passes through earlier steps, so the short
         ones flow through a chain of steps as if there were no others.
         """
-        long_series = self.measured(rows).long_series
-        if not long_series:
+        measured = self.measured(rows)
+        if not measured.long_series:
             return whole(rows)
-        if len(long_series) > LONG_SERIES_LISTED or not self.keys:
+        if len(measured.long_series) > LONG_SERIES_LISTED or not self.keys:
             return cut_up(materialise(rows, "long-series"))
-        is_long = self._identity().isin(*long_series)
+        is_long = measured.is_long()
         return whole(rows.where(~is_long)).unionByName(cut_up(materialise(rows.where(is_long), "long-series")))
 
+    def is_long(self) -> Column:
+        """Whether a row's series, as measured, is among those that are cut up."""
+        return F.lit(True) if len(self.long_series) > LONG_SERIES_LISTED else self._identity().isin(*self.long_series)
+
     def _identity(self) -> Column:
         return F.xxhash64(F.lit(0), *self.keys)
 
