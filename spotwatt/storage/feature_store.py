@@ -2,23 +2,26 @@
 
 import json
 import logging
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotwatt.errors import EmptyDataError, StorageError
-from spotwatt.functions.times import utc_date
+from spotwatt.errors import DataError, EmptyDataError, StorageError
+from spotwatt.functions.times import utc_date, year_month
 from spotwatt.operators.catalog import declarations, feature_names, require_same_columns, target_name
 from spotwatt.operators.guards import require_columns
+from spotwatt.operators.selection import in_split
 from spotwatt.runtime import write_parquet
-from spotwatt.settings import Settings, digest
+from spotwatt.settings import ZONE, Settings, digest
 from spotwatt.storage.versions import Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 ROWS, SCHEMA, MANIFEST = "rows", "schema.json", "manifest.json"
+MONTH = "year_month"
 
 
 def feature_settings_hash(settings: Settings) -> str:
@@ -40,48 +43,77 @@ class FeatureStore:
     def write(self, table: DataFrame, **facts: Any) -> Version:
         """Store a table of declared columns in place of the previous one. An empty table is refused.
 
-        Each file is ordered by month, so that reading one split skips the rest by Parquet's statistics.
-        A folder per month would multiply the files by the length of the history.
+        With ``partition_features`` each UTC month gets a folder, which costs a shuffle. Otherwise each file is
+        ordered by month, so that reading one split opens all files but skips the rest by their statistics.
         """
-        time_column = self._settings.forecast.time_column
-        table = table.withColumnRenamed("ts", time_column)
-        by_month = table.sortWithinPartitions(F.trunc(utc_date(time_column), "month"))
         require_same_columns(table.columns, [column.name for column in declarations(table)])
+        time_column, by_month = self._settings.forecast.time_column, self._settings.storage.partition_features
         facts |= {"target": target_name(table), "time_column": time_column}
+        if not by_month:
+            laid_out = table.sortWithinPartitions(F.trunc(utc_date("ts"), "month"))
+        elif MONTH in table.columns:
+            raise DataError(f"a feature table with a column {MONTH} of its own can't be partitioned by month")
+        else:
+            dated = table.withColumn(MONTH, year_month(utc_date("ts")))
+            laid_out = dated.hint("rebalance", MONTH).sortWithinPartitions(MONTH, ZONE, "ts")
+        observation = Observation()
+        counted = laid_out.observe(observation, F.count("*").alias("n_rows")).withColumnRenamed("ts", time_column)
         with self.versions.new_version(settings_hash=feature_settings_hash(self._settings), **facts) as version:
-            n_rows = write_parquet(by_month, version.path(ROWS)).count()
-            if not n_rows:
+            written = write_parquet(counted, version.path(ROWS), [MONTH] if by_month else [])
+            if not observation.get["n_rows"]:
                 raise EmptyDataError("the feature table has no rows")
+            if by_month:
+                version.facts["reach"] = _reach_of_months(written)
             manifest = {
                 "resolution": self._settings.ingest.resolution,
-                "n_rows": n_rows,
+                **observation.get,
                 "n_columns": len(table.columns),
                 "n_features": len(feature_names(table)),
                 **version.facts,
             }
-            self.versions.files.write_text(version.path(SCHEMA), json.dumps(table.schema.jsonValue(), indent=1))
+            schema = table.withColumnRenamed("ts", time_column).schema
+            self.versions.files.write_text(version.path(SCHEMA), json.dumps(schema.jsonValue(), indent=1))
             self.versions.files.write_text(version.path(MANIFEST), json.dumps(manifest, indent=1))
+            version.facts["settings"] = self._settings.to_toml()
         return version
 
-    def open(self) -> DataFrame:
-        """The current table with its declarations.
+    def open(self, split: str | None = None, with_previous_rows: bool = False) -> DataFrame:
+        """The current table with its declarations, or one split of it, for which only its months' folders are opened.
 
-        Missing parts and columns that differ from the declared ones are errors. A corrupt manifest, another
-        target or changed feature settings only warn, since the rows are still usable.
+        ``with_previous_rows`` widens a split by earlier rows, among them each zone's last one before it, however
+        long ago. Missing parts and columns that differ from the declared ones are errors. A corrupt manifest,
+        another target or changed feature settings only warn, since the rows are still usable.
         """
         version, files = self.versions.current(), self.versions.files
         absent = [part for part in (ROWS, SCHEMA, MANIFEST) if not files.exists(version.path(part))]
         if absent:
             raise StorageError(f"the feature table at {version.path('')} lacks {', '.join(absent)}")
         declared = StructType.fromJson(json.loads(files.read_text(version.path(SCHEMA))))
+        reach = version.facts.get("reach")
+        expected = StructType(list(declared)).add(MONTH, "string") if reach else declared
         stored = self._spark.read.parquet(version.path(ROWS)).schema
-        require_same_columns(stored.names, declared.names)
+        require_same_columns(stored.names, expected.names)
         require_columns(stored, declared, "the feature table")
         self._warn_if_stale(files.read_text(version.path(MANIFEST)))
-        table = self._spark.read.schema(declared).parquet(version.path(ROWS))
+        table = self._spark.read.schema(expected).parquet(version.path(ROWS))
         if target_name(table) != self._settings.forecast.target:
             log.warning("the feature table was built for another target, %s; run featurise again", target_name(table))
-        return table.withColumnRenamed(version.facts.get("time_column", "ts"), "ts")
+        if split and reach:
+            table = table.where(self._in_months_of(split, reach if with_previous_rows else {}))
+        table = table.select(*declared.names).withColumnRenamed(version.facts["time_column"], "ts")
+        return table.where(in_split(split, self._settings.splits)) if split and not with_previous_rows else table
+
+    def built_with(self) -> Settings:
+        """The settings under which the current table was written."""
+        return Settings.from_toml(self.versions.current().facts["settings"])
+
+    def _in_months_of(self, split: str, reach: dict[str, str]) -> Column:
+        start, end = self._settings.splits.period(split)
+        wanted = F.lit(True) if end is None else F.col(MONTH) <= (end - timedelta(days=1)).isoformat()[:7]
+        if start is None:
+            return wanted
+        first = start.isoformat()[:7]
+        return wanted & (F.col(MONTH) >= min([first, *(earlier for month, earlier in reach.items() if month >= first)]))
 
     def _warn_if_stale(self, manifest: str) -> None:
         try:
@@ -91,3 +123,10 @@ class FeatureStore:
             return
         if built_with != feature_settings_hash(self._settings):
             log.warning("the feature settings have changed since the table was built; run featurise again")
+
+
+def _reach_of_months(written: DataFrame) -> dict[str, str]:
+    """For each month, the earliest that holds the row before one of its own. The calendar bounds their number."""
+    previous = F.lag(MONTH).over(Window.partitionBy(ZONE).orderBy(MONTH))
+    months = written.select(ZONE, MONTH).distinct().withColumn("earliest", F.coalesce(previous, MONTH))
+    return dict(months.groupBy(MONTH).agg(F.min("earliest")).collect())

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -6,8 +7,10 @@ import pytest
 from spotwatt.errors import DataError, EmptyDataError, StorageError
 from spotwatt.operators.catalog import declarations
 from spotwatt.operators.feature_table import Context, build_features
-from spotwatt.settings import FeatureSettings, Selection, Settings
-from tests.support import series_of, tuples
+from spotwatt.operators.selection import hide_target, in_split
+from spotwatt.runtime import local_frame
+from spotwatt.settings import PRICE, ZONE, FeatureSettings, Selection, Settings, Splits, StorageSettings
+from tests.support import hour, physical_plan, scanned_files, series_of, tuples
 
 LAGS_ONLY = Settings(features=FeatureSettings(blocks=("lag",)))
 
@@ -56,3 +59,33 @@ def test_changed_settings_and_a_corrupt_manifest_only_warn(workspace, version, c
     Path(version.path(".manifest.json.crc")).unlink(missing_ok=True)
     Path(version.path("manifest.json")).write_text("{")
     assert workspace.features(LAGS_ONLY).open().count() == 3 and "corrupt" in caplog.text
+
+
+@pytest.fixture
+def by_month(spark, workspace):
+    """Zone A has a row every ten days of 2024. Zone B pauses from March to July, and C ends in January."""
+    days = {"A": range(0, 360, 10), "B": [70, 200], "C": [3]}
+    rows = [(zone, hour(24 * day), float(day)) for zone, numbers in days.items() for day in numbers]
+    series = local_frame(spark, f"{ZONE} string, ts timestamp, {PRICE} double", rows)
+    features = FeatureSettings(blocks=("rolling",), rolling_windows=(2,))
+    store = workspace.features(Settings(features=features, storage=StorageSettings(partition_features=True)))
+    table = build_features(series, Context(), features)
+    store.write(table)
+    return store, table
+
+
+def test_a_split_of_a_table_by_month_opens_only_its_own_months(by_month):
+    store, table = by_month
+    assert (tuples(store.open()), declarations(store.open())) == (tuples(table), declarations(table))
+    for split, months in (("train", []), ("val", range(1, 7)), ("test", range(6, 13))):
+        rows = store.open(split)
+        assert tuples(rows) == tuples(table.where(in_split(split, Splits())))
+        assert {path.parent.name for path in scanned_files(rows)} == {f"year_month=2024-{n:02}" for n in months}
+    assert re.search(r"PartitionFilters: \[[^]]*year_month#\d+ >= 2024-06", physical_plan(rows))
+
+
+def test_a_split_can_reach_back_to_each_zones_previous_row(by_month):
+    store, table = by_month
+    widened, is_test = store.open("test", with_previous_rows=True), in_split("test", Splits())
+    assert tuples(hide_target(widened).where(is_test)) == tuples(hide_target(table).where(is_test))
+    assert min(path.parent.name for path in scanned_files(widened)) == "year_month=2024-03"
