@@ -1,6 +1,6 @@
 """What each column of a feature table is for. The declarations travel in the table's field metadata."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -58,6 +58,12 @@ def declarations(table: DataFrame) -> list[Declared]:
     ]
 
 
+def declared_or_plain(rows: DataFrame, plain: Callable[[str], Declared]) -> list[Declared]:
+    """A declaration for every column: its own, or what ``plain`` makes of its name."""
+    own = {column.name: column for column in declarations(rows)}
+    return [own.get(name) or plain(name) for name in rows.columns]
+
+
 def feature_declarations(table: DataFrame) -> list[Declared]:
     """The columns that a model may use."""
     return [column for column in declarations(table) if column.role == "feature"]

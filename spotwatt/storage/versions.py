@@ -48,7 +48,11 @@ class VersionedFolder:
         markers = [name for name in self.files.names(f"{self.root}/_versions") if name.endswith(".json")]
         if not markers:
             return None
-        return Version(self.root, **json.loads(self.files.read_text(f"{self.root}/_versions/{max(markers)}")))
+        return self.numbered(int(max(markers).removesuffix(".json")))
+
+    def numbered(self, number: int) -> Version:
+        """A version that was published, whether or not it is still the current one."""
+        return Version(self.root, **json.loads(self.files.read_text(self._marker(number))))
 
     def current(self) -> Version:
         """The current version, which must exist."""
@@ -71,19 +75,19 @@ class VersionedFolder:
         yield version
         draft = version.path("_marker")
         self.files.write_text(draft, json.dumps({"number": number, "name": version.name, "facts": version.facts}))
-        if not self.files.publish(draft, self._marker(version)):
+        if not self.files.publish(draft, self._marker(number)):
             raise StorageError(f"another writer has published version {number} of {self.root}")
         if self._keep:
             self._expire_before(version)
 
-    def _marker(self, version: Version) -> str:
-        return f"{self.root}/_versions/{version.number:012d}.json"
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:012d}.json"
 
     def _expire_before(self, newest: Version) -> None:
         self._published.append(newest)
         self._own_folders.add(newest.name)
         while len(self._published) > self._keep:
-            self.files.remove(self._marker(self._published.pop(0)))
+            self.files.remove(self._marker(self._published.pop(0).number))
         needed = {name for kept in self._published for name in (kept.name, *kept.facts.get("segments", ()))}
         for name in self._own_folders - needed:
             self.files.remove(f"{self.root}/{name}")
