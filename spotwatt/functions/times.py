@@ -79,8 +79,15 @@ def parse_extract_time(text: Column | str) -> Column:
 
 
 def parse_zoned_time(text: Column | str) -> Column:
-    """The instant of an ISO-8601 date and time that ends in ``Z`` or an offset, else null."""
+    """The instant of an ISO-8601 date and time that ends in ``Z`` or an offset, else null. A space may be the T."""
     text = as_column(text)
-    well_formed = text.rlike(rf"^{_DATE}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z")
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
+    well_formed = text.rlike(rf"^{_DATE}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z")
+    with_seconds = F.regexp_replace(text, r"([T ]\d\d:\d\d)(?=[Z+-])", "$1:00")
     return F.when(well_formed, with_seconds.try_cast("timestamp"))
+
+
+def parse_any_time(text: Column | str) -> Column:
+    """The instant of an ISO-8601 date, with or without a time, else null. Without an offset it is UTC."""
+    text = as_column(text)
+    zoned = F.when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00Z")))
+    return parse_zoned_time(zoned.when(text.rlike(r":[\d.]+[Z+-]"), text).otherwise(F.concat(text, F.lit("Z"))))

@@ -34,7 +34,7 @@ def price_series(feed: str) -> str:
 
 def zoned_time(text: str) -> str:
     """The instant of an ISO-8601 time with an offset, else null."""
-    pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
+    pattern = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
     return f"(case when regexp_full_match({text}, '{pattern}') then try_cast({text} as timestamptz) end)"
 
 

@@ -1,8 +1,13 @@
-"""CSV with a header, written so that it reads back unchanged in any session."""
+"""CSV with a header: the library's own, which reads back unchanged in any session, and that of other tools."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spotwatt.errors import StorageError
+
+CORRUPT_LINE = "_corrupt_line"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -20,8 +25,29 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files whose header matches a declared schema; a line that doesn't fit fails the read.
 
-    Times with an offset keep their instant, and times without one are UTC.
+    Times with an offset keep their instant, and times without one are UTC. Texts may hold line breaks, so each
+    file is read by one task, which suits the files that tasks have written.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": False, "multiLine": True}
     # Empty fields are null whatever the marker. With one that never occurs, a quoted empty text stays a text.
     return spark.read.schema(schema).options(**_DIALECT, **strict, nullValue="\0").csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a CSV file, or of one in a folder."""
+    try:
+        return spark.read.options(**_DIALECT).csv(path).columns
+    except AnalysisException as error:
+        raise StorageError(f"there is no CSV file at {path}") from error
+
+
+def scan_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV files with one record per line, so that many tasks can share a large one.
+
+    Each row has its ``_file``. A line that doesn't fit the schema is kept whole in ``CORRUPT_LINE``, which is
+    otherwise null. Spark judges only the fields that it reads, so store all columns before choosing among them.
+    A header that differs from the schema fails the read.
+    """
+    lenient = {"mode": "PERMISSIVE", "enforceSchema": False, "columnNameOfCorruptRecord": CORRUPT_LINE}
+    reader = spark.read.schema(f"{schema}, {CORRUPT_LINE} string").options(**_DIALECT, **lenient)
+    return reader.csv(path, positiveInf="inf", negativeInf="-inf").selectExpr("*", "_metadata.file_path as _file")

@@ -70,6 +70,7 @@ def test_zoned_times_need_their_offset(spark):
     cases = {
         "2024-01-01T01:00:00+01:00": utc(2024, 1, 1),
         "2024-01-01T01:00+0100": utc(2024, 1, 1),
+        "2024-01-01 01:00+01:00": utc(2024, 1, 1),
         "2024-01-01T00:00:00.25Z": utc(2024, 1, 1, 0, 0, 0, 250000),
         **dict.fromkeys(["2024-01-01T00:00:00", "2024-13-01T00:00:00Z", "2024-01-01Z", "1704067200"]),
     }
