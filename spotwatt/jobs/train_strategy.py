@@ -1,5 +1,6 @@
 """Train under a forecast strategy: save its models, and record one run with its errors overall and by step."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from spotwatt.operators.catalog import target_name
 from spotwatt.operators.runs import logged_value
 from spotwatt.operators.series import Series
 from spotwatt.runtime import write_parquet
-from spotwatt.settings import ZONE, Settings
+from spotwatt.settings import ZONE, ModelSettings, Selection, Settings
 from spotwatt.storage.run_registry import RunRegistry
 from spotwatt.storage.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _ERRORS = {
     "n_rows": "double(count(*))",
     "mae": metrics.FORMULAS["mae"],
@@ -27,7 +30,12 @@ _STEP = "_step_"
 
 
 def run(workspace: Workspace, settings: Settings) -> DataFrame:
-    """Train the settings' strategy on the target of the stored feature table, and return its errors by step."""
+    """Train the settings' strategy on the target of the stored feature table, and return its errors by step.
+
+    Strategies fit ridge regressions on the target's own history, whatever model and features the settings name.
+    """
+    if (settings.model, settings.selection) != (ModelSettings(), Selection()):
+        log.warning("multi-step strategies fit ridge regressions, and ignore [model] and [selection]")
     table = workspace.features(settings).open()
     target, series = target_name(table), Series((ZONE,)).measured(table)
     rows = table.dropna(subset=[target])
@@ -66,7 +74,7 @@ def record(examples: DataFrame, workspace: Workspace, settings: Settings) -> str
             "tags": tracking.as_entries({"run_name": strategy, **settings.tracking.tags}),
             "params": tracking.as_entries(model, tracking.experiment_params(settings, strategy)),
         }
-        workspace.registry.add(summary.withColumns(description))
+        workspace.registry.add(summary.withColumns(description), settings.tracking)
     return version.facts["run_id"]
 
 

@@ -27,7 +27,14 @@ REPORT_PARAMS = (
     "n_rows_val",
     "n_rows_test",
 )
-_MODEL_COLUMNS = ("intercept", "weights", "model_path", "input_columns", "training_id")
+# What only the runs of this library's own trainings have, with its type.
+_TRAINING_COLUMNS = {
+    "model_path": "string",
+    "input_columns": "array<string>",
+    "training_id": "string",
+    "training_path": "string",
+    "steps_hash": "string",
+}
 
 
 def logged_value(entries: str, key: str, split: str | None = None) -> Column:
@@ -45,6 +52,11 @@ def has_linear_model() -> Column:
     return F.coalesce(is_finite("intercept") & (F.size("weights") > 0) & sound, F.lit(False))
 
 
+def has_model() -> Column:
+    """Whether a registered run kept a model of either kind."""
+    return F.col("model_path").isNotNull() | has_linear_model()
+
+
 def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:
     """Per zone, the given columns of the run that started last; ties go to the greatest id."""
     newest = F.max_by(F.struct(*columns), F.struct("start_time", "run_id"))
@@ -53,7 +65,7 @@ def latest_runs(runs: DataFrame, *columns: str) -> DataFrame:
 
 def champions(runs: DataFrame, run_id: str | None = None) -> DataFrame:
     """Each zone's latest promoted run, whatever its scores, with its model. A given run replaces its zone's."""
-    model = [name for name in _MODEL_COLUMNS if name in runs.columns]
+    model = [name for name in ("intercept", "weights", *_TRAINING_COLUMNS) if name in runs.columns]
     chosen = F.col("run_id").eqNullSafe(F.lit(run_id))
     newest = F.max_by(F.struct("run_id", "start_time", *model), F.struct(chosen, "start_time", "run_id"))
     winners = runs.where(F.col("promoted") | chosen).groupBy(ZONE).agg(newest.alias("run"))
@@ -66,12 +78,11 @@ def champion_models(runs: DataFrame, run_id: str | None = None) -> DataFrame:
     A model is either linear and stored on its run, or a Spark ML model saved at ``model_path``.
     """
     winners = champions(runs, run_id)
-    if "model_path" not in winners.columns:
-        winners = winners.selectExpr("*", "string(null) as model_path", "cast(null as array<string>) as input_columns")
+    absent = {name: F.lit(None).cast(kind) for name, kind in _TRAINING_COLUMNS.items() if name not in runs.columns}
     inputs = F.when(F.col("model_path").isNotNull(), F.col("input_columns")).when(
         has_linear_model(), F.col("weights.feature")
     )
-    return winners.withColumn("inputs", inputs).drop("input_columns")
+    return winners.withColumns(absent).withColumn("inputs", inputs).drop("input_columns")
 
 
 def champion_registry(runs: DataFrame) -> DataFrame:
@@ -152,6 +163,23 @@ def leaderboard(runs: DataFrame, metric: str = "mae") -> DataFrame:
     )
 
 
+def experiment_summary(runs: DataFrame, aliased: DataFrame, metric: str = "mae") -> DataFrame:
+    """Per experiment and zone: its number of runs, their best validation score, and its champion with that score.
+
+    The champion is the one among those runs that ``aliased`` holds. If there are several, under different model
+    names, it is the latest.
+    """
+    score = finite(logged_value("run_metrics", metric, "val"))
+    marked = runs.withColumn("score", score).join(aliased.selectExpr("run_id", "true as is_aliased"), "run_id", "left")
+    summary = marked.groupBy("experiment", ZONE).agg(
+        F.expr("count(*) as n_runs"),
+        F.expr(f"{'max' if metric == 'r2' else 'min'}(score) as best_val_{metric}"),
+        F.expr("max(if(is_aliased, struct(start_time, run_id, score), null)) as champion"),
+    )
+    champion = ["champion.run_id as champion_run_id", f"champion.score as champion_val_{metric}"]
+    return summary.selectExpr("experiment as experiment_name", ZONE, "n_runs", f"best_val_{metric}", *champion)
+
+
 def run_report(
     runs: DataFrame, metrics: Sequence[str], *, run_id: str | None = None, tags: Mapping[str, str] | None = None
 ) -> DataFrame:

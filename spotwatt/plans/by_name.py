@@ -9,15 +9,19 @@ from spotwatt.plans import (
     features,
     forecasts,
     ingest,
+    registry,
     runs,
     streams,
     training,
     weather,
 )
 
+_DATA = (ingest, extracts, weather, features, feature_table)
+_MODELS = (forecasts, training, evaluation, runs, registry, streams)
+
 QUERIES = {
     name: query
-    for module in (ingest, extracts, weather, features, feature_table, forecasts, training, evaluation, runs, streams)
+    for module in _DATA + _MODELS
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

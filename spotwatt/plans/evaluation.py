@@ -32,7 +32,7 @@ def evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: workspace.features(DEFAULTS).write(inputs.feature_table(tables)),
         lambda: workspace.registry.add(tables["model_runs"]),
     )
-    return spark.read.parquet(evaluate.run(tables["market_zones"], workspace, DEFAULTS).path("summary"))
+    return spark.read.parquet(evaluate.run(tables, workspace, DEFAULTS).path("summary"))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ _ERRORS = "avg(abs(actual - prediction)) as mae, sqrt(avg(pow(actual - predictio
 _LINE = "regr_sxy(actual, x) / (regr_sxx(actual, x) + 1) as slope, avg(actual) - slope * avg(x) as intercept"
 
 
-def _naive_forecasts(prices: str) -> str:
+def naive_forecasts(prices: str) -> str:
+    """The held-out rows of some prices, with the forecasts of the three baselines."""
     return f"""
     with labelled as (select bidding_zone, ts, {split_of("ts")} as split, price_eur_mwh as actual from ({prices})),
     training as (
@@ -24,12 +25,12 @@ def _naive_forecasts(prices: str) -> str:
 
 
 PERSISTENCE_FORECASTS = f"""
-select bidding_zone, ts, split, actual, persistence as prediction from ({_naive_forecasts(PRICE_SERIES)})
+select bidding_zone, ts, split, actual, persistence as prediction from ({naive_forecasts(PRICE_SERIES)})
 where n_train is not null
 """
 
 SEASONAL_NAIVE_FORECASTS = f"""
-select bidding_zone, ts, split, actual, seasonal_naive as prediction from ({_naive_forecasts(PRICE_SERIES)})
+select bidding_zone, ts, split, actual, seasonal_naive as prediction from ({naive_forecasts(PRICE_SERIES)})
 """
 
 _WARMED_UP = f"""
@@ -39,7 +40,7 @@ select * from ({FORWARD_FILLED}) where price_eur_mwh is not null and load_mw is
 
 BASELINE_ERRORS = f"""
 select bidding_zone, model, n_train, count(*) as n_val, {_ERRORS}
-from (unpivot ({_naive_forecasts(_WARMED_UP)}) on mean, persistence, seasonal_naive into name model value prediction)
+from (unpivot ({naive_forecasts(_WARMED_UP)}) on mean, persistence, seasonal_naive into name model value prediction)
 where split = 'val' and n_train is not null group by all
 """
 

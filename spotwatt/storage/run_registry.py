@@ -1,56 +1,118 @@
-"""Training runs and their metrics, as two stored tables."""
+"""Training runs, their metrics and the aliases of their models, as three stored tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.operators.guards import warn_about
-from spotwatt.operators.runs import logged_metrics
-from spotwatt.runtime import concurrently, local_frame
+from spotwatt.errors import SettingsError
+from spotwatt.operators.frames import lookup
+from spotwatt.operators.guards import refuse_any, require_unique, warn_about
+from spotwatt.operators.runs import has_model, logged_metrics
+from spotwatt.operators.series import Series
+from spotwatt.runtime import concurrently, local_frame, materialise
+from spotwatt.settings import ZONE, TrackingSettings, require_known, require_named
 from spotwatt.storage.keyed_table import KeyedTable
 
 METRIC_KEYS = ["run_id", "split", "metric"]
+ALIAS_KEYS = ["model_name", ZONE, "alias"]
 
 _ENTRIES = "array<struct<k: string, v: string>>"
 _RUN_SCHEMA = f"""run_id string, bidding_zone string, start_time timestamp, promoted boolean,
     tags {_ENTRIES}, params {_ENTRIES}, intercept double, weights array<struct<feature: string, weight: double>>,
-    model_path string, input_columns array<string>, training_id string, baselines_path string"""
+    model_path string, input_columns array<string>, training_id string, training_path string, steps_hash string,
+    experiment string, model_name string, version bigint"""
 _METRIC_SCHEMA = "run_id string, split string, metric string, metric_value double"
+_ALIAS_SCHEMA = f"model_name string, {ZONE} string, alias string, version bigint, run_id string, set_at timestamp"
+# The latest move of an alias wins, in whatever order moves are stored and however often.
+_LATEST_MOVE = {name: f"max_by({name}, struct(set_at, version))" for name in ("version", "run_id", "set_at")}
 
 
 class RunRegistry:
-    """Runs by id, and their metrics by run, split and name, so that a test score never replaces a validation score."""
+    """Runs by id, and their metrics by run, split and name, so that a test score never replaces a validation score.
+
+    A run belongs to one experiment, and is one version of a named model in its zone. An alias, such as
+    ``champion``, names at most one of those versions. Experiments and model names exist from their first run on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._runs = KeyedTable(spark, f"{root}/runs", _RUN_SCHEMA, ["run_id"])
         self._metrics = KeyedTable(spark, f"{root}/metrics", _METRIC_SCHEMA, METRIC_KEYS)
+        self._aliases = KeyedTable(spark, f"{root}/aliases", _ALIAS_SCHEMA, ALIAS_KEYS, _LATEST_MOVE)
+
+    def add(self, runs: DataFrame, tracking: TrackingSettings = TrackingSettings()) -> None:
+        """Register runs, with the ``run_metrics`` they carry, as their zones' next versions in order of their start.
 
-    def add(self, runs: DataFrame) -> None:
-        """Register runs, with the ``run_metrics`` they carry. A run that is added again is still there once."""
+        The alias moves to each zone's latest ``promoted`` run, unless it was set after that started. It does so
+        last, and so never names a run that isn't stored. A run that is added again is still there once, and
+        keeps its experiment and its version.
+        """
         complete = runs.drop("run_metrics").unionByName(local_frame(self._spark, _RUN_SCHEMA), allowMissingColumns=True)
+        unplaced = complete.drop("experiment", "model_name", "version")
         concurrently(
-            self._spark, lambda: self._runs.upsert(complete), lambda: self._metrics.upsert(logged_metrics(runs))
+            self._spark,
+            lambda: self._runs.upsert(unplaced.join(self._places(runs, tracking), "run_id")),
+            lambda: self._metrics.upsert(logged_metrics(runs)),
+        )
+        promoted = self.runs().join(runs.where("promoted"), "run_id", "left_semi")
+        self._aliases.upsert(promoted.withColumns({"alias": F.lit(tracking.alias), "set_at": F.col("start_time")}))
+
+    def _places(self, runs: DataFrame, tracking: TrackingSettings) -> DataFrame:
+        """The experiment, model name and version of the registered runs and of these. A zone's may span many tasks."""
+        known = self.runs()
+        last = known.where(F.col("model_name") == tracking.model_name).groupBy(ZONE).agg(F.max("version").alias("last"))
+        ordered = runs.select("run_id", ZONE, F.struct("start_time", "run_id").alias("turn"))
+        series, new = Series((ZONE,), "turn").measured(ordered), ordered.join(known, "run_id", "left_anti").distinct()
+        numbered = lookup(series.aggregate(new, running={"number": ("sum", "1")}), last, [ZONE], "left")
+        names = [F.lit(tracking.experiment), F.lit(tracking.model_name)]
+        return known.select("run_id", "experiment", "model_name", "version").union(
+            numbered.select("run_id", *names, F.expr("coalesce(last, 0) + number"))
         )
 
     def runs(self) -> DataFrame:
         """The registered runs without their metrics."""
         return self._runs.read()
 
+    def aliases(self, model_name: str | None = None, alias: str | None = None) -> DataFrame:
+        """Per model name, zone and alias, or for the given ones: the ``version`` and ``run_id`` that it names."""
+        named = self._aliases.read()
+        named = named.where(F.col("model_name") == model_name) if model_name else named
+        return named.where(F.col("alias") == alias) if alias else named
+
+    def set_alias(self, alias: str, runs: DataFrame) -> DataFrame:
+        """Move an alias to the registered runs with these ids, in their zones only, and return the moves.
+
+        All are refused if there are none, if one kept no model, or if two belong to the same model name and zone.
+        """
+        require_named("an alias", alias)
+        named = self.runs().join(runs, "run_id", "left_semi").withColumn("alias", F.lit(alias))
+        moves = materialise(named.select(*ALIAS_KEYS, "version", "run_id", has_model().alias("has_model")), "moves")
+        if moves.isEmpty():
+            raise SettingsError(f"there is no such run to name {alias}")
+        refuse_any(moves.where("not has_model").select(ZONE, "run_id"), "these runs kept no model")
+        require_unique(moves, ALIAS_KEYS, f"the alias {alias}")
+        self._aliases.upsert(moves.withColumn("set_at", self.next_start_time()))
+        return moves.drop("has_model")
+
     def next_start_time(self) -> Column:
-        """The start of a new run: now, or just after the latest registered run if another clock was ahead."""
-        latest = self.runs().agg(F.unix_micros(F.max("start_time"))).first()[0]
+        """The start of a new run: now, or just after the latest run or move of an alias if another clock was ahead."""
+        times = self.runs().select("start_time").union(self.aliases().select("set_at"))
+        latest = times.agg(F.unix_micros(F.max("start_time"))).first()[0]
         return F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(latest or 0) + 1))
 
     def metrics(self) -> DataFrame:
         """One row per run, split and metric."""
         return self._metrics.read()
 
-    def runs_with_metrics(self) -> DataFrame:
-        """The registered runs, each with the list of its ``run_metrics``."""
+    def runs_with_metrics(self, experiment: str | None = None) -> DataFrame:
+        """All runs, or those of a known experiment, each with the list of its ``run_metrics``."""
+        runs = self.runs()
+        if experiment is not None:
+            require_known("experiment", [experiment], sorted(runs.agg(F.collect_set("experiment")).first()[0]))
+            runs = runs.where(F.col("experiment") == experiment)
         listed = F.expr("collect_list(struct(metric as k, split, metric_value as v)) as run_metrics")
-        return self.runs().join(self.metrics().groupBy("run_id").agg(listed), "run_id", "left")
+        return runs.join(self.metrics().groupBy("run_id").agg(listed), "run_id", "left")
 
     def record(self, scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
         """Record the named columns of stored scores by run and split. Scores of unlisted runs are only reported.

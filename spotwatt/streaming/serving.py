@@ -26,7 +26,7 @@ class Scoring(StreamJob):
 
     def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
         super().__init__(workspace, settings)
-        self._champions = champions or Champions(workspace.registry.runs())
+        self._champions = champions or Champions.registered(workspace.registry, settings)
         self._rules = RequestRules(self._champions.models, settings.serving.ranges)
         self._predictions = self._table(
             "predictions",
@@ -59,7 +59,7 @@ class ServedAccuracy(StreamJob):
 
     def __init__(self, workspace: Workspace, settings: Settings, champions: Champions | None = None):
         super().__init__(workspace, settings)
-        self._champions = champions or Champions(workspace.registry.runs())
+        self._champions = champions or Champions.registered(workspace.registry, settings)
         self._rules = RequestRules(self._champions.models, settings.serving.ranges)
         self._predictions = self._table(
             "predictions",

@@ -39,8 +39,8 @@ WIND_ONLY = Settings(ingest=IngestSettings(generation_sources=("wind",)))
 def test_a_stopped_run_picks_up_and_records_each_run_once(tables, workspace, settings_path, monkeypatch):
     settings, add = Settings.from_file(settings_path), RunRegistry.add
 
-    def add_and_stop(registry, runs):
-        add(registry, runs)
+    def add_and_stop(registry, runs, tracking):
+        add(registry, runs, tracking)
         raise OSError("made-up loss of the cluster")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
