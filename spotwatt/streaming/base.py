@@ -8,10 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spotwatt.operators.frames import stack
-from spotwatt.runtime import briefly_materialised, concurrently, scratch_folder, write_parquet
+from spotwatt.runtime import briefly_materialised, concurrently, microsecond_timestamps, scratch_folder, write_parquet
 from spotwatt.settings import ZONE, Settings
 from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.keyed_table import KeyedTable
@@ -42,8 +42,8 @@ def _replayed(tables: Tables, table: str) -> DataFrame:
     return read_stream(tables.spark, table, folder, math.ceil(n_files / REPLAY_BATCHES))
 
 
-class StreamJob(ABC):
-    """Merges streams into tables in its own folder of a workspace. Started again, it resumes where it stopped."""
+class Stream(ABC):
+    """Turns streams into results in its own folder of a workspace. Started again, it resumes where it stopped."""
 
     # The job's folder, and the landed tables that it takes as streams.
     name: str
@@ -55,22 +55,18 @@ class StreamJob(ABC):
         self.root = f"{workspace.root}/{self.name}"
 
     @abstractmethod
-    def process(self, batch: DataFrame) -> None:
-        """Merge one batch. After a failure the batch comes again, so doing this twice must change nothing."""
+    def writer(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
+        """What becomes of the streams, one per source."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result as of the last batch."""
 
-    def combined(self, streams: Sequence[DataFrame]) -> DataFrame:
-        """The rows of all sources in one frame, each with the name of its ``source``."""
-        return stack(rows.withColumn("source", F.lit(name)) for name, rows in zip(self.sources, streams, strict=True))
-
     def start(self, streams: Sequence[DataFrame], interval: str | None = None) -> StreamingQuery:
         """Process one stream per source at an interval such as ``"1 minute"`` or, without one, until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.combined(streams).writeStream.foreachBatch(lambda batch, _: self.process(batch))
-        return writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoint").start()
+        with microsecond_timestamps(self.spark):
+            return self.writer(streams).trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def catch_up(self, streams: Sequence[DataFrame]) -> DataFrame:
         """Process all that has landed, and return the stored result."""
@@ -81,6 +77,21 @@ class StreamJob(ABC):
         """Fill the job's tables from archived history in several batches, and return the stored result."""
         return self.catch_up(concurrently(self.spark, *(partial(_replayed, tables, name) for name in self.sources)))
 
+
+class StreamJob(Stream):
+    """Merges each batch into stored tables. It keeps no state store, so no row is ever too late."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame) -> None:
+        """Merge one batch. After a failure the batch comes again, so doing this twice must change nothing."""
+
+    def combined(self, streams: Sequence[DataFrame]) -> DataFrame:
+        """The rows of all sources in one frame, each with the name of its ``source``."""
+        return stack(rows.withColumn("source", F.lit(name)) for name, rows in zip(self.sources, streams, strict=True))
+
+    def writer(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
+        return self.combined(streams).writeStream.foreachBatch(lambda batch, _: self.process(batch))
+
     def _table(
         self,
         name: str,
