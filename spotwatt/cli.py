@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotwatt.errors import SpotwattError
 from spotwatt.jobs import (
@@ -15,18 +16,22 @@ from spotwatt.jobs import (
     evaluate,
     evaluate_training,
     featurise,
+    import_csv,
     ingest_generation,
     ingest_market,
     ingest_weather,
+    reproduce,
     score_from_actuals,
     train,
     train_strategy,
 )
+from spotwatt.jobs.model_inputs import ModelInputs
 from spotwatt.models.scoring import Champions
-from spotwatt.operators.runs import REPORT_SIZE, run_report
+from spotwatt.operators.guards import warn_about
+from spotwatt.operators.runs import REPORT_SIZE, experiment_summary, has_model, run_report
 from spotwatt.plans.by_name import QUERIES
 from spotwatt.runtime import write_parquet
-from spotwatt.settings import Settings, require_known
+from spotwatt.settings import CHAMPION, ZONE, Settings, require_known
 from spotwatt.sources.tables import Tables
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import read_stream
@@ -34,6 +39,7 @@ from spotwatt.streaming.feeds import AlignedFeeds, PriceStore
 from spotwatt.streaming.load_monitors import GapAlerts, PublicationLag
 from spotwatt.streaming.online_features import OnlineFeatures
 from spotwatt.streaming.serving import Scoring, ServedAccuracy
+from spotwatt.streaming.watermarked import WatermarkedScoring
 
 log = logging.getLogger("spotwatt")
 
@@ -74,9 +80,18 @@ def _refresh_weather(call: Invocation) -> None:
     _show(ingest_weather.refresh_cache(call.tables, call.workspace, call.settings).groupBy("action").count())
 
 
+def _import_csv(call: Invocation) -> None:
+    """Store the series in CSV files for featurise --imported, and quarantine the lines that can't be read."""
+    zone, share = call.options.zone, call.options.max_bad_share
+    version = import_csv.run(call.options.files, call.workspace, call.settings, zone=zone, max_bad_share=share)
+    log.info("read %(n_lines)d lines and set %(n_bad)d of them aside", version.facts)
+
+
 def _featurise(call: Invocation) -> None:
     """Build the feature table from the stored series."""
     series = call.tables.spark.read.parquet(call.options.series) if call.options.series else None
+    if call.options.imported:
+        series = import_csv.read_series(call.workspace)
     table = featurise.run(call.tables, call.workspace, call.settings, series=series)
     log.info("stored a feature table of %d rows and %d columns", table.count(), len(table.columns))
 
@@ -87,47 +102,83 @@ def _train(call: Invocation) -> None:
     _show(job.run(call.workspace, call.settings))
 
 
+def _reproduce(call: Invocation) -> None:
+    """Repeat a training under the settings saved with it, and compare its data and results per zone."""
+    _show(reproduce.run(call.tables, call.workspace, call.options.training_id))
+
+
+def _promote(call: Invocation) -> None:
+    """Move an alias to the models of another alias, of a training or of one run; this also rolls back."""
+    registry, options = call.workspace.registry, call.options
+    if options.from_alias:
+        runs = registry.aliases(call.settings.tracking.model_name, options.from_alias)
+    elif options.training_id:
+        runs = registry.runs().where((F.col("training_id") == options.training_id) & has_model())
+    else:
+        runs = registry.runs().where(F.col("run_id") == options.run_id)
+    _show(registry.set_alias(options.alias, runs.where(F.col(ZONE).isin(options.zones)) if options.zones else runs))
+
+
+def _experiments(call: Invocation) -> None:
+    """Show each experiment's runs, best score and champion per zone."""
+    registry, settings = call.workspace.registry, call.settings
+    aliased = registry.aliases(alias=settings.serving.alias)
+    summary = experiment_summary(registry.runs_with_metrics(), aliased, settings.evaluation.primary_metric)
+    _show(summary.orderBy(ZONE, "experiment_name"))
+
+
 def _import_runs(call: Invocation) -> None:
-    """Register the landed table of earlier runs, with their models."""
+    """Register the landed table of earlier runs, with their models; the latest promoted ones are champions."""
     call.tables.validate("model_runs")
-    call.workspace.registry.add(call.tables["model_runs"])
+    call.workspace.registry.add(call.tables["model_runs"], replace(call.settings.tracking, alias=CHAMPION))
 
 
 def _evaluate(call: Invocation) -> None:
     """Score the champions, or one training as a whole, on a split, record their metrics and store diagnostics."""
-    zones, options = call.tables["market_zones"], call.options
+    tables, options = call.tables, call.options
     if options.training_id:
-        version = evaluate_training.run(call.workspace, call.settings, options.training_id, options.split)
+        version = evaluate_training.run(tables, call.workspace, call.settings, options.training_id, options.split)
     else:
-        version = evaluate.run(zones, call.workspace, call.settings, run_id=options.run_id, split=options.split)
+        version = evaluate.run(tables, call.workspace, call.settings, run_id=options.run_id, split=options.split)
     _show(call.workspace.spark.read.parquet(version.path("summary")))
 
 
 def _score(call: Invocation) -> None:
     """Store the champions' predictions for the whole feature table."""
-    champions = Champions(call.workspace.registry.runs(), call.options.run_id)
+    champions = ModelInputs(call.tables, call.workspace, call.settings).champions(call.options.run_id)
     table = call.workspace.features(call.settings).open()
     predictions = evaluate.score(table, champions, call.tables["market_zones"], call.workspace)
     log.info("stored %d predictions", predictions.count())
 
 
 def _report(call: Invocation) -> None:
-    """Compare the newest registered runs."""
+    """Compare the newest runs of an experiment."""
     filters = {"series": call.options.series, "exp_id": call.options.exp_id}
     tags = {key: value for key, value in filters.items() if value is not None}
-    runs = call.tables["model_runs"] if call.options.landed else call.workspace.registry.runs_with_metrics()
+    experiment = None if call.options.run_id else call.options.experiment or call.settings.tracking.experiment
+    runs = call.tables["model_runs"] if call.options.landed else call.workspace.registry.runs_with_metrics(experiment)
     _show(run_report(runs, call.settings.evaluation.metrics, run_id=call.options.run_id, tags=tags))
 
 
 def _serve(call: Invocation) -> None:
     """Score the request files that land in a folder with the registered champions."""
     requests = read_stream(call.workspace.spark, "scoring_requests", call.options.requests)
-    Scoring(call.workspace, call.settings).start([requests], call.options.interval).awaitTermination()
+    kind = Scoring if call.settings.serving.watermark_minutes is None else WatermarkedScoring
+    service = kind(call.workspace, call.settings)
+    service.start([requests], call.options.interval).awaitTermination()
+    if isinstance(service, WatermarkedScoring):
+        warn_about(service.late(), "requests came too late to be answered")
+
+
+def _late_requests(call: Invocation) -> None:
+    """Store and show the requests that serve, running with a watermark, got too late to answer."""
+    with call.workspace.output("late_requests").new_version() as version:
+        _show(write_parquet(WatermarkedScoring(call.workspace, call.settings).late(), version.path("rows")))
 
 
 def _score_requests(call: Invocation) -> None:
     """Score the landed requests with the prices and loads that had arrived when they were made."""
-    champions = Champions(call.workspace.registry.runs())
+    champions = Champions.registered(call.workspace.registry, call.settings)
     predictions = score_from_actuals.run(call.tables, call.workspace, call.settings, champions)
     log.info("stored %d predictions", predictions.count())
 
@@ -177,8 +228,22 @@ def _parser() -> argparse.ArgumentParser:
     generation = command("ingest-generation", _ingest_generation)
     generation.add_argument("--rebuild", action="store_true", help="replace even the datasets that cover their request")
     command("refresh-weather", _refresh_weather)
-    command("featurise", _featurise).add_argument("--series", help="Parquet series to use in place of the ingested one")
+    importing = command("import-csv", _import_csv)
+    importing.add_argument("files", help="a CSV file with a header, or a folder of them")
+    importing.add_argument("--zone", help=f"the zone of all lines, if there is no column {ZONE}")
+    importing.add_argument("--max-bad-share", type=float, default=0.01, help="fail if more of the lines are unreadable")
+    own_series = command("featurise", _featurise).add_mutually_exclusive_group()
+    own_series.add_argument("--series", help="Parquet series to use in place of the ingested one")
+    own_series.add_argument("--imported", action="store_true", help="use the series that import-csv stored")
     command("train", _train)
+    command("reproduce", _reproduce).add_argument("training_id", help="the id that train logged")
+    promotion = command("promote", _promote)
+    promotion.add_argument("--alias", default=CHAMPION, help="the alias to move")
+    promotion.add_argument("--zones", nargs="+", help="move it only in these zones")
+    promoted = promotion.add_mutually_exclusive_group(required=True)
+    for option in ("--from-alias", "--training-id", "--run-id"):
+        promoted.add_argument(option)
+    command("experiments", _experiments)
     command("import-runs", _import_runs)
     evaluation = command("evaluate", _evaluate)
     evaluation.add_argument("--split", default="test", choices=["train", "val", "test"])
@@ -188,12 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     for scoring in (evaluated, command("score", _score)):
         scoring.add_argument("--run-id", help="score this run in place of its zone's champion")
     report = command("report", _report)
-    report.add_argument("--run-id", help="show only this run, whatever the tag filters")
+    report.add_argument("--run-id", help="show only this run, whatever its experiment and tags")
+    report.add_argument("--experiment", help="the experiment to show in place of the settings' own")
     report.add_argument("--series", help="show only runs with this series tag")
     report.add_argument("--exp-id", help="show only runs with this exp_id tag")
     report.add_argument("--landed", action="store_true", help="read the landed table of runs, not the registry")
     serve = command("serve", _serve)
     serve.add_argument("--requests", required=True, help="folder in which Parquet files of requests land")
+    command("late-requests", _late_requests)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     for streaming in (serve, stream):
