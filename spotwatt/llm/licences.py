@@ -1,15 +1,16 @@
 """Licence notices in documents, found by a paragraph classifier and confirmed against templates.
 
-The classifier is a sparse logistic regression on word unigrams and bigrams, with a class per licence
-family and a calibrated ``unknown`` for everything else. A prediction is confirmed if the paragraph holds
+The classifier is a sparse logistic regression on word unigrams and bigrams. It scores each licence family against
+a calibrated ``unknown``, so a paragraph may name several. A prediction is confirmed if the paragraph holds
 most of a notice of that family. Weights and notices travel in the plan, so a scan is one pass without a shuffle.
 """
 
 import random
 import zlib
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle, islice, pairwise, product
 
 import numpy as np
@@ -24,8 +25,8 @@ from spotwatt.llm.logistic import Linear, SparseRows, fit_logistic
 from spotwatt.operators.frames import evaluated_once
 
 UNKNOWN = "unknown"
-# Extracted text has a paragraph per line. For hard-wrapped files, pass a pattern of blank lines instead.
-PARAGRAPH_BREAK = r"\n"
+# A line ends a paragraph if it ends a sentence or is empty. Any other was wrapped, and goes on in the next.
+PARAGRAPH_BREAK = r"\n(?<![^.!?\r\n]\r?\n)"
 # The most words in all notices together, which bounds the weights and templates that tasks are sent.
 MAX_NOTICE_WORDS = 200_000
 
@@ -33,6 +34,14 @@ _VARIANTS_PER_FAMILY = 150
 _BACKGROUND_WORDS = 200
 _PRIOR_WEIGHT, _PENALTY = -2.0, 0.03
 _TEMPERATURES, _SHIFTS = (0.7, 0.85, 1.0, 1.2, 1.5, 2.0), (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+# Every so many of a family's notices, one is held out for calibration.
+_HELD_OUT_EVERY = 3
+# A clause that says which licence doesn't apply.
+_DENIAL = (
+    r"(?:\b(?:not|never|neither|nor|no\s+longer)|n['’]t)\s+(?:\w+\s+){0,2}?"
+    r"(?:licensed|released|distributed|available|covered|governed|under)\b"
+    r"(?s:.*?)(?=[,;!?]|\.(?![0-9])|\b(?:but|except|instead)\b|\z)"
+)
 
 _Words = list[str]
 
@@ -53,13 +62,18 @@ class LicenceModel:
 
 
 def train_licence_model(
-    docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, *, max_background: int = 1_000, seed: int = 0
+    docs: DataFrame,
+    notices: Mapping[str, Sequence[str]] = NOTICES,
+    *,
+    max_background: int = 1_000,
+    max_notice_words: int = MAX_NOTICE_WORDS,
+    seed: int = 0,
 ) -> LicenceModel:
     """Fit the classifier on variants of each family's ``notices``, set against and among the corpus's own prose.
 
     That prose is a bounded sample: 200 words from each of the ``max_background`` documents with the smallest
-    hashes, less those that hold a notice. A second set of variants, with the other half of the prose, calibrates
-    the temperature and the odds of ``unknown``. An empty corpus leaves only the built-in counterexamples.
+    hashes, less those that hold a notice. The temperature and the odds of ``unknown`` are calibrated on a trial
+    fit, with wordings and prose that it hasn't seen. An empty corpus leaves only the built-in counterexamples.
     """
     background = hash_sample(docs.select("doc_id", "text"), F.xxhash64("doc_id", "text"), max_background)
     middle = let(
@@ -68,11 +82,11 @@ def train_licence_model(
     )
     texts = {*LOOK_ALIKES, *PHRASINGS, *(text for listed in notices.values() for text in listed)}
     frame = constant_frame(docs.sparkSession, "text: string", [{"text": text} for text in sorted(texts)])
-    words_of = dict(frame.select("text", _words(F.col("text"))).collect())
+    words_of = dict(frame.select("text", _words(F.col("text"), affirmed=True)).collect())
     wordings = {family: [words_of[text] for text in listed if words_of[text]] for family, listed in notices.items()}
     n_words = sum(len(words) for listed in wordings.values() for words in listed)
-    if not 0 < n_words <= MAX_NOTICE_WORDS or not all(wordings.values()):
-        raise SettingsError(f"each family needs a notice, and all may have {MAX_NOTICE_WORDS} words at most")
+    if not 0 < n_words <= max_notice_words or not all(wordings.values()):
+        raise SettingsError(f"each family needs a notice, and all may have {max_notice_words} words at most")
 
     templates = {family: [sorted(_grams(words)) for words in listed] for family, listed in wordings.items()}
     every_template = [set(grams) for listed in templates.values() for grams in listed]
@@ -81,13 +95,19 @@ def train_licence_model(
     number = {gram: n for n, gram in enumerate(sorted(set().union(*every_template)))}
     chance = random.Random(seed)
 
-    def examples(own_prose: list[_Words]) -> tuple[SparseRows, list[int]]:
-        made = _variants(wordings, [words_of[text] for text in (*LOOK_ALIKES, *PHRASINGS)], own_prose, chance)
+    def examples(is_used: Callable[[int], bool], own_prose: list[_Words]) -> tuple[SparseRows, list[int]]:
+        own = {
+            family: [words for n, words in enumerate(listed, start=1) if is_used(n)] or listed
+            for family, listed in wordings.items()
+        }
+        made = _variants(own, [words_of[text] for text in (*LOOK_ALIKES, *PHRASINGS)], own_prose, chance)
         features = [{number[gram]: 1.0 for gram in sorted(_grams(words) & number.keys())} for words, _ in made]
         return SparseRows(features, len(number)), [label for _, label in made]
 
     prior = Linear(np.full((len(wordings), len(number)), _PRIOR_WEIGHT), np.zeros(len(wordings)))
-    model = _calibrated(fit_logistic(*examples(prose[::2]), prior, _PENALTY), *examples(prose[1::2]))
+    trial = fit_logistic(*examples(lambda n: n % _HELD_OUT_EVERY > 0, prose[::2]), prior, _PENALTY)
+    calibrate = _calibration(trial, *examples(lambda n: n % _HELD_OUT_EVERY == 0, prose[1::2]))
+    model = calibrate(fit_logistic(*examples(lambda n: True, prose[::2]), prior, _PENALTY))
     weights = {gram: model.weights[:, n] for gram, n in number.items() if model.weights[:, n].any()}
     as_lists = {gram: column.tolist() for gram, column in weights.items()}
     return LicenceModel(list(wordings), model.bias.tolist(), as_lists, templates, _cues(weights, model.bias, prose))
@@ -103,9 +123,10 @@ def scan_licences(
 ) -> DataFrame:
     """Add the ``findings`` by paragraph, the sorted ``licences`` confirmed in them, and the most probable ``licence``.
 
-    A finding has the ``paragraph``'s number from 0, the ``family`` whose ``probability`` is over
+    A finding has the ``paragraph``'s number from 0, a ``family`` whose ``probability`` is over
     ``min_probability``, the ``coverage``, which is the largest share of the n-grams of one of that family's
     notices that the paragraph holds, and whether that is ``confirmed`` by reaching ``min_coverage``.
+    A paragraph has a finding for each family that it names, except in a clause that denies it.
 
     Without a confirmed finding, as for a null or empty text, the licence is ``unknown``; a tie goes to the
     last family by name. All paragraphs of a text are scanned, whatever their length. Repeated rows get equal
@@ -116,14 +137,14 @@ def scan_licences(
     carried = Carried(docs)
 
     def judged(text: Column, number: Column) -> Column:
-        return let(_words(text), lambda words: _prediction(words, model)).withField("paragraph", number)
+        return F.transform(_predictions(text, model), lambda one: one.withField("paragraph", number))
 
     def finding(one: Column) -> Column:
         fields = [one[name].alias(name) for name in ("paragraph", "family", "probability", "coverage")]
         return F.struct(*fields, (one["coverage"] >= min_coverage).alias("confirmed"))
 
-    paragraphs = F.transform(F.split(text_or_empty(), paragraph_break), judged)
-    findings = F.transform(F.filter(paragraphs, lambda one: one["probability"] > min_probability), finding)
+    predicted = F.flatten(F.array_compact(F.transform(F.split(text_or_empty(), paragraph_break), judged)))
+    findings = F.transform(F.filter(predicted, lambda one: one["probability"] > min_probability), finding)
     sure = F.filter("findings", lambda one: one["confirmed"])
     likeliest = F.array_max(F.transform(sure, lambda one: F.struct(one["probability"], one["family"].alias("family"))))
     return carried.restore(
@@ -134,8 +155,10 @@ def scan_licences(
     )
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column, affirmed: bool = False) -> Column:
+    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    kept = F.regexp_replace(plain, _DENIAL, " ") if affirmed else plain
+    return F.regexp_extract_all(kept, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _grams(words: _Words) -> set[str]:
@@ -146,8 +169,8 @@ def _gram_column(words: Column) -> Column:
     return F.array_union(words, F.transform(words, lambda word, n: F.concat_ws(" ", word, F.get(words, n + 1))))
 
 
-def _prediction(words: Column, model: LicenceModel) -> Column:
-    """A paragraph's likeliest ``family`` with its ``probability`` and ``coverage``; null if ``unknown`` is likelier."""
+def _predictions(text: Column, model: LicenceModel) -> Column:
+    """Each ``family`` that is likelier than ``unknown``, with its ``probability`` and ``coverage``; null if no cue."""
     # Spark searches a map from end to end, so the weights are dealt into small ones by hash.
     buckets = [{} for _ in range(len(model.weights) + 1)]
     for gram, weights in model.weights.items():
@@ -157,18 +180,18 @@ def _prediction(words: Column, model: LicenceModel) -> Column:
     templates = constant(model.templates, "map<string, array<array<string>>>")
 
     def scored(grams: Column) -> Column:
-        def best(logits: Column) -> Column:
-            top = F.array_max(logits)
-            family = F.element_at(F.lit(list(model.families)), F.array_position(logits, top).cast("int"))
-            probability = 1 / F.aggregate(logits, F.exp(-top), lambda odds, logit: odds + F.exp(logit - top))
+        def likely(logit: Column, n: Column) -> Column:
+            family, probability = F.lit(list(model.families))[n], 1 / (1 + F.exp(-logit))
             shares = F.transform(templates[family], lambda one: F.size(F.array_intersect(grams, one)) / F.size(one))
             found = [family.alias("family"), probability.alias("probability"), F.array_max(shares).alias("coverage")]
-            return F.when(top > 0, F.struct(*found))
+            return F.when(logit > 0, F.struct(*found))
 
         rows = F.array_compact(F.transform(grams, lambda gram: table[(F.crc32(gram) % len(buckets)).cast("int")][gram]))
-        return F.aggregate(rows, bias, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b), best)
+        logits = F.aggregate(rows, bias, lambda sums, row: F.zip_with(sums, row, lambda a, b: a + b))
+        return F.array_compact(F.transform(logits, likely))
 
-    return F.when(F.exists(words, lambda word: word.isin(list(model.cues))), let(_gram_column(words), scored))
+    has_cue = F.exists(_words(text), lambda word: word.isin(list(model.cues)))
+    return F.when(has_cue, let(let(_words(text, affirmed=True), _gram_column), scored))
 
 
 def _variants(
@@ -193,13 +216,20 @@ def _variants(
     return made
 
 
-def _calibrated(model: Linear, examples: SparseRows, labels: list[int]) -> Linear:
+def _calibration(model: Linear, examples: SparseRows, labels: list[int]) -> Callable[[Linear], Linear]:
     """The temperature and shift against ``unknown`` with the least log-loss on Platt's smoothed targets."""
-    targets = (np.arange(len(model.bias) + 1)[:, None] == labels) * np.bincount(labels)[labels] + 1 / len(model.bias)
-    targets /= targets.sum(axis=0)
-    grid = product(_TEMPERATURES, _SHIFTS)
-    choices = [Linear(model.weights / temperature, model.bias / temperature - shift) for temperature, shift in grid]
-    return max(choices, key=lambda choice: (targets * np.log(choice.probabilities(examples) + 1e-12)).sum())
+    is_own = np.arange(1, len(model.bias) + 1)[:, None] == labels
+    n_own, n_others = is_own.sum(axis=1, keepdims=True), (~is_own).sum(axis=1, keepdims=True)
+    targets = np.where(is_own, (n_own + 1) / (n_own + 2), 1 / (n_others + 2))
+
+    def scaled(temperature: float, shift: float, fitted: Linear) -> Linear:
+        return Linear(fitted.weights / temperature, fitted.bias / temperature - shift)
+
+    def likelihood(calibrate: Callable[[Linear], Linear]) -> float:
+        found = calibrate(model).probabilities(examples)
+        return (targets * np.log(found + 1e-12) + (1 - targets) * np.log(1 - found + 1e-12)).sum()
+
+    return max((partial(scaled, *choice) for choice in product(_TEMPERATURES, _SHIFTS)), key=likelihood)
 
 
 def _cues(weights: Mapping[str, np.ndarray], bias: np.ndarray, prose: list[_Words]) -> list[str]:

@@ -1,7 +1,7 @@
 """Sparse logistic regression with non-negative weights, for the bounded samples on which classifiers are fitted.
 
-Class 0 is the default, with a logit of 0. A feature can only speak for one of the other classes, so
-unrelated text around a term or a notice never outvotes it, and most weights end at exactly 0.
+Class 0 is the default. Each of the others is judged by itself, so an example may be in several. A feature can
+only speak for a class, so unrelated text around a term or a notice never outvotes it, and most weights end at 0.
 """
 
 from collections.abc import Mapping, Sequence
@@ -37,10 +37,8 @@ class Linear(NamedTuple):
     bias: np.ndarray
 
     def probabilities(self, examples: SparseRows) -> np.ndarray:
-        """A row for each class, the default first, and a column for each example."""
-        logits = np.pad(examples.times(self.weights) + self.bias[:, None], ((1, 0), (0, 0)))
-        odds = np.exp(logits - logits.max(axis=0))
-        return odds / odds.sum(axis=0)
+        """A row for each class but the default, and a column for each example."""
+        return (1 + np.tanh((examples.times(self.weights) + self.bias[:, None]) / 2)) / 2
 
 
 def fit_logistic(examples: SparseRows, labels: Sequence[int], prior: Linear, penalty: float) -> Linear:
@@ -53,7 +51,7 @@ def fit_logistic(examples: SparseRows, labels: Sequence[int], prior: Linear, pen
     targets = np.arange(1, len(centre) + 1)[:, None] == np.array(labels, int)
     both, mean, square = np.maximum(centre, lowest), 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        errors = Linear(both[:, :-1], both[:, -1]).probabilities(examples)[1:] - targets
+        errors = Linear(both[:, :-1], both[:, -1]).probabilities(examples) - targets
         gradient = np.column_stack([examples.transposed_times(errors), errors.sum(axis=1)]) + penalty * (both - centre)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         direction = mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-9)

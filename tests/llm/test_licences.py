@@ -1,3 +1,8 @@
+import math
+import re
+from dataclasses import replace
+from itertools import pairwise
+
 import pytest
 
 from spotwatt.errors import SettingsError
@@ -59,6 +64,42 @@ def test_skipping_paragraphs_without_cues_changes_nothing(docs, model, scanned):
     assert scan_licences(docs, ungated).orderBy("doc_id", "text").collect() == scanned
 
 
+def test_wrapped_dual_and_denied_notices(spark, model):
+    expected = {
+        "Released under the GNU\nGeneral Public\nLicense.": ["gpl"],
+        " * under the terms of the GNU Lesser\r\n * General Public License.": ["lgpl"],
+        "Licensed under a Creative Commons Attribution-\nNonCommercial 4.0 International License": ["cc-by-nc"],
+        "Dual licensed under the MIT License and the GNU General Public License": ["gpl", "mit"],
+        "Licensed under the Apache License\nAll rights reserved": ["apache", "proprietary"],
+        "This code is not licensed under the MIT License": [],
+        "It isn't available under CC BY-SA 4.0 or the BSD License.": [],
+        "It is no longer released under the GNU GPL but is licensed under the MIT License.": ["mit"],
+    }
+    found = scan_licences(documents(spark, list(enumerate(expected))), model).collect()
+    assert {row.text: row.licences for row in found} == expected
+
+
+def test_findings_match_plain_python(model, scanned):
+    for row in scanned:
+        expected = []
+        for number, paragraph in enumerate(re.split(r"(?<![^.!?\n])\n", row.text or "")):
+            words = re.findall(r"[^\W_]+", paragraph.lower().replace("licenc", "licens"))
+            grams = {*words, *map(" ".join, pairwise(words))}
+            for n, family in enumerate(model.families):
+                logit = model.bias[n] + sum(model.weights[gram][n] for gram in grams & model.weights.keys())
+                coverage = max(len(grams & set(one)) / len(one) for one in model.templates[family])
+                if logit > 0:
+                    expected.append((number, family, pytest.approx(1 / (1 + math.exp(-logit))), coverage))
+        assert [finding[:4] for finding in row.findings] == expected
+
+
+def test_a_tie_goes_to_the_last_family_by_name(spark, model):
+    same = {"families": ["b", "a"], "bias": [-1.0] * 2, "weights": {"free": [3.0] * 2}, "cues": ["free"]}
+    tied = replace(model, **same, templates=dict.fromkeys("ab", [["free"]]))
+    row = scan_licences(documents(spark, [(1, "free")]), tied).first()
+    assert (row.licences, row.licence) == (["a", "b"], "b")
+
+
 def test_a_prediction_needs_its_template(spark, model):
     garbled = documents(spark, [(1, "\nrights reserved all rechte vorbehalten")])
     (finding,) = scan_licences(garbled, model, min_coverage=0.9).first().findings
