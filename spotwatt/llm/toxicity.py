@@ -44,15 +44,16 @@ _PRIOR_BIAS, _SEED_WEIGHT, _PENALTY = -3.0, 5.0, 0.1
 # A learned term's odds are smoothed by so many average examples. Being picked as the best flatters them, so
 # their logarithm is discounted too.
 _SMOOTHING, _DISCOUNT = 2, 2.0
-# Terms in fewer toxic examples may be there by chance, and those under a stem that is as precise would count twice.
-# Both must earn their weight.
-_TRUSTED_FROM, _DOUBTED_WEIGHT = 10, -4.0
+# Of all terms that are tested, at most so many are expected to become candidates, and to be trusted, by chance.
+_CHANCE_CANDIDATES, _CHANCE_TRUSTED = 1_000, 0.001
+# The other candidates must earn their weight, and so must those under a stem that is as precise, or they count twice.
+_DOUBTED_WEIGHT = -4.0
 _STEM_LENGTHS = range(3, 9)
-_LONGEST_TERM = 40
 _REMEMBERED_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W_]+(?:[@$*]+[^\W_]+)*")
-_QUOTATION = re.compile(r'(?m)"[^"\n]{0,300}"|“[^”\n]{0,300}”|„[^“\n]{0,300}“|«[^»\n]{0,300}»|^>.*')
+# No quotation runs past the next opening mark of its kind, which keeps the search linear however long they are.
+_QUOTATION = re.compile(r'(?m)"(?<![\w.,!?]")[^"\n]*+"|“[^“”\n]*+”|„[^„“\n]*+“|«[^«»\n]*+»|^>.*')
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
 
@@ -91,20 +92,19 @@ def train_lexicon(
     *,
     seed_terms: Collection[str] = SEED_TERMS,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> Lexicon:
     """Learn a lexicon from ``labels`` with a ``doc_id`` and ``toxic``, 0 or 1.
 
     It is fitted on a bounded sample: the ``max_examples`` labelled documents whose ids have the smallest hashes.
-    The ``max_terms`` words and stems most typical of toxic ones compete for weight, along with the seed terms.
-    A frequent term starts from its own odds, so an insult that was only seen beside others also counts alone.
+    All words and stems that are significantly typical of toxic ones compete for weight, along with the seed terms.
+    A term beyond doubt starts from its own odds, so an insult that was only seen beside others also counts alone.
     Terms that leave their weight to a stem stay as its forms, so that their misspellings hit too.
 
     Null ids, labels and texts are skipped, and the highest of contradictory labels counts. Copies, and most
     near copies, count once. Without examples, the lexicon is that of the seed terms.
     """
     examples = _examples(docs, labels, max_examples)
-    expected = _candidates(examples, max_terms) | dict.fromkeys(seed_terms, _SEED_WEIGHT)
+    expected = _candidates(examples) | dict.fromkeys(seed_terms, _SEED_WEIGHT)
     terms = sorted(expected)
     number = {term: n for n, term in enumerate(terms)}
     exact = _scored(examples, Lexicon(dict.fromkeys(terms, 0.0)), fuzzy=False)
@@ -147,8 +147,11 @@ def _signature(text: str) -> tuple[int]:
     return (smallest[0] << 31 ^ smallest[-1],)
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """Terms that mostly occur in toxic examples, by the likelihood ratio of that against chance, with their priors."""
+def _candidates(examples: DataFrame) -> dict[str, float]:
+    """Terms that mostly occur in toxic examples, with their priors.
+
+    By Chernoff's bound, chance gives a term its likelihood ratio with no more than the inverse of that ratio.
+    """
     share = examples.agg(F.avg("toxic")).first()[0]
     if share in (None, 0, 1):
         return {}
@@ -156,14 +159,13 @@ def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
     for_toxic = F.col("n_toxic") * F.log(precision / share)
     against = (F.col("n") - F.col("n_toxic")) * F.log((1 - precision) / (1 - share))
     odds = (F.col("n_toxic") + _SMOOTHING * share) / (F.col("n") - F.col("n_toxic") + _SMOOTHING * (1 - share))
+    terms = with_computed(examples, _words_and_stems, "terms array<string>", "text").select("toxic", F.explode("terms"))
+    counted = terms.groupBy(F.col("col").alias("term")).agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
+    tested = stored(counted.where("n >= 3"), "terms")
     best = (
-        with_computed(examples, _words_and_stems, "terms array<string>", "text")
-        .select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .where((F.col("n_toxic") >= 3) & (precision >= (1 + share) / 2))
-        .orderBy((for_toxic + against).desc(), "term")
-        .limit(max_terms)
+        tested.where((F.col("n_toxic") >= 3) & (precision >= (1 + share) / 2))
+        .withColumn("by_chance", tested.count() * F.exp(-for_toxic - against))
+        .where(F.col("by_chance") <= _CHANCE_CANDIDATES)
         .withColumn("weight", F.least(F.log(odds * (1 - share) / share) - _DISCOUNT, F.lit(_SEED_WEIGHT)))
         .collect()
     )
@@ -172,7 +174,7 @@ def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
     purity = {term: row.n_toxic / row.n for term, row in kept.items()}
     covered = {term for term in kept if any(purity.get(stem, 0) >= purity[term] for stem in _stems(term))}
     return {
-        term: row.weight if row.n_toxic >= _TRUSTED_FROM and term not in covered else _DOUBTED_WEIGHT
+        term: row.weight if row.by_chance <= _CHANCE_TRUSTED and term not in covered else _DOUBTED_WEIGHT
         for term, row in kept.items()
     }
 
@@ -188,7 +190,7 @@ def _stems(term: str) -> list[str]:
 
 
 def _words_and_stems(text: str) -> tuple[list[str]]:
-    words = {_plain(word) for word in set(_WORD.findall(text.lower())) if len(word) <= _LONGEST_TERM}
+    words = {_plain(word) for word in set(_WORD.findall(text.lower()))}
     stems = {word[:size] + STEM_MARK for size in _STEM_LENGTHS for word in words if len(word) > size}
     return ([*words, *stems],)
 

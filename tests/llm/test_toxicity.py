@@ -1,6 +1,10 @@
+import math
 import random
+from collections import Counter
 from functools import cache
 
+import pytest
+
 from spotwatt.llm.fuzzy_trie import FuzzyTrie
 from spotwatt.llm.toxicity import SEED_TERMS, Lexicon, score_toxicity, train_lexicon
 from spotwatt.runtime import local_frame
@@ -60,6 +64,38 @@ def test_context_separates_quotation_from_abuse(spark):
     assert quoted == cited < reported < 0.5 < plain < addressed
 
 
+def test_a_quotation_of_any_length_scores_like_a_short_one(spark):
+    layouts = ['"{0} idiot {0}"', "“{0} idiot {0}”", '"{0}" you are an idiot "{0}"', 'over\n{0} lines." you idiot "so"']
+    short, long = (scores(spark, [layout.format("la " * n + "la") for layout in layouts]) for n in (5, 2_000))
+    assert short == long and max(short[:2]) < 0.5 < min(short[2:])
+    assert scores(spark, ["“ " * 200_000 + "idiot"]) == scores(spark, ["idiot"])
+
+
+def test_scores_match_brute_force(spark):
+    chance, weights = random.Random(5), {"idiot": 3.0, "worthless": 2.0, "scum": 1.0}
+    words = "idiot idoit idot worthless wurthles scum scam you said la la la la".split()
+    texts = [[(chance.choice(words), chance.random() < 0.2) for _ in range(chance.randrange(25))] for _ in range(200)]
+
+    def score(text):
+        plain, strengths = [word for word, _ in text], Counter()
+        for n, (word, is_quoted) in enumerate(text):
+            before, around = plain[max(n - 4, 0) : n], plain[max(n - 4, 0) : n + 5]
+            context = 0.2 if is_quoted else 0.4 if "said" in before else 1.5 if "you" in around else 1
+            for term in weights:
+                if edit_distance(word, term) <= (len(term) >= 5) + (len(term) >= 9):
+                    strengths[term] += context * 0.8 ** edit_distance(word, term)
+        return 1 / (1 + math.exp(3 - sum(weights[term] * math.log2(1 + total) for term, total in strengths.items())))
+
+    written = [" ".join(f'"{word}"' if is_quoted else word for word, is_quoted in text) for text in texts]
+    assert scores(spark, written, Lexicon(weights)) == pytest.approx([score(text) for text in texts])
+
+
+def test_the_lexicon_grows_with_the_insults_that_the_labels_show(spark):
+    insults = sorted({word for word in prose(8, 8_000, "cfghjpqvwxyz").split() if len(word) == 4})
+    lexicon = learned(spark, [" ".join(random.Random(n).sample(insults, 60)) for n in range(1_000)], [""] * 3_000)
+    assert len(insults) > 1_100 and set(insults) <= {*lexicon.weights, *lexicon.forms}
+
+
 def test_a_learned_lexicon_holds_on_new_documents_and_spares_look_alikes(spark):
     chance, vocabulary, insults = random.Random(1), [*prose(1, 200).split(), "zorblack"], ["zorblax", "quuxface"]
 
