@@ -2,7 +2,9 @@
 
 Long words are normal in German and symbols in a source of code, so no fixed cutoff suits them all.
 Each signal is sketched per language and source, and a document fails where it lies far outside its
-own group's quartiles. Unlike a cut at a fixed percentile, that takes nothing from a clean group.
+own group's quartiles. Unlike a cut at a fixed percentile, that takes nothing from a clean group. Every
+threshold comes from the sketches alone. Short texts have noisy ratios, so a text must lie beyond its threshold
+by more than its own counts could by chance.
 """
 
 import string
@@ -22,7 +24,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 # Rules that hold in every group: too few words, or over a fifth of them in repeated windows.
 BASE_FAILURE = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 REPEAT_WINDOW = 5
-# How many interquartile ranges beyond a quartile a threshold lies.
+# How many spreads beyond a quartile a threshold lies, and how many standard errors beyond that a text must.
 FENCE = 3.0
 # A group with fewer documents takes the thresholds of its language, and that those of the corpus.
 MIN_GROUP = 50
@@ -34,15 +36,11 @@ _MARKS = string.punctuation.encode()
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two of the counts that fails when it is too high, or too low as well if it is ``two_sided``.
-
-    ``least_spread`` stands in for a smaller interquartile range, as where nearly all values are 0.
-    """
+    """A ratio of two of the counts that fails when it is too high, or too low as well if it is ``two_sided``."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     @property
@@ -50,13 +48,18 @@ class Signal:
         """The ratio; null if there is nothing to divide by."""
         return F.try_divide(self.count, self.per)
 
+    @property
+    def error(self) -> Column:
+        """The ratio's standard error, if what is counted occurs independently."""
+        return F.try_divide(F.sqrt(self.count), self.per)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.75, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.04),
-    Signal("punctuation", "n_marks", "word_chars", 0.04),
-    Signal("capitals", "n_capitals", "word_chars", 0.08),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("punctuation", "n_marks", "word_chars"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
 )
 
 
@@ -104,21 +107,25 @@ def sketch_signals(counts: DataFrame, signals: Sequence[Signal] = SIGNALS) -> Da
 def thresholds(
     sketches: DataFrame, *, signals: Sequence[Signal] = SIGNALS, fence: float = FENCE, min_group: int = MIN_GROUP
 ) -> DataFrame:
-    """The ``lowest`` and ``highest`` value that passes, per group and signal. Sketches of many runs may be stacked."""
+    """The ``lowest`` and ``highest`` value that passes, per group and signal. Sketches of many runs may be stacked.
+
+    The spread is the interquartile range. Where even the upper quartile is 0, as for symbols in prose, it is the
+    lower quartile of the other values times their share: a mean that a few extreme texts can't raise.
+    """
     sketches = sketches.withColumn("language", F.struct("group.lang"))
 
     def quartiles(name: str, keys: list[str], fewest: int) -> DataFrame:
-        found = quantile_sketch.quantiles(sketches, keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.when(F.col("n") >= fewest, F.struct("q1", "q3")).alias(name))
+        found = quantile_sketch.quantiles(sketches, keys, {"q1": 0.25, "q3": 0.75}, of_positive={"low": 0.25})
+        spread = F.expr("if(q3 > 0, q3 - q1, coalesce(low * n_positive / n, 0)) as spread")
+        return found.select(*keys, F.when(F.col("n") >= fewest, F.struct("q1", "q3", spread)).alias(name))
 
     levels = (
         quartiles("of_group", ["group", "language", "signal"], min_group)
         .join(quartiles("of_language", ["language", "signal"], min_group), ["language", "signal"])
         .join(quartiles("of_corpus", ["signal"], 1), "signal")
     )
-    q1, q3 = (F.coalesce("of_group", "of_language", "of_corpus")[name] for name in ("q1", "q3"))
-    least_spread = F.coalesce(*(F.when(F.col("signal") == one.name, one.least_spread) for one in signals))
-    margin = fence * F.greatest(q3 - q1, least_spread)
+    q1, q3, spread = (F.coalesce("of_group", "of_language", "of_corpus")[name] for name in ("q1", "q3", "spread"))
+    margin = fence * spread
     two_sided = F.col("signal").isin([one.name for one in signals if one.two_sided])
     lowest = F.when(two_sided, q1 - margin).otherwise(0.0)
     return levels.select("group", "signal", lowest.alias("lowest"), (q3 + margin).alias("highest"))
@@ -152,8 +159,8 @@ def _rated(docs: DataFrame, signals: Sequence[Signal], fence: float, min_group:
     limits = stored(limits.groupBy("group").agg(by_signal.alias("limits")), "thresholds")
 
     def failure(signal: Signal) -> Column:
-        limit = F.col("limits")[signal.name]
-        return F.when(~signal.value.between(limit["lowest"], limit["highest"]), signal.name)
+        limit, leeway = F.col("limits")[signal.name], fence * signal.error
+        return F.when(~signal.value.between(limit["lowest"] - leeway, limit["highest"] + leeway), signal.name)
 
     return (
         counts.select("*", _group())

@@ -8,7 +8,7 @@ were partitioned, and sketches stored for different days or sources combine with
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -29,12 +29,25 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Merge by the keys, and give the count ``n`` and, under each name, the least value that reaches its share."""
-    group = Window.partitionBy(*keys)
-    counted = merge(sketches, keys).withColumns(
-        {"so_far": F.sum("n").over(group.orderBy("bucket")), "all": F.sum("n").over(group)}
-    )
+def quantiles(
+    sketches: DataFrame,
+    keys: Sequence[str],
+    shares: Mapping[str, float],
+    of_positive: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Merge by the keys, and give ``n``, ``n_positive`` and, under each name, the least value that reaches its share.
+
+    The shares ``of_positive`` are those of the values above zero, and give null without any.
+    """
+    group, positive = Window.partitionBy(*keys), F.expr("if(bucket > 0, n, 0)")
     middle = F.when(F.col("bucket") > 0, SMALLEST * 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)).otherwise(0.0)
-    reached = [F.min(F.when(F.col("so_far") >= q * F.col("all"), middle)).alias(name) for name, q in shares.items()]
-    return counted.groupBy(*keys).agg(F.sum("n").alias("n"), *reached)
+
+    def once_reached(counts: Column, share: float) -> Column:
+        so_far = F.sum(counts).over(group.orderBy("bucket"))
+        return F.when((so_far > 0) & (so_far >= share * F.sum(counts).over(group)), middle)
+
+    reached = {name: once_reached(F.col("n"), share) for name, share in shares.items()}
+    reached |= {name: once_reached(positive, share) for name, share in (of_positive or {}).items()}
+    totals = [F.sum("n").alias("n"), F.sum(positive).alias("n_positive")]
+    marked = merge(sketches, keys).withColumns(reached)
+    return marked.groupBy(*keys).agg(*totals, *(F.min(name).alias(name) for name in reached))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from spotwatt.llm import quantile_sketch
-from spotwatt.llm.quality import COUNTS, keep_good_quality, rate_quality
+from spotwatt.llm.quality import COUNTS, SIGNALS, keep_good_quality, rate_quality
 from spotwatt.runtime import local_frame
 from tests.llm import brute_force
 from tests.llm.documents import bag, documents, odd_rows, prose, with_clashes
@@ -48,5 +48,36 @@ def test_thresholds_adapt_to_language_and_source(spark):
     assert bag(kept, "doc_id") == {(0,): 180, (4,): 1}
 
 
+def test_verdicts_match_exact_quantiles_within_the_sketchs_error(spark):
+    chance = random.Random(2)
+
+    def text(seed, rate):
+        n_symbols = int(rate * chance.expovariate(1)) if chance.random() < rate / 20 else 0
+        written = prose(seed, chance.randint(40, 200)).replace(" ", " #", n_symbols)
+        return written.title() if seed % 37 == 0 else written
+
+    rows = [(n, text(n, 3 + 12 * (n % 2)), "en", f"s{n % 2}") for n in range(600)]
+    rated, surely, perhaps = rate_quality(documents(spark, rows)).collect(), set(), set()
+    for source in ("s0", "s1"):
+        group = [row for row in rated if row.source == source]
+        for signal in SIGNALS:
+            counts, per = (np.array([row[name] for row in group]) for name in (signal.count, signal.per))
+            values = counts / per
+            q1, q3 = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+            low = np.quantile(values[values > 0], 0.25, method="inverted_cdf") if values.any() else 0
+            spread = q3 - q1 if q3 else low * np.mean(values > 0)
+            beyond = np.maximum(values - q3, (q1 - values) * signal.two_sided) - 3 * (spread + np.sqrt(counts) / per)
+            doubt = quantile_sketch.RELATIVE_ERROR * (7 * q3 + 3 * spread)
+            surely |= {row.doc_id for row, excess in zip(group, beyond, strict=True) if excess > doubt}
+            perhaps |= {row.doc_id for row, excess in zip(group, beyond, strict=True) if excess > -doubt}
+    assert surely <= {row.doc_id for row in rated if not row.kept} <= perhaps and 15 < len(surely) > len(perhaps) - 5
+
+
+def test_a_value_on_a_threshold_passes(spark):
+    rows = [(n, prose(n, 30).replace(" ", " #", n == 0)) for n in range(60)]
+    rated = rate_quality(documents(spark, rows), signals=[one for one in SIGNALS if one.name == "symbols"], fence=0)
+    assert bag(rated.where("not kept"), "doc_id") == {(0,): 1}
+
+
 def test_an_empty_table(spark):
     assert rate_quality(documents(spark, [])).count() == 0
