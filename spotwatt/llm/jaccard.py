@@ -15,7 +15,7 @@ proposals each time, until none is held back. Shingles are compared by 64-bit ha
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -195,6 +195,7 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
     With shingles ordered from rare to common, two sets overlap by no more than what either has left from the
     first that they share. That limits both which shingles can be the first and how large a partner can be.
+    A set ``can_grow`` if that is at least its own size.
     """
     top, bottom = threshold.numerator, threshold.denominator
     held = nodes.select("node", "size", F.explode("shingles").alias("shingle"))
@@ -212,7 +213,7 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         lookup(rarest, smallest.where("n > 1"), ["shingle"])
         .where("reach >= smallest.size")
         .groupBy(F.col("smallest.node").alias("hood"), "node")
-        .agg(F.max("reach").alias("reach"))
+        .agg(F.max("reach").alias("reach"), F.expr("bool_or(reach >= size) as can_grow"))
     )
 
 
@@ -266,38 +267,53 @@ def _chunk(n_chunks: Column, draw: int = 0) -> Column:
 
 
 def _overlapping_cells(hoods: DataFrame, cell_size: int) -> DataFrame:
-    """Cells of linear total size. In a large hood, each set goes to two at random, which ties near copies together."""
-    sizes = hoods.groupBy("hood").agg(F.count("*").alias("n")).where("n > 1")
+    """Cells of linear total size. In a large hood, each set goes to two at random, which ties near copies together.
+
+    The set that the hood is named after goes to all of them, which ties pages to the template that they extend.
+    """
+    sizes, is_smallest = hoods.groupBy("hood").agg(F.count("*").alias("n")).where("n > 1"), F.expr("node = hood")
     n_chunks = F.when(F.col("n") > cell_size, F.ceil(2 * F.col("n") / cell_size)).otherwise(1)
-    chunk = F.explode(F.array_distinct(F.array(_chunk(n_chunks), _chunk(n_chunks, 1))))
-    roles = {"cell": F.xxhash64("hood", "chunk"), "indexed": F.lit(True), "probing": F.lit(True), "rank": F.col("node")}
+    drawn = F.array_distinct(F.array(_chunk(n_chunks), _chunk(n_chunks, 1)))
+    chunk = F.explode(F.when(is_smallest, F.sequence(F.lit(0), n_chunks - 1)).otherwise(drawn))
+    rank = F.when(is_smallest, -1).otherwise(F.col("node"))
+    roles = {"cell": F.xxhash64("hood", "chunk"), "indexed": F.lit(True), "probing": F.lit(True), "rank": rank}
     return lookup(hoods, sizes, ["hood"]).withColumn("chunk", chunk).withColumns(roles)
 
 
 def _exhaustive_cells(hoods: DataFrame, roots: DataFrame, cell_size: int) -> DataFrame:
-    """Cells in which every two sets of a hood meet, unless both are in its largest group.
+    """Cells in which every two sets of a hood meet, unless both are in its largest group or neither ``can_grow``.
 
-    All sets are indexed in chunks, and each chunk of those outside that group searches each of these trees.
+    Sets are indexed in chunks, and each chunk of those outside that group searches each of these trees. The
+    smaller of two similar sets can grow. So in one bout, those that can search all sets; in the other, the rest
+    search only those that can. Pages that all outgrow what they share are thus never copied for each other.
     """
     members = stored(hoods.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "members")
     divided = (
         members.groupBy("hood", "root")
-        .agg(F.count("*").alias("n"))
+        .agg(F.expr("count(*) as n"), F.expr("count_if(can_grow) as n_growing"))
         .groupBy("hood")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+        .agg(*map(F.expr, ["sum(n) as n", "sum(n_growing) as n_growing", "max(struct(n, root, n_growing)) as largest"]))
         .where("largest.n < n")
     )
-    n_trees, n_parties = F.ceil(F.col("n") / cell_size), F.ceil((F.col("n") - F.col("largest.n")) / cell_size)
-    outside = F.col("root") != F.col("largest.root")
-    trees, parties = F.sequence(F.lit(0), n_trees - 1), F.sequence(F.lit(0), n_parties - 1)
-    as_point = F.transform(parties, lambda party: F.xxhash64("hood", _chunk(n_trees), party))
-    as_probe = F.transform(trees, lambda tree: F.xxhash64("hood", tree, _chunk(n_parties)))
+    outside, can_grow = F.col("root") != F.col("largest.root"), F.col("can_grow")
+
+    def bout(number: int, is_point: Column, n_points: str, is_probe: Column, n_probes: str) -> Column:
+        n_trees, n_parties = (F.ceil(F.expr(count) / cell_size) for count in (n_points, n_probes))
 
-    def placed(cells: Column, probing: bool) -> Column:
-        roles = [F.lit(not probing).alias("indexed"), F.lit(probing).alias("probing")]
-        return F.transform(cells, lambda cell: F.struct(cell.alias("cell"), *roles))
+        def placed(takes_part: Column, n_cells: Column, cell: Callable[[Column], Column], probing: bool) -> Column:
+            roles = [F.lit(not probing).alias("indexed"), F.lit(probing).alias("probing")]
+            others = F.when(takes_part & (n_trees > 0) & (n_parties > 0), F.sequence(F.lit(0), n_cells - 1))
+            return F.transform(F.coalesce(others, F.array()), lambda other: F.struct(cell(other).alias("cell"), *roles))
 
-    places = F.concat(placed(as_point, False), placed(F.when(outside, as_probe).otherwise(F.array()), True))
+        return F.concat(
+            placed(is_point, n_parties, lambda party: F.xxhash64("hood", F.lit(number), _chunk(n_trees), party), False),
+            placed(is_probe, n_trees, lambda tree: F.xxhash64("hood", F.lit(number), tree, _chunk(n_parties)), True),
+        )
+
+    places = F.concat(
+        bout(0, F.lit(True), "n", outside & can_grow, "n_growing - largest.n_growing"),
+        bout(1, can_grow, "n_growing", outside & ~can_grow, "n - n_growing - largest.n + largest.n_growing"),
+    )
     rank = F.when(outside, F.col("root")).otherwise(-1).alias("rank")
     return lookup(members, divided, ["hood"]).select("node", "reach", rank, F.inline(places))
 

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from spotwatt.llm import jaccard
 from spotwatt.llm.components import connected_components
 from spotwatt.llm.count_tree import CountTree, Entries, count_vector, fold
 from spotwatt.llm.jaccard import drop_near_duplicates, jaccard_join, shingle_hashes
@@ -71,6 +72,23 @@ def test_all_links_and_their_counts_match_brute_force(spark):
     assert Counter(found) == Counter(expected) and len(expected) > len(texts)
 
 
+@pytest.mark.parametrize("all_links", [False, True])
+def test_pages_of_one_template_cost_linear_work(spark, monkeypatch, all_links):
+    search, cell_rows, template = jaccard._search, Counter(), prose(1, 84)
+
+    def counted(nodes, threshold, cells, allowance):
+        cell_rows[n_pages] += cells.count()
+        return search(nodes, threshold, cells, allowance)
+
+    monkeypatch.setattr(jaccard, "_search", counted)
+    for n_pages in (250, 1_000):
+        rows = [(0, template), *((n, f"{template} {prose(n + 1, 20)}") for n in range(1, n_pages + 1))]
+        groups = jaccard_join(documents(spark, rows), cell_size=16, all_links=all_links)
+        assert bag(groups.members.drop("n_links")) == Counter(brute_force.similar_groups(rows))
+        assert groups.links.count() == n_pages
+    assert cell_rows[1_000] <= 4.5 * cell_rows[250]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 2, 1)), (None, prose(1, 200)), *odd_rows(100)]
     docs = with_clashes(documents(spark, rows))
