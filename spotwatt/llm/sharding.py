@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 from spotwatt.errors import SettingsError
 from spotwatt.llm.expressions import constant, text_or_empty
-from spotwatt.llm.frames import Carried, block_starts, in_lots, stored
+from spotwatt.llm.frames import LOT_ROWS, Carried, block_starts, in_lots, stored
 from spotwatt.operators.frames import evaluated_once
 
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -69,8 +69,8 @@ def assign_shards(
 
     A null or empty text has size 1, and null or non-finite metadata sorts first. No document is cut, so
     one larger than a shard leaves others short or empty. Rows with equal id, text and metadata get a slot
-    each, and are placed in lots of up to four. An empty table gives no rows. Other columns pass through
-    unless a result has their name.
+    each. They are placed in lots of up to four, which lie a quarter of their shard apart. An empty table gives
+    no rows. Other columns pass through unless a result has their name.
     """
     if target_bytes < 1 or (n_shards is not None and n_shards < 1):
         raise SettingsError("the target bytes and the number of shards must be positive")
@@ -100,10 +100,15 @@ def assign_shards(
     def placed(frame: DataFrame) -> DataFrame:
         return _descend(frame.withColumn("keys", keys), levels).withColumns(place)
 
-    starts = block_starts(placed(points), "shard", F.lit(1))
+    n_slots = F.sum("block_total").over(Window.partitionBy("shard"))
+    starts = block_starts(placed(points), "shard", F.lit(1)).withColumn("n_slots", n_slots)
     in_block = F.row_number().over(Window.partitionBy("shard", "block").orderBy("draw", "point"))
     numbered = placed(rows).join(stored(starts, "blocks"), ["shard", "block"], "left")
-    return carried.restore(numbered, "size", "shard", slot=F.col("block_start") + in_block - 1)
+    # The rows of a lot share their draw and so follow each other. Dealing rows to piles in turn parts them.
+    pile = f"(drawn % {LOT_ROWS})"
+    slot = f"{pile} * (n_slots div {LOT_ROWS}) + least({pile}, n_slots % {LOT_ROWS}) + drawn div {LOT_ROWS}"
+    drawn = numbered.withColumn("drawn", F.col("block_start") + in_block - 1)
+    return carried.restore(drawn, "size", "shard", slot=F.expr(slot))
 
 
 def write_shards(sharded: DataFrame, path: str, *, file_rows: int = FILE_ROWS) -> None:
