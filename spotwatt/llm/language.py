@@ -30,12 +30,14 @@ _LEVEL, _SHORTEST_MATCH = 5, 4
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
-def train_dictionaries(examples: DataFrame, *, max_texts: int = 128, excerpt_chars: int = 1_024) -> dict[str, bytes]:
+def train_dictionaries(
+    examples: DataFrame, *, max_texts: int = 128, excerpt_chars: int = 1_024, max_languages: int = MAX_LANGUAGES
+) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of the examples.
 
     It is made of a bounded sample: the middle ``excerpt_chars`` of the ``max_texts`` distinct texts with the
     smallest hashes. Rows with a null language or without a letter are skipped; without any others, there
-    are no dictionaries.
+    are no dictionaries. More than ``max_languages`` are refused, since every task holds all dictionaries.
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     hashed = usable.select("lang", "text", F.xxhash64("text").alias("hash"))
@@ -45,8 +47,8 @@ def train_dictionaries(examples: DataFrame, *, max_texts: int = 128, excerpt_cha
         ranked = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("hash")))
         chosen = ranked.where(F.col("place") <= max_texts)
     chosen = stored(chosen, "language-sample")
-    if chosen.where("place = 1").count() > MAX_LANGUAGES:
-        raise DataError(f"the examples name more than {MAX_LANGUAGES} languages")
+    if chosen.where("place = 1").count() > max_languages:
+        raise DataError(f"the examples name more than {max_languages} languages; raise max_languages to allow that")
     start = F.greatest(((F.length("text") - excerpt_chars) / 2).cast("int"), F.lit(0)) + 1
     sample = hashed.join(F.broadcast(chosen), ["lang", "hash"])
     excerpts = sample.select("lang", "place", F.substring("text", start, excerpt_chars).alias("text")).distinct()

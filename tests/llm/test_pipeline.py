@@ -49,3 +49,9 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage
     expected = {"language_id": [], "near_duplicates": set(rows)}.get(name, rows)
     assert bag(result, "doc_id", "text") == Counter(expected)
     assert stage(spark, documents(spark, []), folder).count() == 0
+
+
+def test_the_language_stage_keeps_the_odd_rows_that_are_in_a_known_language(spark, folder):
+    rows = [(doc_id, text, "xx") for doc_id, text in odd_rows(90)]
+    kept = corpus_pipeline.keep_known_languages(spark, with_clashes(documents(spark, rows)), folder)
+    assert bag(kept.where("doc_id is null or doc_id <= 9004"), "doc_id") == {(None,): 1, (9004,): 3}
