@@ -1,17 +1,20 @@
 """Personal data, and the terms that would give it away once it is masked.
 
-Emails, IP addresses, card numbers and phone numbers are the protected entities. Following Sánchez and
-Batet (2016), a term t discloses an entity c as far as their pointwise mutual information approaches
+Emails, IP addresses, card numbers, phone numbers and secrets are the protected entities. Following Sánchez
+and Batet (2016), a term t discloses an entity c as far as their pointwise mutual information approaches
 all the information that c carries:
 
     disclosure(c, t) = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log(p(c))
 
 That is 1 if t is never seen without c, and 0 if they are independent. All probabilities are shares of
 the corpus's documents, and a term is seen with an entity if both stand anywhere in the same document.
+One text is no evidence: every rare word in it would seem to disclose all its entities.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,26 +75,39 @@ IDENTIFIERS = (
     Identifier("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
     Identifier("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), _digits),
 )
-KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM_KIND)
+
+# Secrets: a value assigned to a telling name, if it is quoted or has a digit; the published formats of common
+# access tokens; and private keys.
+_ASSIGNED = r"""(?i:key|token|secret|password|passwd|pwd|credentials?)["']?\x20?[=:]\x20?"""
+_SECRET_FORMS = (
+    rf"""(?<=["'])(?<={_ASSIGNED}["'])[^\s"']{{6,}}+(?=["'])""",
+    rf"""(?<=[=:]\x20?)(?<={_ASSIGNED})(?=[\w+/.-]*?[0-9])[\w+/.-]{{7,}}[\w+/]=*+""",
+    r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?:gh[opsru]_|github_pat_|glpat-|sk-|[sr]k_live_|xox[abps]-|AIza)[\w-]{20,}+)",
+    r"eyJ(?<![\w-]eyJ)[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{10,}+",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+)
+SECRET = Identifier("secret", "|".join(_SECRET_FORMS), lambda value: F.lit(True), lambda value: value)
+ENTITIES = (*IDENTIFIERS, SECRET)
+KINDS = (*(entity.kind for entity in ENTITIES), TERM_KIND)
 
 
 def sanitise(
     docs: DataFrame,
     *,
     max_disclosure: float = 0.9,
-    min_support: int = 1,
+    min_support: int = 2,
     taxonomy: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans`` of personal data, ordered by kind and then start, and the ``sanitised`` text.
 
     A span has a ``start`` and ``end`` in code points, one of the ``KINDS`` and a ``replacement``. Identifiers
-    are generalised to their kind, as in ``[EMAIL]``. A term gets a span wherever it stands in a document
-    with an identifier that it discloses by at least ``max_disclosure``, provided that ``min_support``
+    and secrets are generalised to their kind, as in ``[EMAIL]``. A term gets a span wherever it stands in a
+    document with one of them that it discloses by at least ``max_disclosure``, provided that ``min_support``
     different texts show the two together, however far apart. It is replaced by the most specific of its
     ``broader`` terms in the ``taxonomy`` (columns ``term`` and ``broader``) that is too common to disclose as
     much, or else by ``[REDACTED]``. Where spans overlap, the first one's replacement stands for them all.
 
-    A document without identifiers is left alone. A null text has no spans and stays null, and texts of any
+    A document without either is left alone. A null text has no spans and stays null, and texts of any
     length are scanned whole. Repeated rows count each time in the probabilities, once as support, and get
     equal results. An empty table gives no rows. Other columns pass through unless a result has their name.
     """
@@ -133,7 +149,7 @@ def identifiers(text: Column) -> Column:
             ),
         )
 
-    return F.concat(*map(of_kind, IDENTIFIERS))
+    return F.concat(*map(of_kind, ENTITIES))
 
 
 def _term_hash(term: Column | str) -> Column:
@@ -149,8 +165,9 @@ def _terms(text: Column) -> Column:
 def _scanned(rows: DataFrame) -> DataFrame:
     """The documents in which identifiers are ``found``, with all their ``terms``, as hashes without personal data."""
     text = F.col("text")
-    # Every identifier holds a digit or an at sign.
-    searched = evaluated_once(rows.where(text.rlike("[0-9@]")), found=identifiers(text))
+    # Every entity holds or follows one of these.
+    marked = reduce(or_, (text.contains(mark) for mark in ("AKIA", "ASIA", "AIza", "eyJ")), text.rlike("[0-9@=:_-]"))
+    searched = evaluated_once(rows.where(marked), found=identifiers(text))
     return searched.where(F.size("found") > 0).select(
         row_key().alias("key"), F.xxhash64(text).alias("text_hash"), "found", _terms(text).alias("terms")
     )
@@ -223,8 +240,9 @@ def _revealing(
     taxonomy: DataFrame | None,
 ) -> DataFrame:
     """The pairs of ``cohort`` and ``term`` that disclose too much, with the term's ``replacement``."""
-    # Every pair has one text behind it, so texts need telling apart only for a higher bar.
-    support = F.count_distinct("text_hash") if min_support > 1 else F.lit(1)
+    # Whether there are two different texts shows without counting them.
+    up_to_two = F.expr("if(min(text_hash) < max(text_hash), 2, 1)")
+    support = F.count_distinct("text_hash") if min_support > 2 else up_to_two
     allowed = max_disclosure * F.log(n_docs / F.col("n_entity"))
     mutual = F.log(F.col("n_both") / F.col("n_term") * n_docs / F.col("n_entity"))
     revealing = (

@@ -44,14 +44,14 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     ]
     docs = documents(spark, list(enumerate(texts)))
     taxonomy = local_frame(spark, "term string, broader string", [("ulmhaven", "town"), ("ulmhaven", "faraway")])
-    assert [row.sanitised for row in sanitise(docs, taxonomy=taxonomy).orderBy("doc_id").collect()] == [
+    assert [row.sanitised for row in sanitise(docs, min_support=1, taxonomy=taxonomy).orderBy("doc_id").collect()] == [
         "write to [REDACTED] in town [EMAIL] or Smith",
         "[EMAIL] the baker [REDACTED]",
         "call [PHONE] or [CARD]",
         f"[REDACTED] {'the ' * 40}[PHONE]",
         *everyday,
     ]
-    supported = sanitise(docs, min_support=2).where("doc_id = 0").first()
+    supported = sanitise(docs).where("doc_id = 0").first()
     assert supported.sanitised == "write to [REDACTED] in Ulmhaven [EMAIL] or Smith"
 
 
@@ -59,7 +59,7 @@ def test_a_disclosing_term_is_masked_all_through_the_document(spark):
     # The name is made up for the test.
     layout = f"{{name}} {'the ' * 400}{{email}} {{name}} {'the ' * 20}{{name}} {'the ' * 400}{{name}}"
     texts = [layout.format(name="Quillfeather", email=EMAIL), *["the end"] * 60]
-    row = sanitise(documents(spark, list(enumerate(texts)))).where("doc_id = 0").first()
+    row = sanitise(documents(spark, list(enumerate(texts))), min_support=1).where("doc_id = 0").first()
     assert row.sanitised == layout.format(name="[REDACTED]", email="[EMAIL]")
 
 
@@ -71,30 +71,49 @@ def test_a_name_in_the_heading_discloses_the_address_in_the_signature(spark):
     assert [row.sanitised for row in rows] == [letter.format(name="[REDACTED]", email="[EMAIL]") for letter in letters]
 
 
-@pytest.mark.parametrize("max_disclosure", [0.55, 1.0])
-def test_masked_terms_match_brute_force_also_in_a_directory(spark, max_disclosure):
+@pytest.mark.parametrize(("max_disclosure", "min_support"), [(0.55, 1), (1.0, 1), (0.55, 2)])
+def test_masked_terms_match_brute_force_also_in_a_directory(spark, max_disclosure, min_support):
     # The names and addresses are made up for the test.
     chance, people = random.Random(2), [f"name{n} user{n}@example.org" for n in range(300)]
     words = [f"word{n}" for n in range(150)]
     texts = [" ".join(chance.choices(words, k=5) + ["the"] * 30 + chance.sample(people, n % 3)) for n in range(300)]
     rows = [*enumerate(texts), (1, texts[1]), (None, texts[2]), (300, " ".join(people))]
 
-    held = [set(text.split()) for _, text in rows]
+    words_of = {text: set(text.split()) for _, text in rows}
+    held = [words_of[text] for _, text in rows]
     count = Counter(word for own in held for word in own)
     both = Counter((entity, word) for own in held for entity in own if "@" in entity for word in own)
 
     def discloses(word, entity):
         mutual = math.log(both[entity, word] / count[word] * len(rows) / count[entity])
-        return mutual > 0 and mutual >= max_disclosure * math.log(len(rows) / count[entity])
+        is_supported = len({text for _, text in rows if {word, entity} <= words_of[text]}) >= min_support
+        return is_supported and mutual > 0 and mutual >= max_disclosure * math.log(len(rows) / count[entity])
 
     def masked(text):
         entities = [word for word in text.split() if "@" in word]
         masks = {word: "[REDACTED]" for word in text.split() if any(discloses(word, entity) for entity in entities)}
         return " ".join("[EMAIL]" if "@" in word else masks.get(word, word) for word in text.split())
 
-    found = sanitise(documents(spark, rows), max_disclosure=max_disclosure)
+    found = sanitise(documents(spark, rows), max_disclosure=max_disclosure, min_support=min_support)
     assert bag(found, "doc_id", "sanitised") == Counter((doc_id, masked(text)) for doc_id, text in rows)
 
 
+def test_secrets_are_masked_in_documents_without_other_identifiers(spark):
+    # All of these secrets are made up for the test.
+    layouts = {
+        'api_key = "{}" then': "abcdefXYZ",
+        "{{'Password': '{}'}}": "hunter!two",
+        "export TOKEN={}.": "f00dfeedf00dfeed",
+        "id {} here": "AKIA" + "Q" * 16,
+        "({})": "ghp_" + "x" * 36,
+        "Bearer {}": ".".join(["eyJ" + "a" * 12, "b" * 12, "c" * 12]),
+        "{}\nbye": "-----BEGIN RSA PRIVATE KEY-----\nabc+/=\n-----END RSA PRIVATE KEY-----",
+    }
+    harmless = ["The key: understanding others", 'token = ""', "ASIAN markets, task-management-for-everyone-here"]
+    texts = [*(layout.format(secret) for layout, secret in layouts.items()), *harmless, "key=" * 100_000]
+    rows = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.sanitised for row in rows] == [*(layout.format("[SECRET]") for layout in layouts), *texts[-4:]]
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).count() == 0

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -98,5 +99,6 @@ def test_personal_data(spark, sample_data):
         found = brute_force.identifiers(row["text"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
-        assert row["spans"].split(",term:")[0] == listed
+        assert re.split(",?(?:secret|term):", row["spans"])[0] == listed
+        assert row["spans"].count("secret:") >= row["text"].count('token = "')
         assert row["n_card"] == sum(kind == "card" for kind, *_ in found)
