@@ -51,13 +51,12 @@ def pieces(data: bytes, length: int, modulus: int) -> Iterator[tuple[int, int, b
             yield in_reach, trigger - in_reach, data[in_reach : first + length - 1]
 
 
-def suffix_ranks(phrases: Sequence[bytes], depth: int) -> np.ndarray:
-    """The inverse suffix array of a dictionary, by prefix doubling, for its phrases laid end to end.
+def suffix_ranks(symbols: np.ndarray, sizes: np.ndarray, depth: int) -> np.ndarray:
+    """The inverse suffix array of some sequences of the given sizes, laid end to end, by prefix doubling.
 
-    A suffix ends with its phrase. Those that agree in their first ``depth`` bytes share a rank.
+    A suffix ends with its sequence. Those that agree in their first ``depth`` symbols share a rank.
     """
-    sizes = np.array([len(phrase) for phrase in phrases])
-    ranks = np.frombuffer(b"".join(phrases), np.uint8).astype(np.int64) + 1
+    ranks = symbols.astype(np.int64) + 1
     remaining = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(ranks))
     sorted_to, depth = 1, min(depth, int(sizes.max()))
     while sorted_to < depth:
@@ -69,20 +68,42 @@ def suffix_ranks(phrases: Sequence[bytes], depth: int) -> np.ndarray:
     return ranks
 
 
+def parse_ranks(data: Sequence[bytes], trigger_at: Sequence[int], modulus: int) -> np.ndarray:
+    """For each piece, the rank from 0 of the parse's suffix that starts at its trigger; the lowest if it has none.
+
+    The phrases from there on are replaced by their ranks in the dictionary, and those sequences are sorted by
+    doubling. Phrases are prefix-free, but for a last one that is cut short, so that is the order of their bytes.
+    """
+    tails = [b"" if at == NO_TRIGGER else one[at:] for one, at in zip(data, trigger_at, strict=True)]
+    joined, ends = b"".join(tails), np.cumsum([len(tail) for tail in tails])
+    ranks = np.zeros(len(tails), np.int64)
+    if joined:
+        starts = triggers(joined, modulus)
+        owner = np.searchsorted(ends, starts, side="right")
+        within = starts + TRIGGER_BYTES <= ends[owner]
+        starts, owner = starts[within], owner[within]
+        stops = np.minimum(np.append(starts[1:] + TRIGGER_BYTES, len(joined)), ends[owner])
+        _, symbols = _ranked([joined[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)])
+        parsed, firsts, sizes = np.unique(owner, return_index=True, return_counts=True)
+        ranks[parsed] = suffix_ranks(symbols, sizes, len(symbols))[firsts]
+    return np.unique(ranks, return_inverse=True)[1]
+
+
 def sort_windows(
-    data: Sequence[bytes], trigger_at: Sequence[int], length: int
+    data: Sequence[bytes], trigger_at: Sequence[int], length: int, modulus: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The windows of some pieces in suffix order: their piece, their offset, and whether they equal the one before."""
     cuts = [len(one) if at == NO_TRIGGER else at + TRIGGER_BYTES for one, at in zip(data, trigger_at, strict=True)]
     dictionary, phrase_of = _ranked([one[:cut] for one, cut in zip(data, cuts, strict=True)])
-    # The parse's suffixes are spelled out as far as a window reaches, which keeps their order.
-    parse_suffixes, parse_rank_of = _ranked([one[cut:] for one, cut in zip(data, cuts, strict=True)])
+    parse_rank_of = parse_ranks(data, trigger_at, modulus)
+    # A window may end inside a phrase, so how far neighbours in that order agree is measured in bytes.
+    parse_suffixes = [data[n][cuts[n] :] for n in np.unique(parse_rank_of, return_index=True)[1].tolist()]
 
     n_windows = np.array([len(one) - length + 1 for one in data])
     piece = np.repeat(np.arange(len(data)), n_windows)
     offset = np.arange(len(piece)) - (np.cumsum(n_windows) - n_windows)[piece]
-    phrase_start = np.cumsum([0, *map(len, dictionary)])[phrase_of]
-    phrase_rank = suffix_ranks(dictionary, length)[phrase_start[piece] + offset]
+    letters, sizes = np.frombuffer(b"".join(dictionary), np.uint8), np.array([len(phrase) for phrase in dictionary])
+    phrase_rank = suffix_ranks(letters, sizes, length)[(np.cumsum(sizes) - sizes)[phrase_of][piece] + offset]
     order = np.argsort(phrase_rank * len(parse_suffixes) + parse_rank_of[piece])
 
     piece, offset, phrase_rank = piece[order], offset[order], phrase_rank[order]

@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, modulus: int = 48,
 
     copied = texts.where("copies > 1").select("text_id", F.lit(0).alias("start"), F.col("size").alias("end"))
     runs = (
-        stack([copied, _repeated_windows(occurrences, min_bytes, sort_bytes)])
+        stack([copied, _repeated_windows(occurrences, min_bytes, modulus, sort_bytes)])
         .groupBy("text_id")
         .agg(F.collect_list(span(F.col("start"), F.col("end"))).alias("spans"))
         .join(texts.select("text_id", "digest"), "text_id")
@@ -141,7 +141,7 @@ def _cut_into_pieces(rows: DataFrame, stretches: DataFrame, min_bytes: int, modu
     return map_rows(fetched, cut, "text_id bigint, start int, trigger_at int, data binary")
 
 
-def _repeated_windows(occurrences: DataFrame, min_bytes: int, sort_bytes: int) -> DataFrame:
+def _repeated_windows(occurrences: DataFrame, min_bytes: int, modulus: int, sort_bytes: int) -> DataFrame:
     """Spans, by ``text_id``, that together cover exactly the windows found in more than one place."""
     trigger = F.col("data").substr(F.col("trigger_at") + 1, F.lit(TRIGGER_BYTES))
     distinct = (
@@ -162,7 +162,7 @@ def _repeated_windows(occurrences: DataFrame, min_bytes: int, sort_bytes: int) -
         }
     )
     in_buckets = dealt.select(*_Piece._fields).repartition("bucket").sortWithinPartitions("bucket", "text_id", "start")
-    compare = partial(_compare_in_batches, min_bytes=min_bytes, sort_bytes=sort_bytes)
+    compare = partial(_compare_in_batches, min_bytes=min_bytes, modulus=modulus, sort_bytes=sort_bytes)
     found = stored(map_rows(in_buckets, compare, "text_id bigint, start int, end int, fingerprint binary"), "windows")
     open_windows = found.where("fingerprint is not null")
     seen_twice = open_windows.groupBy("fingerprint").count().where("count > 1")
@@ -171,22 +171,23 @@ def _repeated_windows(occurrences: DataFrame, min_bytes: int, sort_bytes: int) -
     return stack(spans.select("text_id", "start", "end") for spans in repeated)
 
 
-def _compare_in_batches(rows: Iterator[tuple], min_bytes: int, sort_bytes: int) -> Iterator[tuple]:
+def _compare_in_batches(rows: Iterator[tuple], min_bytes: int, modulus: int, sort_bytes: int) -> Iterator[tuple]:
     """Sort the pieces of whole buckets together, as many as come to ``sort_bytes``."""
     batch, size = [], 0
     for piece in map(_Piece._make, rows):
         if size >= sort_bytes and piece.bucket != batch[-1].bucket:
-            yield from _compare(batch, min_bytes)
+            yield from _compare(batch, min_bytes, modulus)
             batch, size = [], 0
         batch.append(piece)
         size += len(piece.data)
     if batch:
-        yield from _compare(batch, min_bytes)
+        yield from _compare(batch, min_bytes, modulus)
 
 
-def _compare(batch: list[_Piece], min_bytes: int) -> Iterator[tuple]:
+def _compare(batch: list[_Piece], min_bytes: int, modulus: int) -> Iterator[tuple]:
     """The runs of repeated windows, and one fingerprinted window for each distinct one that is scattered."""
-    owner, offset, equal = sort_windows([one.data for one in batch], [one.trigger_at for one in batch], min_bytes)
+    data, trigger_at = [one.data for one in batch], [one.trigger_at for one in batch]
+    owner, offset, equal = sort_windows(data, trigger_at, min_bytes, modulus)
     stride = int(offset.max()) + 2
     repeated = np.sort((owner * stride + offset)[equal | np.roll(equal, -1)])
     firsts, lasts = repeated[np.diff(repeated, prepend=-2) != 1], repeated[np.diff(repeated, append=-2) != 1]

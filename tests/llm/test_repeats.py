@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from spotwatt.llm.prefix_free import pieces, sort_windows
+from spotwatt.llm.prefix_free import NO_TRIGGER, parse_ranks, pieces, sort_windows
 from spotwatt.llm.repeats import remove_repeats
 from tests.llm import brute_force
 from tests.llm.documents import documents, edited, odd_rows, prose, with_clashes
@@ -14,7 +14,10 @@ def test_dictionary_and_parse_combine_into_suffix_order(modulus):
     blocks = [bytes(chance.choices(b"\0ab", k=chance.randint(1, 60))) for _ in range(6)]
     data = b"".join(chance.choices(blocks, k=250))
     starts, trigger_at, cut = zip(*pieces(data, 45, modulus), strict=True)
-    piece, offset, equal = sort_windows(cut, trigger_at, 45)
+    tails = [b"" if at == NO_TRIGGER else one[at:] for one, at in zip(cut, trigger_at, strict=True)]
+    naive = {tail: rank for rank, tail in enumerate(sorted(set(tails)))}
+    assert parse_ranks(cut, trigger_at, modulus).tolist() == [naive[tail] for tail in tails]
+    piece, offset, equal = sort_windows(cut, trigger_at, 45, modulus)
     places = [starts[n] + at for n, at in zip(piece, offset, strict=True)]
     windows = [data[place : place + 45] for place in places]
     assert sorted(places) == list(range(len(data) - 44))
