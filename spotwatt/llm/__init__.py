@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Each takes a frame of documents with a ``doc_id`` and a ``text``. Unless its docstring says otherwise:
+Each takes a frame of documents with a ``doc_id`` and a ``text``, or of embeddings. Unless its docstring says otherwise:
 
 * it returns one row for each input row, so repeated rows stay repeated and an empty table gives no rows;
 * a null or repeated ``doc_id`` is accepted, because results are matched to rows by id and text together;

@@ -41,6 +41,7 @@ class Manifest:
 
     root: str | None
     columns: tuple[str, ...]
+    group_by: str
     groups: DataFrame
     leaves: DataFrame
     tiles: DataFrame
@@ -52,13 +53,14 @@ class Manifest:
         if not files.exists(f"{folder}/{_HEADER}"):
             raise StorageError(f"there is no complete manifest at {folder}")
         header = json.loads(files.read_text(f"{folder}/{_HEADER}"))
-        return cls(header["root"], tuple(header["columns"]), *(spark.read.parquet(f"{folder}/{n}") for n in _TABLES))
+        tables = [spark.read.parquet(f"{folder}/{name}") for name in _TABLES]
+        return cls(header["root"], tuple(header["columns"]), header["group_by"], *tables)
 
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder. The header with the root comes last, and marks it as complete."""
         for name in _TABLES:
             write_parquet(getattr(self, name), f"{folder}/{name}")
-        header = json.dumps({"root": self.root, "columns": self.columns}, indent=1)
+        header = json.dumps({"root": self.root, "columns": self.columns, "group_by": self.group_by}, indent=1)
         Files(self.leaves.sparkSession, folder).write_text(f"{folder}/{_HEADER}", header)
 
     def proofs(self) -> DataFrame:
@@ -111,7 +113,7 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = LEAF_COLUMNS, group
     crowned = _with_proofs(subroots, _descend(above, at_root))
     tiles = _descend(below, crowned.selectExpr("own_group as group", "node as subroot", "proof as beyond"))
     listed = groups.selectExpr("if(group = '-', null, substring(group, 2)) as value", "n_rows", "subroot")
-    return Manifest(root, tuple(columns), listed, leaves, stored(tiles, "tiles"))
+    return Manifest(root, tuple(columns), group_by, listed, leaves, stored(tiles, "tiles"))
 
 
 def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:

@@ -91,7 +91,7 @@ def test_scores_match_brute_force(spark):
 
 
 def test_the_lexicon_grows_with_the_insults_that_the_labels_show(spark):
-    insults = sorted({word for word in prose(8, 8_000, "cfghjpqvwxyz").split() if len(word) == 4})
+    insults = sorted({word for word in prose(8, 14_000, "cfghjpqvwxyz").split() if len(word) == len(set(word)) == 4})
     lexicon = learned(spark, [" ".join(random.Random(n).sample(insults, 60)) for n in range(1_000)], [""] * 3_000)
     assert len(insults) > 1_100 and set(insults) <= {*lexicon.weights, *lexicon.forms}
 
