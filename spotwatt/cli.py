@@ -21,6 +21,7 @@ from spotwatt.jobs import (
     ingest_market,
     ingest_weather,
     reproduce,
+    retention,
     score_from_actuals,
     train,
     train_strategy,
@@ -196,6 +197,12 @@ def _run(call: Invocation) -> None:
     log.info("stored %d test predictions", end_to_end.run(call.tables, call.workspace, call.settings).count())
 
 
+def _superseded(call: Invocation) -> None:
+    """Print the workspace's folders that nothing needs any more, one per line. Nothing is removed."""
+    for folder in retention.superseded_folders(call.workspace, call.settings):
+        print(folder)
+
+
 def _query(call: Invocation) -> None:
     """Run one of the ready-made queries and store its result. Those that fit models follow the settings."""
     name = call.options.name
@@ -266,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     for streaming in (serve, stream):
         streaming.add_argument("--interval", help='keep polling at this interval, such as "10 seconds"')
     command("run", _run)
+    command("superseded", _superseded)
     command("query", _query).add_argument("name", help="a query in spotwatt.plans, such as baseline_comparison")
     return parser
 

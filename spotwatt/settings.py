@@ -296,9 +296,11 @@ class StorageSettings:
     dataset_buckets: int = 16
     # Whether the feature table gets a folder per month. That pays once a month fills a file or more.
     partition_features: bool = False
+    # How many versions of each output the ``superseded`` command leaves unlisted.
+    retained_versions: int = 3
 
     def __post_init__(self):
-        require_at_least("dataset_buckets", 1, self.dataset_buckets)
+        require_at_least("dataset_buckets and retained_versions", 1, self.dataset_buckets, self.retained_versions)
 
 
 @dataclass(frozen=True)

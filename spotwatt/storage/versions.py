@@ -43,12 +43,15 @@ class VersionedFolder:
         self._published: list[Version] = []
         self._own_folders: set[str] = set()
 
+    def numbers(self) -> list[int]:
+        """The numbers of the published versions, in order."""
+        markers = [name for name in self.files.names(f"{self.root}/_versions") if name.endswith(".json")]
+        return sorted(int(name.removesuffix(".json")) for name in markers)
+
     def latest(self) -> Version | None:
         """The current version, if any was completed."""
-        markers = [name for name in self.files.names(f"{self.root}/_versions") if name.endswith(".json")]
-        if not markers:
-            return None
-        return self.numbered(int(max(markers).removesuffix(".json")))
+        numbers = self.numbers()
+        return self.numbered(numbers[-1]) if numbers else None
 
     def numbered(self, number: int) -> Version:
         """A version that was published, whether or not it is still the current one."""
