@@ -2,5 +2,5 @@
 
 Corrections arrive months late and must still count, so no watermark could bound a state store.
 These streams are stateless instead: each micro-batch is merged into stored tables, in a way that
-makes repeating a batch harmless.
+makes repeating a batch harmless. Requests are never corrected, so their scoring can also run with a watermark.
 """
