@@ -117,12 +117,15 @@ def sanitise(
     n_docs = float(carried.rows.count())
     scanned = stored(_scanned(carried.rows), "scanned")
     vocabulary = stored(_vocabulary(carried.rows), "vocabulary")
-    pairs = _pairs(scanned, vocabulary, n_docs, max_disclosure)
+    cohorts = stored(_cohorts(scanned, min_support), "cohorts")
+    # Most entities stand in one text only. The terms of their documents needn't move at all.
+    examined = stored(scanned.select("key", "terms").join(cohorts, "key", "left_semi"), "examined")
+    pairs = _pairs(examined, cohorts, vocabulary, n_docs, max_disclosure)
     revealing = stored(_revealing(pairs, vocabulary, n_docs, max_disclosure, min_support, taxonomy), "revealing")
     # A term beside two entities keeps a broader term only if that suits both.
     agreed = F.when(F.min("replacement") == F.max("replacement"), F.min("replacement")).otherwise(REMOVED)
     masked = pairs.join(revealing, ["cohort", "term"]).groupBy("key", "term").agg(agreed.alias("replacement"))
-    occurrences = scanned.select("key", F.inline("terms"), F.lit(TERM_KIND).alias("kind"))
+    occurrences = examined.select("key", F.inline("terms"), F.lit(TERM_KIND).alias("kind"))
     terms = occurrences.join(stored(masked, "masked"), ["key", "term"])
     mentions = scanned.select("key", F.inline("found"))
     masks = mentions.selectExpr("key", "kind", "start", "end", "concat('[', upper(kind), ']') as replacement")
@@ -179,11 +182,12 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
-def _cohorts(scanned: DataFrame) -> DataFrame:
+def _cohorts(scanned: DataFrame, min_support: int) -> DataFrame:
     """A row for each document, which occurs ``n_rows`` times, and each ``cohort`` in it, which ``n_entity`` rows hold.
 
     A cohort is the entities that stand in exactly the same documents. Every term discloses them equally, so
-    they are paired as one, however many addresses are known from a single directory.
+    they are paired as one, however many addresses are known from a single directory. Entities in fewer than
+    ``min_support`` texts are left out, since no term can share that many with them.
     """
     held = (
         scanned.select("key", "text_hash", F.explode(F.array_distinct("found.entity")).alias("entity"))
@@ -191,18 +195,27 @@ def _cohorts(scanned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
     )
     cohort = F.xxhash64(F.sum(F.xxhash64("key").cast("decimal(38, 0)")))
-    entities = held.groupBy("entity").agg(F.sum("n_rows").alias("n_entity"), cohort.alias("cohort"))
-    return lookup(held, entities, ["entity"]).drop("entity").distinct()
+    counts = [F.sum("n_rows").alias("n_entity"), cohort.alias("cohort"), _is_supported(min_support)]
+    entities = held.groupBy("entity").agg(*counts).where("is_supported")
+    return lookup(held, entities, ["entity"]).drop("entity", "is_supported").distinct()
 
 
-def _pairs(scanned: DataFrame, vocabulary: DataFrame, n_docs: float, max_disclosure: float) -> DataFrame:
+def _is_supported(min_support: int) -> Column:
+    """Aggregate: whether a group has that many different texts. Up to two, that shows without counting them."""
+    n_texts = F.count_distinct("text_hash") if min_support > 2 else F.expr("if(min(text_hash) < max(text_hash), 2, 1)")
+    return (n_texts >= min_support).alias("is_supported")
+
+
+def _pairs(
+    scanned: DataFrame, cohorts: DataFrame, vocabulary: DataFrame, n_docs: float, max_disclosure: float
+) -> DataFrame:
     """Each document's cohorts, each with every ``term`` of the document that could disclose it, and its ``n_term``.
 
     A term is left out only if it is so common that it would stay under ``max_disclosure`` even if all the
     cohort's documents held it. A document with many cohorts is paired in blocks, by many tasks.
     """
     commonest = F.col("n_entity") * F.pow(n_docs / F.col("n_entity"), 1.0 - max_disclosure) * _SLACK
-    cohorts = stored(_cohorts(scanned).withColumn("commonest", commonest), "cohorts")
+    cohorts = cohorts.withColumn("commonest", commonest)
     sizes = cohorts.groupBy("key").agg(
         F.max("commonest").alias("commonest"), F.ceil(F.count("*") / _BLOCK_ENTITIES).alias("n_blocks")
     )
@@ -240,15 +253,12 @@ def _revealing(
     taxonomy: DataFrame | None,
 ) -> DataFrame:
     """The pairs of ``cohort`` and ``term`` that disclose too much, with the term's ``replacement``."""
-    # Whether there are two different texts shows without counting them.
-    up_to_two = F.expr("if(min(text_hash) < max(text_hash), 2, 1)")
-    support = F.count_distinct("text_hash") if min_support > 2 else up_to_two
     allowed = max_disclosure * F.log(n_docs / F.col("n_entity"))
     mutual = F.log(F.col("n_both") / F.col("n_term") * n_docs / F.col("n_entity"))
     revealing = (
         pairs.groupBy("cohort", "n_entity", "term", "n_term")
-        .agg(F.sum("n_rows").alias("n_both"), support.alias("support"))
-        .where((F.col("support") >= min_support) & (mutual > 0) & (mutual >= allowed))
+        .agg(F.sum("n_rows").alias("n_both"), _is_supported(min_support))
+        .where(F.col("is_supported") & (mutual > 0) & (mutual >= allowed))
         .select("cohort", "term", allowed.alias("allowed"))
     )
     if taxonomy is None:
