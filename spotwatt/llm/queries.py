@@ -10,10 +10,11 @@ from spotwatt.llm.expressions import text_or_empty
 
 def shard_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shard and slot of each document, in shards of near equal bytes, with a checksum of its text."""
-    return sharding.assign_shards(read_documents(spark, sf_dir), n_shards=N_SHARDS).select(
+    docs = read_documents(spark, sf_dir).withColumn("text_crc32", F.crc32(text_or_empty()))
+    return sharding.assign_shards(docs, n_shards=N_SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
