@@ -11,7 +11,6 @@ import math
 from collections.abc import Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, repeat
 
 from py4j.java_gateway import JavaObject
@@ -65,7 +64,7 @@ def boost(
             stop = stopping_point(judged, settings)
     best = judged.index(min(judged[:stop])) + 1
     train_mae, val_mae = map(list, zip(*errors[:stop], strict=True))
-    model = params._copyValues(_assembled(params.uid, [mean, *trees[:best]]))
+    model = params._copyValues(GBTRegressionModel(_assembled(params.uid, [mean, *trees[:best]])))
     return model, LearningCurve(train_mae, val_mae, best)
 
 
@@ -83,7 +82,7 @@ class _Residuals:
     """
 
     def __init__(self, examples: DataFrame):
-        self._stored = checkpointed(examples).persist()
+        self._spark, self._stored = examples.sparkSession, checkpointed(examples).persist()
         self._stored_errors: list[Errors] = []
         self._unstored: list[Term] = []
         self._has_validation = not self._stored.where("not is_train").isEmpty()
@@ -92,7 +91,7 @@ class _Residuals:
     def subtract(self, block: Sequence[Term]) -> None:
         """Take some more trees off the labels."""
         self._unstored += block
-        predicted = _assembled("unstored", self._unstored).transform(self._stored)
+        predicted = DataFrame(_assembled("unstored", self._unstored).transform(self._stored._jdf), self._spark)
         rows = predicted.selectExpr("features", "label - prediction as label", "is_train")
         if len(self._unstored) >= CHECKPOINT_TREES:
             errors, rows = self.errors(), checkpointed(rows).persist()
@@ -104,11 +103,15 @@ class _Residuals:
         """The errors after each tree so far. One pass gives them for all trees since the checkpoint."""
         if not self._unstored:
             return self._stored_errors
-        measure = partial(_assembled("unstored", self._unstored).evaluateEachIteration, loss="absolute")
+        model = _assembled("unstored", self._unstored)
+
+        def measure(side: str) -> list[float]:
+            return list(model.evaluateEachIteration(self._stored.where(side)._jdf, "absolute"))
+
         on_train, on_val = concurrently(
-            self._stored.sparkSession,
-            lambda: measure(self._stored.where("is_train")),
-            lambda: measure(self._stored.where("not is_train")) if self._has_validation else repeat(None),
+            self._spark,
+            lambda: measure("is_train"),
+            lambda: measure("not is_train") if self._has_validation else repeat(None),
         )
         return [*self._stored_errors, *zip(on_train, on_val, strict=False)]
 
@@ -130,10 +133,9 @@ def _grown(residuals: _Residuals, params: GBTRegressor, n_trees: int, n_before:
     return [(tree, params.getStepSize()) for tree in forest.trees()]
 
 
-def _assembled(uid: str, terms: Sequence[Term]) -> GBTRegressionModel:
+def _assembled(uid: str, terms: Sequence[Term]) -> JavaObject:
     """One of Spark's own boosted models, which is saved, loaded and applied like any other."""
     jvm, as_array = SparkSession.active().sparkContext._jvm, GBTRegressionModel._new_java_array
     regression, (trees, weights) = jvm.org.apache.spark.ml.regression, zip(*terms, strict=True)
     members = as_array(list(trees), regression.DecisionTreeRegressionModel)
-    model = regression.GBTRegressionModel(uid, members, as_array(list(weights), jvm.double), trees[0].numFeatures())
-    return GBTRegressionModel(model)
+    return regression.GBTRegressionModel(uid, members, as_array(list(weights), jvm.double), trees[0].numFeatures())
