@@ -7,12 +7,15 @@ compared without moving, or even keeping, their texts.
 A paragraph is a line with the line breaks after it. A section ends at a blank line, before a heading, and after
 every paragraph whose hash is among the lowest eighth. That last rule divides unstructured text too, at places
 that an insertion elsewhere doesn't shift.
+
+Each paragraph also keeps a 64-bit hash of each of its sentences. These narrow an edit down within the paragraphs
+that differ, which matters where a long text has few line breaks. Equality never rests on them.
 """
 
 from bisect import bisect_left
 from collections import defaultdict, deque
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from itertools import accumulate, chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +27,7 @@ from spotwatt.llm.frames import Carried
 from spotwatt.operators.frames import evaluated_once
 
 PARAGRAPH = r"[^\n]+[\r\n]*|[\r\n]+"
+SENTENCE = r"[^.!?。！？]+[.!?。！？]*\s*|[.!?。！？]+\s*"
 HEADING_MARK = "#"
 
 # Hex digests that sort below this one close a section.
@@ -37,12 +41,17 @@ def merkle_tree(text: Column | str) -> Column:
     """The tree of a text, level by level. Null counts as empty, and has neither sections nor paragraphs.
 
     ``root``, ``sections`` and ``paragraphs`` are SHA-256 digests. ``section_ends`` counts the paragraphs up to
-    each section's end, and ``lengths`` gives each paragraph's code points.
+    each section's end, and ``lengths`` gives each paragraph's code points. ``sentences`` has a list for each
+    paragraph, in which the hash and the code points of every sentence follow each other.
     """
 
     def parent(children: Column) -> Column:
         return F.sha2(F.array_join(children, ""), 256)
 
+    def sentences(paragraph: Column) -> Column:
+        parts = F.regexp_extract_all(paragraph, F.lit(SENTENCE), 0)
+        return F.flatten(F.transform(parts, lambda sentence: F.array(F.xxhash64(sentence), F.length(sentence))))
+
     def tree(texts: Column, leaves: Column) -> Column:
         def closes_section(count: Column) -> Column:
             last, following = texts[count - 1], F.get(texts, count)
@@ -58,6 +67,7 @@ def merkle_tree(text: Column | str) -> Column:
                 ends.alias("section_ends"),
                 leaves.alias("paragraphs"),
                 F.transform(texts, lambda paragraph: F.length(paragraph)).alias("lengths"),
+                F.transform(texts, sentences).alias("sentences"),
             ]
             return let(
                 F.transform(ends, section),
@@ -86,9 +96,9 @@ def compare_trees(pairs: DataFrame, old: str, new: str) -> DataFrame:
     """Add ``likeness`` and ``edits`` to rows that hold two trees in the named columns; null if either tree is.
 
     An edit is a span of code points in the old text and the span of the new one that takes its place. Either may
-    be empty. Edits are in order and cover whole paragraphs, and applying them all gives the new text. A
+    be empty. Edits are in order and cover whole sentences, and applying them all gives the new text. A
     paragraph that was moved is taken out in one edit and put in by another. The likeness is the share of both
-    texts that lies outside the edits: 1 only for equal texts, and 0 if they have no paragraph in common.
+    texts that lies outside the edits: 1 only for equal texts, and 0 if they have no sentence in common.
     """
     carried = Carried(pairs)
     compared = with_computed(carried.rows, _compare, _COMPARISON, carried.column(old), carried.column(new))
@@ -136,13 +146,22 @@ def _compare(old: Tree | None, new: Tree | None) -> tuple[float | None, list[tup
         old_from, new_from = old_first[gone.start], new_first[come.start]
         below = old["paragraphs"][old_from : old_first[gone.stop]], new["paragraphs"][new_from : new_first[come.stop]]
         for cut, put in _differences(*below):
-            old_span = old_at[old_from + cut.start], old_at[old_from + cut.stop]
-            edits.append((*old_span, new_at[new_from + put.start], new_at[new_from + put.stop]))
+            old_hashes, old_bounds = _sentences(old, old_at, old_from + cut.start, old_from + cut.stop)
+            new_hashes, new_bounds = _sentences(new, new_at, new_from + put.start, new_from + put.stop)
+            for out, into in _differences(old_hashes, new_hashes):
+                old_span = old_bounds[out.start], old_bounds[out.stop]
+                edits.append((*old_span, new_bounds[into.start], new_bounds[into.stop]))
     n_kept = old_at[-1] - sum(end - start for start, end, *_ in edits)
     return 2 * n_kept / (old_at[-1] + new_at[-1]), edits
 
 
-def _differences(old: Sequence[str], new: Sequence[str]) -> Iterator[tuple[range, range]]:
+def _sentences(tree: Tree, starts: Sequence[int], first: int, stop: int) -> tuple[list[int], list[int]]:
+    """The hashes of the sentences in a run of paragraphs, and the places in the text that bound them."""
+    entries = list(chain.from_iterable(tree["sentences"][first:stop]))
+    return entries[::2], list(accumulate(entries[1::2], initial=starts[first]))
+
+
+def _differences(old: Sequence[Hashable], new: Sequence[Hashable]) -> Iterator[tuple[range, range]]:
     """The runs of nodes on either side that lie between the nodes which both have in the same order."""
     shorter = min(len(old), len(new))
     head = next((n for n in range(shorter) if old[n] != new[n]), shorter)
@@ -165,7 +184,7 @@ def _longest_chain(partners: Sequence[tuple[int, int]]) -> list[tuple[int, int]]
         pile = bisect_left(tops, pair[1], key=lambda top: top[1])
         previous[pair] = tops[pile - 1] if pile else None
         tops[pile : pile + 1] = [pair]
-    chain = tops[-1:]
-    while chain and previous[chain[-1]]:
-        chain.append(previous[chain[-1]])
-    return chain[::-1]
+    longest = tops[-1:]
+    while longest and previous[longest[-1]]:
+        longest.append(previous[longest[-1]])
+    return longest[::-1]
