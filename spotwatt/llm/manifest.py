@@ -7,6 +7,8 @@ subroot, and the subroots, in the order of their groups, give the root in the sa
 Rank queries on bitmaps of the ids tell each leaf its position, so the rows are never sorted. The position names a
 tile of 64 nodes and a slot in it. A tile reduces six levels within its one row, and its top is a node of the next
 tile up. Only the lowest tiles are kept, each with the proof above it, so a manifest is linear in its rows.
+
+Manifests are merged, updated and compared by their digests alone, so a text is read and hashed only once.
 """
 
 import json
@@ -16,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotwatt.errors import StorageError
+from spotwatt.errors import SettingsError, StorageError
 from spotwatt.llm.bitmap_rank import N_SLOTS, SLOT_BITS, slot_array, with_ranks
 from spotwatt.llm.frames import Carried, stored
-from spotwatt.operators.frames import evaluated_once, lookup
+from spotwatt.operators.frames import evaluated_once, lookup, stack
 from spotwatt.operators.series import number_rows
 from spotwatt.runtime import write_parquet
 from spotwatt.storage.files import Files
@@ -28,6 +30,8 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _HEADER = "manifest.json"
 _TABLES = ("groups", "leaves", "tiles")
+_DIGESTS = ("group", "doc_id", "leaf")
+_TOP = "element_at(levels, -1)[0] as top"
 _PROOF = "array<struct<left: string, right: string>>"
 
 
@@ -91,29 +95,44 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = LEAF_COLUMNS, group
     give different leaves, and texts of any length are hashed whole. Every row is a leaf, repeated ones too: null
     ids come first, and rows of one id follow their digests. Other columns are ignored.
     """
-    carried = Carried(docs)
-    # A prefix makes the key fit for joins, and keeps null before every value.
-    group = F.coalesce(F.concat(F.lit(":"), carried.column(group_by).cast("string")), F.lit("-"))
-    hashed = carried.rows.select(
-        group.alias("group"),
-        F.col("doc_id").cast("bigint"),
-        leaf_hash([carried.column(name) for name in columns]).alias("leaf"),
-    )
-    leaves = stored(with_ranks(stored(hashed, "digests"), tie="leaf"), "leaves")
-    sizes = number_rows(leaves.groupBy("group").agg(F.expr("count(*) as n_rows")), ["group"])
-    n_groups, most_rows = sizes.agg(F.count("*"), F.max("n_rows")).first()
+    return _over_digests(_row_digests(docs, columns, group_by), columns, group_by)
 
-    below = _tile_levels(leaves.selectExpr("group", "position", "leaf as node"), most_rows or 0)
-    groups = stored(sizes.join(below[-1].selectExpr("group", "top as subroot"), "group"), "subroots")
-    subroots = groups.selectExpr("'' as group", "position", "subroot as node", "group as own_group")
-    above = _tile_levels(subroots, n_groups)
-    root = above[-1].agg(F.max("top")).first()[0]
 
-    at_root = above[-1].selectExpr("group", "top as subroot", f"cast(array() as {_PROOF}) as beyond")
-    crowned = _with_proofs(subroots, _descend(above, at_root))
-    tiles = _descend(below, crowned.selectExpr("own_group as group", "node as subroot", "proof as beyond"))
-    listed = groups.selectExpr("if(group = '-', null, substring(group, 2)) as value", "n_rows", "subroot")
-    return Manifest(root, tuple(columns), group_by, listed, leaves, stored(tiles, "tiles"))
+def merge_manifests(first: Manifest, *others: Manifest) -> Manifest:
+    """The manifest of all rows of several datasets, such as the crawls of a corpus. A row in two is listed twice."""
+    _require_comparable(first, *others)
+    digests = stack(part.leaves.select(*_DIGESTS) for part in (first, *others))
+    return _over_digests(digests, first.columns, first.group_by)
+
+
+def update_manifest(manifest: Manifest, upserts: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """The manifest after a change, equal to one that is built from all rows, though only the ``upserts`` are read.
+
+    They take the place of all listed rows with their ids, whatever the group. The listed rows whose ``doc_id`` is in
+    ``removed`` go too. Null is an id like any other, and removing one that isn't listed changes nothing.
+    """
+    added = stored(_row_digests(upserts, manifest.columns, manifest.group_by), "upserts")
+    gone = stack(rows.select(_id_key().alias("id")) for rows in (added, removed) if rows is not None).distinct()
+    kept = lookup(manifest.leaves.withColumn("id", _id_key()), gone, ["id"], "left_anti")
+    return _over_digests(stack([kept.select(*_DIGESTS), added]), manifest.columns, manifest.group_by)
+
+
+def diff_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """``doc_id``, ``leaf``, ``n_old`` and ``n_new`` of each row that two manifests don't list equally often.
+
+    Groups with equal subroots are passed over, and in the others the tiles with equal tops. So an edit costs its
+    one tile, and an insertion those after it in its group.
+    """
+    _require_comparable(old, new)
+
+    def unmatched(own: Manifest, other: Manifest) -> DataFrame:
+        subroots = other.tiles.where("tile = 0").select("group", "subroot")
+        changed = own.tiles.join(subroots, subroots.columns, "left_anti").selectExpr("group", "tile", _TOP)
+        differing = changed.join(other.tiles.selectExpr("group", "tile", _TOP), changed.columns, "left_anti")
+        in_tile = own.leaves.withColumn("tile", F.shiftright("position", SLOT_BITS))
+        return in_tile.join(differing, ["group", "tile"], "left_semi")
+
+    return _unequal_counts(n_old=unmatched(old, new), n_new=unmatched(new, old))
 
 
 def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
@@ -142,13 +161,48 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
 
 def count_differences(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """``doc_id``, ``leaf``, ``n_listed`` and ``n_held`` of each row that a copy holds more or less often."""
+    return _unequal_counts(n_listed=manifest.leaves, n_held=_row_digests(docs, manifest.columns, manifest.group_by))
+
+
+def _row_digests(docs: DataFrame, columns: Sequence[str], group_by: str) -> DataFrame:
     carried = Carried(docs)
-    held = carried.rows.select("doc_id", leaf_hash([carried.column(name) for name in manifest.columns]), F.lit(False))
-    both = manifest.leaves.selectExpr("doc_id", "leaf", "true as is_listed").union(held)
-    counted = both.groupBy("doc_id", "leaf").agg(
-        F.expr("count_if(is_listed) as n_listed"), F.expr("count_if(not is_listed) as n_held")
+    # A prefix makes the key fit for joins, and keeps null before every value.
+    group = F.coalesce(F.concat(F.lit(":"), carried.column(group_by).cast("string")), F.lit("-"))
+    return carried.rows.select(
+        group.alias("group"),
+        F.col("doc_id").cast("bigint"),
+        leaf_hash([carried.column(name) for name in columns]).alias("leaf"),
     )
-    return counted.where("n_listed <> n_held")
+
+
+def _over_digests(digests: DataFrame, columns: Sequence[str], group_by: str) -> Manifest:
+    leaves = stored(with_ranks(stored(digests, "digests"), tie="leaf"), "leaves")
+    sizes = number_rows(leaves.groupBy("group").agg(F.expr("count(*) as n_rows")), ["group"])
+    n_groups, most_rows = sizes.agg(F.count("*"), F.max("n_rows")).first()
+
+    below = _tile_levels(leaves.selectExpr("group", "position", "leaf as node"), most_rows or 0)
+    groups = stored(sizes.join(below[-1].selectExpr("group", "top as subroot"), "group"), "subroots")
+    subroots = groups.selectExpr("'' as group", "position", "subroot as node", "group as own_group")
+    above = _tile_levels(subroots, n_groups)
+    root = above[-1].agg(F.max("top")).first()[0]
+
+    at_root = above[-1].selectExpr("group", "top as subroot", f"cast(array() as {_PROOF}) as beyond")
+    crowned = _with_proofs(subroots, _descend(above, at_root))
+    tiles = _descend(below, crowned.selectExpr("own_group as group", "node as subroot", "proof as beyond"))
+    listed = groups.selectExpr("if(group = '-', null, substring(group, 2)) as value", "n_rows", "subroot")
+    return Manifest(root, tuple(columns), group_by, listed, leaves, stored(tiles, "tiles"))
+
+
+def _unequal_counts(**sides: DataFrame) -> DataFrame:
+    """How often each of two named sides has a ``doc_id`` with a ``leaf``, where that differs."""
+    both = stack(rows.select("doc_id", "leaf", F.lit(name).alias("side")) for name, rows in sides.items())
+    counted = both.groupBy("doc_id", "leaf").agg(*(F.count_if(F.col("side") == name).alias(name) for name in sides))
+    return counted.where(" <> ".join(sides))
+
+
+def _require_comparable(*manifests: Manifest) -> None:
+    if len({(manifest.columns, manifest.group_by) for manifest in manifests}) > 1:
+        raise SettingsError("the manifests differ in their columns or their groups")
 
 
 def _digest(*parts: Column) -> Column:
@@ -173,7 +227,7 @@ def _tile_levels(nodes: DataFrame, most_nodes: int) -> list[DataFrame]:
     levels = F.aggregate(steps, F.array("slots").cast("array<array<string>>"), with_parents)
     by_tile = nodes.groupBy("group", F.shiftright("position", SLOT_BITS).alias("tile"))
     reduced = evaluated_once(by_tile.agg(slot_array("position", "node").alias("slots")), levels=levels)
-    tiles = stored(reduced.selectExpr("group", "tile", "levels", "element_at(levels, -1)[0] as top"), "tiles")
+    tiles = stored(reduced.selectExpr("group", "tile", "levels", _TOP), "tiles")
     if most_nodes <= N_SLOTS:
         return [tiles]
     tops = tiles.selectExpr("group", "tile as position", "top as node")

@@ -22,6 +22,21 @@ def _manifest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(built.root)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the manifest that follows from new, replaced and removed documents, and print its root."""
+    removed = spark.read.parquet(options.removed) if options.removed else None
+    listed = manifest.Manifest.load(spark, options.manifest)
+    updated = manifest.update_manifest(listed, spark.read.parquet(options.upserts), removed)
+    updated.save(options.output)
+    print(updated.root)
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the rows in which two manifests differ, without reading either dataset."""
+    old, new = (manifest.Manifest.load(spark, folder) for folder in (options.old, options.new))
+    log.info("the manifests differ in %d rows", written(manifest.diff_manifests(old, new), options.output).count())
+
+
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check that a copy has the root of a manifest. If it hasn't, write the rows that differ and fail."""
     docs, listed = spark.read.parquet(options.documents), manifest.Manifest.load(spark, options.manifest)
@@ -67,6 +82,9 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("manifest", _manifest, "documents")
+    update = command("update", _update, "manifest", "upserts")
+    update.add_argument("--removed", help="a table with the doc_id of each document that is gone")
+    command("compare", _compare, "old", "new")
     command("verify", _verify, "documents", "manifest")
     command("fingerprint", _fingerprint, "documents")
     command("diff", _diff, "before", "after")

@@ -1,12 +1,21 @@
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from spotwatt.errors import StorageError
+from spotwatt.errors import SettingsError, StorageError
 from spotwatt.llm.bitmap_rank import with_ranks
-from spotwatt.llm.manifest import Manifest, build_manifest, count_differences, verify
+from spotwatt.llm.manifest import (
+    Manifest,
+    build_manifest,
+    count_differences,
+    diff_manifests,
+    merge_manifests,
+    update_manifest,
+    verify,
+)
 from spotwatt.runtime import local_frame
 from tests.llm import brute_force
 from tests.llm.documents import bag, documents, odd_rows, with_clashes
@@ -51,6 +60,27 @@ def test_odd_rows_match_brute_force(odd):
     assert_matches_brute_force(manifest, rows)
 
 
+def test_an_updated_manifest_is_that_of_the_changed_rows_and_differs_in_just_those(spark, odd):
+    rows, before = odd
+    upserts = [(1, "moved to another group", "en"), (77, None), (77, None), (-5, "new", "xx")]
+    removed = local_frame(spark, "doc_id bigint", [(2,), (2,), (None,), (404,), (77,)])
+    after = update_manifest(before, with_clashes(documents(spark, upserts)), removed)
+    assert_matches_brute_force(after, [*(row for row in rows if row[0] not in (1, 2, None, -5)), *upserts])
+
+    old, new = (bag(manifest.leaves, "doc_id", "leaf") for manifest in (before, after))
+    assert bag(diff_manifests(before, after)) == {(*k, old[k], new[k]): 1 for k in old | new if old[k] != new[k]}
+    assert diff_manifests(after, after).isEmpty()
+
+
+def test_merged_manifests_are_that_of_all_their_rows(spark, odd):
+    rows, first = odd
+    more = [rows[0], (3, "another text", "Ａ"), (6, "x", "new")]
+    assert_matches_brute_force(merge_manifests(first, build_manifest(documents(spark, more))), rows + more)
+    for combine in (merge_manifests, diff_manifests):
+        with pytest.raises(SettingsError):
+            combine(first, replace(first, group_by="source"))
+
+
 def test_a_lone_row_is_its_own_root(spark):
     docs = documents(spark, [(1, "é", "en", None, 1)])
     manifest = build_manifest(docs)

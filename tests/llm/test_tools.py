@@ -29,6 +29,16 @@ def test_a_copy_is_checked_against_its_manifest(spark, run, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "faults")), "doc_id") == {(4,): 2}
 
 
+def test_a_manifest_is_updated_and_compared_without_the_unchanged_texts(spark, run, tmp_path, capsys):
+    changed = (4, "title\nchanged", "en", "web", 13)
+    documents(spark, [changed]).write.parquet(str(tmp_path / "upserts"))
+    assert [run("manifest", "before", output="old"), run("update", "old", "upserts", output="new")] == [0, 0]
+    assert capsys.readouterr().out.split()[-1] == brute_force.manifest([*ROWS[:4], changed])[0]
+    assert run("compare", "old", "new", output="changes") == 0
+    changes = spark.read.parquet(str(tmp_path / "changes"))
+    assert bag(changes, "doc_id", "n_old", "n_new") == {(4, 1, 0): 1, (4, 0, 1): 1}
+
+
 def test_snapshots_are_compared_by_their_stored_fingerprints(spark, run, tmp_path):
     assert [run("fingerprint", name, output=f"{name}-trees") for name in ("before", "after")] == [0, 0]
     assert run("diff", "before-trees", "after-trees", output="changes") == 0
