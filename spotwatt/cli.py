@@ -16,6 +16,7 @@ from spotwatt.jobs import (
     evaluate,
     evaluate_training,
     featurise,
+    forecast_ahead,
     import_csv,
     ingest_generation,
     ingest_market,
@@ -103,6 +104,11 @@ def _train(call: Invocation) -> None:
     _show(job.run(call.workspace, call.settings))
 
 
+def _forecast(call: Invocation) -> None:
+    """Forecast the hours after each zone's latest value with the saved models of the settings' strategy."""
+    _show(forecast_ahead.run(call.workspace, call.settings).orderBy(ZONE, "horizon_step"))
+
+
 def _reproduce(call: Invocation) -> None:
     """Repeat a training under the settings saved with it, and compare its data and results per zone."""
     _show(reproduce.run(call.tables, call.workspace, call.options.training_id))
@@ -243,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     own_series.add_argument("--series", help="Parquet series to use in place of the ingested one")
     own_series.add_argument("--imported", action="store_true", help="use the series that import-csv stored")
     command("train", _train)
+    command("forecast", _forecast)
     command("reproduce", _reproduce).add_argument("training_id", help="the id that train logged")
     promotion = command("promote", _promote)
     promotion.add_argument("--alias", default=CHAMPION, help="the alias to move")

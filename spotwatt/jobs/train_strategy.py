@@ -2,24 +2,28 @@
 
 import logging
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotwatt.jobs import tracking
 from spotwatt.jobs.experiments import ALL_ZONES
-from spotwatt.models import multi_step
+from spotwatt.models import multi_step, step_models
 from spotwatt.operators import metrics
 from spotwatt.operators.catalog import target_name
 from spotwatt.operators.runs import logged_value
 from spotwatt.operators.series import Series
 from spotwatt.runtime import write_parquet
-from spotwatt.settings import ZONE, ModelSettings, Selection, Settings
+from spotwatt.settings import ZONE, Selection, Settings, require_known
 from spotwatt.storage.run_registry import RunRegistry
 from spotwatt.storage.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+OUTPUT = "strategies"
+MODELS = "models"
+
 _ERRORS = {
     "n_rows": "double(count(*))",
     "mae": metrics.FORMULAS["mae"],
@@ -32,28 +36,32 @@ _STEP = "_step_"
 def run(workspace: Workspace, settings: Settings) -> DataFrame:
     """Train the settings' strategy on the target of the stored feature table, and return its errors by step.
 
-    Strategies fit ridge regressions on the target's own history, whatever model and features the settings name.
+    The models are of the kind that the settings name. Their inputs come from the target's own history, since the
+    table's other features aren't known for the hours ahead.
     """
-    if (settings.model, settings.selection) != (ModelSettings(), Selection()):
-        log.warning("multi-step strategies fit ridge regressions, and ignore [model] and [selection]")
+    _checked_params(settings)
+    if settings.selection != Selection():
+        log.warning("multi-step strategies take their inputs from the target's history, and ignore [selection]")
     table = workspace.features(settings).open()
     target, series = target_name(table), Series((ZONE,)).measured(table)
     rows = table.dropna(subset=[target])
     examples = multi_step.step_examples(rows, series, settings.evaluation.horizon, settings.splits, target)
-    return step_errors(workspace.registry, [record(examples, workspace, settings)])
+    return step_errors(workspace.registry, [record(examples, workspace, settings, target)])
 
 
-def record(examples: DataFrame, workspace: Workspace, settings: Settings) -> str:
+def record(examples: DataFrame, workspace: Workspace, settings: Settings, target: str) -> str:
     """Fit the settings' strategy, and return the id of its run. A step's metrics are named like ``mae_step_3``.
 
     Such a run pools all zones and is never promoted, since a champion predicts one row from its features.
     """
-    strategy, output = settings.forecast.strategy, workspace.output(f"strategies/{settings.forecast.strategy}")
-    with output.new_version(run_id=uuid.uuid4().hex) as version:
-        models_path = output.files.absolute(version.path("models"))
-        models = write_parquet(multi_step.fit_strategy(examples, strategy), models_path)
+    strategy, params = settings.forecast.strategy, _checked_params(settings)
+    output = workspace.output(f"{OUTPUT}/{strategy}")
+    with output.new_version(run_id=uuid.uuid4().hex, target=target, horizon=settings.evaluation.horizon) as version:
+        models_path = output.files.absolute(version.path(MODELS))
+        models = step_models.fit_steps(examples, strategy, settings.model)
+        models.save(workspace.spark, models_path)
         errors = (
-            multi_step.predict_steps(examples, models, strategy)
+            models.predict(examples)
             .groupingSets([["split", "horizon_step"], ["split"]], "split", "horizon_step")
             .agg(*(F.expr(f"{formula} as {name}") for name, formula in _ERRORS.items()))
         )
@@ -64,20 +72,26 @@ def record(examples: DataFrame, workspace: Workspace, settings: Settings) -> str
             for split in ("train", "val", "test")
         ]
         summary = entries.selectExpr(f"collect_list({entry}) filter (where split <> 'train') as run_metrics", *sizes)
-        inputs = multi_step.STRATEGY_INPUTS[strategy]
-        model = {"model_type": "ridge", "models_path": models_path, "n_features": len(inputs), "features": inputs}
+        inputs = {"n_features": len(models.inputs), "features": models.inputs}
+        model = {"model_type": settings.model.kind, "models_path": models_path, **inputs}
         description = {
             "run_id": F.lit(version.facts["run_id"]),
             ZONE: F.lit(ALL_ZONES),
             "start_time": workspace.registry.next_start_time(),
             "promoted": F.lit(False),
             "tags": tracking.as_entries({"run_name": strategy, **settings.tracking.tags}),
-            "params": tracking.as_entries(model, tracking.experiment_params(settings, strategy)),
+            "params": tracking.as_entries(model, params, tracking.experiment_params(settings, strategy)),
         }
         workspace.registry.add(summary.withColumns(description), settings.tracking)
     return version.facts["run_id"]
 
 
+def _checked_params(settings: Settings) -> dict[str, Any]:
+    model, inputs = settings.model, step_models.regressor_inputs(settings.forecast.strategy)
+    require_known("base feature", [model.base_feature] if model.base_feature else [], inputs)
+    return {} if step_models.is_pooled_ridge(model) else tracking.checked_params(model)
+
+
 def step_errors(registry: RunRegistry, run_ids: list[str]) -> DataFrame:
     """What some of these runs hold, as one row per strategy, held-out split and step."""
     runs = registry.runs().where(F.col("run_id").isin(run_ids))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotwatt.functions.calendar import is_weekend
@@ -31,6 +31,7 @@ from spotwatt.settings import PRICE, ZONE, Splits, require_at_least
 
 DAY_ROWS, WEEK_ROWS = 24, 168
 
+_SEASONS = {"same_hour_of_day": DAY_ROWS, "same_hour_of_week": WEEK_ROWS}
 _AT_ORIGIN = ["latest", "lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
 # What says how the target's hour usually is; a weekend's turn is 1 on Saturday and -1 on Monday.
 _USUAL = ["rolling_mean_24h", "rolling_mean_168h", "same_hour_of_day", "same_hour_of_week", "weekend_turn"]
@@ -70,37 +71,59 @@ def step_examples(rows: DataFrame, series: Series, horizon: int, splits: Splits,
     Besides the ``latest`` value and the state at the origin, an example knows the latest values at its label's
     hour of the day and of the week. One whose label lies in a later split than its origin is left out.
     """
+    described = _origins(rows, series, horizon, target)
+    targets = ", ".join(f"target_{step}" for step in range(1, horizon + 1))
+    origins = (
+        add_targets(described, series.keys, horizon, "latest")
+        .where("lag_168h is not null")
+        .selectExpr(*described.columns, f"array({targets}) as targets")
+        .withColumn("split", split_of("ts", splits))
+    )
+    steps = _by_step(materialise(origins, "origins"))
+    return steps.where(F.col("actual").isNotNull() & (split_of("label_ts", splits) == F.col("split")))
+
+
+def coming_steps(rows: DataFrame, keys: Sequence[str], horizon: int, target: str = PRICE) -> DataFrame:
+    """The steps after each series' last value, as examples with no ``actual``; none if it lacks a week of history.
+
+    Only that week is needed, and each task cuts its rows down to it before they are shuffled.
+    """
+    require_at_least("the horizon", 1, horizon)
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ts")))
+    last_week = rows.select(*keys, "ts", target, age.alias("_age")).where(f"_age <= {WEEK_ROWS + 1}")
+    origins = _origins(last_week, Series(tuple(keys)), horizon, target).where("lag_168h is not null")
+    return _by_step(origins.withColumn("targets", F.expr(f"array_repeat(double(null), {horizon})")))
+
+
+def _origins(rows: DataFrame, series: Series, horizon: int, target: str) -> DataFrame:
+    """What is known at each row, with one value per step for each of the seasons."""
     steps = range(1, horizon + 1)
-    seasons = {"same_hour_of_day": DAY_ROWS, "same_hour_of_week": WEEK_ROWS}
-    distances = {-step % season for step in steps for season in seasons.values()} - {0}
+    distances = {-step % season for step in steps for season in _SEASONS.values()} - {0}
     past = history.lags("latest", {*distances, DAY_ROWS, WEEK_ROWS}) | history.rolling("latest", [DAY_ROWS, WEEK_ROWS])
 
     def per_step(name: str, season: int) -> str:
         values = (f"lag_{-step % season}h" if step % season else "latest" for step in steps)
         return f"array({', '.join(values)}) as {name}"
 
-    described = past.add_to(rows.selectExpr(*series.keys, "ts", f"{target} as latest"), series).selectExpr(
-        *series.keys, "ts", *_AT_ORIGIN, *(per_step(name, season) for name, season in seasons.items())
-    )
-    origins = (
-        add_targets(described, series.keys, horizon, "latest")
-        .where("lag_168h is not null")
-        .selectExpr(*described.columns, f"array({', '.join(f'target_{step}' for step in steps)}) as targets")
-        .withColumn("split", split_of("ts", splits))
+    return past.add_to(rows.selectExpr(*series.keys, "ts", f"{target} as latest"), series).selectExpr(
+        *series.keys, "ts", *_AT_ORIGIN, *(per_step(name, season) for name, season in _SEASONS.items())
     )
+
+
+def _by_step(origins: DataFrame) -> DataFrame:
+    """One row for each of an origin's ``targets``, with the inputs that depend on the step."""
     on_weekend, day_before_on_weekend = (is_weekend(utc_date("label_ts") - n).cast("double") for n in (0, 1))
     return (
-        materialise(origins, "origins")
-        .selectExpr("*", "posexplode(targets) as (index, actual)")
-        .withColumns({"horizon_step": F.expr("index + 1"), **{name: F.expr(f"{name}[index]") for name in seasons}})
+        origins.selectExpr("*", "posexplode(targets) as (index, actual)")
+        .withColumns({"horizon_step": F.expr("index + 1"), **{name: F.expr(f"{name}[index]") for name in _SEASONS}})
         .withColumn("label_ts", shifted("ts", HOUR, F.col("horizon_step")))
-        .where(F.col("actual").isNotNull() & (split_of("label_ts", splits) == F.col("split")))
         .withColumn("weekend_turn", on_weekend - day_before_on_weekend)
         .withColumns({name: F.expr(value) for name, value in _FADING.items()})
+        .drop("targets", "index")
     )
 
 
-def _for_strategy(examples: DataFrame, strategy: str) -> DataFrame:
+def for_strategy(examples: DataFrame, strategy: str) -> DataFrame:
     """The examples that a strategy forecasts, each with the number of its ``model``."""
     covered = examples.where("horizon_step = 1") if strategy == "single_step" else examples
     return covered.withColumn("model", F.expr("least(horizon_step, 1)" if strategy == "shared" else "horizon_step"))
@@ -113,14 +136,18 @@ def fit_strategy(examples: DataFrame, strategy: str) -> DataFrame:
     step as an input, and fades out by it how far the origin lies from the usual, which matters less further ahead.
     """
     inputs = STRATEGY_INPUTS[strategy]
-    models = fit_ridge(_for_strategy(examples.where("split = 'train'"), strategy), ["model"], inputs, "actual")
+    models = fit_ridge(for_strategy(examples.where("split = 'train'"), strategy), ["model"], inputs, "actual")
     return models.withColumn("input_columns", F.lit(inputs))
 
 
 def predict_steps(examples: DataFrame, models: DataFrame, strategy: str) -> DataFrame:
     """The examples that a strategy covers with their ``prediction``. Where nothing was learnt, the latest stands in."""
-    at_most_one_row_per_step = F.broadcast(models.select("model", "intercept", "weights"))
-    matched = _for_strategy(examples, strategy).join(at_most_one_row_per_step, "model", "left")
+    covered = for_strategy(examples, strategy)
+    if ZONE in models.columns:
+        matched = lookup(covered, models.select(ZONE, "model", "intercept", "weights"), [ZONE, "model"], "left")
+    else:
+        at_most_one_row_per_step = F.broadcast(models.select("model", "intercept", "weights"))
+        matched = covered.join(at_most_one_row_per_step, "model", "left")
     return matched.withColumn("prediction", F.coalesce(linear_prediction(STRATEGY_INPUTS[strategy]), "latest"))
 
 

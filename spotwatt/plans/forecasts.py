@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotwatt.jobs import train_strategy
-from spotwatt.models import baselines, linear, multi_step, robust
+from spotwatt.models import baselines, linear, multi_step, robust, step_models
 from spotwatt.operators import feeds, grid, history, metrics
 from spotwatt.operators.frames import lookup
 from spotwatt.operators.guards import warn_about
@@ -21,6 +21,7 @@ from spotwatt.sources.tables import Tables
 from spotwatt.storage.workspace import Workspace
 
 _SPLITS, _HORIZON = DEFAULTS.splits, DEFAULTS.evaluation.horizon
+_WITH_RIDGE = replace(DEFAULTS, model=step_models.POOLED_RIDGE)
 _ERRORS = [f"{metrics.FORMULAS[name]} as {name}" for name in ("mae", "rmse")]
 
 
@@ -128,13 +129,13 @@ def shared_multi_step_forecast(spark: SparkSession, data_dir: str, horizon: int
     return multi_step.forecast_test_split(*inputs.prices(Tables(spark, data_dir)), "shared", horizon, _SPLITS)
 
 
-def strategy_comparison_job(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def strategy_comparison_job(spark: SparkSession, data_dir: str, settings: Settings = _WITH_RIDGE) -> DataFrame:
     """Train under every forecast strategy on the same examples, and return the errors by step that their runs hold."""
     workspace = Workspace.scratch(spark)
     prices, series = inputs.prices(Tables(spark, data_dir))
     examples = multi_step.step_examples(prices, series, settings.evaluation.horizon, settings.splits)
     variants = [replace(settings, forecast=ForecastSettings(strategy=strategy)) for strategy in STRATEGIES]
-    run_ids = [train_strategy.record(examples, workspace, variant) for variant in variants]
+    run_ids = [train_strategy.record(examples, workspace, variant, PRICE) for variant in variants]
     return train_strategy.step_errors(workspace.registry, run_ids)
 
 

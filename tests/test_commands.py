@@ -3,7 +3,7 @@
 import pytest
 
 from spotwatt import cli
-from spotwatt.jobs import evaluate, evaluate_training, ingest_market, ingest_weather, train
+from spotwatt.jobs import evaluate, evaluate_training, forecast_ahead, ingest_market, ingest_weather, train
 from spotwatt.operators.runs import logged_value
 from spotwatt.settings import ZONE, Settings
 from spotwatt.storage.workspace import Workspace
@@ -156,6 +156,18 @@ def test_train_follows_the_strategy_and_the_report_shows_it(command, settings_wi
     assert capsys.readouterr().out.count("|direct ") == 2
 
 
+def test_the_saved_models_of_a_strategy_forecast_beyond_the_data(spark, workspace, command, settings_with):
+    shared = settings_with('forecast.strategy = "shared"\ntracking.experiment = "ahead"')
+    assert [command("forecast"), command("forecast", shared)] == [1, 1]
+    assert [command("train", shared), command("forecast", shared)] == [0, 0]
+    run = workspace.registry.runs().where(logged_value("params", "temporal_strategy") == "shared")
+    ((run_id, kind),) = tuples(run.select("run_id", logged_value("params", "model_type").alias("kind")))
+    forecasts = spark.read.parquet(workspace.output(forecast_ahead.OUTPUT).current().path("rows"))
+    expected = [(zone, hour(HOURS[-1]), hour(HOURS[-1] + step), run_id) for zone in "AB" for step in range(1, 25)]
+    assert kind == "boosted_trees" and tuples(forecasts, ZONE, "origin_ts", "ts", "run_id") == expected
+    assert forecasts.where("prediction between 20 and 80").count() == len(expected)
+
+
 def test_a_query_takes_its_models_from_the_settings(spark, workspace, command, settings_with):
     assert command("query", "fit_named_estimators", settings_with('rivals = [{ kind = "oracle" }]')) == 1
     assert command("query", "fit_named_estimators", settings_with('rivals = [{ kind = "ridge" }]')) == 0
