@@ -5,12 +5,16 @@ beforehand so that a large mean costs no digits, and the products are summed by
 matrix, whose size doesn't depend on the number of rows. It divides the spectrum into intervals, tasks extract their
 eigenvectors by contour integration, and the counts are checked.
 
+The moments of parts of a corpus merge into those of the whole, so a growing corpus is fitted anew without reading
+its earlier vectors again.
+
 A vector is usable if it has entries and all are finite. The others take no part in a fit, and are whitened to null.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,31 @@ from spotwatt.storage.files import Files
 _NOT_FINITE = [float("nan"), float("inf"), float("-inf")]
 
 
+class _Saved:
+    """Keeps a dataclass of numbers and arrays in a JSON file, without losing a digit."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """What was saved to a file."""
+        fields = json.loads(Files(spark, path).read_text(path))
+        return cls(**fields | {name: np.array(value, float) for name, value in fields.items() if type(value) is list})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a new file."""
+        Files(spark, path).write_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+
 @dataclass(frozen=True)
-class Whitening:
+class Moments(_Saved):
+    """All that a fit needs to know of ``n_rows`` vectors. The ``covariance`` has the divisor n."""
+
+    n_rows: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+
+@dataclass(frozen=True)
+class Whitening(_Saved):
     """A fit to ``n_rows`` vectors. The ``components`` are unit vectors, one per row, by falling ``variances``."""
 
     n_rows: int
@@ -42,16 +69,6 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / (self.total_variance or 1.0)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Whitening":
-        """The fit that was saved to a file."""
-        fields = json.loads(Files(spark, path).read_text(path))
-        return cls(**fields | {name: np.array(fields[name], float) for name in ("mean", "components", "variances")})
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the fit to a new JSON file, so that later vectors, such as those of queries, are whitened alike."""
-        Files(spark, path).write_text(path, json.dumps(asdict(self), default=np.ndarray.tolist))
-
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, none of which is null, NaN or infinite."""
@@ -68,13 +85,38 @@ def fit_whitening(
     the commonest is fitted, and of two as common the longer. ``subspace`` is how many vectors a task iterates
     on, which doesn't change the result.
     """
-    require_at_least("n_components and subspace", 1, 1 if n_components is None else n_components, subspace)
+    _check_sizes(n_components, subspace)
+    return fit_to_moments(rows.sparkSession, measure_moments(rows, column=column), n_components, subspace=subspace)
+
+
+def fit_to_moments(
+    spark: SparkSession, moments: Moments, n_components: int | None = None, *, subspace: int = 16
+) -> Whitening:
+    """What ``fit_whitening`` gives for the vectors that have these moments, without reading any."""
+    _check_sizes(n_components, subspace)
+    size = len(moments.mean)
+    covariance = moments.covariance.reshape(size, size)
+    variances, components = _leading_eigenpairs(spark, covariance, n_components or size, subspace)
+    return Whitening(moments.n_rows, moments.mean, components, variances, float(np.trace(covariance)))
+
+
+def measure_moments(rows: DataFrame, *, column: str = "embedding") -> Moments:
+    """The moments of every usable vector of the commonest length; they have no entries if there is none."""
     carried = Carried(rows)
     vectors = carried.rows.select(carried.column(column).cast("array<double>").alias("vector"))
     n_rows, mean = _count_and_mean(vectors.where(is_usable(F.col("vector"))))
-    covariance = covariance_of(vectors, "vector", around=mean)
-    variances, components = _leading_eigenpairs(rows.sparkSession, covariance, n_components or len(mean), subspace)
-    return Whitening(n_rows, mean, components, variances, float(np.trace(covariance)))
+    return Moments(n_rows, mean, covariance_of(vectors, "vector", around=mean))
+
+
+def merge_moments(parts: Iterable[Moments]) -> Moments:
+    """The moments of all vectors of some parts, after Chan, Golub and LeVeque (1979). Empty parts change nothing.
+
+    Only differences of means are multiplied, so a large mean costs no digits. Parts of unequal lengths are refused.
+    """
+    whole = Moments(0, np.zeros(0), np.zeros((0, 0)))
+    for part in filter(lambda part: part.n_rows, parts):
+        whole = _merged(whole, part) if whole.n_rows else part
+    return whole
 
 
 def whiten(rows: DataFrame, fit: Whitening, *, column: str = "embedding") -> DataFrame:
@@ -82,18 +124,20 @@ def whiten(rows: DataFrame, fit: Whitening, *, column: str = "embedding") -> Dat
 
     It is null unless the vector is usable and of the fitted length. Nothing is shuffled.
     """
-    carried, mean, n_components = Carried(rows), fit.mean, len(fit.variances)
-    matrix = fit.components.reshape(n_components, len(mean)).T / np.sqrt(fit.variances)
+    carried, mean, matrix = Carried(rows), fit.mean, _basis(fit) / np.sqrt(fit.variances)
+    whitened = _mapped(carried.column(column), len(mean), lambda vectors: (vectors - mean) @ matrix)
+    return carried.restore(carried.rows, whitened=whitened)
 
-    def project(vectors: pa.Array) -> pa.Array:
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        projected = (vectors.flatten().to_numpy().reshape(present.sum(), len(mean)) - mean) @ matrix
-        offsets = n_components * np.concatenate([[0], np.cumsum(present)])
-        return pa.ListArray.from_arrays(offsets, projected.ravel(), mask=vectors.is_null())
 
-    vector = carried.column(column).cast("array<double>")
-    fitting = F.when(_fits(vector, len(mean)), vector)
-    return carried.restore(carried.rows, whitened=F.arrow_udf(project, "array<double>")(fitting))
+def unwhiten(rows: DataFrame, fit: Whitening, *, column: str = "whitened") -> DataFrame:
+    """Add ``restored``: a whitened vector, or a centroid of some, back in the space of the embeddings.
+
+    What lay outside the fitted components is lost. It is null unless the vector is usable and has an entry for
+    each component. Nothing is shuffled.
+    """
+    carried, mean, matrix = Carried(rows), fit.mean, _basis(fit) * np.sqrt(fit.variances)
+    restored = _mapped(carried.column(column), len(fit.variances), lambda vectors: vectors @ matrix.T + mean)
+    return carried.restore(carried.rows, restored=restored)
 
 
 def covariance_of(rows: DataFrame, column: str, around: np.ndarray) -> np.ndarray:
@@ -130,6 +174,37 @@ def identity_error(whitened: DataFrame, fit: Whitening) -> float:
     return float(np.abs(covariance_of(whitened, "whitened", np.zeros(size)) - np.eye(size)).max(initial=0.0))
 
 
+def _check_sizes(n_components: int | None, subspace: int) -> None:
+    require_at_least("n_components and subspace", 1, 1 if n_components is None else n_components, subspace)
+
+
+def _merged(first: Moments, second: Moments) -> Moments:
+    if len(first.mean) != len(second.mean):
+        raise DataError(f"vectors of {len(first.mean)} and of {len(second.mean)} entries have no common moments")
+    n_rows = first.n_rows + second.n_rows
+    share, shift = second.n_rows / n_rows, second.mean - first.mean
+    covariance = first.n_rows / n_rows * (first.covariance + share * np.outer(shift, shift)) + share * second.covariance
+    return Moments(n_rows, first.mean + share * shift, covariance)
+
+
+def _basis(fit: Whitening) -> np.ndarray:
+    """The components as columns, in the right shape even if there are none."""
+    return fit.components.reshape(len(fit.variances), len(fit.mean)).T
+
+
+def _mapped(column: Column, size: int, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """What a function of a matrix's rows makes of each usable vector of a size; null for the others."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        present = vectors.is_valid().to_numpy(zero_copy_only=False)
+        results = function(vectors.flatten().to_numpy().reshape(present.sum(), size))
+        offsets = results.shape[1] * np.concatenate([[0], np.cumsum(present)])
+        return pa.ListArray.from_arrays(offsets, results.ravel(), mask=vectors.is_null())
+
+    vector = column.cast("array<double>")
+    return F.arrow_udf(apply, "array<double>")(F.when(_fits(vector, size), vector))
+
+
 def _fits(vector: Column, size: int) -> Column:
     return is_usable(vector) & (F.size(vector) == size)
 

@@ -3,7 +3,17 @@ import pytest
 
 from spotwatt.errors import DataError, SettingsError
 from spotwatt.llm import contour
-from spotwatt.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from spotwatt.llm.whitening import (
+    Moments,
+    Whitening,
+    fit_to_moments,
+    fit_whitening,
+    identity_error,
+    measure_moments,
+    merge_moments,
+    unwhiten,
+    whiten,
+)
 from spotwatt.runtime import local_frame
 from tests.llm.documents import with_clashes
 from tests.support import INF, NAN
@@ -93,3 +103,29 @@ def test_missed_eigenvalues_and_bad_arguments_are_refused(spark, monkeypatch):
     monkeypatch.setattr(contour, "MOST_ITERATIONS", 1)
     with pytest.raises(DataError, match="inertia"):
         fit_whitening(rows, 8)
+
+
+def test_the_saved_moments_of_parts_give_the_fit_of_the_whole(spark, tmp_path):
+    draw = np.random.default_rng(7)
+    parts = [draw.normal(1e8 + shift, [1, 2, 3, 4], (n, 4)) for shift, n in [(0, 0), (0, 90), (7, 1), (3, 40)]]
+    for number, part in enumerate(parts):
+        measure_moments(embeddings(spark, [*part.tolist(), None, [NAN] * 4])).save(spark, f"{tmp_path}/{number}.json")
+    merged = merge_moments(Moments.load(spark, f"{tmp_path}/{number}.json") for number in range(len(parts)))
+    centred = np.concatenate(parts) - 1e8
+    assert merged.n_rows == 131 and merged.mean - 1e8 == pytest.approx(centred.mean(axis=0), abs=1e-6)
+    assert merged.covariance == pytest.approx(np.cov(centred.T, bias=True), abs=1e-6)
+    assert fit_to_moments(spark, merged, 2).variances == pytest.approx(np.linalg.eigvalsh(merged.covariance)[:1:-1])
+    assert len(fit_to_moments(spark, Moments.load(spark, f"{tmp_path}/0.json")).variances) == 0
+    with pytest.raises(DataError, match="no common moments"):
+        merge_moments([merged, Moments(1, np.zeros(1), np.zeros((1, 1)))])
+
+
+def test_unwhitening_loses_just_the_variance_that_was_left_out(spark):
+    vectors = np.random.default_rng(8).normal(50, [5, 3, 2, 1], (80, 4))
+    rows = with_clashes(embeddings(spark, [*vectors.tolist(), None, [INF] * 4, [1.0]]))
+    moments = measure_moments(rows)
+    for n_components in (4, 2):
+        fit = fit_to_moments(spark, moments, n_components)
+        restored = [row.restored for row in unwhiten(whiten(rows, fit), fit).orderBy("vec_id").collect()]
+        lost = ((np.array(restored[:80]) - vectors) ** 2).sum(axis=1).mean()
+        assert restored[80:] == [None] * 3 and lost == pytest.approx(fit.total_variance - sum(fit.variances), abs=1e-9)
