@@ -1,19 +1,22 @@
-"""Commands for finished datasets: commit to one, check a copy, compare two snapshots and whiten embeddings."""
+"""Commands for finished datasets: commit to one, check a copy, compare and patch snapshots, and whiten embeddings."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from spotwatt.errors import DataError, SettingsError, SpotwattError
-from spotwatt.llm import fingerprints, manifest, whitening
+from spotwatt.llm import fingerprint_patches, fingerprints, manifest, whitening
 from spotwatt.llm.frames import releasing_scratch, written
 from spotwatt.storage.files import Files
 
 log = logging.getLogger(__package__)
 
+_MOMENTS = "moments.json"
+
 
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the Merkle manifest of some documents, and print its root."""
@@ -59,11 +62,33 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("changes: %s", dict(changes.groupBy("change").count().collect()))
 
 
+def _patches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write some documents as the edits that lead to them from the texts behind a set of fingerprints."""
+    before, docs = spark.read.parquet(options.before), spark.read.parquet(options.documents)
+    written(fingerprint_patches.make_patches(before, docs), options.output)
+
+
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the documents that patches make of earlier ones, and fail unless each has the root that its patch names."""
+    docs, patches = spark.read.parquet(options.documents), spark.read.parquet(options.patches)
+    patched = written(fingerprint_patches.apply_patches(docs, patches), options.output)
+    if n_failed := patched.where("not verified").count():
+        raise DataError(f"{n_failed} patches don't fit these documents; they aren't verified in {options.output}")
+
+
+def _moments(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the mean and the covariance of some embeddings, so that later fits needn't read them."""
+    moments = whitening.measure_moments(spark.read.parquet(options.embeddings), column=options.column)
+    moments.save(spark, f"{options.output}/{_MOMENTS}")
+
+
 def _whiten(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write embeddings with their whitened vectors, by the fit in a file, which is made first if there is none."""
     rows = spark.read.parquet(options.embeddings)
     if not Files(spark, options.fit).exists(options.fit):
-        whitening.fit_whitening(rows, options.components, column=options.column).save(spark, options.fit)
+        earlier = (whitening.Moments.load(spark, f"{folder}/{_MOMENTS}") for folder in options.earlier)
+        moments = whitening.merge_moments(chain([whitening.measure_moments(rows, column=options.column)], earlier))
+        whitening.fit_to_moments(spark, moments, options.components).save(spark, options.fit)
     fit = whitening.Whitening.load(spark, options.fit)
     error = whitening.identity_error(written(whitening.whiten(rows, fit, column=options.column), options.output), fit)
     log.info("the components explain %.3f of the variance; the covariance is off by %.1e", fit.explained.sum(), error)
@@ -88,9 +113,14 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, "documents", "manifest")
     command("fingerprint", _fingerprint, "documents")
     command("diff", _diff, "before", "after")
+    command("patches", _patches, "before", "documents")
+    command("apply", _apply, "documents", "patches")
+    moments = command("moments", _moments, "embeddings")
     whiten = command("whiten", _whiten, "embeddings", "fit")
     whiten.add_argument("--components", type=int, help="how many a new fit keeps; all by default")
-    whiten.add_argument("--column", default="embedding", help="the column that holds the vectors")
+    whiten.add_argument("--earlier", nargs="+", default=[], help="moments of other vectors that a new fit also covers")
+    for options in (moments, whiten):
+        options.add_argument("--column", default="embedding", help="the column that holds the vectors")
     return parser
 
 

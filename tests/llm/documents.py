@@ -12,6 +12,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 CLASHING = (
     *"size shard slot key digest data score hits spans copies target words start end node block group".split(),
     *"lot identity serial occurrence n_links tree fingerprint likeness edits whitened vector".split(),
+    *"patch base earlier old new rebuilt restored".split(),
     *"leaf subroot proof verified held id tile position levels container".split(),
     *"n_words n_hit lang_pred rejected licence findings kept runs place Tie _carried2 a.b".split(),
 )

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from spotwatt.llm import tools
+from spotwatt.llm.whitening import Whitening
 from spotwatt.runtime import local_frame
 from tests.llm import brute_force
 from tests.llm.documents import bag, documents
@@ -53,3 +54,21 @@ def test_later_vectors_are_whitened_by_the_saved_fit(spark, run, tmp_path):
         assert run("whiten", name, "fit.json", output=f"{name}-white") == 0
     first, alone = (spark.read.parquet(f"{tmp_path}/{name}-white").where("n = 0").first() for name in ("all", "one"))
     assert alone.whitened == pytest.approx(first.whitened) and len(alone.whitened) == 3
+
+
+def test_a_copy_is_brought_up_to_date_by_patches(spark, run, tmp_path):
+    assert [run("fingerprint", "before", output="trees"), run("patches", "trees", "after", output="patches")] == [0, 0]
+    assert [run("apply", copy, "patches", output=f"{copy}-patched") for copy in ("before", "after")] == [0, 1]
+    after, patched = (spark.read.parquet(str(tmp_path / name)) for name in ("after", "before-patched"))
+    assert bag(patched, *after.columns) == bag(after)
+
+
+def test_a_new_fit_covers_earlier_vectors_by_their_moments(spark, run, tmp_path):
+    vectors = np.random.default_rng(2).normal(5, [1, 2, 3], (50, 3))
+    for name, chosen in (("old", vectors[:40].tolist()), ("new", vectors[40:].tolist())):
+        local_frame(spark, "n int, embedding array<double>", [*enumerate(chosen)]).write.parquet(str(tmp_path / name))
+    assert run("moments", "old", output="moments") == 0
+    options = [f"--earlier={tmp_path}/moments", f"--output={tmp_path}/white"]
+    assert tools.main(["whiten", f"{tmp_path}/new", f"{tmp_path}/fit.json", *options]) == 0
+    fit = Whitening.load(spark, f"{tmp_path}/fit.json")
+    assert fit.n_rows == 50 and fit.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1])
