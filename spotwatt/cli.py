@@ -34,7 +34,7 @@ from spotwatt.operators.runs import REPORT_SIZE, experiment_summary, has_model,
 from spotwatt.plans.by_name import QUERIES
 from spotwatt.runtime import write_parquet
 from spotwatt.settings import CHAMPION, ZONE, Settings, require_known
-from spotwatt.sources.tables import Tables
+from spotwatt.sources.tables import SCHEMAS, Tables
 from spotwatt.storage.workspace import Workspace
 from spotwatt.streaming.base import read_stream
 from spotwatt.streaming.feeds import AlignedFeeds, PriceStore
@@ -178,9 +178,12 @@ def _serve(call: Invocation) -> None:
 
 
 def _late_requests(call: Invocation) -> None:
-    """Store and show the requests that serve, running with a watermark, got too late to answer."""
+    """Store and show the requests that serve, running with a watermark, got too late and that have no answer yet."""
+    service = WatermarkedScoring(call.workspace, call.settings)
+    if folder := call.options.answer_from:
+        service.answer_late(call.workspace.spark.read.schema(SCHEMAS["scoring_requests"]).parquet(folder))
     with call.workspace.output("late_requests").new_version() as version:
-        _show(write_parquet(WatermarkedScoring(call.workspace, call.settings).late(), version.path("rows")))
+        _show(write_parquet(service.late(), version.path("rows")))
 
 
 def _score_requests(call: Invocation) -> None:
@@ -274,7 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--landed", action="store_true", help="read the landed table of runs, not the registry")
     serve = command("serve", _serve)
     serve.add_argument("--requests", required=True, help="folder in which Parquet files of requests land")
-    command("late-requests", _late_requests)
+    late = command("late-requests", _late_requests)
+    late.add_argument("--answer-from", help="folder in which the requests landed; the late ones are answered first")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     for streaming in (serve, stream):

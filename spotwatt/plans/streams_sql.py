@@ -104,6 +104,24 @@ select request_id, row_index, bidding_zone, run_id, ts, prediction from objects
 qualify count(fault) over (partition by request_id) = 0
 """
 
+# A request is late if it is an hour older than the newest one of an earlier delivery, to the millisecond.
+REQUEST_OUTCOMES = f"""
+with delivered as (
+    select distinct request_id, bidding_zone, epoch_us(received_at) as received, min(request_id) over () as lowest,
+        max(request_id::hugeint) over () + 1 - lowest as n_ids,
+        (request_id >= lowest + n_ids // 3)::int + (request_id >= lowest + 2 * n_ids // 3)::int as delivery
+    from scoring_requests
+), watermarks as (
+    select delivery, max(max(received)) over earlier // 1000 * 1000 - 3600000000 as watermark from delivered
+    group by delivery window earlier as (order by delivery rows between unbounded preceding and 1 preceding)
+)
+select request_id, bidding_zone, received <= greatest(watermark, 0) as was_late, status,
+    coalesce(n_scored, 0) as n_predictions, mean_prediction
+from delivered join watermarks using (delivery) join ({REQUEST_VERDICTS}) using (request_id) left join (
+    select request_id, count(*) as n_scored, avg(prediction) as mean_prediction from ({SERVED_PREDICTIONS}) group by all
+) using (request_id)
+"""
+
 SERVED_ACCURACY = f"""
 select bidding_zone, {UTC_DATE} as delivery_date, count(*) as n_predictions, count(price_eur_mwh) as n_matched,
     avg(abs(price_eur_mwh - prediction)) as mae, avg(price_eur_mwh - prediction) as bias

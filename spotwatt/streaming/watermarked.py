@@ -1,6 +1,7 @@
 """The prediction service for an endless stream, with memory and work per batch that don't grow with its history."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +11,32 @@ from spotwatt.errors import SettingsError
 from spotwatt.models.scoring import Champions
 from spotwatt.operators.frames import stack
 from spotwatt.operators.requests import RequestRules, objects_or_refusal
-from spotwatt.runtime import local_frame
+from spotwatt.runtime import briefly_materialised, local_frame, microsecond_timestamps, scratch_folder
 from spotwatt.settings import ZONE, Settings
+from spotwatt.sources.tables import Tables
 from spotwatt.storage.files import Files
 from spotwatt.storage.workspace import Workspace
-from spotwatt.streaming.base import Stream
+from spotwatt.streaming.base import REPLAY_BATCHES, Stream, read_stream
+from spotwatt.streaming.serving import Scoring
 
 _REQUEST = ("request_id", ZONE, "received_at")
 _LOG_SCHEMA = f"""request_id bigint, {ZONE} string, received_at timestamp, row_index int, run_id string, ts timestamp,
     prediction double, reason string, bad_row int, body string, file string, entry string"""
 
 
+class _Backfill(Scoring):
+    """The answers to late requests. Only its own stream may write to a file sink's log, so they lie beside it."""
+
+    name = "scoring_backfill"
+
+
 class WatermarkedScoring(Stream):
     """Answers each request once, and appends the answers to a log that is never rewritten.
 
     Spark's state store remembers a request's id for ``watermark_minutes``, and drops its repetitions meanwhile. A
     request that was received that much before the newest one already seen can't be told from a repetition any
-    more. It gets no answer, and ``late`` reports it. Spark's file sink commits all entries of a batch together,
-    so a restart neither loses nor repeats one, even with other champions.
+    more. The stream leaves it out, and ``late`` reports it until ``answer_late`` has scored it. Spark's file sink
+    commits all entries of a batch together, so a restart neither loses nor repeats one, even with other champions.
     """
 
     name = "scoring_log"
@@ -39,6 +48,7 @@ class WatermarkedScoring(Stream):
         super().__init__(workspace, settings)
         self._champions = champions or Champions.registered(workspace.registry, settings)
         self._log = f"{self.root}/log"
+        self._backfill = _Backfill(workspace, settings, self._champions)
 
     def writer(self, streams: Sequence[DataFrame]) -> DataStreamWriter:
         (requests,) = streams
@@ -54,18 +64,57 @@ class WatermarkedScoring(Stream):
         arrivals = requests.selectExpr(*_REQUEST, "_metadata.file_path as file", "'arrived' as entry")
         return stack([answers, arrivals]).writeStream.format("parquet").partitionBy("entry").option("path", self._log)
 
+    def replay(self, tables: Tables) -> DataFrame:
+        """Land archived requests in equal ranges of their ids, and start the service anew for each delivery."""
+        (source,) = self.sources
+        requests, landing = tables.documents(source), scratch_folder(self.spark, "replay")
+        lowest, highest = (value or 0 for value in tables[source].agg(F.min("request_id"), F.max("request_id")).first())
+        edges = [lowest + (highest + 1 - lowest) * n // REPLAY_BATCHES for n in range(REPLAY_BATCHES + 1)]
+        for first, stop in pairwise(sorted(set(edges))):
+            with microsecond_timestamps(self.spark):
+                requests.where(F.col("request_id").between(first, stop - 1)).write.mode("append").parquet(landing)
+            self.start([read_stream(self.spark, source, landing)]).awaitTermination()
+        return self.read()
+
+    def answer_late(self, landed: DataFrame) -> None:
+        """Score the late ones among the landed requests as a batch, under the same rules as the stream.
+
+        Only the span of time in which they were received is read. A request that has its answer keeps it, so this
+        can be repeated, also after a failure or while the stream runs.
+        """
+        with briefly_materialised(self.late(), "late") as late:
+            first, last = late.selectExpr("min(unix_micros(received_at))", "max(unix_micros(received_at))").first()
+            if first is not None:
+                then = landed.where(f"received_at between timestamp_micros({first}) and timestamp_micros({last})")
+                self._backfill.process(then.join(late, "request_id", "left_semi"))
+
     def read(self) -> DataFrame:
-        return self._entries("scored").select("request_id", "row_index", ZONE, "run_id", "ts", "prediction")
+        scored = self._answers().where("entry = 'scored'")
+        return scored.select("request_id", "row_index", ZONE, "run_id", "ts", "prediction")
 
     def refused(self) -> DataFrame:
         """The requests that broke a rule, with their body and the reason."""
-        return self._entries("refused").select(*_REQUEST, "reason", "bad_row", "body")
+        return self._answers().where("entry = 'refused'").select(*_REQUEST, "reason", "bad_row", "body")
 
     def late(self) -> DataFrame:
-        """The requests that came too late to be answered, each with a ``file`` that still holds it."""
-        unanswered = self._entries("arrived").join(self._entries("scored", "refused"), "request_id", "left_anti")
+        """The requests that came too late for the stream and have no answer yet, each with a ``file`` that holds it."""
+        unanswered = self._entries("arrived").join(self._answers(), "request_id", "left_anti")
         return unanswered.groupBy(*_REQUEST).agg(F.min("file").alias("file"))
 
+    def outcomes(self) -> DataFrame:
+        """Per answered request: whether it ``was_late``, its ``status`` and the number and mean of its predictions."""
+        answers = self._answers().withColumn("status", F.coalesce("reason", F.lit("ok")))
+        return answers.groupBy("request_id", ZONE, "was_late", "status").agg(
+            F.count("prediction").alias("n_predictions"), F.avg("prediction").alias("mean_prediction")
+        )
+
+    def _answers(self) -> DataFrame:
+        """The scored and the refused entries of the stream and of the backfill."""
+        scored = self._backfill.read().withColumn("entry", F.lit("scored"))
+        refused = self._backfill.quarantine.read().withColumn("entry", F.lit("refused"))
+        in_time = self._entries("scored", "refused").withColumn("was_late", F.lit(False))
+        return stack([in_time, stack([scored, refused]).withColumn("was_late", F.lit(True))])
+
     def _entries(self, *kinds: str) -> DataFrame:
         if not Files(self.spark, self._log).exists(self._log):
             return local_frame(self.spark, _LOG_SCHEMA)

@@ -53,6 +53,33 @@ def test_restarts_repeat_nothing_report_late_requests_and_forget_old_ones(spark,
     assert cli.main(["late-requests", *options]) == 0 and service.read().count() == 5
 
 
+def test_late_requests_are_answered_once_by_a_backfill(spark, workspace, tmp_path):
+    settings, folder = Settings.from_toml(TWO_HOURS), tmp_path / "requests"
+    (tmp_path / "settings.toml").write_text(TWO_HOURS)
+    options = ["--data", str(tmp_path), "--workspace", workspace.root, f"--settings={tmp_path / 'settings.toml'}"]
+    workspace.registry.add(frame_of(spark, "model_runs", [model_run("first", weights={"hour": 2.0})]))
+    service = WatermarkedScoring(workspace, settings)
+    stragglers = [asked(1, 0), asked(3, 8), asked(3, 8), asked(4, 1, {"hour": 99}), asked(5, 9)]
+    for number, delivery in enumerate([[asked(1, 0), asked(2, 10)], stragglers]):
+        land(folder / f"{number}.parquet", "scoring_requests", delivery)
+        service.catch_up([read_stream(spark, "scoring_requests", str(folder))])
+    assert tuples(service.late(), "request_id") == [(3,), (4,)]
+
+    service.answer_late(spark.read.parquet(str(folder)).where("request_id <> 4"))
+    assert tuples(service.late(), "request_id") == [(4,)]
+    workspace.registry.add(frame_of(spark, "model_runs", [model_run("second", 1, weights={"hour": 9.0})]))
+    assert cli.main(["late-requests", "--answer-from", str(folder), *options]) == 0
+    assert tuples(service.outcomes(), "request_id", "was_late", "status", "n_predictions", "mean_prediction") == [
+        (1, False, "ok", 1, 7),
+        (2, False, "ok", 1, 7),
+        (3, True, "ok", 1, 7),
+        (4, True, "range", 0, None),
+        (5, False, "ok", 1, 7),
+    ]
+    assert service.late().isEmpty() and service.read().count() == 4
+    assert tuples(service.refused(), "request_id", "body") == [(4, stragglers[3]["body"])]
+
+
 def test_the_watermark_has_to_be_chosen(workspace):
     with pytest.raises(SettingsError, match="watermark_minutes"):
         WatermarkedScoring(workspace, Settings())
