@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spotwatt.jobs import train_strategy
+from spotwatt.jobs import forecast_ahead, train_strategy
 from spotwatt.models import baselines, linear, multi_step, robust, step_models
 from spotwatt.operators import feeds, grid, history, metrics
 from spotwatt.operators.frames import lookup
@@ -139,6 +139,19 @@ def strategy_comparison_job(spark: SparkSession, data_dir: str, settings: Settin
     return train_strategy.step_errors(workspace.registry, run_ids)
 
 
+def forecast_ahead_job(spark: SparkSession, data_dir: str, settings: Settings = _WITH_RIDGE) -> DataFrame:
+    """Save multi-step models, and forecast the hours after each zone's latest price with the reloaded ones.
+
+    Unless the settings name a multi-step strategy, each step has its own model.
+    """
+    workspace = Workspace.scratch(spark)
+    if settings.forecast.strategy == "single_step":
+        settings = replace(settings, forecast=ForecastSettings(strategy="direct"))
+    workspace.features(settings).write(inputs.price_history(Tables(spark, data_dir), settings.features))
+    train_strategy.run(workspace, settings)
+    return forecast_ahead.run(workspace, settings).drop("run_id")
+
+
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day from every 23:00 after training, by each zone's latest stored model of the price lags."""
     tables, periods = Tables(spark, data_dir), DEFAULTS.features.lag_periods

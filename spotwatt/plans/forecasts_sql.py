@@ -99,3 +99,12 @@ models as (
 )
 select forecasts.*, price_eur_mwh as actual from forecasts left join prices using (bidding_zone, ts)
 """
+
+# The hours after each zone's last price, with the range of its last 168 prices.
+COMING_HOURS = f"""
+select *, origin_ts + to_hours(horizon_step) as ts from (
+    select bidding_zone, max(ts) as origin_ts, unnest(range(1, 25))::int as horizon_step,
+        list_min(arg_max(price_eur_mwh, ts, 168)) as low, list_max(arg_max(price_eur_mwh, ts, 168)) as high
+    from ({PRICE_SERIES}) group by bidding_zone having count(*) > 168
+)
+"""
