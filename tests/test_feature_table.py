@@ -20,9 +20,11 @@ from tests.support import (
     frame_of,
     hour,
     listed_zone,
+    physical_plan,
     records,
     series_of,
     tuples,
+    utc,
 )
 
 ZONES = Series((ZONE,))
@@ -180,3 +182,31 @@ def test_a_stuck_wind_meter_is_suspect(clean, context):
 
     assert diagnosed(clean) == [("A", 72, 12, 12, 72, pytest.approx(1), False)]
     assert diagnosed(clean.selectExpr(ZONE, "ts", "0.1d as wind_mw")) == [("A", 72, 12, 12, 72, None, True)]
+
+
+def test_rows_are_neither_shuffled_nor_sorted_once_they_have_their_history(clean, context, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    above_the_windows = physical_plan(build_features(clean, context, SMALL)).split("Window [")[0]
+    assert "Join" in above_the_windows
+    assert "Exchange" not in above_the_windows and "Sort [" not in above_the_windows
+
+
+@pytest.mark.parametrize("in_place", [False, True])
+def test_weather_is_matched_exactly_at_uneven_times(spark, in_place):
+    draw, times = random.Random(5), [hour(n / 2, utc(1970, 1, 1)) for n in range(-400, 400)]
+    values = {(site, ts): draw.choice([None, draw.random()]) for site in "xy" for ts in draw.sample(times, 500)}
+    listed = {"A": ["x", "y", "x", "y"], "B": [None, "y"], "C": None, "D": ["absent"]}
+    asked = [(zone, ts) for zone in (*listed, "unlisted") for ts in sorted(draw.choices(times, k=80))]
+    widened = covariates.add_weather(
+        local_frame(spark, f"{ZONE} string, ts timestamp", asked),
+        frame_of(spark, "market_zones", [listed_zone(zone, sites=sites) for zone, sites in listed.items()]),
+        local_frame(spark, "site string, ts timestamp, rain double", [(*key, rain) for key, rain in values.items()]),
+        3,
+        in_place,
+    )
+
+    def by_hand(zone, ts):
+        sites = [*(listed.get(zone) or []), None, None, None][:3]
+        return zone, ts, *(values.get((site, ts)) for site in sites)
+
+    assert tuples(widened) == [by_hand(*row) for row in asked]
