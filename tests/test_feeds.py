@@ -17,6 +17,7 @@ from tests.support import (
     hour,
     listed_zone,
     payload,
+    physical_plan,
     reading,
     records,
     tuples,
@@ -163,3 +164,13 @@ def test_the_generation_profile_is_within_its_error_bounds(spark, sample_data):
         for share, found in ((0.5, row["mw_p50"]), (0.99, row["mw_p99"])):
             assert sum(value < found for value in values) <= (share + 0.001) * len(values) + 1
             assert sum(value <= found for value in values) >= (share - 0.001) * len(values) - 1
+
+
+def test_the_mix_is_summed_in_one_shuffle_and_stays_in_place_when_aligned(spark, zones):
+    readings = frame_of(spark, "generation_feed", [reading(hour(at), "Wind", 1.0, n) for at in (0, 1) for n in (1, 99)])
+    mix = generation.generation_mix(readings, zones, ["wind"]).drop("synthetic")
+    prices = [delivery(n, hour(at), price_eur_mwh=price) for n, at, price in [(1, 1, 5.0), (2, 1, NAN), (3, 2, 7.0)]]
+    aligned = feeds.align_feeds({PRICE: frame_of(spark, "price_feed", prices)}, mix, whole_series=True)
+    assert physical_plan(mix).count("Exchange hashpartitioning") == 3
+    assert "Exchange" not in physical_plan(aligned).split("Union")[0]
+    assert tuples(aligned, "ts", PRICE, "wind_mw") == [(hour(0), None, 2.0), (hour(1), None, 2.0), (hour(2), 7.0, None)]
