@@ -187,3 +187,10 @@ def test_tables_are_checked_against_their_declared_schema(spark, tmp_path):
         Tables(spark, str(tmp_path)).validate("fx_rates")
     with pytest.raises(StorageError, match="no table"):
         Tables(spark, str(tmp_path)).validate("price_feed")
+
+
+def test_a_sites_consecutive_hours_stay_together(spark, session_setting):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    parsed = weather_payloads.parse_payloads(frame_of(spark, "weather_payloads", [payload(1, range(48))]))
+    placed = weather_payloads.hourly_weather(parsed).selectExpr("spark_partition_id() as task")
+    assert tuples(placed.groupBy("task").count(), "count") == [(48,)]
