@@ -174,3 +174,10 @@ def test_the_mix_is_summed_in_one_shuffle_and_stays_in_place_when_aligned(spark,
     assert physical_plan(mix).count("Exchange hashpartitioning") == 3
     assert "Exchange" not in physical_plan(aligned).split("Union")[0]
     assert tuples(aligned, "ts", PRICE, "wind_mw") == [(hour(0), None, 2.0), (hour(1), None, 2.0), (hour(2), 7.0, None)]
+
+
+def test_merging_chunks_holds_no_scanned_rows_before_the_shuffle(spark, zones):
+    rows = [reading(hour(at), "Wind", 1.0) for at in (0, 0, 500, 500)]
+    merged = generation.merge_chunks(frame_of(spark, "generation_feed", rows), zones)
+    assert "Aggregate" not in physical_plan(merged).split("Exchange hashpartitioning", 1)[1]
+    assert tuples(merged, "ts") == [(hour(0),), (hour(500),)]
