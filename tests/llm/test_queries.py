@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 
 from spotwatt.llm import queries, queries_sql
+from spotwatt.runtime import local_frame
 from tests.llm import brute_force
 from tests.support import assert_same_rows
 
@@ -61,6 +63,19 @@ def test_repeated_substrings(spark):
         assert (row["n_spans"], row["kept_sha256"]) == (len(runs), hashlib.sha256(kept).hexdigest())
 
 
+def test_a_shared_passage_shows_in_the_removed_bytes_and_not_in_the_size(spark, tmp_path):
+    # The texts are made up for the test: two passages of 60 words, of which only one reaches 400 bytes.
+    draw = random.Random(1)
+    long, short, clean = (" ".join(draw.randbytes(n).hex() for _ in range(60)) for n in (4, 2, 5))
+    texts = [f"<{long}>", f"[{long}]", f"<{short}>", f"[{short}]", clean]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    documents = local_frame(spark, "doc_id bigint, text string, lang string, source string, n_chars bigint", rows)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_bytes for row in found] == [len(text) for text in texts]
+    assert [row.n_removed for row in found] == [len(long), len(long), 0, 0, 0]
+
+
 def test_toxicity_on_held_out_labels(spark):
     rows = results(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", queries.toxicity_scores)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
