@@ -14,32 +14,68 @@ LEAST_SHARE = 0.0001
 
 
 def population_stability(snapshot: DataFrame, current: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
-    """Per series and column with values on both sides: the population stability index over the snapshot's deciles.
-
-    How many deciles lie below a value follows from how many snapshot values do. So one running count
-    over both sides' values bins them all, and no cut is ever computed or joined back.
-    """
+    """Per series and column with values on both sides: the population stability index over the snapshot's deciles."""
     keys = [*series.keys, "column_name"]
     sides = stack(
         rows.select(*series.keys, series.order, *columns, F.lit(old).alias("old"))
         for rows, old in ((snapshot, True), (current, False))
     )
+    series = series.measured(sides)
+    counted = series.route(
+        sides, lambda part: _bins_by_cuts(part, series, columns), lambda part: _bins_by_rank(part, series, columns)
+    )
+    bins = counted.withColumn("n_current", F.sum("n_new").over(Window.partitionBy(*keys))).where("n_current > 0")
+    old, new = f"greatest(n_old / n_reference, {LEAST_SHARE})", f"greatest(n_new / n_current, {LEAST_SHARE})"
+    psi = F.expr(f"sum(({new} - {old}) * ln({new} / {old})) as psi")
+    return bins.groupBy(*keys, "n_reference", "n_current").agg(psi)
+
+
+def _bins_by_cuts(sides: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+    """Both sides' counts by bin, for series that fit a task.
+
+    A series' values are shuffled once, as one array per column and side, and are sorted and binned where they arrive.
+    """
+    packed = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.sort_array(F.collect_list(F.when(F.col("old"), F.col(name)))).alias("reference"),
+            F.collect_list(F.when(~F.col("old"), F.col(name))).alias("recent"),
+        )
+        for name in columns
+    ]
+    keys = [*series.keys, "column_name", "n_reference"]
+    ranks = {f"cut_{k}": f"int(({k} * n_reference + {N_BINS - 1}) div {N_BINS})" for k in range(1, N_BINS)}
+    return (
+        sides.groupBy(*series.keys)
+        .agg(F.array(*packed).alias("columns"))
+        .select(*series.keys, F.inline("columns"))
+        .withColumn("n_reference", F.size("reference").cast("bigint"))
+        .where("n_reference > 0")
+        .withColumns({cut: F.expr(f"get(reference, {rank} - 1)") for cut, rank in ranks.items()})
+        .select(*keys, *ranks, F.posexplode(F.concat("reference", "recent")).alias("index", "value"))
+        .groupBy(*keys, F.expr(" + ".join(f"int({cut} < value)" for cut in ranks)).alias("bin"))
+        .agg(F.expr("count_if(index < n_reference) as n_old"), F.expr("count_if(index >= n_reference) as n_new"))
+    )
+
+
+def _bins_by_rank(sides: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
+    """The same counts for series of any length.
+
+    How many deciles lie below a value follows from how many snapshot values do. So one running count
+    over both sides' values bins them all, and no cut is ever computed or joined back.
+    """
+    keys = [*series.keys, "column_name"]
     values = (
         sides.unpivot([*series.keys, "old"], list(columns), "column_name", "value")
         .where("value is not null")
         .groupBy(*keys, "value")
         .agg(F.expr("count_if(old) as n_old"), F.expr("count_if(not old) as n_new"))
     )
-    by_value = series.measured(sides).subdivided("column_name", order="value")
+    by_value = series.subdivided("column_name", order="value")
     ranked = by_value.aggregate(values, running={"up_to": ("sum", "n_old")}, totals={"n_reference": ("sum", "n_old")})
     decile = F.expr(f"least({N_BINS - 1}, {N_BINS} * (up_to - n_old) div n_reference) as bin")
-    bins = (
+    return (
         ranked.where("n_reference > 0")
         .groupBy(*keys, "n_reference", decile)
         .agg(F.expr("sum(n_old) as n_old"), F.expr("sum(n_new) as n_new"))
-        .withColumn("n_current", F.sum("n_new").over(Window.partitionBy(*keys)))
-        .where("n_current > 0")
     )
-    old, new = f"greatest(n_old / n_reference, {LEAST_SHARE})", f"greatest(n_new / n_current, {LEAST_SHARE})"
-    psi = F.expr(f"sum(({new} - {old}) * ln({new} / {old})) as psi")
-    return bins.groupBy(*keys, "n_reference", "n_current").agg(psi)
