@@ -32,7 +32,7 @@ from spotwatt.settings import PRICE, ZONE, Splits, require_at_least
 DAY_ROWS, WEEK_ROWS = 24, 168
 
 _SEASONS = {"same_hour_of_day": DAY_ROWS, "same_hour_of_week": WEEK_ROWS}
-_AT_ORIGIN = ["latest", "lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
+_AT_ORIGIN = ["lag_24h", "lag_168h", "rolling_mean_24h", "rolling_mean_168h"]
 # What says how the target's hour usually is; a weekend's turn is 1 on Saturday and -1 on Monday.
 _USUAL = ["rolling_mean_24h", "rolling_mean_168h", "same_hour_of_day", "same_hour_of_week", "weekend_turn"]
 # Hours after which the news in the origin's price has faded to 1/e, for the shared model.
@@ -71,13 +71,25 @@ def step_examples(rows: DataFrame, series: Series, horizon: int, splits: Splits,
     Besides the ``latest`` value and the state at the origin, an example knows the latest values at its label's
     hour of the day and of the week. One whose label lies in a later split than its origin is left out.
     """
-    described = _origins(rows, series, horizon, target)
-    targets = ", ".join(f"target_{step}" for step in range(1, horizon + 1))
+    require_at_least("the horizon", 1, horizon)
+    values = rows.select(*series.keys, "ts", F.col(target).alias("latest"))
+    series, ahead = series.measured(values), {f"target_{step}": micros(step * HOUR) for step in range(1, horizon + 1)}
+
+    def over_one_sort(part: DataFrame) -> DataFrame:
+        # An origin is many times as wide as its value. All windows share one order, so only the values are sorted.
+        by_instant, window = Series(series.keys, "_instant", ()), Window.partitionBy(*series.keys).orderBy("_instant")
+        later = {name: F.first("latest").over(window.rangeBetween(offset, offset)) for name, offset in ahead.items()}
+        labelled = part.withColumn("_instant", F.unix_micros("ts")).withColumns(later)
+        return _origins(labelled, by_instant, horizon).drop("_instant")
+
+    def in_blocks(part: DataFrame) -> DataFrame:
+        return add_targets(_origins(part, series, horizon), series.keys, horizon, "latest")
+
     origins = (
-        add_targets(described, series.keys, horizon, "latest")
+        series.route(values, over_one_sort, in_blocks)
         .where("lag_168h is not null")
-        .selectExpr(*described.columns, f"array({targets}) as targets")
-        .withColumn("split", split_of("ts", splits))
+        .withColumns({"targets": F.array(*ahead), "split": split_of("ts", splits)})
+        .drop(*ahead)
     )
     steps = _by_step(materialise(origins, "origins"))
     return steps.where(F.col("actual").isNotNull() & (split_of("label_ts", splits) == F.col("split")))
@@ -91,12 +103,13 @@ def coming_steps(rows: DataFrame, keys: Sequence[str], horizon: int, target: str
     require_at_least("the horizon", 1, horizon)
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ts")))
     last_week = rows.select(*keys, "ts", target, age.alias("_age")).where(f"_age <= {WEEK_ROWS + 1}")
-    origins = _origins(last_week, Series(tuple(keys)), horizon, target).where("lag_168h is not null")
+    values = last_week.select(*keys, "ts", F.col(target).alias("latest"))
+    origins = _origins(values, Series(tuple(keys)), horizon).where("lag_168h is not null")
     return _by_step(origins.withColumn("targets", F.expr(f"array_repeat(double(null), {horizon})")))
 
 
-def _origins(rows: DataFrame, series: Series, horizon: int, target: str) -> DataFrame:
-    """What is known at each row, with one value per step for each of the seasons."""
+def _origins(rows: DataFrame, series: Series, horizon: int) -> DataFrame:
+    """Add what is known at each row besides its ``latest`` value, with one value per step for each of the seasons."""
     steps = range(1, horizon + 1)
     distances = {-step % season for step in steps for season in _SEASONS.values()} - {0}
     past = history.lags("latest", {*distances, DAY_ROWS, WEEK_ROWS}) | history.rolling("latest", [DAY_ROWS, WEEK_ROWS])
@@ -105,8 +118,8 @@ def _origins(rows: DataFrame, series: Series, horizon: int, target: str) -> Data
         values = (f"lag_{-step % season}h" if step % season else "latest" for step in steps)
         return f"array({', '.join(values)}) as {name}"
 
-    return past.add_to(rows.selectExpr(*series.keys, "ts", f"{target} as latest"), series).selectExpr(
-        *series.keys, "ts", *_AT_ORIGIN, *(per_step(name, season) for name, season in _SEASONS.items())
+    return past.add_to(rows, series).selectExpr(
+        *rows.columns, *_AT_ORIGIN, *(per_step(name, season) for name, season in _SEASONS.items())
     )
 
 
