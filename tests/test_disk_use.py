@@ -56,3 +56,10 @@ def test_replaced_datasets_free_their_shuffles(workspace, shuffled, shuffle_file
     workspace.generation.replace(shuffled.withColumn("synthetic", F.lit(False)), [PRICE])
     assert not shuffle_files_left()
     assert tuples(workspace.generation.read([PRICE])) == tuples(shuffled)
+
+
+def test_a_checkpoint_frees_the_shuffle_that_dealt_its_rows(shuffled, shuffle_files_left):
+    fixed = runtime.checkpointed(shuffled)
+    assert not shuffle_files_left()
+    assert tuples(fixed) == tuples(shuffled)
+    runtime.drop_checkpoint(fixed)
