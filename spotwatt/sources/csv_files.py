@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spotwatt.errors import StorageError
+from spotwatt.runtime import short_lived_shuffles
 
 CORRUPT_LINE = "_corrupt_line"
 
@@ -19,7 +20,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files, with times in UTC to the microsecond."""
-    rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    with short_lived_shuffles(rows.sparkSession):
+        rows.write.options(**_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

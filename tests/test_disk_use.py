@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spotwatt import runtime
 from spotwatt.operators.series import Series
 from spotwatt.settings import PRICE, ZONE
+from spotwatt.sources.csv_files import read_csv, write_csv
 from spotwatt.storage.series_table import SeriesTable
 from tests.support import series_of, tuples
 
@@ -63,3 +64,9 @@ def test_a_checkpoint_frees_the_shuffle_that_dealt_its_rows(shuffled, shuffle_fi
     assert not shuffle_files_left()
     assert tuples(fixed) == tuples(shuffled)
     runtime.drop_checkpoint(fixed)
+
+
+def test_a_csv_report_frees_its_shuffles(spark, shuffled, shuffle_files_left, tmp_path):
+    write_csv(shuffled, str(tmp_path / "report"))
+    assert not shuffle_files_left()
+    assert tuples(read_csv(spark, str(tmp_path / "report"), shuffled.schema)) == tuples(shuffled)
