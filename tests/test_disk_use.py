@@ -3,12 +3,14 @@
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spotwatt import runtime
+from spotwatt.operators.feature_table import Context, build_features
 from spotwatt.operators.series import Series
-from spotwatt.settings import PRICE, ZONE
+from spotwatt.settings import PRICE, ZONE, FeatureSettings, Settings
 from spotwatt.sources.csv_files import read_csv, write_csv
 from spotwatt.storage.series_table import SeriesTable
 from tests.support import series_of, tuples
@@ -70,3 +72,16 @@ def test_a_csv_report_frees_its_shuffles(spark, shuffled, shuffle_files_left, tm
     write_csv(shuffled, str(tmp_path / "report"))
     assert not shuffle_files_left()
     assert tuples(read_csv(spark, str(tmp_path / "report"), shuffled.schema)) == tuples(shuffled)
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_are_stored_tightly_unless_the_session_names_a_codec(
+    workspace, shuffled, session_setting, tmp_path, chosen, expected
+):
+    if chosen:
+        session_setting("spark.sql.parquet.compression.codec", chosen)
+    workspace.features(Settings()).write(build_features(shuffled, Context(), FeatureSettings(blocks=("lag",))))
+    SeriesTable.write(shuffled, str(tmp_path / "series"), Series((ZONE,), long_series=()), F.lit(False), F.count("*"))
+    workspace.generation.replace(shuffled.withColumn("synthetic", F.lit(False)), [PRICE])
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {expected}
