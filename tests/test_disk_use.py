@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spotwatt import runtime
 from spotwatt.operators.feature_table import Context, build_features
+from spotwatt.operators.guards import require_unique
 from spotwatt.operators.series import Series
 from spotwatt.settings import PRICE, ZONE, FeatureSettings, Settings
 from spotwatt.sources.csv_files import read_csv, write_csv
@@ -85,3 +86,8 @@ def test_tables_are_stored_tightly_unless_the_session_names_a_codec(
     workspace.generation.replace(shuffled.withColumn("synthetic", F.lit(False)), [PRICE])
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {expected}
+
+
+def test_a_check_for_repeated_keys_frees_its_shuffles(shuffled, shuffle_files_left):
+    require_unique(shuffled, [ZONE, "ts"], "the series")
+    assert not shuffle_files_left()
