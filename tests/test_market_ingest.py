@@ -48,3 +48,16 @@ def test_a_zone_is_long_by_its_distinct_times(spark, tmp_path, session_setting,
     market = market_of(spark, tmp_path, [reading(hour(at), "Wind", 1.0) for at in hours])
     assert bool(market.series.long_series) == is_long
     assert not [plan for plan in written_plans if "approx_count_distinct" in plan]
+
+
+def test_prices_go_straight_to_their_zone_unless_it_has_too_many_records(spark, tmp_path, session_setting):
+    def aligned(n_records):
+        revisions = [delivery(n, hour(0), price_eur_mwh=float(n)) for n in range(n_records)]
+        tables = land_tables(spark, tmp_path / str(n_records), market_zones=[listed_zone()], price_feed=revisions)
+        return ingest_market.MarketFeeds(tables, IngestSettings()).aligned()
+
+    session_setting(ROWS_PER_TASK, "5")
+    calm, crowded = aligned(3), aligned(200)
+    few, more = (physical_plan(rows).count("Exchange hashpartitioning") for rows in (calm, crowded))
+    assert few == more - 1
+    assert (tuples(calm, "price_eur_mwh"), tuples(crowded, "price_eur_mwh")) == ([(2.0,)], [(199.0,)])
