@@ -70,7 +70,7 @@ def stage_challenger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, workspace, staging = Tables(spark, data_dir), Workspace.scratch(spark), TrackingSettings(alias="challenger")
     concurrently(
         spark,
-        lambda: workspace.features(DEFAULTS).write(inputs.feature_table(tables)),
+        lambda: inputs.stored_feature_table(tables, workspace),
         lambda: workspace.registry.add(tables["model_runs"]),
     )
     for selection in (Selection(columns=("lag_24h",)), Selection(groups=("lag",))):
