@@ -1,14 +1,16 @@
 """Boosting over many examples, which are binned once."""
 
+from contextlib import closing
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from spotwatt.models import boosting, estimators
+from spotwatt.models.binned import BinnedTrees
 from spotwatt.runtime import ROWS_PER_TASK, local_frame, shared_folder
 from spotwatt.settings import PRICE, ZONE, ModelSettings
 from tests.support import column, hour
@@ -75,3 +77,23 @@ def test_a_fit_leaves_neither_checkpoints_nor_caches(spark, rows, count_as_many,
     before = kept()
     estimators.fit_regressor(rows, FEATURES, ModelSettings(params={"maxIter": 5, "maxDepth": 1}, block_trees=2))
     assert kept() <= before
+
+
+def random_examples(spark, n_rows, n_features):
+    features = [f"rand({n}) as feature{n}" for n in range(n_features)]
+    return spark.range(n_rows).selectExpr("randn(7) as label", "id % 4 > 0 as is_train", "xxhash64(id) key", *features)
+
+
+def test_later_checkpoints_hold_only_the_residuals_and_restore_them(spark):
+    shared, context, n_rows = Path(urlparse(shared_folder(spark)).path), spark.sparkContext, 5_000
+    cached = set(context._jsc.getPersistentRDDs())
+    with closing(BinnedTrees(random_examples(spark, n_rows, 30), GBTRegressor(maxDepth=2), 2)) as trees:
+        first = set(shared.rglob("rdd-*/part-*"))
+        for n_trees in (2, 2, 1):
+            trees.grow(n_trees)
+        errors = trees.errors()
+        assert 8 * n_rows < sum(file.stat().st_size for file in set(shared.rglob("rdd-*/part-*")) - first) < 9 * n_rows
+        for number, kept in context._jsc.getPersistentRDDs().items():
+            if number not in cached:
+                kept.unpersist(True)
+        assert trees.errors() == errors
