@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from spotwatt.plans import inputs
+from spotwatt.operators.catalog import feature_names
+from spotwatt.plans import inputs, training
 
 
 @pytest.fixture
@@ -26,3 +27,9 @@ def test_a_stored_feature_table_outlives_what_it_was_made_from(tables, workspace
     table = inputs.stored_feature_table(tables, workspace)
     assert ingested_files and not any(file.exists() for file in ingested_files)
     assert table.count() > 0
+
+
+def test_the_rows_of_a_fit_outlive_what_they_were_made_from(spark, sample_data, ingested_files):
+    columns, rows = training._all_features(spark, sample_data, inputs.DEFAULTS)
+    assert ingested_files and not any(file.exists() for file in ingested_files)
+    assert len(feature_names(columns)) == 50 and rows.count() > 0
