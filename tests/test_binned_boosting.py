@@ -97,3 +97,14 @@ def test_later_checkpoints_hold_only_the_residuals_and_restore_them(spark):
             if number not in cached:
                 kept.unpersist(True)
         assert trees.errors() == errors
+
+
+def test_few_features_take_few_tasks_whose_number_changes_no_error(spark, session_setting):
+    def fitted(rows_per_task):
+        session_setting(ROWS_PER_TASK, str(rows_per_task))
+        with closing(BinnedTrees(random_examples(spark, 4_000, 6), GBTRegressor(maxDepth=3, seed=1), 50)) as trees:
+            trees.grow(2)
+            return trees._packs.getNumPartitions(), trees.errors()
+
+    (few, errors), (many, same_errors) = fitted(1_000), fitted(100)
+    assert few == 1 and many >= 5 and errors == same_errors
