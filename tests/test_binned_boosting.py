@@ -108,3 +108,11 @@ def test_few_features_take_few_tasks_whose_number_changes_no_error(spark, sessio
 
     (few, errors), (many, same_errors) = fitted(1_000), fitted(100)
     assert few == 1 and many >= 5 and errors == same_errors
+
+
+def test_a_fit_reads_its_rows_to_count_to_sample_and_to_bin_them(spark, rows, count_as_many):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(rows.rdd.map(lambda row: n_read.add(1) or row), rows.schema)
+    count_as_many()
+    estimators.fit_regressor(counted, FEATURES, ModelSettings(params={"maxIter": 1, "maxDepth": 1}))
+    assert n_read.value == 3 * rows.count()
