@@ -7,6 +7,7 @@ import pytest
 
 from spotwatt.operators.catalog import feature_names
 from spotwatt.plans import inputs, training
+from spotwatt.sources.tables import Tables
 
 
 @pytest.fixture
@@ -23,8 +24,8 @@ def ingested_files(monkeypatch):
     return files
 
 
-def test_a_stored_feature_table_outlives_what_it_was_made_from(tables, workspace, ingested_files):
-    table = inputs.stored_feature_table(tables, workspace)
+def test_a_stored_feature_table_outlives_what_it_was_made_from(spark, sample_data, workspace, ingested_files):
+    table = inputs.stored_feature_table(Tables(spark, sample_data), workspace)
     assert ingested_files and not any(file.exists() for file in ingested_files)
     assert table.count() > 0
 
